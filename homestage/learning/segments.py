@@ -35,10 +35,13 @@ def homes_on_sale(listings: DataFrame) -> DataFrame:
 
 def assign_segments(homes: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Add each home's ``point``, its traits scaled to mean 0 and variance 1, and its ``segment``."""
-    count, *moments = homes.agg(F.count("*"), *(F.struct(F.avg(t), F.stddev_pop(t)) for t in TRAITS)).first()
-    scaled = [(F.col(trait) - mean) / spread if spread else F.lit(0.0) for trait, (mean, spread) in zip(TRAITS, moments)]
+    moments = homes.agg(*(F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS)).first()
+    scaled = [
+        (F.col(trait) - mean) / spread if spread else F.lit(0.0) for trait, (mean, spread) in zip(TRAITS, moments)
+    ]
     points = homes.withColumn("point", F.array(*scaled))
-    if count == 0:
+    if not any(spread for _, spread in moments):
+        # K-means needs two different points.
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector("point"))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(vectors)

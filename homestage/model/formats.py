@@ -57,5 +57,8 @@ class FeedFormat:
 # Listings on the service's pages, and listings that were numbered on arrival.
 PAGED_LISTINGS = FeedFormat(LISTING_SCHEMA, DATE_FIELD, DATA_KEY)
 NUMBERED_LISTINGS = replace(
-    PAGED_LISTINGS, schema=f"record_id bigint, {LISTING_SCHEMA}", tie_breakers=("record_id",), non_finite=True
+    PAGED_LISTINGS,
+    schema=f"record_id bigint, market string, {LISTING_SCHEMA}",
+    tie_breakers=("record_id",),
+    non_finite=True,
 )

@@ -129,4 +129,6 @@ def nearest_neighbors(
         side, parent_side = side / _SPLIT, side
 
     found = union_all(settled).select("id", F.posexplode("nearest").alias("index", "neighbor"))
-    return found.selectExpr("id", "index + 1 AS place", "neighbor.rank.*", "neighbor.value")
+    return found.selectExpr(
+        "id", "index + 1 AS place", "neighbor.rank.neighbor_id", "neighbor.rank.distance_m", "neighbor.value"
+    )

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from homestage.functions.columns import ColumnOrName, row_of
@@ -25,6 +25,8 @@ BATCH = ("batch_date", "feed")
 # A gzip file is read by a single task, so a large batch has to be many files.
 ROWS_PER_FILE = 10_000
 
+_DATE_FOLDER = "batch_date="
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary, batch_date date, feed string"
 _UNREADABLE = "_unreadable"
 _READ_OPTIONS = {"columnNameOfCorruptRecord": _UNREADABLE, "maxStringLen": str(2**31 - 1)}
 
@@ -34,6 +36,15 @@ def _swap_separators(feed: ColumnOrName) -> Column:
     return F.translate(feed, "-_", "_-")
 
 
+def _feed_name() -> Column:
+    # Spark files an empty name under its folder for null.
+    return _swap_separators(F.coalesce("feed", F.lit("")))
+
+
+def _batch_columns() -> list[Column]:
+    return [F.col("batch_date"), _feed_name().alias("feed")]
+
+
 def zone_key() -> Column:
     """The short name of a row's batch, such as ``2024-04-01/list_for_sale``."""
     return F.concat_ws("/", F.col("batch_date").cast("string"), F.translate("feed", "-", "_"))
@@ -90,7 +101,7 @@ class Zone:
         that isn't sound gzip fails the read unless ``skip_damaged`` is set; see ``damaged_files``.
         """
         reader = self.spark.read.format("json").options(**_READ_OPTIONS, ignoreCorruptFiles=skip_damaged)
-        return self._rows(self._scan(reader, self._stored_schema(), dates, feeds))
+        return self._rows(self._scan(reader.schema(self._stored_schema()), self._folders(dates), feeds))
 
     def read_stream(self, files_per_increment: int | None = None) -> DataFrame:
         """The rows of the zone's files as they appear, oldest file first."""
@@ -102,7 +113,10 @@ class Zone:
 
     def files(self, dates: Sequence[date] | None = None, feeds: Sequence[str] | None = None) -> DataFrame:
         """One row per stored file: its batch, ``source_file`` and, read only if selected, ``content``."""
-        files = self._scan(self.spark.read.format("binaryFile"), _FILE_SCHEMA, dates, feeds)
+        if folders := self._folders(dates):
+            files = self._scan(self.spark.read.format("binaryFile").schema(_FILE_SCHEMA), folders, feeds)
+        else:
+            files = self.spark.createDataFrame([], _FILE_SCHEMA)
         return files.select(*_batch_columns(), F.col("path").alias("source_file"), "content")
 
     def damaged_files(
@@ -127,19 +141,18 @@ class Zone:
         head = F.to_json(row_of(others), {"ignoreNullFields": "false"})
         return F.concat(F.left(head, F.length(head) - 1), F.lit(f',"{text}":'), F.col(text), F.lit("}"))
 
-    def _scan(self, reader, schema: str, dates: Sequence[date] | None, feeds: Sequence[str] | None) -> DataFrame:
+    def _folders(self, dates: Sequence[date] | None) -> list[str]:
+        """The paths of those of the dates, or of all dates, that the zone has."""
         root = Folder(self.spark, self.root)
         if dates is None:
-            paths = [root.path] if root.exists() else []
+            names = [name for name in root.names() if name.startswith(_DATE_FOLDER)]
         else:
-            names = sorted({f"batch_date={day}" for day in dates})
-            paths = [f"{root.path}/{name}" for name in names if root.holds(name)]
-        if paths:
-            reader = reader.option("basePath", root.path)
-        scan = reader.schema(schema).load(paths)
-        if feeds is None:
-            return scan
-        return scan.where(_feed_name().isin(list(feeds)))
+            names = filter(root.holds, sorted({f"{_DATE_FOLDER}{day}" for day in dates}))
+        return [f"{root.path}/{name}" for name in names]
+
+    def _scan(self, reader: DataFrameReader, folders: list[str], feeds: Sequence[str] | None) -> DataFrame:
+        scan = (reader.option("basePath", self.root) if folders else reader).load(folders)
+        return scan if feeds is None else scan.where(_feed_name().isin(list(feeds)))
 
     def _rows(self, scan: DataFrame) -> DataFrame:
         *others, text = parse_schema(self.schema).names
@@ -151,18 +164,6 @@ class Zone:
         )
 
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary, batch_date date, feed string"
-
-
-def _feed_name() -> Column:
-    # Spark files an empty name under its folder for null.
-    return _swap_separators(F.coalesce("feed", F.lit("")))
-
-
-def _batch_columns() -> list[Column]:
-    return [F.col("batch_date"), _feed_name().alias("feed")]
-
-
 def raw_zone(spark: SparkSession, root: str) -> Zone:
     """Pages exactly as the service sent them, whatever they hold."""
     return Zone(spark, root, PAGE_SCHEMA)

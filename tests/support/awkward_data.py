@@ -193,6 +193,8 @@ POOLS = {
     "building_size": [0, 90, 1200],
     "beds": [0, 2, 2, 3, 99, 3_000_000_000],
     "year_built": [0, 1950, 1990, 2020, 9999],
+    "sold_history": SALES,
+    "tax_history": TAXES,
 }
 TYPE_POOLS = {
     pa.string(): TEXTS,
