@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from homestage.operators.dedupe import keep_first
-from homestage.operators.normalize import parse_schema
 
 OK = 200
 MAX_CALLS = 5
@@ -116,7 +116,7 @@ class Fetcher:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """One outcome per request. A failed request is a row with an ``error`` and stops no other."""
-        arrow_schema = to_arrow_schema(parse_schema(OUTCOME_SCHEMA))
+        arrow_schema = to_arrow_schema(StructType.fromDDL(OUTCOME_SCHEMA))
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -15,17 +15,18 @@ from tests.support.frames import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # A zone with daylight saving, which no result may depend on.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    test_settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # A zone with daylight saving, which no result may depend on.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    # Started from an empty folder, the Python workers can't import the library, just as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("elsewhere"))
+        session = build_session("local[*]", test_settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
