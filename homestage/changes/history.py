@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from homestage.functions.columns import present
 from homestage.model.deliveries import earlier_and_later
 from homestage.operators.dedupe import keep_last
+from homestage.operators.joins import touched_by
 from homestage.runtime import checkpoint, work_folder
 from homestage.sources.datasets import read_listings
 from homestage.sources.tables import KeyedTable, Merge
@@ -40,7 +41,7 @@ def extend_history(history: KeyedTable, listings: DataFrame) -> Merge:
     A listing has at most one row per day here, which bounds the windows.
     """
     current = history.read().where("is_current").select("listing_id", "valid_from", "version", *STATE)
-    days = current.unionByName(_daily_states(listings), allowMissingColumns=True)
+    days = _daily_states(listings).unionByName(touched_by(current, listings, ["listing_id"]), allowMissingColumns=True)
     stored = F.col("version").isNotNull()
 
     in_order = Window.partitionBy("listing_id").orderBy("valid_from")

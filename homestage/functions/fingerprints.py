@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from homestage.functions.columns import ColumnOrName, as_column, bind, row_of
-from homestage.functions.json_text import STRING_TOKEN
+from homestage.functions.json_text import STRING_TOKEN, without_members
 
 _EXPONENT_NUMBER = r"-?\d[\d.]*+[eE][-+]?\d++"
 _EXPONENT_VALUE = r"[eE](?<=\d[eE])[-+]?\d++\s*+[,\]}]"
@@ -66,6 +66,13 @@ def comparable_json(text: ColumnOrName) -> Column:
     return F.coalesce(canonical_json(text), as_column(text))
 
 
+def comparable_without(text: ColumnOrName, keys: Sequence[str]) -> Column:
+    """Text that is equal exactly for JSON objects that are equal apart from the given top-level keys."""
+    members = F.try_parse_json(_without_exponents(as_column(text))).try_cast("map<string, variant>")
+    in_one_pass = F.to_json(F.to_variant_object(F.map_filter(members, lambda name, _: ~name.isin(*keys))))
+    return F.coalesce(in_one_pass, comparable_json(without_members(text, keys)))
+
+
 def fingerprint(canonical: ColumnOrName) -> Column:
     """A 64-bit hash of canonical text, the same in every run and on every machine."""
     return F.xxhash64(canonical)

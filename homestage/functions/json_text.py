@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from homestage.functions.columns import ColumnOrName, as_column, bind, quoted
+from homestage.functions.columns import ColumnOrName, all_of, as_column, bind, quoted
 
 # Spark's JSON reader accepts single quotes and NaN unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -81,15 +81,18 @@ def json_field(text: ColumnOrName, name: str, data_type: str = "string") -> Colu
     return json_fields(text, f"{quoted(name)} {data_type}")[name]
 
 
-def _as_json(values: Column, text: Column, read: Callable[[Column], Column]) -> Column:
+def _without_lookalikes(text: Column) -> Column:
+    return all_of(~text.contains(lookalike) for lookalike in _STRUCTURE_LOOKALIKES)
+
+
+def _as_json(values: Column, text: Column, read: Callable[[Column], Column], undisguised: Column) -> Column:
     """Turn ``values``, which ``read`` took from ``text`` as plain strings, back into JSON text.
 
-    Reading drops the quotes of string values. Where that leaves any doubt, the text is read again with
-    its strings emptied: the values that come back empty were strings.
+    Reading drops the quotes of string values. That is harmless if all values open with a bracket and are
+    known to be ``undisguised``. Otherwise the text is read again with its strings emptied: the values that
+    come back empty were strings.
     """
-    certain = F.forall(values, lambda value: value.startswith("{") | value.startswith("["))
-    for lookalike in _STRUCTURE_LOOKALIKES:
-        certain &= ~text.contains(lookalike)
+    certain = F.forall(values, lambda value: value.startswith("{") | value.startswith("[")) & undisguised
     requoted = F.zip_with(
         values,
         read(F.regexp_replace(text, _KEY_OR_STRING_VALUE, "$1$2$3")),
@@ -107,13 +110,15 @@ def json_elements(text: ColumnOrName, key: str | None = None) -> Column:
     """
     text = as_column(text)
 
-    def read(document: Column) -> Column:
-        elements = F.when(opens_with(text, "["), _parse_whole(document, "array<string>")[0])
+    def read(document: Column, array_type: str = "array<string>") -> Column:
+        elements = F.when(opens_with(text, "["), _parse_whole(document, array_type)[0])
         if key is None:
             return elements
-        return elements.otherwise(_parse_whole(document, f"struct<{quoted(key)}: array<string>>")[0][key])
+        return elements.otherwise(_parse_whole(document, f"struct<{quoted(key)}: {array_type}>")[0][key])
 
-    return bind(read(text), lambda elements: _as_json(elements, text, read))
+    # Reading into structs without fields copies nothing, and succeeds only if no element is a string.
+    undisguised = _without_lookalikes(text) | read(text, "array<struct<>>").isNotNull()
+    return bind(read(text), lambda elements: _as_json(elements, text, read, undisguised))
 
 
 def _members_except(text: Column, keys: Sequence[str]) -> Column:
@@ -123,7 +128,9 @@ def _members_except(text: Column, keys: Sequence[str]) -> Column:
         return F.from_json(document, "map<string, string>", STRICT_JSON)
 
     def spell(members: Column) -> Column:
-        values = _as_json(F.map_values(members), text, lambda document: F.map_values(read(document)))
+        values = _as_json(
+            F.map_values(members), text, lambda document: F.map_values(read(document)), _without_lookalikes(text)
+        )
         return F.zip_with(
             F.map_keys(members),
             values,

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from homestage.functions.columns import ColumnOrName
 from homestage.operators.joins import lookup
-from homestage.runtime import checkpoint
+from homestage.runtime import checkpoint, stored
 
 _ITERATIONS_PER_CHECKPOINT = 5
+# A checkpoint keeps the planner's size estimate, which each contraction cubes. After a dozen of them the
+# arithmetic on it would stall planning, so the edges go through a table of known size now and then.
+_STEPS_PER_TABLE = 3
 
 
 def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
     """For each node, the first among itself and its neighbors.
 
-    The first step goes by id, which folds a star at once. Later steps shuffle the order, so that no
-    arrangement of ids can make a long chain shrink slowly.
+    The first step goes by id, which folds a star around its least node at once. Later steps shuffle the
+    order, so that no arrangement of ids can make a long chain shrink slowly.
     """
 
     def ranked(node: str) -> Column:
@@ -44,7 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = checkpoint(_choose_labels(edges, len(steps)))
         steps.append(labels)
         contracted = _relabel(_relabel(edges, "a", labels), "b", labels).where(F.col("a") != F.col("b"))
-        edges = checkpoint(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        edges = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        edges = checkpoint(edges) if len(steps) % _STEPS_PER_TABLE else stored(edges, "edges")
 
     for earlier in reversed(steps[:-1]):
         labels = checkpoint(_relabel(earlier, "label", labels))

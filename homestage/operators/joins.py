@@ -28,6 +28,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return null_safe_join(rows, table.where(present(*keys)), keys, how)
 
 
+def touched_by(table: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose keys occur in ``increment``, so that later steps cost what the increment does."""
+    return lookup(table, increment.select(*keys).distinct(), keys, "left_semi")
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` with matched rows replaced whole and new rows added. ``source`` has one row per key."""
     return null_safe_join(target, source.select(*keys), keys, "left_anti").unionByName(source)

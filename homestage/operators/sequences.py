@@ -42,15 +42,14 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Count the groups, which reads only the key columns, and slice those that are hot."""
-        spark = rows.sparkSession
-        limit = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+        limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-        largest = sizes.orderBy(F.desc("_rows")).limit(SLICED_GROUPS).drop("_rows")
-        hot_keys = largest.collect()
-        if not hot_keys:
+        if sizes.isEmpty():
             return cls(rows, tuple(keys), tuple(order), sliced=False)
 
-        hot = F.broadcast(spark.createDataFrame(hot_keys, largest.schema))
+        hot = F.broadcast(checkpoint(sizes.orderBy(F.desc("_rows")).limit(SLICED_GROUPS).drop("_rows")))
+        # The rows are read three times from here: to sample the hot groups, to slice them, and for the others.
+        rows = checkpoint(rows)
         ranges = null_safe_join(rows, hot, keys, "left_semi").repartitionByRange(*keys, *order)
         # Range bounds come from a sample, so the slice numbers have to be stored to stay the same.
         slices = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))

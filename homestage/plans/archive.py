@@ -20,22 +20,20 @@ from homestage.sources.zones import BATCH, Zone, curated_zone
 
 # Record ids are unique, so a range of ids bounds the size of a page and of a task's share of a batch.
 IDS_PER_PAGE = 200
-PAGES_PER_SHARE = 500
+PAGES_PER_SHARE = 250
 
 
 def archive_listings(listings: DataFrame, curated: Zone) -> None:
     """Write listings as envelopes of consecutive ids. Each record keeps its ``record_id``."""
+    places = {
+        "share": F.expr(f"record_id DIV {IDS_PER_PAGE * PAGES_PER_SHARE}"),
+        "page": F.expr(f"record_id DIV {IDS_PER_PAGE}"),
+    }
+    # Writing JSON is the costly part, so it comes after the shuffle has spread the records.
+    spread = listings.withColumns(places).repartition(*BATCH, "share")
     record = F.to_json(row_of(name for name in listings.columns if name not in BATCH))
-    records = listings.select(
-        *BATCH,
-        F.expr(f"record_id DIV {IDS_PER_PAGE * PAGES_PER_SHARE}").alias("share"),
-        F.expr(f"record_id DIV {IDS_PER_PAGE}").alias("page"),
-        "record_id",
-        record.alias("record"),
-    )
-    body = F.concat(F.lit(f'{{"{DATA_KEY}":'), json_array(F.collect_list("record")), F.lit("}"))
-    pages = records.repartition(*BATCH, "share").groupBy(*BATCH, "share", "page")
-    curated.write(pages.agg(F.min("record_id").alias("response_id"), body.alias("body")))
+    body = F.concat(F.lit(f'{{"{DATA_KEY}":'), json_array(F.collect_list(record)), F.lit("}"))
+    curated.write(spread.groupBy(*BATCH, *places).agg(F.min("record_id").alias("response_id"), body.alias("body")))
 
 
 def read_batch(curated: Zone, batch_date: date, feed: str) -> DataFrame:

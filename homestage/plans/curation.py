@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestage.functions.columns import once
+from homestage.functions.columns import bind, once
 from homestage.functions.fingerprints import comparable_json, fingerprint
 from homestage.functions.json_text import json_fields, with_added_member
 from homestage.functions.times import wall_time
@@ -17,14 +17,19 @@ from homestage.operators import envelopes
 from homestage.operators.cutoff import fixed_cutoff, is_after_cutoff, previous_success
 from homestage.operators.joins import lookup
 from homestage.plans.landing import stored_raw_zone
-from homestage.runtime import cached, checkpoint, run_together, work_folder
+from homestage.runtime import cached, checkpoint, work_folder
 from homestage.sources.datasets import read_table
 from homestage.sources.zones import BATCH, Zone, curated_zone, quarantine_zone
 
 
+def with_fingerprint(record: Column, value: Column) -> Column:
+    """The JSON record with ``value`` as its fingerprint."""
+    return with_added_member(record, FINGERPRINT_FIELD, value.cast("string"))
+
+
 def fingerprinted(record: Column) -> Column:
     """The JSON record with the hash of all its fields, declared or not, added to it."""
-    return with_added_member(record, FINGERPRINT_FIELD, fingerprint(comparable_json(record)).cast("string"))
+    return bind(fingerprint(comparable_json(record)), lambda value: with_fingerprint(record, value))
 
 
 def _rejects(elements: Column) -> Column:
@@ -82,11 +87,8 @@ def curate(
         rejects = sifted.select("response_id", *BATCH, F.inline("rejects"))
         if strict and (reject := rejects.first()):
             raise ValueError(f"Page {reject.response_id}, position {reject.pos}: {reject.reason}")
-        run_together(
-            pages.sparkSession,
-            lambda: curated.write(sifted.where(F.col("body").isNotNull())),
-            lambda: quarantine.write(rejects),
-        )
+        curated.write(sifted.where(F.col("body").isNotNull()))
+        quarantine.write(rejects)
 
 
 def summarize_batches(pages: DataFrame, form: FeedFormat = PAGED_LISTINGS) -> DataFrame:

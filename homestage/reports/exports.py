@@ -13,13 +13,14 @@ from homestage.functions.json_text import STRICT_JSON
 from homestage.model.tables import PROPERTIES
 from homestage.operators.dedupe import keep_first, keep_last
 from homestage.operators.joins import lookup
-from homestage.runtime import work_folder
+from homestage.runtime import stored, work_folder
 from homestage.sources.datasets import read_staged, read_tables
 
 
 def widen_properties(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Exactly one row per property row, with what it points to. Each side is first cut to one row per key."""
-    offices = keep_last(warehouse["offices"].select("office_id", "advertiser_id", "name"), ["office_id"], ["advertiser_id"])
+    office_names = warehouse["offices"].select("office_id", "advertiser_id", "name")
+    offices = keep_last(office_names, ["office_id"], ["advertiser_id"])
     not_primary = ~F.coalesce("primary", F.lit(False))
     phones = keep_first(warehouse["phones"].drop("type"), ["office_id"], [not_primary, "number"])
     contacts = offices.selectExpr("office_id", "name AS office_name").join(
@@ -71,22 +72,15 @@ def nest_properties(properties: DataFrame, agents: DataFrame, photos: DataFrame)
     )
 
 
-def _stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and read it back."""
-    path = work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged tables as one wide listing table, without multiplying or losing rows."""
-    return _stored(widen_properties(read_staged(spark, data_dir)), "wide-listings")
+    return stored(widen_properties(read_staged(spark, data_dir)), "wide-listings")
 
 
 def address_neighborhood_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the many-to-many table between addresses and neighborhoods that the model lacks."""
     bridge = bridge_neighborhoods(*read_tables(spark, data_dir, "staged_addresses", "staged_neighborhoods"))
-    return _stored(bridge, "address-neighborhoods")
+    return stored(bridge, "address-neighborhoods")
 
 
 def property_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homestage.functions.columns import positive, present
 from homestage.functions.times import wall_time
-from homestage.model.deliveries import ARRIVAL
+from homestage.model.deliveries import ARRIVAL, batch_date_range
 from homestage.model.listing import FOR_SALE, SOLD
 from homestage.operators.quantiles import median, value_count, value_ranks
 from homestage.sources.datasets import read_listings
@@ -74,22 +74,28 @@ def offer_periods(listings: DataFrame) -> DataFrame:
 def count_inventory(listings: DataFrame) -> DataFrame:
     """Per market and calendar day, the offers that opened, closed and were active.
 
-    An offer counts as two events, not as a row for each of its days, and a running sum does the rest.
+    An offer counts as two events, not as a row for each of its days, and a running sum does the rest. Each
+    day with events then stands for the quiet days after it.
     """
-    events = offer_periods(listings).selectExpr(
-        "market", "stack(2, opens, 1L, 0L, closes, 0L, 1L) AS (day, opened, closed)"
+    first, last = (F.lit(day).cast("date") for day in batch_date_range(listings))
+    periods = offer_periods(listings).withColumn("first_day", first)
+    events = periods.selectExpr(
+        "market", "stack(3, opens, 1L, 0L, closes, 0L, 1L, first_day, 0L, 0L) AS (since, opened, closed)"
     )
-    per_day = [F.sum("opened").alias("opened"), F.sum("closed").alias("closed")]
-    busy_days = events.groupBy("market", "day").agg(F.struct(*per_day).alias("counts"))
-    # A market has one entry per day from here on.
-    markets = busy_days.groupBy("market").agg(
-        F.map_from_entries(F.collect_list(F.struct("day", "counts"))).alias("by_day")
+    counts = [F.sum("opened").alias("opened"), F.sum("closed").alias("closed")]
+    busy_days = events.where(F.col("since") <= last).groupBy("market", "since").agg(*counts)
+
+    # A market has at most one row per day here.
+    so_far = Window.partitionBy("market").orderBy("since")
+    stretches = busy_days.withColumns(
+        {
+            "active": F.sum(F.col("opened") - F.col("closed")).over(so_far),
+            "until": F.coalesce(F.date_sub(F.lead("since").over(so_far), 1), last),
+        }
+    )
+    return stretches.withColumn("day", F.explode(F.sequence("since", "until"))).selectExpr(
+        "market", "day", "if(day = since, opened, 0) AS opened", "if(day = since, closed, 0) AS closed", "active"
     )
-    calendar = listings.select(F.sequence(F.min("batch_date"), F.max("batch_date"))).scalar()
-    days = markets.withColumn("calendar", calendar).withColumn("day", F.explode("calendar"))
-    counts = days.selectExpr("market", "day", "by_day[day].opened AS opened", "by_day[day].closed AS closed")
-    so_far = Window.partitionBy("market").orderBy("day")
-    return counts.fillna(0).withColumn("active", F.sum(F.col("opened") - F.col("closed")).over(so_far))
 
 
 def days_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -63,6 +64,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table on shared storage and read it back.
+
+    Like ``checkpoint`` this cuts the lineage, and it also gives the planner the true size of the rows.
+    """
+    return _through_parquet(rows, work_folder(rows.sparkSession, label))
+
+
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block and release them however it ends."""
@@ -81,9 +95,7 @@ def spooled(rows: DataFrame) -> Iterator[DataFrame]:
     """
     spark = rows.sparkSession
     with Folder(spark, f"{shared_folder(spark)}/homestage").temporary_child() as folder:
-        path = f"{folder.path}/rows"
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield _through_parquet(rows, f"{folder.path}/rows")
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> Iterator[T]:

@@ -7,6 +7,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from typing import Any, NamedTuple
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from homestage.operators.dedupe import keep_first
-
 OK = 200
 MAX_CALLS = 5
 
@@ -77,22 +76,19 @@ class HttpService:
 
 def with_recorded_answers(requests: DataFrame, call_log: DataFrame, max_calls: int = MAX_CALLS) -> DataFrame:
     """Give each request the logged answers to its first calls, for ``recorded_service`` to play back."""
-    calls = call_log.where(F.col("attempt").between(1, max_calls)).select(
-        "request_id", "attempt", "status", "body", "response_id"
-    )
-    answers = keep_first(calls, ["request_id", "attempt"], ["response_id"])
-    recordings = answers.groupBy("request_id").agg(
-        F.collect_list(F.struct("attempt", "status", "body", "response_id")).alias("context")
-    )
+    answer = F.struct("status", "body", "response_id")
+    by_attempt = [
+        F.min_by(answer, F.when(F.col("attempt") == attempt, F.col("response_id")))
+        for attempt in range(1, max_calls + 1)
+    ]
+    recordings = call_log.groupBy("request_id").agg(F.array(*by_attempt).alias("context"))
     return requests.join(recordings, "request_id", "left")
 
 
 def recorded_service(call: Call) -> Answer:
     """Answer as the log says the service did, which replays past days without the network."""
-    for logged in call.context or ():
-        if logged["attempt"] == call.attempt:
-            return Answer(logged["status"], logged["body"], logged["response_id"])
-    return Answer(None, "no answer was logged")
+    logged = dict(enumerate(call.context or (), start=1)).get(call.attempt)
+    return Answer(**logged) if logged else Answer(None, "no answer was logged")
 
 
 @dataclass(frozen=True)
@@ -104,7 +100,8 @@ class Fetcher:
         headers: Sent with every call, such as an API key.
         max_calls: The most calls to make for one request.
         first_wait_seconds: The wait before the second call. Each later wait is twice as long.
-        tasks: How many requests are in flight at once; the partitioning of the requests if None.
+        tasks: How many tasks call the service; the partitioning of the requests if None.
+        requests_per_task: How many requests each task has in flight, so that a wait doesn't idle its core.
     """
 
     service: Service
@@ -112,6 +109,7 @@ class Fetcher:
     max_calls: int = MAX_CALLS
     first_wait_seconds: float = 1.0
     tasks: int | None = None
+    requests_per_task: int = 1
     sleep: Callable[[float], None] = time.sleep
 
     def fetch(self, requests: DataFrame) -> DataFrame:
@@ -119,10 +117,11 @@ class Fetcher:
         arrow_schema = to_arrow_schema(StructType.fromDDL(OUTCOME_SCHEMA))
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _PAGES_IN_MEMORY):
-                    pending = batch.slice(start, _PAGES_IN_MEMORY).to_pylist()
-                    yield pa.RecordBatch.from_pylist([self.fetch_one(row) for row in pending], arrow_schema)
+            with ThreadPoolExecutor(self.requests_per_task) as pool:
+                for batch in batches:
+                    for start in range(0, batch.num_rows, _PAGES_IN_MEMORY):
+                        pending = batch.slice(start, _PAGES_IN_MEMORY).to_pylist()
+                        yield pa.RecordBatch.from_pylist(list(pool.map(self.fetch_one, pending)), arrow_schema)
 
         spread = requests.repartition(self.tasks, "request_id") if self.tasks else requests
         return spread.mapInArrow(fetch_partition, OUTCOME_SCHEMA)

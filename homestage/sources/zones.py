@@ -25,6 +25,11 @@ BATCH = ("batch_date", "feed")
 # A gzip file is read by a single task, so a large batch has to be many files.
 ROWS_PER_FILE = 10_000
 
+# Spark packs files into tasks as if opening one cost as much as 4 MB of its content. That much gzip JSON takes
+# seconds to parse, so all the large files would go to the same few tasks.
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+OPEN_COST = "64k"
+
 _DATE_FOLDER = "batch_date="
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary, batch_date date, feed string"
 _UNREADABLE = "_unreadable"
@@ -75,6 +80,10 @@ class Zone:
     schema: str
     embed_json: bool = False
 
+    def __post_init__(self) -> None:
+        if self.spark.conf.get(OPEN_COST_SETTING, None) is None:
+            self.spark.conf.set(OPEN_COST_SETTING, OPEN_COST)
+
     def write(self, rows: DataFrame, increment: int | None = None) -> None:
         """Replace the batches that ``rows`` has rows for and leave all others alone.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from homestage.functions.columns import present
 from homestage.model.deliveries import ARRIVAL, first_delivery, update_time
 from homestage.operators.dedupe import keep_first
-from homestage.operators.joins import lookup
+from homestage.operators.joins import lookup, touched_by
 from homestage.operators.sequences import OrderedGroups
 from homestage.runtime import cached, work_folder
 from homestage.sources.datasets import read_listings, read_tables
@@ -35,7 +35,7 @@ def accept_newer(listings: DataFrame, last_prices: DataFrame) -> DataFrame:
         present("listing_id", "update_time") & (F.col("price") > 0)
     )
     # A stored price has no batch date, which sorts it ahead of the new records.
-    known = records.unionByName(last_prices, allowMissingColumns=True)
+    known = records.unionByName(touched_by(last_prices, listings, ["listing_id"]), allowMissingColumns=True)
     versions = keep_first(known, ["listing_id", "update_time"], ARRIVAL)
     ordered = OrderedGroups.of(versions, ["listing_id"], ["batch_date", "update_time"])
     compared = ordered.with_max_before("newest", F.struct("update_time", "price")).rows()
@@ -78,7 +78,8 @@ def announce_new_properties(
     def announce(records: DataFrame, _increment: int) -> None:
         first_agent = F.get("agents.id", 0).alias("agent_id")
         firsts = first_delivery(records, ["property_id"], "feed", "market", "price", first_agent)
-        known = properties.select("property_id").union(announced.read().select("property_id")).distinct()
+        ever_seen = properties.select("property_id").union(announced.read().select("property_id"))
+        known = touched_by(ever_seen, records, ["property_id"]).distinct()
         with cached(lookup(firsts.join(known, "property_id", "left_anti"), names, ["agent_id"])) as news:
             announced.merge(news)
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from homestage.functions.columns import present
-from homestage.functions.fingerprints import comparable_json, digest
-from homestage.functions.json_text import json_array, json_fields, without_members
+from homestage.functions.columns import once, present
+from homestage.functions.fingerprints import comparable_without, digest, fingerprint
+from homestage.functions.json_text import json_array, json_fields
 from homestage.functions.times import wall_time
 from homestage.model.deliveries import earlier_and_later
 from homestage.model.formats import PAGED_LISTINGS, FeedFormat
@@ -18,13 +18,13 @@ from homestage.model.listing import SEARCH_POSITION_FIELDS
 from homestage.model.tables import PROPERTIES
 from homestage.operators import envelopes
 from homestage.operators.dedupe import keep_first
-from homestage.plans.curation import fingerprinted
+from homestage.plans.curation import with_fingerprint
 from homestage.plans.staging import stage_pages
 from homestage.plans.warehouse import Warehouse
-from homestage.runtime import cached, run_together, work_folder
+from homestage.runtime import cached, work_folder
 from homestage.sources.datasets import logged_pages, read_table
 from homestage.sources.tables import KeyedTable
-from homestage.sources.zones import REJECT_SCHEMA, Zone, curated_zone, raw_zone
+from homestage.sources.zones import BATCH, REJECT_SCHEMA, Zone, curated_zone, raw_zone
 from homestage.streaming.runs import drain, for_each_increment
 
 
@@ -54,6 +54,17 @@ def ingest_pages(
     return for_each_increment(pages, stage, checkpoint_path)
 
 
+def _identified(pages: DataFrame, form: FeedFormat) -> DataFrame:
+    """Each element with the ``reason`` to reject it, or else fingerprinted and with a hash of its ``content``."""
+    bad_date = F.when(form.json_time("record").isNull(), envelopes.BAD_DATE)
+    screened = envelopes.screen(pages.select("response_id", *BATCH, "body"), form.data_key)
+    checked = screened.withColumn("reason", F.coalesce("reason", bad_date))
+    text = F.when(~present("reason"), comparable_without("record", SEARCH_POSITION_FIELDS))
+    marked = F.when(present("text"), with_fingerprint(F.col("record"), fingerprint("text")))
+    identities = {"content": digest("text"), "record": F.coalesce(marked, "record")}
+    return checked.withColumn("text", once(text)).withColumns(identities).drop("text")
+
+
 def curate_distinct(
     pages: DataFrame,
     curated: Zone,
@@ -64,28 +75,21 @@ def curate_distinct(
 ) -> DataStreamWriter:
     """Append each distinct record of a stream of pages to ``curated`` once, fingerprinted, as a bare page.
 
-    Records are the same if only their place in the search differs. Their hashes are kept in a table rather
-    than in stream state, so that copies are dropped before the shuffle. The hashes are stored last: an
-    increment that is handled again either writes the same records over the old ones or finds none new.
+    Records are the same if only their place in the search differs, so the fingerprint leaves that out and
+    doesn't depend on which copy came first. The hashes seen are kept in a table rather than in stream state,
+    so that copies are dropped before the shuffle. They are stored last: an increment that is handled again
+    either writes the same records over the old ones or finds none new.
     """
 
-    def curate(new_pages: DataFrame, increment: int) -> None:
-        bad_date = F.when(form.json_time("record").isNull(), envelopes.BAD_DATE)
-        checked = envelopes.screen(new_pages.drop("source_file"), form.data_key)
-        content = digest(comparable_json(without_members("record", SEARCH_POSITION_FIELDS)))
-        with cached(checked.withColumn("reason", F.coalesce("reason", bad_date))) as elements:
-            records = elements.where(~present("reason")).withColumn("content", content)
-            distinct = keep_first(records, ["content"], ["response_id", "pos"])
+    def curate(elements: DataFrame, increment: int) -> None:
+        with cached(elements):
+            distinct = keep_first(elements.where(present("content")), ["content"], ["response_id", "pos"])
             with cached(distinct.join(seen.read(), "content", "left_anti")) as fresh:
-                as_pages = fresh.withColumn("body", json_array(F.array(fingerprinted(F.col("record")))))
-                run_together(
-                    pages.sparkSession,
-                    lambda: curated.write(as_pages, increment),
-                    lambda: quarantine.merge(envelopes.rejected(elements), ["batch_date"]),
-                )
+                curated.write(fresh.withColumn("body", json_array(F.array("record"))), increment)
+                quarantine.merge(envelopes.rejected(elements), ["batch_date"])
                 seen.merge(fresh)
 
-    return for_each_increment(pages, curate, checkpoint_path)
+    return for_each_increment(_identified(pages, form), curate, checkpoint_path)
 
 
 def _replay_pages(

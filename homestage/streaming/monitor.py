@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from homestage.functions.columns import present
 from homestage.model.deliveries import earlier_and_later
 from homestage.operators.dedupe import keep_first
-from homestage.operators.joins import lookup, union_all
+from homestage.operators.joins import lookup, touched_by, union_all
 from homestage.runtime import cached, run_together, work_folder
 from homestage.sources.datasets import read_tables
 from homestage.sources.service import OK
@@ -63,7 +63,7 @@ def monitor_fetches(
     both = requests.select(*_REQUEST).unionByName(successes, allowMissingColumns=True)
 
     def match(events: DataFrame, _increment: int) -> None:
-        stored = outcomes.read()
+        stored = touched_by(outcomes.read(), events, ["request_id"])
         asked = events.where(present("queued_at")).select(*_REQUEST)
         answers = union_all([events.where(present("response_id")).select(*_ANSWER), early.read()]).distinct()
         with cached(revise_outcomes(stored, asked, answers)) as revised:

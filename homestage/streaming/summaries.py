@@ -10,6 +10,7 @@ from homestage.functions.columns import positive, present
 from homestage.model.deliveries import update_time
 from homestage.model.listing import SOLD
 from homestage.operators.dedupe import keep_last
+from homestage.operators.joins import touched_by
 from homestage.runtime import cached, work_folder
 from homestage.sources.datasets import read_listings
 from homestage.sources.tables import KeyedTable
@@ -82,7 +83,7 @@ def extend_spells(spells: DataFrame, listings: DataFrame, increment: int) -> Dat
     in_order = Window.partitionBy("property_id").orderBy("first_batch", "last_batch")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole_property = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pieces = days.unionByName(spells, allowMissingColumns=True).withColumns(
+    pieces = days.unionByName(touched_by(spells, listings, ["property_id"]), allowMissingColumns=True).withColumns(
         {
             "gap": F.datediff("first_batch", F.max("last_batch").over(earlier)),
             "stored_through": F.coalesce(F.max("increment").over(whole_property), F.lit(-1)),

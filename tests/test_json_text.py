@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from homestage.functions.fingerprints import canonical_json, comparable_json, fingerprint, row_json
+from homestage.functions.fingerprints import canonical_json, comparable_json, comparable_without, fingerprint, row_json
 from homestage.functions.json_text import is_json, json_elements, with_added_member, with_member, without_members
 from tests.support.frames import frame
 from tests.support.plain_pages import NOT_JSON, identity, parse
@@ -84,6 +84,23 @@ def test_spellings_of_a_number_agree(spark, spellings):
     assert len(set(evaluate(spark, canonical_json("text"), [f'{{"n":{number}}}' for number in spellings]))) == 1
 
 
+@few_examples
+@given(many(objects))
+def test_objects_are_comparable_without_some_of_their_keys(spark, documents):
+    spellings = [json.dumps({"rank": 1, **document}, indent=1) for document in documents]
+    spellings += [json.dumps({**dict(reversed(document.items())), "rank": [2]}) for document in documents]
+    found = evaluate(spark, comparable_without("text", ["rank"]), spellings)
+    assert found[: len(documents)] == found[len(documents) :]
+    remainders = [{key: value for key, value in document.items() if key != "rank"} for document in documents]
+    assert [identity(parse(text)) for text in found] == [identity(rest) for rest in remainders] * 2
+
+
+def test_a_string_that_looks_like_an_object_stays_a_string(spark):
+    arrays = [[{"history": ['{"a":1}']}, {}], [{"history": ['{"a":1}']}, "{}"], ["[]", []]]
+    found = evaluate(spark, json_elements("text"), map(json.dumps, arrays))
+    assert [[json.loads(element) for element in elements] for elements in found] == arrays
+
+
 def test_fingerprints_tell_apart_whatever_differs_in_value(spark):
     records = ['{"a":[1,2]}', '{"a":[2,1]}', '{"a":null}', "{}", '{"A":null}', '{"a":"é"}', '{"a":"e\\u0301"}']
     records += ['{"a":1}', '{"a":"1"}', '{"a":1,"a":1}']

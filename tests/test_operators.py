@@ -159,6 +159,12 @@ def test_components_follow_chains_of_any_length(spark):
     assert set(tuples(sizes)) == {(0, 201, 201), (1_000, 101, 101), (5_000, 2, 2), (7_000, 1, 1)}
 
 
+def test_many_contraction_steps_keep_the_size_estimate_workable(spark):
+    found = connected_components(spark.range(3_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert tuples(found.select("group", "members").distinct()) == [(0, 3_001)]
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**2_000
+
+
 def test_null_and_overused_tokens_link_nothing(spark):
     rows = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("d", None), ("e", None)] + [(n, "all") for n in "cde"]
     holdings = frame(spark, "node string, token string", rows * 2)
@@ -186,7 +192,8 @@ def test_nearest_neighbors_are_exact_at_every_density(spark):
     def places(prefix, count):
         spots = [rng.choice(clusters) for _ in range(count)]
         jittered = [(lat + rng.uniform(-size, size), lon + rng.uniform(-size, size)) for lat, lon, size in spots]
-        return [(f"{prefix}{n}", rng.choice("aaab"), lat, (lon + 180) % 360 - 180, n) for n, (lat, lon) in enumerate(jittered)]
+        wrapped = [(lat, (lon + 180) % 360 - 180) for lat, lon in jittered]
+        return [(f"{prefix}{n}", rng.choice("aaab"), lat, lon, n) for n, (lat, lon) in enumerate(wrapped)]
 
     subjects, candidates = places("s", 150) + [("alone", "a", 0.0, 0.0, 0)], places("c", 3_000)
     expected = []

@@ -1,6 +1,7 @@
 """Fetching retries, waits and reports failures. All services and credentials here are made up."""
 
 import io
+import threading
 import urllib.error
 from urllib.response import addinfourl
 
@@ -52,7 +53,8 @@ def test_the_http_service_sends_the_search_and_survives_refusals_and_timeouts():
     service = HttpService("https://listings.example/v2/", open_url=open_url)
     outcome = Fetcher(service, {"X-Key": "made-up"}, first_wait_seconds=0).fetch_one(REQUEST)
     assert (outcome["calls"], outcome["body"]) == (3, '["é"]')
-    assert sent[0].full_url == "https://listings.example/v2/list-sold?city=S%C3%A3o+Town&state_code=QA&offset=20&limit=10"
+    search = "city=S%C3%A3o+Town&state_code=QA&offset=20&limit=10"
+    assert sent[0].full_url == f"https://listings.example/v2/list-sold?{search}"
     assert (sent[0].get_method(), sent[0].get_header("X-key")) == ("GET", "made-up")
 
 
@@ -69,3 +71,15 @@ def test_a_failing_request_stops_no_other(spark):
     rows = [{**REQUEST, "request_id": number, "page_offset": number} for number in range(3)]
     outcomes = Fetcher(service, first_wait_seconds=0, tasks=2).fetch(frame(spark, SCHEMAS["feed_requests"], rows))
     assert tuples(outcomes, "request_id", "calls", "body") == [(0, 1, "page at 0"), (1, 5, None), (2, 1, "page at 2")]
+
+
+def test_a_task_can_have_several_requests_in_flight(spark):
+    barriers = {}
+
+    def service(call):
+        barriers.setdefault("all calls", threading.Barrier(3)).wait(timeout=20)
+        return Answer(200, f"page at {call.offset}")
+
+    rows = [{**REQUEST, "request_id": number, "page_offset": number} for number in range(3)]
+    outcomes = Fetcher(service, tasks=1, requests_per_task=3).fetch(frame(spark, SCHEMAS["feed_requests"], rows))
+    assert tuples(outcomes, "request_id", "body") == [(number, f"page at {number}") for number in range(3)]

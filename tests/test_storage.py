@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from homestage.runtime import CHECKPOINT_SETTING, cached, run_together, spooled, work_folder
 from homestage.sources.folders import Folder
 from homestage.sources.tables import KeyedTable
-from homestage.sources.zones import curated_zone, raw_zone
-from tests.support.frames import DAY, assert_same_rows, frame, pages_frame, tuples
+from homestage.sources.zones import OPEN_COST, OPEN_COST_SETTING, curated_zone, raw_zone
+from tests.support.frames import DAY, assert_same_rows, frame, pages_frame, settings, tuples
 
 NEXT_DAY = date(2024, 4, 2)
 SCHEMA = "a string, b int, value int"
@@ -57,6 +57,15 @@ def test_a_missing_batch_or_zone_has_no_rows(spark, tmp_path):
     assert zone.read([NEXT_DAY]).isEmpty() and zone.read([DAY], ["list-sold"]).isEmpty()
 
 
+def test_a_zone_sets_the_cost_of_opening_a_file_only_where_the_session_has_not(spark, tmp_path):
+    with settings(spark, {OPEN_COST_SETTING: "1m"}):
+        raw_zone(spark, str(tmp_path))
+        assert spark.conf.get(OPEN_COST_SETTING) == "1m"
+        spark.conf.unset(OPEN_COST_SETTING)
+        raw_zone(spark, str(tmp_path))
+        assert spark.conf.get(OPEN_COST_SETTING) == OPEN_COST
+
+
 def test_damaged_files_fail_a_read_unless_they_are_skipped(spark, tmp_path):
     zone = raw_zone(spark, str(tmp_path))
     zone.write(pages_frame(spark, "sound").union(pages_frame(spark, "elsewhere", feed="list-sold")))
@@ -96,7 +105,8 @@ def test_no_rows_neither_create_nor_change_a_table(spark, table):
 def test_readers_see_neither_failed_nor_uncommitted_nor_later_writes(spark, table):
     table.merge(frame(spark, SCHEMA, [("x", 1, 1)]))
     reader = table.read()
-    failing = spark.range(0, 400, 1, 4).selectExpr("'x' AS a", "id AS b", "if(id = 399, raise_error('stop'), 0) AS value")
+    last_row_fails = "if(id = 399, raise_error('stop'), 0) AS value"
+    failing = spark.range(0, 400, 1, 4).selectExpr("'x' AS a", "id AS b", last_row_fails)
     with pytest.raises(Exception, match="stop"):
         table.merge(failing)
     pending = table.prepare(frame(spark, SCHEMA, [("x", 1, 2)]))
