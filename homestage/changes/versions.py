@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestage.functions.columns import present
-from homestage.model.deliveries import ARRIVAL, content_digest, update_time
+from homestage.model.deliveries import ARRIVAL, content_digest, last_delivery, update_time
 from homestage.model.listing import SOLD
 from homestage.operators.dedupe import keep_last
 from homestage.operators.joins import lookup
-from homestage.sources.datasets import read_listings
+from homestage.sources.datasets import read_listings, read_tables
 
 STALE_AFTER_DAYS = 30
 
@@ -66,6 +66,15 @@ def find_stale(listings: DataFrame, after_days: int = STALE_AFTER_DAYS) -> DataF
     )
 
 
+def find_retired_photos(listings: DataFrame, photos: DataFrame) -> DataFrame:
+    """The staged photos that their property's last record doesn't show. A null list of photos says nothing."""
+    illustrated = listings.select("property_id", *ARRIVAL, F.col("photos.href").alias("shown")).where(present("shown"))
+    last = last_delivery(illustrated, ["property_id"], "shown")
+    compared = lookup(photos.select("property_id", "href", "tag"), last, ["property_id"], "inner")
+    still_shown = F.coalesce(F.array_contains("shown", F.col("href")), F.lit(False))
+    return compared.where(~still_shown).select("property_id", "href", "tag", F.col("batch_date").alias("absent_on"))
+
+
 def distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeated deliveries of the same nested record."""
     return distinct_versions(read_listings(spark, data_dir))
@@ -79,3 +88,8 @@ def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find listings that left the feeds without a sale, since the load never closes anything."""
     return find_stale(read_listings(spark, data_dir))
+
+
+def retired_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find staged photos that their listing has withdrawn, since the load never deletes a row."""
+    return find_retired_photos(*read_tables(spark, data_dir, "listings", "staged_photos"))

@@ -30,6 +30,13 @@ def utc_time(text: ColumnOrName) -> Column:
     return wall_time(text) - offset.try_cast("interval hour to minute")
 
 
+def patterned_time(text: ColumnOrName, pattern: str) -> Column:
+    """The wall-clock time of text that follows a Spark datetime pattern such as ``M/d/yyyy H:mm``, else null."""
+    # The JSON reader is Spark's only way to apply a pattern that neither fails nor goes through a time zone.
+    wrapped = F.to_json(F.array(text))
+    return F.get(F.from_json(wrapped, "array<timestamp_ntz>", {"timestampNTZFormat": pattern}), 0)
+
+
 def iso_date(text: ColumnOrName) -> Column:
     """The date if the text is exactly a real yyyy-mm-dd date, else null."""
     return F.regexp_extract(text, rf"\A({_DATE})\z", 1).try_cast("date")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from homestage.functions.columns import ColumnOrName, quoted
 from homestage.functions.json_text import json_field
-from homestage.functions.times import utc_time, wall_time
+from homestage.functions.times import patterned_time, utc_time, wall_time
 from homestage.model.listing import DATA_KEY, DATE_FIELD, LISTING_SCHEMA
 from homestage.operators.normalize import parse_schema
 
@@ -25,6 +25,7 @@ class FeedFormat:
         data_key: The envelope's key for the array of records. A bare array is accepted in any case.
         tie_breakers: Columns whose greatest value wins among equally new records.
         convert_offsets: Whether to convert times to UTC instead of taking them as written.
+        date_patterns: Spark datetime patterns to try, in order, on dates that aren't ISO 8601.
         non_finite: Whether "NaN" and "Infinity" count as numbers.
     """
 
@@ -33,6 +34,7 @@ class FeedFormat:
     data_key: str | None = None
     tie_breakers: tuple[str, ...] = ("response_id", "pos")
     convert_offsets: bool = False
+    date_patterns: tuple[str, ...] = ()
     non_finite: bool = False
 
     def json_time(self, record: ColumnOrName) -> Column:
@@ -51,7 +53,8 @@ class FeedFormat:
         return F.struct("batch_date", self.typed_time().alias("update_time"), *self.tie_breakers)
 
     def _read_time(self, text: Column) -> Column:
-        return utc_time(text) if self.convert_offsets else wall_time(text)
+        iso_time = utc_time(text) if self.convert_offsets else wall_time(text)
+        return F.coalesce(iso_time, *(patterned_time(text, pattern) for pattern in self.date_patterns))
 
 
 # Listings on the service's pages, and listings that were numbered on arrival.

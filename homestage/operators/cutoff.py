@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from homestage.functions.columns import ColumnOrName, as_column
 from homestage.functions.times import time_literal
 
+SUCCESS = "success"
+
 
 def fixed_cutoff(moment: datetime | None) -> Column:
     """The same cutoff for every batch. None lets every dated record pass."""
@@ -22,7 +24,7 @@ def previous_success(runs: DataFrame, batch_date: ColumnOrName = "batch_date") -
     The run log is reduced to one entry per day and becomes a constant in the plan, so that applying it
     takes no join and works on streams too.
     """
-    successes = runs.where(F.col("outcome") == "success").groupBy("batch_date")
+    successes = runs.where(F.col("outcome") == SUCCESS).groupBy("batch_date")
     starts = dict(successes.agg(F.max("started_at")).collect())
     if not starts:
         return fixed_cutoff(None)

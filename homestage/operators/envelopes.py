@@ -66,10 +66,9 @@ def screen(pages: DataFrame, data_key: str | None = None) -> DataFrame:
     return pages.select("*", F.inline(F.coalesce(elements, whole_page))).drop("body").withColumn("reason", reason)
 
 
-def parse_typed(screened: DataFrame, schema: str, non_finite: bool = False) -> DataFrame:
-    """Read screened records with a declared schema into the struct ``typed``.
+def read_declared(record: ColumnOrName, schema: str, non_finite: bool = False) -> Column:
+    """A JSON object as a struct of the declared fields, for ``is_mistyped`` to judge.
 
-    Each record is parsed alone, so one with a mistyped field gets a ``reason`` and its neighbors don't.
     Undeclared fields are ignored and text fields take any value. ``non_finite`` accepts "NaN" and
     "Infinity" as numbers, which is how Spark itself writes them.
     """
@@ -78,12 +77,22 @@ def parse_typed(screened: DataFrame, schema: str, non_finite: bool = False) -> D
         "allowNonNumericNumbers": str(non_finite).lower(),
         "columnNameOfCorruptRecord": MISMATCH_FIELD,
     }
+    return F.from_json(record, f"{schema}, {MISMATCH_FIELD} string", options)
+
+
+def is_mistyped(typed: ColumnOrName) -> Column:
+    """Whether ``read_declared`` met, at any depth, a value that isn't of its field's type."""
+    return as_column(typed)[MISMATCH_FIELD].isNotNull()
+
+
+def parse_typed(screened: DataFrame, schema: str, non_finite: bool = False) -> DataFrame:
+    """Read screened records with a declared schema into the struct ``typed``.
+
+    Each record is parsed alone, so one with a mistyped field gets a ``reason`` and its neighbors don't.
+    """
     usable = F.when(F.col("reason").isNull(), F.col("record"))
-    parsed = screened.select(
-        "*", once(F.from_json(usable, f"{schema}, {MISMATCH_FIELD} string", options)).alias("typed")
-    )
-    mistyped = F.col("typed")[MISMATCH_FIELD].isNotNull()
-    return parsed.withColumn("reason", F.coalesce("reason", F.when(mistyped, WRONG_TYPE)))
+    parsed = screened.select("*", once(read_declared(usable, schema, non_finite)).alias("typed"))
+    return parsed.withColumn("reason", F.coalesce("reason", F.when(is_mistyped("typed"), WRONG_TYPE)))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -36,6 +36,24 @@ class Folders:
     def under(cls, root: str) -> Folders:
         return cls(*(f"{root.rstrip('/')}/{folder.name}" for folder in fields(cls)))
 
+    @property
+    def fetch_log(self) -> str:
+        return f"{self.logs}/fetches"
+
+    @property
+    def run_log(self) -> str:
+        return f"{self.logs}/runs"
+
+    @property
+    def unreadable(self) -> str:
+        """The quarantine of pages that aren't JSON and elements without a date."""
+        return f"{self.quarantine}/curation"
+
+    @property
+    def mistyped(self) -> str:
+        """The quarantine of records that don't fit the declared schema."""
+        return f"{self.quarantine}/staging"
+
 
 def run_daily_load(
     batch_dates: date | Sequence[date],
@@ -56,10 +74,9 @@ def run_daily_load(
     if feeds is not None:
         due = due.where(F.col("feed").isin(list(feeds)))
     raw, curated = raw_zone(spark, folders.raw), curated_zone(spark, folders.curated)
-    unreadable = quarantine_zone(spark, f"{folders.quarantine}/curation")
-    mistyped = quarantine_zone(spark, f"{folders.quarantine}/staging")
+    unreadable, mistyped = quarantine_zone(spark, folders.unreadable), quarantine_zone(spark, folders.mistyped)
 
-    land_pages(due, fetcher, raw, fetch_log(spark, f"{folders.logs}/fetches"))
+    land_pages(due, fetcher, raw, fetch_log(spark, folders.fetch_log))
     curate(raw.read(dates, feeds), curated, unreadable, previous_success(runs))
     return stage_curated(curated, Warehouse(spark, folders.warehouse), mistyped, dates, feeds)
 

@@ -10,11 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from homestage.functions.columns import bind, quoted
+from homestage.functions.json_text import json_field
 from homestage.model.formats import PAGED_LISTINGS, FeedFormat
-from homestage.operators.envelopes import unwrap_objects
+from homestage.operators import envelopes
 from homestage.operators.normalize import parse_schema
+from homestage.plans.records import parse_pages
 from homestage.sources.datasets import read_pages
 
 # Lists whose entries are staged as JSON text, so that nothing inside them is lost.
@@ -74,7 +77,7 @@ def observed_fields(
             ]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    records = unwrap_objects(pages, form.data_key).select("batch_date", "record")
+    records = envelopes.unwrap_objects(pages, form.data_key).select("batch_date", "record")
     return (
         records.mapInArrow(count_paths, _COUNTS_SCHEMA)
         .groupBy("path", "json_type")
@@ -87,6 +90,40 @@ def observed_fields(
     )
 
 
+def blame_fields(rejects: DataFrame, form: FeedFormat = PAGED_LISTINGS) -> DataFrame:
+    """Per declared top-level field, the quarantined records in which it is mistyped, and its least such value.
+
+    ``sole_cause`` counts the records that would be staged if only this field were put right.
+    """
+
+    def fault(field: StructField) -> Column:
+        alone = f"{quoted(field.name)} {field.dataType.simpleString()}"
+        mistyped = bind(envelopes.read_declared("raw_text", alone, form.non_finite), envelopes.is_mistyped)
+        value = json_field("raw_text", field.name)
+        return F.when(mistyped, F.struct(F.lit(field.name).alias("field"), value.alias("value")))
+
+    checked = [field for field in parse_schema(form.schema) if field.dataType != StringType()]
+    faults = F.filter(F.array(*map(fault, checked)), lambda found: found.isNotNull())
+    return (
+        rejects.where(F.col("reason") == envelopes.WRONG_TYPE)
+        .select("batch_date", faults.alias("faults"))
+        .select("*", F.inline_outer("faults"))
+        .groupBy("field")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(F.size("faults") == 1).alias("sole_cause"),
+            F.min("batch_date").alias("first_batch"),
+            F.max("batch_date").alias("last_batch"),
+            F.min("value").alias("example"),
+        )
+    )
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the field paths and types in the logged pages, and mark those that the schema silently drops."""
     return observed_fields(read_pages(spark, data_dir))
+
+
+def mistyped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the fields that send logged records to the quarantine, and how many records each one costs."""
+    return blame_fields(envelopes.rejected(parse_pages(read_pages(spark, data_dir))))

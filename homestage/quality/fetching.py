@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestage.functions.json_text import json_elements
-from homestage.model.listing import DATA_KEY
-from homestage.operators.envelopes import metadata_count
 from homestage.operators.joins import lookup
 from homestage.operators.quantiles import percentile, value_ranks
+from homestage.plans.paging import PAGE, asked_pages, pages_of, searches_of
 from homestage.runtime import checkpoint
 from homestage.sources.datasets import read_table, read_tables
 from homestage.sources.service import MAX_CALLS, OK
 from homestage.sources.zones import BATCH
 
 THROTTLED = 429
-SEARCH = (*BATCH, "city", "state_code")
-_PAGES_PER_RUN = 10_000
 
 
 def summarize_calls(responses: DataFrame) -> DataFrame:
@@ -45,31 +41,11 @@ def summarize_calls(responses: DataFrame) -> DataFrame:
     return lookup(counts, times.agg(percentile(50).alias("p50_ms"), percentile(95).alias("p95_ms")), BATCH)
 
 
-def _expected_pages(searches: DataFrame) -> DataFrame:
-    """Every offset that each search should have. A huge total is spelled out in runs, by many tasks."""
-    last_page = F.expr("(greatest(total, 1) - 1) DIV page_limit")
-    runs = searches.withColumn("first_page", F.explode(F.sequence(F.lit(0), last_page, F.lit(_PAGES_PER_RUN))))
-    run = F.sequence("first_page", F.least(F.col("first_page") + (_PAGES_PER_RUN - 1), last_page))
-    pages = runs.repartition(*SEARCH, "first_page").withColumn("page", F.explode(run))
-    return pages.select(*SEARCH, (F.col("page") * F.col("page_limit")).alias("page_offset"), "page_limit")
-
-
 def find_paging_gaps(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The pages that a search's own total calls for and that never came in usable form."""
-    usable = responses.where((F.col("status") == OK) & json_elements("body", DATA_KEY).isNotNull())
-    answers = usable.groupBy("request_id").agg(
-        F.max(metadata_count("body", "matching_rows")).alias("total"), F.count("*").alias("answers")
-    )
-    asked = checkpoint(
-        requests.join(answers, "request_id", "left")
-        .groupBy(*SEARCH, "page_offset")
-        .agg(*(F.max(name).alias(name) for name in ("page_limit", "total", "answers")))
-    )
-    searches = asked.groupBy(*SEARCH).agg(F.max("page_limit").alias("page_limit"), F.max("total").alias("total"))
-    expected = _expected_pages(searches.where(F.col("page_limit") >= 1))
-
-    page = [*SEARCH, "page_offset"]
-    outcomes = lookup(expected, asked.select(*page, "answers", F.lit("failed").alias("reason")), page)
+    asked = checkpoint(asked_pages(requests, responses))
+    attempts = asked.select(*PAGE, "answers", F.lit("failed").alias("reason"))
+    outcomes = lookup(pages_of(searches_of(asked)), attempts, PAGE)
     return outcomes.where(F.col("answers").isNull()).drop("answers").fillna({"reason": "not_requested"})
 
 

@@ -10,8 +10,9 @@ from homestage.model import tables
 from homestage.model.deliveries import update_time
 from homestage.model.formats import PAGED_LISTINGS
 from homestage.operators import envelopes
-from homestage.operators.cutoff import is_after_cutoff, previous_success
-from homestage.sources.datasets import read_listings, read_pages, read_table
+from homestage.operators.cutoff import SUCCESS, is_after_cutoff, previous_success
+from homestage.operators.joins import lookup
+from homestage.sources.datasets import read_listings, read_pages, read_table, read_tables
 from homestage.sources.zones import BATCH
 
 TOO_OLD = "too_old"
@@ -66,6 +67,27 @@ def find_lost_versions(listings: DataFrame, cutoff: Column) -> DataFrame:
     return versions.where(~F.col("passed")).drop("passed")
 
 
+def find_unloaded_batches(listings: DataFrame, runs: DataFrame) -> DataFrame:
+    """The batch dates without a successful run, with their listing versions and those that no run ever loaded.
+
+    A version is loaded if it passes the cutoff on some date that has a successful run.
+    """
+    run_days = runs.where(F.col("outcome") == SUCCESS).select("batch_date", F.lit(True).alias("ran")).distinct()
+    records = listings.select("listing_id", update_time(), "batch_date").where(present("listing_id", "update_time"))
+    ran = present("ran")
+    versions = (
+        lookup(records, run_days, ["batch_date"])
+        .groupBy("listing_id", "update_time")
+        .agg(
+            F.bool_or(ran & is_after_cutoff("update_time", previous_success(runs))).alias("loaded"),
+            # A version has at most one entry per day in this set.
+            F.collect_set(F.when(~ran, F.col("batch_date"))).alias("missed_on"),
+        )
+    )
+    missed = versions.select(F.explode("missed_on").alias("batch_date"), "loaded").groupBy("batch_date")
+    return missed.agg(F.count("*").alias("versions"), F.count_if(~F.col("loaded")).alias("never_loaded"))
+
+
 def count_outcomes(listings: DataFrame) -> DataFrame:
     """Per dimension table and feed, the candidates that are kept or dropped, by the load's own rules."""
     per_table = [
@@ -93,6 +115,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_lost_versions(read_listings(spark, data_dir), cutoff)
 
 
+def unloaded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which failed days are worth a backfill, by the listing versions that no later run made up for."""
+    return find_unloaded_batches(*read_tables(spark, data_dir, "listings", "load_runs"))
+
+
 def dropped_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the load's filters silently drop from each table, and why."""
     return count_outcomes(read_listings(spark, data_dir))

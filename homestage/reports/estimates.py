@@ -58,7 +58,8 @@ def estimate_market_counts(listings: DataFrame) -> DataFrame:
 
 def summary_table(spark: SparkSession, path: str) -> KeyedTable:
     """One small row per batch: its number of records and a sketch of its property ids."""
-    return KeyedTable(spark, path, "feed string, batch_date date, records bigint, sketch binary", ("feed", "batch_date"))
+    schema = "feed string, batch_date date, records bigint, sketch binary"
+    return KeyedTable(spark, path, schema, ("feed", "batch_date"))
 
 
 def store_summaries(summaries: KeyedTable, batches: DataFrame) -> Merge:

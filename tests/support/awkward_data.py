@@ -248,7 +248,8 @@ class _Maker:
             return json.dumps(dict(members), ensure_ascii=self.pick([True, False]), indent=self.pick([None, 1]))
 
         array = f"[{', '.join(element() for _ in range(self.random.randrange(7)))}]"
-        meta = json.dumps({"matching_rows": self.pick([-1, 0, 10, 11, 35, None]), "returned_rows": self.pick([2, 2.5, "2"])})
+        matching, returned = self.pick([-1, 0, 10, 11, 35, None]), self.pick([2, 2.5, "2"])
+        meta = json.dumps({"matching_rows": matching, "returned_rows": returned})
         siblings = self.pick(["", ',"note":"[not an array]","count":"3","z":null,"é":1.50'])
         return self.pick([f"\n{array}", *[f'{{"meta":{meta},\r\n"properties":{array}{siblings}}}'] * 3])
 

@@ -44,7 +44,8 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> Dat
 
 def listing(**fields) -> dict:
     """A record that the load accepts, with the given fields changed."""
-    return {"property_id": "P1", "last_update": "2024-03-31T08:00:00Z", "agents": [{"id": "A1", "name": "Al"}], **fields}
+    agents = [{"id": "A1", "name": "Al"}]
+    return {"property_id": "P1", "last_update": "2024-03-31T08:00:00Z", "agents": agents, **fields}
 
 
 def listings_frame(spark: SparkSession, *records: dict) -> DataFrame:

@@ -46,7 +46,9 @@ def kind(value) -> str:
 
 
 def as_text(value) -> str | None:
-    return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def dig(value, *path):

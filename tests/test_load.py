@@ -13,6 +13,7 @@ from homestage.model.formats import NUMBERED_LISTINGS, PAGED_LISTINGS, FeedForma
 from homestage.operators.cutoff import fixed_cutoff
 from homestage.operators.normalize import parse_schema
 from homestage.plans.archive import archive_listings, read_batch
+from homestage.plans.change_feed import load_change_feed
 from homestage.plans.curation import curate
 from homestage.plans.daily import Folders, run_daily_load
 from homestage.plans.landing import PLAYBACK
@@ -23,8 +24,20 @@ from homestage.plans.warehouse import Warehouse, catalog_report, finish_load, wi
 from homestage.sources.datasets import SCHEMAS, read_listings, read_tables
 from homestage.sources.service import with_recorded_answers
 from homestage.sources.zones import curated_zone, fetch_log, quarantine_zone
+from homestage.statements import statement
 from tests.support.awkward_data import PAGE_DATES
-from tests.support.frames import DAY, assert_same_rows, envelope, listing, listings_frame, pages_frame, tuples
+from tests.support.frames import (
+    DAY,
+    assert_same_rows,
+    envelope,
+    listing,
+    listings_frame,
+    pages_frame,
+    rows_of,
+    sql_rows,
+    table_rows,
+    tuples,
+)
 
 FULL_LISTING = listing(
     address={
@@ -146,6 +159,29 @@ def test_offsets_are_ignored_unless_a_feed_asks_to_convert_them(spark, zones, co
     assert zones[0].read().count() == int(convert_offsets)
 
 
+def test_a_feed_may_name_further_date_patterns(spark):
+    form = FeedFormat("last_update string", "last_update", date_patterns=("M/d/yyyy H:mm", "d MMM yyyy"))
+    written = ["2024-01-02", "3/10/2024 2:30", "5 Feb 2024", "2/30/2024 0:00", "5 Feb 2024 or so", "", None]
+    records = listings_frame(spark, *(listing(last_update=text) for text in written))
+    expected = [datetime(2024, 1, 2), datetime(2024, 3, 10, 2, 30), datetime(2024, 2, 5), None, None, None, None]
+    assert [time for _, time in tuples(records.select("record_id", form.typed_time()))] == expected
+
+
+def test_the_change_feed_is_the_difference_between_the_tables_before_and_after(spark, data_dir):
+    expected = []
+    for entity in tables.TABLES:
+        before = {tuple(row[key] for key in entity.keys): row for row in table_rows(data_dir, f"staged_{entity.name}")}
+        for row in sql_rows(data_dir, statement(f"load_{entity.name}")):
+            key = {name: row[name] for name in entity.keys}
+            old = before.get(tuple(key.values()))
+            if old != row:
+                changed = old and ",".join(name for name in entity.columns if old[name] != row[name])
+                change = {"change": "update" if old else "insert", "changed_columns": changed}
+                expected.append({"table_name": entity.name, "row_key": key, **change})
+    published = rows_of(load_change_feed(spark, data_dir))
+    assert_same_rows([{**row, "row_key": json.loads(row["row_key"])} for row in published], expected)
+
+
 def test_strict_mode_fails_on_a_bad_date_before_anything_is_written(spark, tmp_path, zones):
     undated = listing(last_update="junk")
     with pytest.raises(ValueError, match="bad_date"):
@@ -169,7 +205,8 @@ def test_every_element_is_either_accepted_or_quarantined(spark, tmp_path, zones)
 
 def test_archived_listings_come_back_exactly(spark, awkward_dir, zones):
     batch = read_listings(spark, awkward_dir).where("batch_date = '2024-01-02' AND feed = 'list-for-sale'")
-    batch = batch.union(listings_frame(spark, listing(record_id=2**62, batch_date=date(2024, 1, 2), address={"lat": float("nan")})))
+    extreme = listing(record_id=2**62, batch_date=date(2024, 1, 2), address={"lat": float("nan")})
+    batch = batch.union(listings_frame(spark, extreme))
     archive_listings(batch, zones[0])
     assert_same_rows(read_batch(zones[0], date(2024, 1, 2), "list-for-sale").select(batch.columns), batch)
 
@@ -193,7 +230,7 @@ def test_daily_runs_with_a_repeat_equal_one_run_that_catches_up(spark, awkward_d
     run_daily_load(PAGE_DATES, None, at_once, *inputs)
 
     assert_same_warehouse(Warehouse(spark, daily.warehouse), Warehouse(spark, at_once.warehouse))
-    log = fetch_log(spark, f"{daily.logs}/fetches").read()
+    log = fetch_log(spark, daily.fetch_log).read()
     assert log.count() == requests.count() and not log.where("NOT landed").isEmpty()
 
 

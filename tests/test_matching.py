@@ -133,7 +133,8 @@ def test_people_need_a_name_and_something_else_in_common(spark):
 
 def test_every_agent_id_belongs_to_exactly_one_person(spark, data_dir):
     ids = """
-        SELECT agent_id FROM (SELECT unnest(agents).id AS agent_id FROM listings UNION SELECT agent_id FROM staged_agents)
+        SELECT agent_id
+        FROM (SELECT unnest(agents).id AS agent_id FROM listings UNION SELECT agent_id FROM staged_agents)
         WHERE trim(agent_id) <> ''
     """
     found = agent_identity(spark, data_dir).where("agent_id IS NOT NULL AND person_id IS NOT NULL")
@@ -142,7 +143,9 @@ def test_every_agent_id_belongs_to_exactly_one_person(spark, data_dir):
 
 def test_agents_whose_ids_are_changed_are_found_again(spark, sample_root):
     listings, agents = read_tables(spark, str(sample_root / "sf0.01"), "listings", "staged_agents")
-    renamed = F.transform("agents", lambda a: a.withField("id", F.concat(a.id, F.lit("*"))).withField("advertiser_id", F.lit("")))
+    renamed = F.transform(
+        "agents", lambda a: a.withField("id", F.concat(a.id, F.lit("*"))).withField("advertiser_id", F.lit(""))
+    )
     disguised = listings.withColumn("agents", F.when(F.month("batch_date") == 3, renamed).otherwise(F.col("agents")))
     person = dict(tuples(group_people(disguised, agents).where("agent_id IS NOT NULL"), "agent_id", "person_id"))
     twice = [agent_id for agent_id in person if f"{agent_id}*" in person]

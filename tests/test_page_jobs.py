@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from homestage.model.tables import PROPERTIES
 from homestage.plans import curation, daily, landing, records
-from homestage.quality.drift import schema_drift
+from homestage.quality.drift import mistyped_fields, schema_drift
 from homestage.quality.losses import FATES, batch_reconciliation
 from homestage.streaming.ingest import incremental_ingest, stream_curate
 from tests.support import plain_pages as plain
@@ -243,6 +243,27 @@ def test_schema_drift(spark, data_dir):
     assert_same_rows(schema_drift(spark, data_dir), expected)
 
 
+def test_mistyped_fields(spark, data_dir):
+    faults = defaultdict(list)
+    for page, _, record in plain.records(data_dir):
+        wrong = [f.name for f in plain.listing_type(data_dir) if not plain.fits(record.get(f.name), f.type)]
+        for name in wrong:
+            faults[name].append({"day": page.batch_date, "alone": len(wrong) == 1, "value": as_text(record[name])})
+    expected = [
+        {
+            "field": name,
+            "records": len(found),
+            "sole_cause": sum(fault["alone"] for fault in found),
+            "first_batch": min(fault["day"] for fault in found),
+            "last_batch": max(fault["day"] for fault in found),
+            "example": min(fault["value"] for fault in found),
+        }
+        for name, found in faults.items()
+    ]
+    assert expected
+    assert_same_rows(mistyped_fields(spark, data_dir), expected)
+
+
 def test_stream_curate(spark, data_dir):
     versions = defaultdict(dict)
     for record in (record for page in plain.pages(data_dir) for record in page.after(None)):

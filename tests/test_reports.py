@@ -54,7 +54,8 @@ def test_property_documents(spark, data_dir):
 
 def test_agent_network_rank(spark, data_dir):
     shared = defaultdict(set)
-    for row in sql_rows(data_dir, "SELECT listing_id, [a.id FOR a IN agents] AS ids FROM listings WHERE listing_id NOTNULL"):
+    teams = "SELECT listing_id, [a.id FOR a IN agents] AS ids FROM listings WHERE listing_id NOTNULL"
+    for row in sql_rows(data_dir, teams):
         for pair in permutations(set(row["ids"] or ()) - {None}, 2):
             shared[pair].add(row["listing_id"])
     totals, partners = Counter(), Counter(agent for agent, _ in shared)
@@ -73,7 +74,8 @@ def test_agent_network_rank(spark, data_dir):
 
 def test_repeat_sales_index(spark, data_dir):
     sales = defaultdict(dict)
-    for row in sql_rows(data_dir, "SELECT property_id, unnest(sold_history) AS text FROM listings WHERE property_id NOTNULL"):
+    entries = "SELECT property_id, unnest(sold_history) AS text FROM listings WHERE property_id NOTNULL"
+    for row in sql_rows(data_dir, entries):
         day, price = (plain.dig(plain.parse(row["text"]), name) for name in ("date", "price"))
         if plain.wall_time(day) and len(day) == 10 and type(price) is int and 0 < price < 2**63:
             sales[row["property_id"]][day] = max(price, sales[row["property_id"]].get(day, 0))

@@ -15,6 +15,7 @@ from homestage.streaming.runs import Inbox, drain
 from tests.support.frames import DAY, envelope, frame, listing, listings_frame, pages_frame, tuples
 
 LATER = DAY + timedelta(30)
+MINUTE = timedelta(minutes=1)
 
 
 @pytest.fixture
@@ -84,7 +85,8 @@ def test_a_spell_goes_on_for_thirty_days_and_no_longer(spark, folder, stream_two
 
 @pytest.mark.parametrize("dies_after", ["alerts", "prices"])
 def test_each_price_change_is_raised_once(spark, folder, stream_two_days, dies_after):
-    raised, prices = alerts.price_alerts_table(spark, folder("alerts")), alerts.last_prices_table(spark, folder("prices"))
+    raised = alerts.price_alerts_table(spark, folder("alerts"))
+    prices = alerts.last_prices_table(spark, folder("prices"))
     stream_two_days(
         lambda stream, state: alerts.alert_price_changes(stream, raised, prices, state),
         raised if dies_after == "alerts" else prices,
@@ -96,9 +98,10 @@ def test_each_price_change_is_raised_once(spark, folder, stream_two_days, dies_a
 
 def test_each_new_property_is_announced_once(spark, folder, stream_two_days):
     table = alerts.announcements_table(spark, folder("table"))
-    staged = frame(spark, "property_id string", [("old",)]), frame(spark, "agent_id string, name string", [("A1", "Al")])
+    properties = frame(spark, "property_id string", [("old",)])
+    agents = frame(spark, "agent_id string, name string", [("A1", "Al")])
     stream_two_days(
-        lambda stream, state: alerts.announce_new_properties(stream, *staged, table, state),
+        lambda stream, state: alerts.announce_new_properties(stream, properties, agents, table, state),
         table,
         [listing(), listing(property_id="old")],
         [listing(), listing(property_id="P2", agents=[])],
@@ -108,14 +111,15 @@ def test_each_new_property_is_announced_once(spark, folder, stream_two_days):
 
 @pytest.mark.parametrize("dies_after", ["outcomes", "early"])
 def test_an_answer_may_be_read_before_or_long_after_its_request(spark, folder, crash_and_restart, dies_after):
-    outcomes, early = monitor.outcomes_table(spark, folder("outcomes")), monitor.early_answers_table(spark, folder("early"))
+    outcomes = monitor.outcomes_table(spark, folder("outcomes"))
+    early = monitor.early_answers_table(spark, folder("early"))
     asked, answered = (Inbox(spark, folder(name), SCHEMAS[name]) for name in ("feed_requests", "feed_responses"))
     queued = datetime(2024, 4, 1, 2)
 
     def deliver(request_ids, answers):
         requests = [{"request_id": number, "batch_date": DAY, "queued_at": queued} for number in request_ids]
         responses = [
-            {"response_id": number, "request_id": request, "status": 200, "received_at": queued + timedelta(minutes=after)}
+            {"response_id": number, "request_id": request, "status": 200, "received_at": queued + after * MINUTE}
             for number, request, after in answers
         ]
         asked.deliver(frame(spark, asked.schema, requests))
@@ -128,7 +132,8 @@ def test_an_answer_may_be_read_before_or_long_after_its_request(spark, folder, c
     drain(job())
     deliver([3], [(13, 1, 5), (14, 2, 11)])
     crash_and_restart(job, outcomes if dies_after == "outcomes" else early)
-    assert tuples(outcomes.read(), "request_id", "served", "response_id") == [(1, True, 13), (2, False, None), (3, True, 11)]
+    expected = [(1, True, 13), (2, False, None), (3, True, 11)]
+    assert tuples(outcomes.read(), "request_id", "served", "response_id") == expected
     assert tuples(early.read(), "response_id") == [(12,)]
 
 
