@@ -59,15 +59,14 @@ def count_transitions(listings: DataFrame) -> DataFrame:
 
 def find_office_moves(listings: DataFrame) -> DataFrame:
     """The months in which most of a primary agent's listings came from another office than before."""
-    mentions = listings.select(
-        F.explode("agents").alias("agent"),
+    records = listings.select(
+        F.zip_with("agents.primary", "agents.id", F.when).alias("primary_ids"),
         F.trunc("batch_date", "month").alias("month"),
         F.col("office.id").alias("office_id"),
         "listing_id",
-    ).where(present("listing_id", "office_id", "agent.id") & F.col("agent.primary"))
-    by_office = mentions.groupBy(F.col("agent.id").alias("agent_id"), "month", "office_id").agg(
-        F.count_distinct("listing_id").alias("listings")
-    )
+    ).where(present("listing_id", "office_id"))
+    mentions = records.withColumn("agent_id", F.explode("primary_ids")).where(present("agent_id"))
+    by_office = mentions.groupBy("agent_id", "month", "office_id").agg(F.count_distinct("listing_id").alias("listings"))
     main_offices = keep_first(by_office, ["agent_id", "month"], [-F.col("listings"), "office_id"])
 
     # An agent has one row per month here.

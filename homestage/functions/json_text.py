@@ -21,7 +21,7 @@ MISMATCH_FIELD = "_mismatch"
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _KEY_OR_STRING_VALUE = rf'({STRING_TOKEN}\s*:)|(")(?:[^"\\]++|\\.)*+(")'
 # The ways in which a string value can begin like an object or an array.
-_STRUCTURE_LOOKALIKES = ('"{', '"[', '"\\u007', '"\\u005')
+_STRUCTURE_LOOKALIKES = ('"{', '"[', "\\u007", "\\u005")
 
 
 def _parse_whole(text: Column, schema: str) -> Column:

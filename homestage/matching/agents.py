@@ -31,9 +31,9 @@ def _mentions(listings: DataFrame, agents: DataFrame) -> DataFrame:
 
     The key is ``id:<agent id>``, or for an agent without an id ``name:<name>@<office, or else listing>``.
     """
-    listed = listings.select("listing_id", F.col("office.id").alias("office_id"), F.inline("agents")).select(
-        "listing_id", "office_id", F.col("id").alias("agent_id"), "name", "advertiser_id",
-        F.col("photo.href").alias("photo_href"),
+    teams = listings.selectExpr("listing_id", "office.id AS office_id", "agents")
+    listed = teams.select("*", F.inline("agents")).selectExpr(
+        "listing_id", "office_id", "id AS agent_id", "name", "advertiser_id", "photo.href AS photo_href"
     )
     seen = listed.unionByName(agents.drop("primary"), allowMissingColumns=True).distinct()
     seen = seen.withColumns({column: _filled(column) for column in seen.columns})

@@ -54,5 +54,5 @@ def batch_date_range(rows: DataFrame) -> tuple[date | None, date | None]:
 def earlier_and_later(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All rows as two consecutive deliveries of whole dates, divided in the middle of their range."""
     first, last = batch_date_range(rows)
-    earlier = F.col("batch_date") <= F.lit(first + (last - first) // 2 if first else date.min)
+    earlier = F.col("batch_date") <= first + (last - first) // 2 if first else F.lit(True)
     return rows.where(earlier), rows.where(~earlier)

@@ -13,7 +13,8 @@ ADDRESS_PARTS = ("address.line", "address.city", "address.county", "address.post
 ADDRESS_ID = f"concat_ws('-', {', '.join(ADDRESS_PARTS)})"
 
 NO_AGENTS = "no_agents"
-HAS_AGENTS = {NO_AGENTS: "size(agents) > 0"}
+# Counting one field of the agents spares the scan their other fields.
+HAS_AGENTS = {NO_AGENTS: "size(agents.id) > 0"}
 
 ADDRESSES = Entity(
     name="addresses",

@@ -17,7 +17,7 @@ from homestage.operators.normalize import ITEM_POSITION, Entity
 from homestage.plans.archive import stored_archive
 from homestage.plans.records import parse_pages
 from homestage.plans.warehouse import Warehouse, catalog_report, merge_report
-from homestage.runtime import run_together, spooled, work_folder
+from homestage.runtime import cached, run_together, work_folder
 from homestage.sources.datasets import read_listings, read_table
 from homestage.sources.tables import Merge
 from homestage.sources.zones import BATCH, Zone, quarantine_zone
@@ -31,11 +31,13 @@ def stage_pages(
 ) -> dict[str, Merge]:
     """Type the pages' records, hand those that don't fit to ``write_rejects`` and load the others.
 
-    The JSON is parsed once, into Parquet, from which each table reads only the fields that it needs.
+    The JSON is parsed once, into a cache that all tables share.
     """
     parsed = parse_pages(pages.select("response_id", *BATCH, "body"), form)
     reject_text = F.when(F.col("reason").isNotNull(), F.col("record"))
-    with spooled(parsed.withColumn("record", reject_text)) as checked:
+    with cached(parsed.withColumn("record", reject_text)) as checked:
+        # Filled first, or jobs that start together would each parse the same pages.
+        checked.count()
         merges, _ = run_together(
             warehouse.spark,
             lambda: warehouse.load(envelopes.accepted(checked), form.precedence()),

@@ -82,7 +82,8 @@ def with_recorded_answers(requests: DataFrame, call_log: DataFrame, max_calls: i
         for attempt in range(1, max_calls + 1)
     ]
     recordings = call_log.groupBy("request_id").agg(F.array(*by_attempt).alias("context"))
-    return requests.join(recordings, "request_id", "left")
+    # Bodies compress so well that Spark would take the recordings for small and broadcast them.
+    return requests.join(recordings.hint("merge"), "request_id", "left")
 
 
 def recorded_service(call: Call) -> Answer:

@@ -100,6 +100,7 @@ def stream_new_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_folder(spark, "new-properties")
     announced = announcements_table(spark, f"{root}/announcements")
     listings, *staged = read_tables(spark, data_dir, "listings", "staged_properties", "staged_agents")
-    records = listings.select("property_id", *ARRIVAL, "feed", "market", "price", "agents")
+    agents = F.arrays_zip(F.col("agents.id").alias("id")).alias("agents")
+    records = listings.select("property_id", *ARRIVAL, "feed", "market", "price", agents)
     replay(records, root, lambda stream, state: announce_new_properties(stream, *staged, announced, state))
     return announced.read()
