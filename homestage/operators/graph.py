@@ -19,14 +19,17 @@ def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
     """For each node, the first among itself and its neighbors.
 
     The first step goes by id, which folds a star around its least node at once. Later steps shuffle the
-    order, so that no arrangement of ids can make a long chain shrink slowly.
+    order, so that no arrangement of ids can make a long chain shrink slowly. That only halves other stars,
+    so in every third step a node with a single neighbor takes that neighbor, whatever their order.
     """
 
     def ranked(node: str) -> Column:
         return F.struct((F.xxhash64(node, F.lit(step)) if step else F.lit(0)).alias("rank"), F.col(node).alias("id"))
 
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["id"].alias("label"))
+    label = F.min(F.least(ranked("node"), ranked("neighbor")))["id"]
+    if step % 3 == 2:
+        label = F.when(F.count("*") == 1, F.min("neighbor")).otherwise(label)
+    return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)").groupBy("node").agg(label.alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

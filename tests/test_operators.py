@@ -159,6 +159,17 @@ def test_components_follow_chains_of_any_length(spark):
     assert set(tuples(sizes)) == {(0, 201, 201), (1_000, 101, 101), (5_000, 2, 2), (7_000, 1, 1)}
 
 
+def test_components_of_a_random_graph_with_a_hub_match_a_flood_fill(spark):
+    rng = random.Random(6)
+    edges = [(rng.randrange(1_500), rng.choice([9_999, *rng.sample(range(1_500), 5)])) for _ in range(700)]
+    components = {node: {node} for edge in edges for node in edge}
+    for a, b in edges:
+        joined = components[a] | components[b]
+        components.update(dict.fromkeys(joined, joined))
+    expected = [{"node": node, "group": min(nodes), "members": len(nodes)} for node, nodes in components.items()]
+    assert_same_rows(connected_components(frame(spark, "a int, b int", edges)), expected)
+
+
 def test_many_contraction_steps_keep_the_size_estimate_workable(spark):
     found = connected_components(spark.range(3_000).selectExpr("id AS a", "id + 1 AS b"))
     assert tuples(found.select("group", "members").distinct()) == [(0, 3_001)]
