@@ -6,16 +6,19 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from homestage.jobs import all_jobs
 from homestage.model.listing import FEEDS
+from homestage.operators.cutoff import fixed_cutoff
+from homestage.plans.curation import curate, summarize_batches
 from homestage.plans.daily import Folders, run_daily_load
 from homestage.plans.paging import as_requests, on_each
 from homestage.plans.staging import stage_curated
 from homestage.plans.warehouse import Warehouse, merge_report
 from homestage.runtime import build_session
+from homestage.sources.page_files import read_page_files
 from homestage.sources.run_log import RunLog
 from homestage.sources.service import Fetcher, HttpService
 from homestage.sources.zones import curated_zone, fetch_log, quarantine_zone, raw_zone
@@ -60,6 +63,18 @@ def daily(options: argparse.Namespace) -> None:
             raise SystemExit(f"{failures} request(s) failed, so the cutoff stays. See {folders.fetch_log}.")
 
 
+def curate_pages(options: argparse.Namespace) -> None:
+    """Filter and fingerprint stored pages into the curated zone, without fetching."""
+    spark, folders = build_session(), Folders.under(options.root)
+    if options.page_files:
+        pages = read_page_files(spark, options.page_files, options.dates, options.feeds)
+    else:
+        pages = raw_zone(spark, folders.raw).read(options.dates, options.feeds)
+    curated, quarantine = curated_zone(spark, folders.curated), quarantine_zone(spark, folders.unreadable)
+    curate(pages, curated, quarantine, fixed_cutoff(options.cutoff), strict=options.strict)
+    summarize_batches(curated.read(options.dates, options.feeds)).show()
+
+
 def stage(options: argparse.Namespace) -> None:
     """Merge curated batches into the warehouse, to finish a stopped load or to backfill."""
     spark, folders = build_session(), Folders.under(options.root)
@@ -95,7 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     storage = argparse.ArgumentParser(add_help=False)
     storage.add_argument("--root", required=True, help="folder of the zones, logs and warehouse")
-    storage.add_argument("--database", help="compact the tables and register them in this catalog database")
+    catalog = argparse.ArgumentParser(add_help=False)
+    catalog.add_argument("--database", help="compact the tables and register them in this catalog database")
     batches = argparse.ArgumentParser(add_help=False)
     batches.add_argument("--dates", required=True, nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
     batches.add_argument("--feeds", nargs="+", default=FEEDS, help=f"default: {' '.join(FEEDS)}")
@@ -106,14 +122,20 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
 
-    fetch = command("daily", daily, storage, batches)
+    fetch = command("daily", daily, storage, batches, catalog)
     fetch.add_argument("--url", required=True, help="base URL of the listing service")
     fetch.add_argument("--pages", required=True, help="CSV file with the header city,state_code,page_offset,page_limit")
     fetch.add_argument("--headers", type=Path, help="JSON file of HTTP headers, such as an API key")
     fetch.add_argument("--tasks", type=int, default=8, help="calls in flight at once (default: 8)")
     fetch.add_argument("--first-wait", type=float, default=1.0, help="seconds before the first retry (default: 1)")
-    command("stage", stage, storage, batches)
-    command("ingest", ingest, storage)
+
+    sift = command("curate", curate_pages, storage, batches)
+    sift.add_argument("--cutoff", type=datetime.fromisoformat, help="keep only records updated after this time")
+    sift.add_argument("--page-files", help="read <date>/<feed>_<date>.json.gz files here instead of the raw zone")
+    sift.add_argument("--strict", action="store_true", help="fail on unreadable input instead of quarantining it")
+
+    command("stage", stage, storage, batches, catalog)
+    command("ingest", ingest, storage, catalog)
     return parser
 
 

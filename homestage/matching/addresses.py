@@ -21,6 +21,10 @@ from homestage.sources.datasets import read_tables
 POSITION_DECIMALS = 4
 
 _LOCALITY = ("city", "county", "postal_code")
+# What an address has in common with all others of its locality.
+_REGION = ("country", "county_needed_for_uniq", "fips_code", "state", "state_code", "time_zone")
+# A key that begins with a house number: its street line, and the rest.
+_LINE_AND_ENDING = r"\A(\s*\d++(?:-\d++)?+[^-]+)-(.*)\z"
 
 
 def _standardized(addresses: DataFrame) -> DataFrame:
@@ -69,6 +73,49 @@ def _partial_keys(places: DataFrame) -> DataFrame:
     return places.where(present("address_line")).select("place_id", F.explode(F.array(*keys)).alias("words"))
 
 
+def _localities_by_ending(addresses: DataFrame) -> DataFrame:
+    """Each locality in its commonest spelling, once for every ``ending`` of a key that fits it and no other.
+
+    A town has many postal codes, so only endings that include one count.
+    """
+    words = F.array(*map(address_words, _LOCALITY))
+    spellings = addresses.groupBy(*_LOCALITY, *_REGION).count().withColumn("words", words)
+    localities = keep_first(spellings, ["words"], [-F.col("count"), *_LOCALITY, *_REGION])
+    city, county, postal_code = (F.col("words")[part] for part in range(len(_LOCALITY)))
+    endings = F.array(*(F.concat_ws(" ", *parts, postal_code) for parts in ([city], [county], [city, county])))
+    fitting = localities.where(present(postal_code)).withColumn("ending", F.explode(F.array_distinct(endings)))
+    return keep_first(fitting, ["ending"], ["words"], fits=F.count("*")).where(F.col("fits") == 1)
+
+
+def infer_addresses(dangling: DataFrame, addresses: DataFrame) -> DataFrame:
+    """A new address row for each ``dangling_id`` whose postal code and city or county tell the missing part."""
+    line, ending = (F.regexp_extract("dangling_id", _LINE_AND_ENDING, part) for part in (1, 2))
+    keys = dangling.selectExpr("address_id AS dangling_id").distinct()
+    parts = keys.withColumns({"line": line, "ending": address_words(ending)})
+    located = lookup(parts, _localities_by_ending(addresses), ["ending"], "inner")
+
+    # Keys that spell one street line differently get the same row.
+    place = ["line_words", "words"]
+    located = checkpoint(located.withColumn("line_words", address_words("line")))
+    rows = lookup(located, located.groupBy(*place).agg(F.max(F.trim("line")).alias("address_line")), place)
+    address_id = F.concat_ws("-", "address_line", *_LOCALITY)
+    return rows.select("dangling_id", address_id.alias("address_id"), "address_line", *_LOCALITY, *_REGION)
+
+
+def _with_inferred(matches: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The matches, with new rows' keys for those unmatched keys that allow one."""
+    dangling_id = F.when(F.col("method") == "unmatched", F.col("address_id"))
+    new_keys = infer_addresses(matches.where(present(dangling_id)), addresses).selectExpr(
+        "dangling_id", "address_id AS new_id"
+    )
+    return lookup(matches.withColumn("dangling_id", dangling_id), new_keys, ["dangling_id"]).select(
+        "address_id",
+        "property_id",
+        F.coalesce("new_id", "matched_address_id").alias("matched_address_id"),
+        F.when(present("new_id"), "inferred").otherwise(F.col("method")).alias("method"),
+    )
+
+
 def match_addresses(addresses: DataFrame, properties: DataFrame) -> DataFrame:
     """Per address key and property that uses it, the ``matched_address_id`` to use and the ``method``.
 
@@ -78,6 +125,7 @@ def match_addresses(addresses: DataFrame, properties: DataFrame) -> DataFrame:
     - 'merged': its row is another spelling of a surviving one.
     - 'completed': it has no row, and only one place has its street line and the parts that it names.
     - 'same_property': it has no row, and the property's other rows name one place that fits its words.
+    - 'inferred': no row has its street line, but other addresses tell its locality, so it gets a new row.
     - 'unmatched': it has no row, and a match would be a guess.
     """
     uses = properties.select("address_id", "property_id").distinct()
@@ -98,15 +146,18 @@ def match_addresses(addresses: DataFrame, properties: DataFrame) -> DataFrame:
         "same_property": F.when(F.col("words").isNull() | (F.array_size(strange_words) == 0), F.col("home")),
     }
     method = F.coalesce(*(F.when(match.isNotNull(), name) for name, match in methods.items()), F.lit("unmatched"))
-    return lookup(known, homes, ["property_id"]).select(
+    matches = lookup(known, homes, ["property_id"]).select(
         "address_id", "property_id", F.coalesce(*methods.values()).alias("matched_address_id"), method.alias("method")
     )
+    return _with_inferred(checkpoint(matches), addresses)
 
 
 def merge_addresses(addresses: DataFrame, matches: DataFrame) -> DataFrame:
-    """The addresses table with one row per place."""
+    """The addresses table with one row per place, the inferred places included."""
     survivors = matches.where(F.col("method") == "kept").select("address_id").distinct()
-    return addresses.join(survivors, "address_id", "left_semi")
+    inferred = infer_addresses(matches.where(F.col("method") == "inferred"), addresses).drop("dangling_id")
+    added = inferred.dropDuplicates(["address_id"]).join(survivors, "address_id", "left_anti")
+    return addresses.join(survivors, "address_id", "left_semi").unionByName(added, allowMissingColumns=True)
 
 
 def repoint_properties(properties: DataFrame, matches: DataFrame) -> DataFrame:

@@ -54,9 +54,14 @@ Service = Callable[[Call], Answer]
 
 @dataclass(frozen=True)
 class HttpService:
-    """The live service: ``GET <base_url>/<feed>?city=...&state_code=...&offset=...&limit=...``."""
+    """The live service: ``GET <base_url>/<feed>?city=...&state_code=...&offset=...&limit=...``.
+
+    Attributes:
+        parameters: Further query parameters for every call, such as a sort order.
+    """
 
     base_url: str
+    parameters: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 30.0
     open_url: Callable = urllib.request.urlopen
 
@@ -64,7 +69,7 @@ class HttpService:
         search = {"city": call.city, "state_code": call.state_code, "offset": call.offset, "limit": call.limit}
         endpoint = f"{self.base_url.rstrip('/')}/{urllib.parse.quote(call.feed, safe='')}"
         request = urllib.request.Request(
-            f"{endpoint}?{urllib.parse.urlencode(search)}", headers=dict(call.headers)
+            f"{endpoint}?{urllib.parse.urlencode({**search, **self.parameters})}", headers=dict(call.headers)
         )
         try:
             reply = self.open_url(request, timeout=self.timeout_seconds)

@@ -1,5 +1,6 @@
 """The command line runs the load from end to end. The service and its API key are made up for the tests."""
 
+import gzip
 import json
 import uuid
 from datetime import datetime, timedelta
@@ -11,6 +12,7 @@ from homestage.jobs import all_jobs
 from homestage.model.tables import PROPERTIES
 from homestage.plans.daily import Folders
 from homestage.plans.warehouse import Warehouse
+from homestage.sources.page_files import read_page_files
 from homestage.sources.run_log import RunLog
 from homestage.sources.service import Answer
 from homestage.sources.zones import curated_zone, raw_zone
@@ -64,6 +66,25 @@ def test_only_a_day_without_failed_requests_moves_the_cutoff(spark, homestage, m
     assert staged_ids(spark, root) == ["changed", "first page", "missed before"]
 
 
+def test_files_of_one_page_each_are_curated(spark, homestage, tmp_path):
+    page = {"properties": [listing(property_id="old"), listing(property_id="new", last_update="2024-04-01T09:00:00Z")]}
+    folder = tmp_path / "dropped" / "2024-04-01"
+    folder.mkdir(parents=True)
+    (folder / "list_for_sale_2024-04-01.json.gz").write_bytes(gzip.compress(json.dumps(page).encode()))
+    (folder / "list-sold_2024-04-01_page2.json").write_text(json.dumps(page, indent=2))
+    (folder / "list-sold_2024-04-01.json.tmp").write_text(json.dumps(page))
+    # Made-up damage in a feed that isn't asked for, and so isn't opened.
+    (folder / "other_2024-04-01.json.gz").write_bytes(b"not gzip")
+
+    batches = ["--dates", DAY, DAY + timedelta(1), "--cutoff", "2024-04-01T00:00:00"]
+    homestage("curate", "--root", tmp_path, "--page-files", folder.parent, *batches)
+    stored = curated_zone(spark, Folders.under(str(tmp_path)).curated).read()
+    assert tuples(stored, "batch_date", "feed") == [(DAY, "list-for-sale"), (DAY, "list-sold")]
+    for (body,) in tuples(stored, "body"):
+        assert [record["property_id"] for record in json.loads(body)["properties"]] == ["new"]
+    assert read_page_files(spark, str(folder.parent), [DAY + timedelta(1)]).isEmpty()
+
+
 def test_staging_loads_only_the_chosen_dates_and_registers_the_tables(spark, homestage, tmp_path):
     chosen = pages_frame(spark, envelope(listing(property_id="chosen")))
     other = pages_frame(spark, envelope(listing(property_id="other")), day=DAY + timedelta(1))

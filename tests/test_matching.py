@@ -5,10 +5,16 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from homestage.model.tables import ADDRESSES, AGENTS
-from homestage.matching.addresses import fuzzy_address_matching, match_addresses, merge_addresses, repoint_properties
+from homestage.matching.addresses import (
+    fuzzy_address_matching,
+    infer_addresses,
+    match_addresses,
+    merge_addresses,
+    repoint_properties,
+)
 from homestage.matching.agents import agent_identity, group_people
 from homestage.matching.homes import relistings_by_photos
+from homestage.model.tables import ADDRESSES, AGENTS
 from homestage.runtime import checkpoint
 from homestage.sources.datasets import read_tables
 from tests.support.frames import assert_same_rows, frame, listing, listings_frame, rows_of, sql_rows, tuples
@@ -80,14 +86,45 @@ def test_spellings_merge_and_dangling_keys_are_repointed(spark):
     assert tuples(repoint_properties(properties, matches)) == sorted(repointed, key=repr)
 
 
+def test_a_missing_city_or_county_is_inferred_only_where_it_is_certain(spark):
+    neighbors = [address("1 Oak Rd"), address("2 Oak Rd", "20002"), address("3 Oak Rd", "20002", "Far Town")]
+    new_id = "9 Elm St-North Town-Shire-10001"
+    targets = {
+        "9 Elm St-North Town-10001": new_id,
+        "9 ELM STREET-shire-10001-4613": new_id,
+        "9 Elm St-Shire-20002": None,
+        "9 Elm St-North Town-Shire": None,
+        "9 Elm St-Unknown Town-Shire-10001": None,
+        "North Town-Shire-10001": None,
+    }
+    addresses = frame(spark, ADDRESSES.schema, [{**row, "state_code": "QA"} for row in neighbors])
+    properties = frame(spark, "address_id string, property_id string", [(key, key) for key in targets])
+    matches = checkpoint(match_addresses(addresses, properties))
+    assert dict(tuples(matches.where("method != 'kept'"), "address_id", "matched_address_id")) == targets
+    added = merge_addresses(addresses, matches).where("latitude IS NULL")
+    assert tuples(added, "address_id", "address_line", "county", "state_code") == [(new_id, "9 Elm St", "Shire", "QA")]
+
+
+def test_withheld_counties_are_inferred_correctly(spark, sample_root):
+    (addresses,) = read_tables(spark, str(sample_root / "sf0.1"), "staged_addresses")
+    withheld, others = addresses.randomSplit([0.1, 0.9], seed=1)
+    keys = withheld.select(F.concat_ws("-", "address_line", "city", "postal_code").alias("address_id"), "county")
+    truth, inferred = dict(tuples(keys)), dict(tuples(infer_addresses(keys, others), "dangling_id", "county"))
+    assert len(inferred) > 0.9 * len(truth) and inferred.items() <= truth.items()
+
+
 def test_every_address_key_is_accounted_for_and_matches_survive(spark, data_dir):
-    found = rows_of(fuzzy_address_matching(spark, data_dir))
+    matches = fuzzy_address_matching(spark, data_dir)
+    found = rows_of(matches)
     keys = """
         SELECT DISTINCT address_id, property_id FROM staged_properties FULL JOIN staged_addresses USING (address_id)
     """
     assert_same_rows([{k: row[k] for k in ("address_id", "property_id")} for row in found], sql_rows(data_dir, keys))
     survivors = {row["address_id"] for row in found if row["method"] == "kept"}
-    assert {row["matched_address_id"] for row in found if row["method"] != "unmatched"} == survivors
+    assert {row["matched_address_id"] for row in found if row["method"] not in ("unmatched", "inferred")} == survivors
+    (addresses,) = read_tables(spark, data_dir, "staged_addresses")
+    targets = {(row["matched_address_id"],) for row in found if row["method"] != "unmatched"}
+    assert tuples(merge_addresses(addresses, matches), "address_id") == sorted(targets, key=repr)
 
 
 def test_merged_addresses_agree_with_the_street_fields_that_matching_does_not_see(spark, sample_root):

@@ -58,6 +58,14 @@ def test_the_http_service_sends_the_search_and_survives_refusals_and_timeouts():
     assert (sent[0].get_method(), sent[0].get_header("X-key")) == ("GET", "made-up")
 
 
+def test_the_http_service_adds_its_own_parameters():
+    def echo_url(request, timeout):
+        return addinfourl(io.BytesIO(request.full_url.encode()), {}, request.full_url, 200)
+
+    service = HttpService("https://listings.example", {"sort": "newest"}, open_url=echo_url)
+    assert Fetcher(service).fetch_one(REQUEST)["body"].endswith("&limit=10&sort=newest")
+
+
 def test_headers_stay_out_of_logs():
     assert "made-up" not in repr(Fetcher(scripted(200), {"X-Key": "made-up"}))
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from homestage.runtime import CHECKPOINT_SETTING, cached, run_together, spooled, work_folder
+from homestage.sources.catalog import merge_into_catalog
 from homestage.sources.folders import Folder
 from homestage.sources.tables import KeyedTable
 from homestage.sources.zones import OPEN_COST, OPEN_COST_SETTING, curated_zone, raw_zone
@@ -124,6 +125,19 @@ def test_a_registered_name_follows_the_table_when_registered_again(spark, table)
         assert tuples(spark.table(name)) == [("x", 1, value)]
 
 
+def test_a_catalog_table_is_created_and_then_sent_a_merge_that_resolves(spark):
+    name, rows = f"default.merged_{uuid.uuid4().hex}", frame(spark, SCHEMA, [(None, 1, 1)])
+    merge_into_catalog(rows.limit(0), name, ["a", "b"], "parquet")
+    assert not spark.catalog.tableExists(name)
+    merge_into_catalog(rows, name, ["a", "b"], "parquet")
+    assert tuples(spark.table(name)) == [(None, 1, 1)]
+    # Spark ships no format that can run a merge; it says so only after resolving the statement.
+    with pytest.raises(Exception, match="does not support MERGE"):
+        merge_into_catalog(rows, name, ["a", "b"], "parquet")
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+        merge_into_catalog(rows, name, ["absent"], "parquet")
+
+
 def test_working_data_lies_in_the_checkpoint_folder_and_spools_are_removed(spark):
     folder = work_folder(spark, "job")
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
