@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestage.functions.columns import present, quoted
+from homestage.functions.columns import present, quoted, row_of
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,6 +38,23 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return null_safe_join(target, source.select(*keys), keys, "left_anti").unionByName(source)
 
 
+def upsert_changes(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``source`` that would change ``target``, with the ``change`` 'insert' or 'update'.
+
+    An update also has the names of its ``changed_columns``, joined by commas.
+    """
+    whole_row = row_of(source.columns)
+    compared = [f"NOT ({quoted(name)} <=> _old.{quoted(name)})" for name in source.columns]
+    differing = F.zip_with(F.expr(f"array({', '.join(compared)})"), F.lit(source.columns), F.when)
+    is_new = F.col("_old").isNull()
+    marks = {
+        "change": F.when(is_new, "insert").otherwise("update"),
+        "changed_columns": F.when(~is_new, F.array_join(differing, ",")),
+    }
+    pairs = null_safe_join(source, target.select(*keys, whole_row.alias("_old")), keys, "left")
+    return pairs.where(is_new | (whole_row != F.col("_old"))).withColumns(marks).drop("_old")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

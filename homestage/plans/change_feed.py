@@ -8,35 +8,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestage.functions.columns import quoted, row_of
+from homestage.functions.columns import row_of
 from homestage.model.formats import NUMBERED_LISTINGS
-from homestage.operators.joins import null_safe_join, union_all
+from homestage.operators.joins import union_all
 from homestage.plans.staging import seeded_warehouse
 from homestage.runtime import run_together, work_folder
 from homestage.sources.datasets import read_listings
 from homestage.sources.tables import Merge
 
 
-def changed_rows(merge: Merge) -> DataFrame:
-    """The rows that a merge left different, with the ``change``: 'insert', or 'update' of ``changed_columns``."""
-    keys, merged = merge.table.keys, merge.merged_rows()
-    before = merge.rows_before().select(*keys, row_of(merged.columns).alias("_old"))
-    compared = [f"NOT ({quoted(name)} <=> _old.{quoted(name)})" for name in merged.columns]
-    differing = F.zip_with(F.expr(f"array({', '.join(compared)})"), F.lit(merged.columns), F.when)
-    is_new = F.col("_old").isNull()
-    marks = {
-        "change": F.when(is_new, "insert").otherwise("update"),
-        "changed_columns": F.when(~is_new, F.array_join(differing, ",")),
-    }
-    rows = null_safe_join(merged, before, keys, "left").withColumns(marks)
-    return rows.where(is_new | (row_of(merged.columns) != F.col("_old"))).drop("_old")
-
-
 def publish_changes(merges: Mapping[str, Merge], root: str) -> DataFrame:
-    """Write each table's ``changed_rows`` to ``<root>/<table>``, and list them by table and key as read back."""
+    """Write each table's changed rows to ``<root>/<table>``, and list them by table and key as read back."""
 
     def publish(name: str, merge: Merge) -> DataFrame:
-        rows = changed_rows(merge)
+        rows = merge.changed_rows()
         rows.write.parquet(f"{root}/{name}")
         published = merge.table.spark.read.schema(rows.schema).parquet(f"{root}/{name}")
         key = F.to_json(row_of(merge.table.keys), {"ignoreNullFields": "false"})

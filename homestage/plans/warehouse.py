@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestage.functions.columns import ColumnOrName, as_column, present, quoted
-from homestage.functions.fingerprints import digest, row_json
 from homestage.model.tables import TABLES
 from homestage.operators.dedupe import keep_last
 from homestage.operators.joins import union_all
@@ -135,25 +134,18 @@ def catalog_report(spark: SparkSession, database: str, entities: Sequence[Entity
 def finish_load(warehouse: Warehouse, records: DataFrame, precedence: ColumnOrName) -> DataFrame:
     """Finish a load that may have stopped, and prove it complete by loading once more.
 
-    Returns per table the rows found, the rows after the load, and the rows that the repeat changed. A merge
-    deletes nothing, so those are the rows of the last state that the one before lacks; there should be none.
+    Returns per table the rows found, the rows after the load, and the stored rows that the repeat changed,
+    of which there should be none.
     """
-    found = warehouse.read()
-    warehouse.load(records, precedence)
-    finished = warehouse.read()
-    warehouse.load(records, precedence)
-    repeated = warehouse.read()
-
-    def contents(rows: DataFrame) -> DataFrame:
-        return rows.select(digest(row_json(rows.columns)))
-
+    finished = warehouse.load(records, precedence)
+    repeated = warehouse.load(records, precedence)
     return tally(
         {
             name: {
-                "rows_at_stop": found[name],
-                "rows_after_restart": finished[name],
-                "changed_by_repeat": contents(repeated[name]).exceptAll(contents(finished[name])),
+                "rows_at_stop": finished[name].rows_before(),
+                "rows_after_restart": repeat.rows_before(),
+                "changed_by_repeat": repeat.changed_rows(),
             }
-            for name in found
+            for name, repeat in repeated.items()
         }
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from homestage.functions.columns import ColumnOrName, quoted
 from homestage.operators.dedupe import keep_last
-from homestage.operators.joins import union_all, upsert
+from homestage.operators.joins import union_all, upsert, upsert_changes
 from homestage.operators.normalize import conform
 from homestage.sources.folders import Folder
 
@@ -144,3 +144,7 @@ class Merge:
     def merged_rows(self) -> DataFrame:
         """The rows that the merge inserted or put in place of others."""
         return self.table.read([self.version] if self.version else [])
+
+    def changed_rows(self) -> DataFrame:
+        """Those of the merged rows that differ from what was stored; see ``upsert_changes``."""
+        return upsert_changes(self.rows_before(), self.merged_rows(), self.table.keys)
