@@ -67,7 +67,7 @@ def screen(pages: DataFrame, data_key: str | None = None) -> DataFrame:
 
 
 def read_declared(record: ColumnOrName, schema: str, non_finite: bool = False) -> Column:
-    """A JSON object as a struct of the declared fields, for ``is_mistyped`` to judge.
+    """A JSON object as a struct of the declared fields, for ``is_mistyped`` to check.
 
     Undeclared fields are ignored and text fields take any value. ``non_finite`` accepts "NaN" and
     "Infinity" as numbers, which is how Spark itself writes them.

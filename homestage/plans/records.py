@@ -17,7 +17,7 @@ from homestage.operators import envelopes
 from homestage.operators.cutoff import fixed_cutoff, is_after_cutoff
 from homestage.operators.joins import lookup
 from homestage.plans.landing import stored_raw_zone
-from homestage.runtime import cached, checkpoint, work_folder
+from homestage.runtime import checkpoint, spooled, work_folder
 from homestage.sources.datasets import read_pages
 from homestage.sources.zones import Zone, quarantine_zone
 
@@ -82,7 +82,7 @@ def separate_malformed(
     pages: DataFrame, accepted: Zone, quarantine: Zone, form: FeedFormat = PAGED_LISTINGS
 ) -> None:
     """Write each element either to ``accepted`` or, like each page that isn't JSON, to ``quarantine``."""
-    with cached(parse_pages(pages, form).drop("typed")) as checked:
+    with spooled(parse_pages(pages, form).drop("typed")) as checked:
         accepted.write(checked.where(F.col("reason").isNull()))
         quarantine.write(envelopes.rejected(checked))
 

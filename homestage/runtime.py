@@ -93,7 +93,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spooled(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once into Parquet on shared storage, for the length of the block.
 
-    Unlike a cache this survives the loss of executors, and each reader scans only the nested fields it uses.
+    Unlike a cache this survives the loss of executors and lets Spark coalesce the last shuffle, so that a
+    few rows don't become as many files as there are shuffle partitions.
     """
     spark = rows.sparkSession
     with Folder(spark, f"{shared_folder(spark)}/homestage").temporary_child() as folder:

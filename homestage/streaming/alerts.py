@@ -11,7 +11,7 @@ from homestage.model.deliveries import ARRIVAL, first_delivery, update_time
 from homestage.operators.dedupe import keep_first
 from homestage.operators.joins import lookup, touched_by
 from homestage.operators.sequences import OrderedGroups
-from homestage.runtime import cached, work_folder
+from homestage.runtime import spooled, work_folder
 from homestage.sources.datasets import read_listings, read_tables
 from homestage.sources.tables import KeyedTable
 from homestage.streaming.runs import for_each_increment, replay
@@ -52,7 +52,7 @@ def alert_price_changes(
     """
 
     def alert(records: DataFrame, _increment: int) -> None:
-        with cached(accept_newer(records, last_prices.read())) as accepted:
+        with spooled(accept_newer(records, last_prices.read())) as accepted:
             direction = F.when(F.col("price") < F.col("old_price"), "cut").otherwise("raise")
             changes = accepted.where(F.col("price") != F.col("old_price"))
             alerts.merge(changes.withColumns({"new_price": F.col("price"), "direction": direction}))
@@ -80,7 +80,7 @@ def announce_new_properties(
         firsts = first_delivery(records, ["property_id"], "feed", "market", "price", first_agent)
         ever_seen = properties.select("property_id").union(announced.read().select("property_id"))
         known = touched_by(ever_seen, records, ["property_id"]).distinct()
-        with cached(lookup(firsts.join(known, "property_id", "left_anti"), names, ["agent_id"])) as news:
+        with spooled(lookup(firsts.join(known, "property_id", "left_anti"), names, ["agent_id"])) as news:
             announced.merge(news)
 
     return for_each_increment(listings, announce, checkpoint_path)

@@ -21,7 +21,7 @@ from homestage.operators.dedupe import keep_first
 from homestage.plans.curation import with_fingerprint
 from homestage.plans.staging import stage_pages
 from homestage.plans.warehouse import Warehouse
-from homestage.runtime import cached, work_folder
+from homestage.runtime import cached, spooled, work_folder
 from homestage.sources.datasets import logged_pages, read_table
 from homestage.sources.tables import KeyedTable
 from homestage.sources.zones import BATCH, REJECT_SCHEMA, Zone, curated_zone, raw_zone
@@ -84,7 +84,7 @@ def curate_distinct(
     def curate(elements: DataFrame, increment: int) -> None:
         with cached(elements):
             distinct = keep_first(elements.where(present("content")), ["content"], ["response_id", "pos"])
-            with cached(distinct.join(seen.read(), "content", "left_anti")) as fresh:
+            with spooled(distinct.join(seen.read(), "content", "left_anti")) as fresh:
                 curated.write(fresh.withColumn("body", json_array(F.array("record"))), increment)
                 quarantine.merge(envelopes.rejected(elements), ["batch_date"])
                 seen.merge(fresh)

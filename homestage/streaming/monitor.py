@@ -13,7 +13,7 @@ from homestage.functions.columns import present
 from homestage.model.deliveries import earlier_and_later
 from homestage.operators.dedupe import keep_first
 from homestage.operators.joins import lookup, touched_by, union_all
-from homestage.runtime import cached, run_together, work_folder
+from homestage.runtime import run_together, spooled, work_folder
 from homestage.sources.datasets import read_tables
 from homestage.sources.service import OK
 from homestage.sources.tables import KeyedTable
@@ -66,7 +66,7 @@ def monitor_fetches(
         stored = touched_by(outcomes.read(), events, ["request_id"])
         asked = events.where(present("queued_at")).select(*_REQUEST)
         answers = union_all([events.where(present("response_id")).select(*_ANSWER), early.read()]).distinct()
-        with cached(revise_outcomes(stored, asked, answers)) as revised:
+        with spooled(revise_outcomes(stored, asked, answers)) as revised:
             outcomes.merge(revised)
         known = union_all([asked.select("request_id"), stored.select("request_id")])
         early.replace(lookup(answers, known, ["request_id"], "left_anti"))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from homestage.model.deliveries import earlier_and_later
-from homestage.runtime import checkpoint
+from homestage.runtime import spooled
 from homestage.sources.folders import Folder
 from homestage.sources.tables import KeyedTable
 
@@ -43,7 +43,8 @@ def keep_in_table(aggregated: DataFrame, table: KeyedTable, checkpoint_path: str
 
     def merge(changed: DataFrame, _increment: int) -> None:
         # Every action on ``changed`` would update the stream's state again.
-        table.merge(checkpoint(changed))
+        with spooled(changed) as rows:
+            table.merge(rows)
 
     return for_each_increment(aggregated, merge, checkpoint_path).outputMode("update")
 

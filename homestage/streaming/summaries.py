@@ -11,7 +11,7 @@ from homestage.model.deliveries import update_time
 from homestage.model.listing import SOLD
 from homestage.operators.dedupe import keep_last
 from homestage.operators.joins import touched_by
-from homestage.runtime import cached, work_folder
+from homestage.runtime import spooled, work_folder
 from homestage.sources.datasets import read_listings
 from homestage.sources.tables import KeyedTable
 from homestage.streaming.runs import for_each_increment, keep_in_table, replay
@@ -107,7 +107,7 @@ def track_spells(listings: DataFrame, table: KeyedTable, checkpoint_path: str) -
     """Keep every unbroken spell that a property spends in the feeds, from records that arrive in date order."""
 
     def extend(records: DataFrame, increment: int) -> None:
-        with cached(extend_spells(table.read(), records, increment)) as changed:
+        with spooled(extend_spells(table.read(), records, increment)) as changed:
             table.merge(changed)
 
     return for_each_increment(listings, extend, checkpoint_path)

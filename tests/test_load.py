@@ -8,10 +8,11 @@ from pathlib import Path
 
 import pytest
 
+from homestage.changes.history import extend_history, history_table, state_on
 from homestage.model import tables
 from homestage.model.formats import NUMBERED_LISTINGS, PAGED_LISTINGS, FeedFormat
 from homestage.operators.cutoff import fixed_cutoff
-from homestage.operators.normalize import parse_schema
+from homestage.operators.normalize import Entity, parse_schema
 from homestage.plans.archive import archive_listings, read_batch
 from homestage.plans.change_feed import load_change_feed
 from homestage.plans.curation import curate
@@ -159,6 +160,39 @@ def test_offsets_are_ignored_unless_a_feed_asks_to_convert_them(spark, zones, co
     assert zones[0].read().count() == int(convert_offsets)
 
 
+def test_another_nested_feed_needs_only_a_format_and_an_entity(spark, tmp_path, zones):
+    orders = FeedFormat("id bigint, changed string, lines array<struct<sku string, amount int>>", "changed", "orders")
+    lines = Entity(
+        name="order_lines",
+        schema="order_id bigint, sku string, amount int",
+        keys=("order_id", "sku"),
+        each="lines",
+        source="item",
+        derived={"order_id": "id"},
+        required=("sku",),
+    )
+    records = [
+        {"id": 1, "changed": "2024-04-03", "lines": [{"sku": "a", "amount": 2}, {"amount": 9}]},
+        {"id": 1, "changed": "2024-04-02", "lines": [{"sku": "a", "amount": 1}]},
+        {"id": 2, "changed": "2024-03-01", "lines": [{"sku": "too old"}]},
+    ]
+    curated, quarantine = zones
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), [lines])
+    curate(pages_frame(spark, json.dumps({"orders": records})), *zones, fixed_cutoff(datetime(2024, 4, 1)), orders)
+    stage_curated(curated, warehouse, quarantine, form=orders)
+    assert tuples(warehouse.table(lines).read()) == [(1, "a", 2)]
+
+
+def test_the_history_answers_for_any_day_and_ignores_a_repeated_load(spark, tmp_path):
+    history = history_table(spark, str(tmp_path))
+    for day, price in (2, 100), (5, 90), (5, 90):
+        record = listing(listing_id="L1", batch_date=DAY.replace(day=day), price=price)
+        extend_history(history, listings_frame(spark, record))
+    prices = [tuples(state_on(history.read(), DAY.replace(day=day)), "price") for day in (1, 2, 4, 5, 30)]
+    assert prices == [[], [(100,)], [(100,)], [(90,)], [(90,)]]
+    assert len(history.versions()) == 2
+
+
 def test_a_feed_may_name_further_date_patterns(spark):
     form = FeedFormat("last_update string", "last_update", date_patterns=("M/d/yyyy H:mm", "d MMM yyyy"))
     written = ["2024-01-02", "3/10/2024 2:30", "5 Feb 2024", "2/30/2024 0:00", "5 Feb 2024 or so", "", None]
