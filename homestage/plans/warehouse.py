@@ -14,7 +14,7 @@ from homestage.model.tables import TABLES
 from homestage.operators.dedupe import keep_last
 from homestage.operators.joins import union_all
 from homestage.operators.normalize import ITEM_POSITION, Entity, conform
-from homestage.runtime import concurrently, run_together
+from homestage.runtime import checkpoint, concurrently, run_together
 from homestage.sources.folders import Folder
 from homestage.sources.tables import KeyedTable, Merge
 
@@ -81,17 +81,18 @@ class Warehouse:
 
 
 def tally(counted: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
-    """Count frames, given by table name and then by column name, into one row per table."""
-    measures = list(next(iter(counted.values())))
-    marks = [
-        rows.select(F.lit(name).alias("table_name"), F.lit(measure).alias("measure"))
-        for name, frames in counted.items()
-        for measure, rows in frames.items()
-    ]
-    names = F.explode(F.lit(list(counted))).alias("table_name")
-    every_table = marks[0].sparkSession.range(0, 1, 1, 1).select(names, F.lit("").alias("measure"))
-    counts = [F.count_if(F.col("measure") == measure).alias(measure) for measure in measures]
-    return union_all([*marks, every_table]).groupBy("table_name").agg(*counts)
+    """Count frames, given by table name and then by column name, into one row per table.
+
+    Each table is a query of its own: one plan for all would be optimized again after each of its many stages.
+    """
+
+    def count(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+        marks = union_all(rows.select(F.lit(measure).alias("measure")) for measure, rows in frames.items())
+        counts = [F.count_if(F.col("measure") == measure).alias(measure) for measure in frames]
+        return marks.select(F.lit(name).alias("table_name"), *counts)
+
+    tables = [count(name, frames) for name, frames in counted.items()]
+    return union_all(run_together(tables[0].sparkSession, *(partial(checkpoint, table) for table in tables)))
 
 
 def merge_report(merges: Mapping[str, Merge]) -> DataFrame:

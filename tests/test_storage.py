@@ -4,6 +4,7 @@ import gzip
 import json
 import random
 import uuid
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -94,6 +95,13 @@ def test_a_table_equals_a_dictionary_through_merges_and_compactions(spark, table
     assert len(table.superseded()) == 4
 
 
+def test_a_column_added_to_the_schema_is_null_in_older_rows(spark, table):
+    table.merge(frame(spark, SCHEMA, [("old", 1, 1)]))
+    wider = replace(table, schema=f"{SCHEMA}, note string")
+    wider.merge(frame(spark, wider.schema, [("new", 1, 2, "added")]))
+    assert tuples(wider.read(), "a", "note") == [("new", "added"), ("old", None)]
+
+
 def test_no_rows_neither_create_nor_change_a_table(spark, table):
     table.merge(frame(spark, SCHEMA, []))
     assert not Path(table.path).exists() and table.read().isEmpty()
