@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from homestage.functions.columns import ColumnOrName, as_column
 from homestage.operators.joins import null_safe_join
-from homestage.runtime import checkpoint
+from homestage.runtime import checkpoint, stored
 
 HOT_GROUP_SETTING = "spark.homestage.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
-# A group that isn't among the largest 1,000 holds under 0.1% of the rows, and an ordinary window takes it.
-SLICED_GROUPS = 1_000
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
@@ -47,7 +45,8 @@ class OrderedGroups:
         if sizes.isEmpty():
             return cls(rows, tuple(keys), tuple(order), sliced=False)
 
-        hot = F.broadcast(checkpoint(sizes.orderBy(F.desc("_rows")).limit(SLICED_GROUPS).drop("_rows")))
+        # As a table, the hot keys have a known size, and Spark broadcasts them only while that is small.
+        hot = stored(sizes.drop("_rows"), "hot-groups")
         # The rows are read three times from here: to sample the hot groups, to slice them, and for the others.
         rows = checkpoint(rows)
         ranges = null_safe_join(rows, hot, keys, "left_semi").repartitionByRange(*keys, *order)
@@ -124,6 +123,5 @@ class OrderedGroups:
         return self._with_carried(name, carried, [*self.keys, _SLICE], combine(local, F.col(_CARRIED)))
 
     def _with_carried(self, name: str, carried: DataFrame, on: Sequence[str], value: Column) -> OrderedGroups:
-        # At most one row per sliced group plus one per range partition.
-        joined = null_safe_join(self.frame, F.broadcast(checkpoint(carried)), on, "left")
+        joined = null_safe_join(self.frame, stored(carried, "slice-summaries"), on, "left")
         return replace(self, frame=joined.withColumn(name, value).drop(_CARRIED))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +19,8 @@ PERCENTILES = (10, 50, 90, 99)
 PERCENTILE_ACCURACY = 1_000
 FREQUENT_SHARE = 0.01
 
-# A frequent-items sketch that tracks m values miscounts by at most 3.5 / m of all it has seen.
-_SKETCH_ERROR = 3.5
-_MOST_TRACKED_VALUES = 1_000_000
-_MERGE_GROUPS = 256
+# Values are first counted in this many hash buckets for each field.
+_BUCKETS = 1 << 16
 
 
 def _distinct_sketch(column: str) -> Column:
@@ -94,27 +90,11 @@ def estimate_price_percentiles(listings: DataFrame) -> DataFrame:
     )
 
 
-def _count_commonest(values: DataFrame, tracked: int) -> DataFrame:
-    """Per field, estimated counts of the ``tracked`` commonest values; exact ones if no sketch is that large.
-
-    The tasks' sketches are merged in two stages, so that no single task has to read all of them.
-    """
-    if tracked > _MOST_TRACKED_VALUES:
-        return values.groupBy("field", "value").agg(F.count("*").alias("records"))
-    return (
-        values.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("field", "merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"))
-        .groupBy("field")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-        .selectExpr("field", f"inline(approx_top_k_estimate(sketch, {tracked})) AS (value, records)")
-    )
-
-
 def find_frequent_values(listings: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
-    """The markets, offices, agents and photos in at least ``share`` of the records, with estimated counts.
+    """The markets, offices, agents and photos in at least ``share`` of the records, with exact counts.
 
-    A count is off by at most a quarter of that share, so no value below half of it is reported.
+    A frequent value lies in a frequent hash bucket. Only the values of those buckets are counted one by one, so
+    the many rare values are never shuffled. The broadcast holds at most a number for each bucket and field.
     """
     ids = {
         "market": F.array("market"),
@@ -122,16 +102,15 @@ def find_frequent_values(listings: DataFrame, share: float = FREQUENT_SHARE) ->
         "agent": F.col("agents.id"),
         "photo": F.col("photos.href"),
     }
-    records, *mentions = listings.agg(F.count("*"), *(F.sum(F.array_size(held)) for held in ids.values())).first()
-    tolerance = share / 4 * max(records, 1)
-    tracked = math.ceil(_SKETCH_ERROR * max(count or 1 for count in mentions) / tolerance)
-
+    is_frequent = F.col("records") >= share * listings.count()
     fields = [F.struct(F.lit(name).alias("field"), held.alias("held")) for name, held in ids.items()]
     values = listings.select(F.inline(F.array(*fields))).select(
         "field", F.explode(F.array_distinct("held")).alias("value")
     )
-    counted = _count_commonest(values.where(present("value")), tracked)
-    return counted.where(F.col("records") >= share * records - tolerance)
+    hashed = values.where(present("value")).withColumn("bucket", F.pmod(F.xxhash64("value"), _BUCKETS))
+    busy = hashed.groupBy("field", "bucket").agg(F.count("*").alias("records")).where(is_frequent)
+    candidates = hashed.join(F.broadcast(busy), ["field", "bucket"], "left_semi")
+    return candidates.groupBy("field", "value").agg(F.count("*").alias("records")).where(is_frequent)
 
 
 def approx_market_counts(spark: SparkSession, data_dir: str) -> DataFrame:
