@@ -8,32 +8,66 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from homestage.functions.columns import ColumnOrName, as_column, bind, row_of
-from homestage.functions.json_text import STRING_TOKEN, without_members
-
-_EXPONENT_NUMBER = r"-?\d[\d.]*+[eE][-+]?\d++"
-_EXPONENT_VALUE = r"[eE](?<=\d[eE])[-+]?\d++\s*+[,\]}]"
+from homestage.functions.json_text import (
+    ESCAPE_MARK,
+    NUMBER_CLOSE,
+    NUMBER_OPEN,
+    STRING_TOKEN,
+    shield_surrogates,
+    unshield,
+    without_members,
+)
+
+# A variant holds a number exactly if it has at most this many digits and no exponent.
+_EXACT_DIGITS = 38
+_UNUSUAL_NUMBER = rf"\d(?:[eE][-+]?\d++\s*+[,\]}}]|[\d.]{{{_EXACT_DIGITS}}})"
+_NUMBER_PARTS = r"\A(-?)(\d++)\.?(\d*+)[eE]?([-+]?\d*+)\z"
 _TOKEN = rf'{STRING_TOKEN}|-?\d[-+.\deE]*+|[^-"\d]++'
-# Between them, decimals of these scales hold every double from 1e-20 to 1e38 exactly.
-_DECIMAL_SCALES = (0, 18, 37)
 
 _ABOVE_SURROGATES = r"[\x{E000}-\x{FFFF}]"
 _SUPPLEMENTARY = r"([\x{10000}-\x{10FFFF}])"
 _LAST_UNIT = "\uffff"
 
 
-def _without_exponents(text: Column) -> Column:
-    """Spell numbers like 1.0E7 in plain digits, so that they equal their other spellings."""
+def _one_spelling(number: Column) -> Column:
+    """A number in plain digits, or if it needs too many, shielded and as its significant digits and an exponent."""
+    sign, whole, fraction, power = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in range(1, 5))
+    trimmed = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(power == "", 0).otherwise(power.try_cast("decimal(30, 0)"))
+    parts = F.struct(
+        sign.alias("sign"),
+        F.ltrim(trimmed, F.lit("0")).alias("digits"),
+        (power + (F.length(whole) - F.length(trimmed))).alias("exponent"),
+    )
+
+    def spell(n: Column) -> Column:
+        size, shift = F.length(n.digits), n.exponent.cast("int")
+        padded = F.concat(F.repeat(F.lit("0"), 1 - shift - size), n.digits, F.repeat(F.lit("0"), shift))
+        plain = F.when(shift < 0, F.overlay(padded, F.lit("."), F.length(padded) + shift + 1, 0)).otherwise(padded)
+        scientific = F.concat(n.sign, n.digits, F.lit("e"), n.exponent.cast("string"))
+        fits = (size <= _EXACT_DIGITS) & n.exponent.between(-_EXACT_DIGITS, _EXACT_DIGITS - size)
+        return (
+            F.when(size == 0, "0")
+            .when(fits, F.concat(n.sign, plain))
+            .otherwise(F.concat(F.lit(NUMBER_OPEN), F.coalesce(scientific, number), F.lit(NUMBER_CLOSE)))
+        )
+
+    return F.when(number.rlike(_NUMBER_PARTS), bind(parts, spell)).otherwise(number)
+
+
+def _lower_case_escapes(text: Column) -> Column:
+    def lowered(piece: Column, index: Column) -> Column:
+        return F.when(index > 0, F.overlay(piece, F.lower(F.left(piece, F.lit(4))), 1)).otherwise(piece)
+
+    rejoined = F.array_join(F.transform(F.split(text, ESCAPE_MARK), lowered), ESCAPE_MARK)
+    return F.when(text.contains(ESCAPE_MARK), rejoined).otherwise(text)
 
-    def plain(token: Column) -> Column:
-        decimals = [token.try_cast(f"decimal(38, {scale})") for scale in _DECIMAL_SCALES]
-        exact = [
-            F.when(number.cast("double") == token.try_cast("double"), F.to_json(number.cast("variant")))
-            for number in decimals
-        ]
-        return F.when(token.rlike(rf"\A{_EXPONENT_NUMBER}"), F.coalesce(*exact, token)).otherwise(token)
 
-    respelled = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), plain), "")
-    return F.when(text.rlike(_EXPONENT_VALUE), respelled).otherwise(text)
+def _variant_safe(text: Column) -> Column:
+    """The same value in a spelling that passes through a variant unharmed; ``unshield`` undoes the disguises."""
+    respelled = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _one_spelling), "")
+    numbers = F.when(text.rlike(_UNUSUAL_NUMBER), respelled).otherwise(text)
+    return bind(bind(numbers, shield_surrogates), _lower_case_escapes)
 
 
 def _with_sorted_keys(text: Column) -> Column:
@@ -56,9 +90,9 @@ def _in_code_point_order(text: Column) -> Column:
 def canonical_json(text: ColumnOrName) -> Column:
     """The one spelling of a JSON object or array: keys sorted at every depth, no white space.
 
-    Array order, explicit nulls and string contents are kept. Null if an object repeats a key.
+    Array order, explicit nulls, exact numbers and string contents are kept. Null if an object repeats a key.
     """
-    return bind(_with_sorted_keys(_without_exponents(as_column(text))), _in_code_point_order)
+    return bind(bind(_with_sorted_keys(_variant_safe(as_column(text))), _in_code_point_order), unshield)
 
 
 def comparable_json(text: ColumnOrName) -> Column:
@@ -68,9 +102,9 @@ def comparable_json(text: ColumnOrName) -> Column:
 
 def comparable_without(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """Text that is equal exactly for JSON objects that are equal apart from the given top-level keys."""
-    members = F.try_parse_json(_without_exponents(as_column(text))).try_cast("map<string, variant>")
+    members = F.try_parse_json(_variant_safe(as_column(text))).try_cast("map<string, variant>")
     in_one_pass = F.to_json(F.to_variant_object(F.map_filter(members, lambda name, _: ~name.isin(*keys))))
-    return F.coalesce(in_one_pass, comparable_json(without_members(text, keys)))
+    return F.coalesce(bind(in_one_pass, unshield), comparable_json(without_members(text, keys)))
 
 
 def fingerprint(canonical: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ document, and a variant forgets that ``2.0`` was not written as an integer.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -23,29 +24,57 @@ _KEY_OR_STRING_VALUE = rf'({STRING_TOKEN}\s*:)|(")(?:[^"\\]++|\\.)*+(")'
 # The ways in which a string value can begin like an object or an array.
 _STRUCTURE_LOOKALIKES = ('"{', '"[', "\\u007", "\\u005")
 
+# Marks text that this module adds. It is drawn anew in every process, so that no input can imitate it.
+MARK = f"m{uuid.uuid4().hex}"
+NUMBER_OPEN, NUMBER_CLOSE = f'["{MARK}', f'{MARK}"]'
+# Sorts just before the surrogates, as the escape that it stands for should.
+ESCAPE_MARK = f"\ud7ff{MARK}u"
 
-def _parse_whole(text: Column, schema: str) -> Column:
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?![-+.\deE])"
+# How a number begins that may change on its way through a double.
+_LONG_NUMBER = r"-?(?:[\d.]{17}|[\d.]++[eE])"
+_NEXT_LONG_NUMBER = rf'\G((?:{STRING_TOKEN}|[^-"\d]++|(?!{_LONG_NUMBER})[-\d.]++)*+)({_NUMBER})'
+_SURROGATE = r"[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_NEXT_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|\\(?!u{_SURROGATE}).)*+)\\u({_SURROGATE})"
+
+
+def shield_surrogates(text: Column) -> Column:
+    """Disguise the escapes of half a character, which no string can hold, as ordinary text."""
+    shielded = F.regexp_replace(text, _NEXT_LONE_SURROGATE, f"$1{ESCAPE_MARK}$2")
+    return F.when(text.contains("\\ud") | text.contains("\\uD"), shielded).otherwise(text)
+
+
+def _shield(text: Column) -> Column:
+    """Disguise whatever Spark's JSON reader would alter. A long number becomes a marked string in an array."""
+    shielded = F.regexp_replace(text, _NEXT_LONG_NUMBER, f"$1{NUMBER_OPEN}$2{NUMBER_CLOSE}")
+    return bind(F.when(text.rlike(rf"[:,\[]\s*+{_LONG_NUMBER}"), shielded).otherwise(text), shield_surrogates)
+
+
+def unshield(text: Column) -> Column:
+    """Give the disguised numbers and escapes in compact JSON their own spelling back."""
+    numbers = F.replace(F.replace(text, F.lit(NUMBER_OPEN)), F.lit(NUMBER_CLOSE))
+    return F.when(text.contains(MARK), F.replace(numbers, F.lit(ESCAPE_MARK), F.lit("\\u"))).otherwise(text)
+
+
+def _parse_whole(text: Column, schema: str, sentinel: object) -> Column:
     """An array that starts with ``text`` read as ``schema``; null unless it is exactly one fitting value.
 
-    ``from_json`` stops after the first value, so a trailing null shows whether anything else followed.
+    ``from_json`` stops after the first value, so ``sentinel``, a value of that schema, has to be the next one read.
     """
+    ending = json.dumps(sentinel)
     parsed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit(",null]}")),
-        f"values array<{schema}>, {MISMATCH_FIELD} string",
+        F.concat(F.lit(f'{{"{MARK}":['), text, F.lit(f",{ending}]}}")),
+        f"{MARK} array<{schema}>, {MISMATCH_FIELD} string",
         {**STRICT_JSON, "columnNameOfCorruptRecord": MISMATCH_FIELD},
     )
-    return bind(
-        parsed,
-        lambda p: F.when(
-            p[MISMATCH_FIELD].isNull() & (F.size(p["values"]) == 2) & F.get(p["values"], 1).isNull(),
-            p["values"],
-        ),
-    )
+    rest = F.from_json(F.lit(f"[{ending}]"), f"array<{schema}>")
+    return bind(parsed, lambda p: F.when(p[MISMATCH_FIELD].isNull() & (F.slice(p[MARK], 2, 2) == rest), p[MARK]))
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is one complete, standard JSON value. Never null."""
-    return _parse_whole(as_column(text), "string").isNotNull()
+    return _parse_whole(as_column(text), "string", MARK).isNotNull()
 
 
 def opens_with(text: ColumnOrName, bracket: str) -> Column:
@@ -106,19 +135,23 @@ def _as_json(values: Column, text: Column, read: Callable[[Column], Column], und
 def json_elements(text: ColumnOrName, key: str | None = None) -> Column:
     """The elements, each as JSON text, of a top-level array or of the array under an object's ``key``.
 
-    Null if the text isn't complete JSON or holds no such array.
+    Every value stays exact. Null if the text isn't complete JSON or holds no such array.
     """
-    text = as_column(text)
 
-    def read(document: Column, array_type: str = "array<string>") -> Column:
-        elements = F.when(opens_with(text, "["), _parse_whole(document, array_type)[0])
-        if key is None:
-            return elements
-        return elements.otherwise(_parse_whole(document, f"struct<{quoted(key)}: {array_type}>")[0][key])
+    def split(text: Column) -> Column:
+        def read(document: Column, element_type: str = "string", last: object = MARK) -> Column:
+            array_type = f"array<{element_type}>"
+            elements = F.when(opens_with(text, "["), _parse_whole(document, array_type, [last])[0])
+            if key is None:
+                return elements
+            enveloped = _parse_whole(document, f"struct<{quoted(key)}: {array_type}>", {key: [last]})
+            return elements.otherwise(enveloped[0][key])
 
-    # Reading into structs without fields copies nothing, and succeeds only if no element is a string.
-    undisguised = _without_lookalikes(text) | read(text, "array<struct<>>").isNotNull()
-    return bind(read(text), lambda elements: _as_json(elements, text, read, undisguised))
+        # Reading into structs without fields copies nothing, and succeeds only if no element is a string.
+        undisguised = _without_lookalikes(text) | read(text, "struct<>", None).isNotNull()
+        return F.transform(bind(read(text), lambda elements: _as_json(elements, text, read, undisguised)), unshield)
+
+    return bind(_shield(as_column(text)), split)
 
 
 def _members_except(text: Column, keys: Sequence[str]) -> Column:
@@ -127,7 +160,7 @@ def _members_except(text: Column, keys: Sequence[str]) -> Column:
     def read(document: Column) -> Column:
         return F.from_json(document, "map<string, string>", STRICT_JSON)
 
-    def spell(members: Column) -> Column:
+    def spell(text: Column, members: Column) -> Column:
         values = _as_json(
             F.map_values(members), text, lambda document: F.map_values(read(document)), _without_lookalikes(text)
         )
@@ -137,7 +170,8 @@ def _members_except(text: Column, keys: Sequence[str]) -> Column:
             lambda name, value: F.when(~name.isin(*keys), F.concat(json_string(name), F.lit(":"), value)),
         )
 
-    return F.array_compact(bind(read(text), spell))
+    spelled = bind(_shield(text), lambda safe: bind(read(safe), lambda members: spell(safe, members)))
+    return F.transform(F.array_compact(spelled), unshield)
 
 
 def _object_of(*members: Column) -> Column:
@@ -163,6 +197,12 @@ def with_added_member(element: Column, key: str, value: Column) -> Column:
     return F.when(may_have_key, with_member(element, key, value)).otherwise(appended)
 
 
+def json_shape(text: ColumnOrName) -> Column:
+    """Valid JSON with every string value emptied and every number 0, so that many records have one shape."""
+    emptied = F.regexp_replace(text, _KEY_OR_STRING_VALUE, "$1$2$3")
+    return F.regexp_replace(emptied, rf'\G(?<before>(?:{STRING_TOKEN}|[^-"\d]++)*+){_NUMBER}', "${before}0")
+
+
 def json_array(elements: ColumnOrName) -> Column:
     """The JSON array of elements that are JSON text already."""
     return F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from homestage.functions.columns import bind, quoted
-from homestage.functions.json_text import json_field
+from homestage.functions.json_text import json_field, json_shape
 from homestage.model.formats import PAGED_LISTINGS, FeedFormat
 from homestage.operators import envelopes
 from homestage.operators.normalize import parse_schema
@@ -60,7 +60,7 @@ def observed_fields(
 ) -> DataFrame:
     """Per field path and JSON type, the records that have it, since when, and whether it is declared.
 
-    No built-in walks JSON to an unknown depth, so tasks do it in Python and shuffle only their counts.
+    No built-in walks JSON to an unknown depth, so tasks do it in Python, once for each distinct shape of a day.
     """
     arrow_schema = to_arrow_schema(parse_schema(_COUNTS_SCHEMA))
 
@@ -68,8 +68,8 @@ def observed_fields(
         decode = json.JSONDecoder(object_pairs_hook=tuple, parse_int=float).decode
         for batch in batches:
             by_day = defaultdict(Counter)
-            for day, record in zip(batch["batch_date"].to_pylist(), batch["record"].to_pylist()):
-                by_day[day].update(_typed_paths(decode(record), opaque))
+            for day, shape, records in zip(*batch.to_pydict().values()):
+                by_day[day].update(dict.fromkeys(_typed_paths(decode(shape), opaque), records))
             rows = [
                 {"batch_date": day, "path": path, "json_type": _JSON_TYPES[kind], "records": records}
                 for day, counts in by_day.items()
@@ -77,9 +77,10 @@ def observed_fields(
             ]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    records = envelopes.unwrap_objects(pages, form.data_key).select("batch_date", "record")
+    shapes = envelopes.unwrap_objects(pages, form.data_key).groupBy("batch_date", json_shape("record").alias("shape"))
     return (
-        records.mapInArrow(count_paths, _COUNTS_SCHEMA)
+        shapes.count()
+        .mapInArrow(count_paths, _COUNTS_SCHEMA)
         .groupBy("path", "json_type")
         .agg(
             F.sum("records").alias("records"),

@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
+from decimal import Decimal
 from fractions import Fraction
 from functools import cache
 
@@ -36,7 +37,7 @@ def parse(text: str | None):
         raise ValueError(constant)
 
     try:
-        return json.loads(text or "", object_pairs_hook=JsonObject, parse_constant=refuse)
+        return json.loads(text or "", object_pairs_hook=JsonObject, parse_constant=refuse, parse_float=Decimal)
     except ValueError:
         return NOT_JSON
 
@@ -48,7 +49,7 @@ def kind(value) -> str:
 def as_text(value) -> str | None:
     if value is None or isinstance(value, str):
         return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=float)
 
 
 def dig(value, *path):
@@ -73,7 +74,7 @@ def identity(value):
         return frozenset((key, identity(member)) for key, member in value.items())
     if isinstance(value, list):
         return tuple(map(identity, value))
-    return kind(value), Fraction(value) if kind(value) == "number" else value
+    return kind(value), Fraction(str(value)) if kind(value) == "number" else value
 
 
 def wall_time(text) -> datetime | None:

@@ -78,6 +78,9 @@ def test_canonical_text_ignores_layout_and_maps_to_itself(spark, documents):
         ["0", "-0", "0.0", "-0.0", "0e0"],
         ["12345678.5", "1.23456785E7"],
         ["1000000000000000000000", "1e21"],
+        ["-1" + "0" * 40, "-1e40", "-0.10E+41"],
+        ["0." + "0" * 37 + "5", "5e-38"],
+        ["12." + "0" * 50, "12"],
     ],
 )
 def test_spellings_of_a_number_agree(spark, spellings):
@@ -95,6 +98,21 @@ def test_objects_are_comparable_without_some_of_their_keys(spark, documents):
     assert [identity(parse(text)) for text in found] == [identity(rest) for rest in remainders] * 2
 
 
+def test_values_that_a_double_or_a_string_cannot_hold_stay_exact(spark):
+    values = ["9007199254740993.5", "1e400", "-2E-400", "2e23", "0.1234567890123456789012", "1" * 40, "1e-7"]
+    values += [r'"cut \ud83d"', r'"\ude00😀\\ud83d"', r'{"\uD83D":": 1e400,"}']
+    texts = [f'{{"v": {value}, "list": [{value}, {{"deep": [ {value} ]}}]}}' for value in values]
+    edits = F.struct(json_elements("text", "list"), with_member("text", "list", F.lit("[]")), canonical_json("text"))
+    for text, (elements, edited, canonical) in zip(texts, evaluate(spark, edits, texts)):
+        assert list(map(parse, elements)) == parse(text)["list"]
+        assert parse(edited) == {**parse(text), "list": []} and parse(canonical) == parse(text)
+
+
+def test_broken_text_cannot_pass_for_json(spark):
+    broken = ['{"a":[{}]},null]} <html>', '[1],null],"more":[[1]', '[1]],"values":[[2]', "[1e5e5]", "[01e5]", "[{1e5:1}]"]
+    assert evaluate(spark, is_json("text") | json_elements("text", "a").isNotNull(), broken) == [False] * len(broken)
+
+
 def test_a_string_that_looks_like_an_object_stays_a_string(spark):
     arrays = [[{"history": ['{"a":1}']}, {}], [{"history": ['{"a":1}']}, "{}"], ["[]", []]]
     found = evaluate(spark, json_elements("text"), map(json.dumps, arrays))
@@ -104,6 +122,8 @@ def test_a_string_that_looks_like_an_object_stays_a_string(spark):
 def test_fingerprints_tell_apart_whatever_differs_in_value(spark):
     records = ['{"a":[1,2]}', '{"a":[2,1]}', '{"a":null}', "{}", '{"A":null}', '{"a":"é"}', '{"a":"e\\u0301"}']
     records += ['{"a":1}', '{"a":"1"}', '{"a":1,"a":1}']
+    values = ["1e400", "2e400", '"Infinity"', '"1e400"', "1" * 40, "1" * 39 + "2", '"\\ud83d"', '"\\ud83e"', '"?"']
+    records += [f'{{"n":{value}}}' for value in values]
     assert len(set(evaluate(spark, fingerprint(comparable_json("text")), records))) == len(records)
 
 
