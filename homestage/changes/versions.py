@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestage.functions.columns import present
-from homestage.model.deliveries import ARRIVAL, content_digest, last_delivery, update_time
+from homestage.model.deliveries import ARRIVAL, content_digest, update_time
 from homestage.model.listing import SOLD
 from homestage.operators.dedupe import keep_last
 from homestage.operators.joins import lookup
@@ -67,9 +67,9 @@ def find_stale(listings: DataFrame, after_days: int = STALE_AFTER_DAYS) -> DataF
 
 
 def find_retired_photos(listings: DataFrame, photos: DataFrame) -> DataFrame:
-    """The staged photos that their property's last record doesn't show. A null list of photos says nothing."""
-    illustrated = listings.select("property_id", *ARRIVAL, F.col("photos.href").alias("shown")).where(present("shown"))
-    last = last_delivery(illustrated, ["property_id"], "shown")
+    """The staged photos that their property's newest version doesn't show. A null list of photos says nothing."""
+    records = listings.select("property_id", update_time(), *ARRIVAL, F.col("photos.href").alias("shown"))
+    last = keep_last(records.where(present("property_id", "shown")), ["property_id"], ["update_time", *ARRIVAL])
     compared = lookup(photos.select("property_id", "href", "tag"), last, ["property_id"], "inner")
     still_shown = F.coalesce(F.array_contains("shown", F.col("href")), F.lit(False))
     return compared.where(~still_shown).select("property_id", "href", "tag", F.col("batch_date").alias("absent_on"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,22 @@ def split_ids(joined: ColumnOrName) -> Column:
     return F.split(joined, re.escape(SEPARATOR))
 
 
+def _join_struct_ids(lists: pa.Array) -> pa.Array:
+    ids = lists.values
+    if pa.types.is_struct(ids.type):
+        ids = pc.struct_field(ids, "id")
+    texts = pa.ListArray.from_arrays(lists.offsets, ids.cast(pa.string()).fill_null(MISSING_ID))
+    return pc.if_else(pc.greater(lists.value_lengths(), 0), pc.binary_join(texts, SEPARATOR), None)
+
+
 def register_join_ids(spark: SparkSession) -> None:
-    """Let SQL text call ``join_ids(any_list_of_structs.id)``. Spark inlines the call into the plan."""
+    """Let SQL text call ``join_ids(list_of_structs)`` and ``join_id_list(list_of_structs.id)``.
+
+    A function written in SQL can't take structs of any shape, so the first runs on Arrow batches. Spark inlines
+    the second into the plan, which suits large tables; its variant parameter refuses a list of structs.
+    """
+    spark.udf.register("join_ids", F.arrow_udf(_join_struct_ids, "string"))
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION join_ids(ids ARRAY<STRING>) RETURNS STRING "
-        f"RETURN {join_ids_sql('ids')}"
+        "CREATE OR REPLACE TEMPORARY FUNCTION join_id_list(ids VARIANT) RETURNS STRING "
+        f"RETURN {join_ids_sql('CAST(ids AS ARRAY<STRING>)')}"
     )

@@ -67,10 +67,10 @@ def find_lost_versions(listings: DataFrame, cutoff: Column) -> DataFrame:
     return versions.where(~F.col("passed")).drop("passed")
 
 
-def find_unloaded_batches(listings: DataFrame, runs: DataFrame) -> DataFrame:
+def find_unloaded_batches(listings: DataFrame, runs: DataFrame, properties: DataFrame) -> DataFrame:
     """The batch dates without a successful run, with their listing versions and those that no run ever loaded.
 
-    A version is loaded if it passes the cutoff on some date that has a successful run.
+    A version is loaded if ``properties`` holds it, or if it passes the cutoff on a date with a successful run.
     """
     run_days = runs.where(F.col("outcome") == SUCCESS).select("batch_date", F.lit(True).alias("ran")).distinct()
     records = listings.select("listing_id", update_time(), "batch_date").where(present("listing_id", "update_time"))
@@ -84,8 +84,10 @@ def find_unloaded_batches(listings: DataFrame, runs: DataFrame) -> DataFrame:
             F.collect_set(F.when(~ran, F.col("batch_date"))).alias("missed_on"),
         )
     )
-    missed = versions.select(F.explode("missed_on").alias("batch_date"), "loaded").groupBy("batch_date")
-    return missed.agg(F.count("*").alias("versions"), F.count_if(~F.col("loaded")).alias("never_loaded"))
+    staged = properties.select("listing_id", update_time(), F.lit(True).alias("staged")).distinct()
+    missed = lookup(versions.withColumn("batch_date", F.explode("missed_on")), staged, ["listing_id", "update_time"])
+    never_loaded = F.count_if(~F.col("loaded") & ~present("staged")).alias("never_loaded")
+    return missed.groupBy("batch_date").agg(F.count("*").alias("versions"), never_loaded)
 
 
 def count_outcomes(listings: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unloaded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which failed days are worth a backfill, by the listing versions that no later run made up for."""
-    return find_unloaded_batches(*read_tables(spark, data_dir, "listings", "load_runs"))
+    return find_unloaded_batches(*read_tables(spark, data_dir, "listings", "load_runs", "staged_properties"))
 
 
 def dropped_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
