@@ -48,7 +48,8 @@ def scan_past_damage(zone: Zone, report_root: str) -> DataFrame:
     skipped = Zone(zone.spark, report_root, "path string, fault string")
     skipped.write(zone.damaged_files().withColumnRenamed("source_file", "path"))
 
-    records = envelopes.unwrap_objects(zone.read(skip_damaged=True), DATA_KEY).select(
+    damaged = skipped.read().select(F.col("path").alias("source_file"))
+    records = envelopes.unwrap_objects(zone.read(skip_damaged=damaged), DATA_KEY).select(
         *BATCH, json_field("record", "property_id").alias("property_id")
     )
     findings = records.unionByName(skipped.read().select(*BATCH, "path"), allowMissingColumns=True)

@@ -81,14 +81,15 @@ def curate(
     """Write the pages' records after ``cutoff``, fingerprinted and in their envelopes, to ``curated``.
 
     Only batches that keep a record are replaced. Pages that aren't JSON and elements without a readable
-    date go to ``quarantine``; with ``strict`` they fail the job before anything is written.
+    date go to ``quarantine``, in place of their batch's earlier rejects; with ``strict`` they fail the job
+    before anything is written.
     """
     with cached(sift_pages(pages, cutoff, form)) as sifted:
         rejects = sifted.select("response_id", *BATCH, F.inline("rejects"))
         if strict and (reject := rejects.first()):
             raise ValueError(f"Page {reject.response_id}, position {reject.pos}: {reject.reason}")
         curated.write(sifted.where(F.col("body").isNotNull()))
-        quarantine.write(rejects)
+        quarantine.write(rejects, batches=sifted)
 
 
 def summarize_batches(pages: DataFrame, form: FeedFormat = PAGED_LISTINGS) -> DataFrame:

@@ -24,7 +24,7 @@ def land_pages(requests: DataFrame, fetcher: Fetcher, raw: Zone, log: Zone) -> N
 
     The answers are stored before anything uses them, so that a lost executor doesn't repeat finished calls.
     """
-    with spooled(fetcher.fetch(requests)) as outcomes:
+    with spooled(fetcher.fetch(requests), large_values=True) as outcomes:
         run_together(raw.spark, lambda: raw.write(outcomes.where("landed")), lambda: log.write(outcomes))
 
 

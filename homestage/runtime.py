@@ -27,10 +27,17 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Eight tables at once need more generated classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default a file weighs 4 MB more than its size when files are packed into tasks. That much gzip JSON takes
+    # seconds to parse, so all the large files would go to the same few tasks.
+    "spark.sql.files.openCostInBytes": "64k",
+    # Call logs hold pages of up to 1 MB, and a batch of the default 4,096 rows wouldn't fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JSON_LINES = {"file_format": "json", "mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Every job also runs in a session made elsewhere."""
@@ -71,12 +78,13 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
     Like ``checkpoint`` this cuts the lineage, and it also gives the planner the true size of the rows.
     """
-    return _through_parquet(rows, work_folder(rows.sparkSession, label))
+    return written(rows, work_folder(rows.sparkSession, label))
 
 
-def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def written(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> DataFrame:
+    """Write ``rows`` to a new folder and read them back."""
+    rows.write.save(path, file_format)
+    return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
 
 
 @contextmanager
@@ -90,15 +98,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def spooled(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once into Parquet on shared storage, for the length of the block.
+def spooled(rows: DataFrame, large_values: bool = False) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into files on shared storage, for the length of the block.
 
     Unlike a cache this survives the loss of executors and lets Spark coalesce the last shuffle, so that a
-    few rows don't become as many files as there are shuffle partitions.
+    few rows don't become as many files as there are shuffle partitions. Parquet is read thousands of rows at a
+    time, so rows with ``large_values`` are kept as JSON lines, which are read one by one.
     """
     spark = rows.sparkSession
     with Folder(spark, f"{shared_folder(spark)}/homestage").temporary_child() as folder:
-        yield _through_parquet(rows, f"{folder.path}/rows")
+        yield written(rows, f"{folder.path}/rows", **(_JSON_LINES if large_values else {}))
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> Iterator[T]:

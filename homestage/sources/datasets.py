@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homestage.model.listing import LISTING_FIELDS
 from homestage.model.tables import TABLES
+from homestage.runtime import stored
 from homestage.sources.service import OK
 
 SCHEMAS = {
@@ -19,6 +20,10 @@ SCHEMAS = {
         response_id bigint, request_id bigint, batch_date date, feed string, attempt int,
         received_at timestamp_ntz, elapsed_ms bigint, status int, body string
     """,
+    "refetch_responses": """
+        refetch_id bigint, batch_date date, feed string, city string, state_code string, page_offset int,
+        page_limit int, attempt int, received_at timestamp_ntz, status int, body string
+    """,
     "load_runs": """
         run_id bigint, batch_date date, started_at timestamp_ntz, finished_at timestamp_ntz, outcome string
     """,
@@ -50,5 +55,8 @@ def logged_pages(responses: DataFrame) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page of the folder's call log, once."""
-    return logged_pages(read_table(spark, data_dir, "feed_responses")).dropDuplicates(["response_id"])
+    """Each page of the folder's call log, once. Only the bodies that were logged twice are shuffled."""
+    pages = logged_pages(read_table(spark, data_dir, "feed_responses"))
+    repeated = stored(pages.groupBy("response_id").count().where("count > 1").drop("count"), "repeated-pages")
+    copies = pages.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"])
+    return pages.join(repeated, "response_id", "left_anti").unionByName(copies)

@@ -6,7 +6,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from http.client import HTTPException
@@ -79,16 +79,18 @@ class HttpService:
             return Answer(reply.status, reply.read().decode("utf-8", errors="replace"))
 
 
-def with_recorded_answers(requests: DataFrame, call_log: DataFrame, max_calls: int = MAX_CALLS) -> DataFrame:
+def with_recorded_answers(
+    requests: DataFrame, call_log: DataFrame, max_calls: int = MAX_CALLS, keys: Sequence[str] = ("request_id",)
+) -> DataFrame:
     """Give each request the logged answers to its first calls, for ``recorded_service`` to play back."""
     answer = F.struct("status", "body", "response_id")
     by_attempt = [
         F.min_by(answer, F.when(F.col("attempt") == attempt, F.col("response_id")))
         for attempt in range(1, max_calls + 1)
     ]
-    recordings = call_log.groupBy("request_id").agg(F.array(*by_attempt).alias("context"))
+    recordings = call_log.groupBy(*keys).agg(F.array(*by_attempt).alias("context"))
     # Bodies compress so well that Spark would take the recordings for small and broadcast them.
-    return requests.join(recordings.hint("merge"), "request_id", "left")
+    return requests.join(recordings.hint("merge"), list(keys), "left")
 
 
 def recorded_service(call: Call) -> Answer:

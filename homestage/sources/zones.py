@@ -22,13 +22,10 @@ REJECT_SCHEMA = "response_id bigint, pos int, reason string, raw_text string"
 FETCH_LOG_SCHEMA = "request_id bigint, calls int, landed boolean, last_status int, response_id bigint, error string"
 
 BATCH = ("batch_date", "feed")
-# A gzip file is read by a single task, so a large batch has to be many files.
-ROWS_PER_FILE = 10_000
-
-# Spark packs files into tasks as if opening one cost as much as 4 MB of its content. That much gzip JSON takes
-# seconds to parse, so all the large files would go to the same few tasks.
-OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
-OPEN_COST = "64k"
+# A gzip file is read by a single task, so it is closed at about this many bytes of JSON.
+FILE_BYTES = 128 << 20
+FULL_PAGE_BYTES = 256 << 10
+RECORD_BYTES = 4 << 10
 
 _DATE_FOLDER = "batch_date="
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary, batch_date date, feed string"
@@ -73,44 +70,60 @@ class Zone:
     Attributes:
         schema: The stored columns. The last is text, and a stored line that isn't JSON is read into it.
         embed_json: Whether that last column holds one line of JSON, to be stored as JSON and not as a string.
+        row_bytes: The size of a large row, which sets how many rows a file takes.
     """
 
     spark: SparkSession
     root: str
     schema: str
     embed_json: bool = False
+    row_bytes: int = RECORD_BYTES
 
-    def __post_init__(self) -> None:
-        if self.spark.conf.get(OPEN_COST_SETTING, None) is None:
-            self.spark.conf.set(OPEN_COST_SETTING, OPEN_COST)
-
-    def write(self, rows: DataFrame, increment: int | None = None) -> None:
-        """Replace the batches that ``rows`` has rows for and leave all others alone.
+    def write(self, rows: DataFrame, increment: int | None = None, batches: DataFrame | None = None) -> None:
+        """Replace the batches that ``rows`` has rows for, empty any other of ``batches``, and leave the rest alone.
 
         A stream passes the number of its ``increment``, which then adds to a batch and replaces only an
         earlier attempt at the same increment. A zone is written either always or never with increments.
         """
-        folders = {"batch_date": F.col("batch_date"), "feed": _swap_separators("feed")}
-        if increment is not None:
-            folders["increment"] = F.lit(increment)
-        lines = rows.select(self._line().alias("line"), *(value.alias(name) for name, value in folders.items()))
-        writer = lines.write.mode("overwrite").partitionBy(*folders)
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
-        writer.text(self.root, compression="gzip")
+        lines = self._lines(rows)
+        if batches is not None and self._folders(None):
+            stored = self.files().select(*BATCH).distinct().join(batches.select(*BATCH).distinct(), list(BATCH))
+            # A blank line is no row, but it makes Spark replace its batch.
+            lines = lines.unionByName(stored.withColumn("line", F.lit("")))
+        self._save(lines, "overwrite", increment)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their batches as new files."""
+        self._save(self._lines(rows), "append")
 
     def read(
         self,
         dates: Sequence[date] | None = None,
         feeds: Sequence[str] | None = None,
-        skip_damaged: bool = False,
+        skip_damaged: bool | DataFrame = False,
     ) -> DataFrame:
         """The rows of the chosen batches, or of all, each with its ``source_file``.
 
-        Other dates aren't listed, other feeds aren't opened, and a missing batch gives no rows. A file
-        that isn't sound gzip fails the read unless ``skip_damaged`` is set; see ``damaged_files``.
+        Other dates aren't listed, other feeds aren't opened, and a missing batch gives no rows. A file that isn't
+        sound gzip fails the read, or with ``skip_damaged`` gives no rows, not even those before the damage. Pass
+        the result of ``damaged_files`` for it if that is stored already.
         """
-        reader = self.spark.read.format("json").options(**_READ_OPTIONS, ignoreCorruptFiles=skip_damaged)
-        return self._rows(self._scan(reader.schema(self._stored_schema()), self._folders(dates), feeds))
+        tolerant = skip_damaged is not False
+        reader = self._reader().option("ignoreCorruptFiles", tolerant)
+        rows = self._rows(self._scan(reader, self._folders(dates), feeds))
+        if not tolerant:
+            return rows
+        damaged = self.damaged_files(dates, feeds) if skip_damaged is True else skip_damaged
+        return rows.join(damaged.select("source_file"), "source_file", "left_anti").select(*rows.columns)
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some files that ``arriving_files`` named."""
+        return self._rows(self._scan(self._reader(), list(paths), None))
+
+    def arriving_files(self) -> DataFrame:
+        """A stream of the ``path`` and ``batch_date`` of the zone's files as they appear. It opens none of them."""
+        Folder(self.spark, self.root).create()
+        return self.spark.readStream.load(self.root, "binaryFile", _FILE_SCHEMA).select("path", "batch_date")
 
     def read_stream(self, files_per_increment: int | None = None) -> DataFrame:
         """The rows of the zone's files as they appear, oldest file first."""
@@ -125,8 +138,8 @@ class Zone:
         if folders := self._folders(dates):
             files = self._scan(self.spark.read.format("binaryFile").schema(_FILE_SCHEMA), folders, feeds)
         else:
-            files = self.spark.createDataFrame([], _FILE_SCHEMA)
-        return files.select(*_batch_columns(), F.col("path").alias("source_file"), "content")
+            files = self.spark.createDataFrame([], f"{_FILE_SCHEMA}, _metadata struct<file_path string>")
+        return files.select(*_batch_columns(), F.col("_metadata.file_path").alias("source_file"), "content")
 
     def damaged_files(
         self, dates: Sequence[date] | None = None, feeds: Sequence[str] | None = None
@@ -140,6 +153,20 @@ class Zone:
         fault = gzip_faults.asNondeterministic()("content")
         return self.files(dates, feeds).withColumn("fault", fault).drop("content").where("fault IS NOT NULL")
 
+    def _save(self, lines: DataFrame, mode: str, increment: int | None = None) -> None:
+        folders = {"batch_date": F.col("batch_date"), "feed": _swap_separators("feed")}
+        if increment is not None:
+            folders["increment"] = F.lit(increment)
+        writer = lines.withColumns(folders).write.mode(mode).partitionBy(*folders)
+        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max(1, FILE_BYTES // self.row_bytes))
+        writer.text(self.root, compression="gzip")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("json").options(**_READ_OPTIONS).schema(self._stored_schema())
+
+    def _lines(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._line().alias("line"), *BATCH)
+
     def _stored_schema(self) -> str:
         return f"{self.schema}, {_UNREADABLE} string, batch_date date, feed string"
 
@@ -175,17 +202,17 @@ class Zone:
 
 def raw_zone(spark: SparkSession, root: str) -> Zone:
     """Pages exactly as the service sent them, whatever they hold."""
-    return Zone(spark, root, PAGE_SCHEMA)
+    return Zone(spark, root, PAGE_SCHEMA, row_bytes=FULL_PAGE_BYTES)
 
 
 def curated_zone(spark: SparkSession, root: str) -> Zone:
     """Pages that are sound JSON and hold only records to be staged."""
-    return Zone(spark, root, PAGE_SCHEMA, embed_json=True)
+    return Zone(spark, root, PAGE_SCHEMA, embed_json=True, row_bytes=FULL_PAGE_BYTES)
 
 
 def quarantine_zone(spark: SparkSession, root: str) -> Zone:
     """Rejected pages and records, each with the reason."""
-    return Zone(spark, root, REJECT_SCHEMA)
+    return Zone(spark, root, REJECT_SCHEMA, row_bytes=FULL_PAGE_BYTES // 4)
 
 
 def fetch_log(spark: SparkSession, root: str) -> Zone:
