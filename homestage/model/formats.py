@@ -3,18 +3,44 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from homestage.functions.columns import ColumnOrName, quoted
-from homestage.functions.json_text import json_field
+from homestage.functions.columns import ColumnOrName, bind, quoted
+from homestage.functions.json_text import json_field, json_fields, json_kind
 from homestage.functions.times import patterned_time, utc_time, wall_time
 from homestage.model.listing import DATA_KEY, DATE_FIELD, LISTING_SCHEMA
 from homestage.operators.normalize import parse_schema
 
 
+@dataclass(frozen=True)
+class AddedColumn:
+    """A column for a field that the declared schema lacks. ``path`` is its keys joined by dots, matched exactly."""
+
+    name: str
+    path: str
+    data_type: str
+
+    def value(self, record: ColumnOrName) -> Column:
+        """The field, if it is the JSON kind of the column's type and fits it. Anything else is null and no error."""
+        kinds = {StringType: "string", BooleanType: "boolean", NumericType: "number"}
+        wanted = parse_schema(f"value {self.data_type}")[0].dataType
+        if not isinstance(wanted, tuple(kinds)):
+            raise ValueError(f"{self.name} must be a text, boolean or number, not {self.data_type}")
+        keys, schema = self.path.split("."), "variant"
+        for key in reversed(keys):
+            schema = f"struct<{quoted(key)}: {schema}>"
+        kind = next(name for family, name in kinds.items() if isinstance(wanted, family))
+        return bind(
+            reduce(getitem, keys, json_fields(record, schema)),
+            lambda field: F.when(json_kind(F.to_json(field)) == kind, field.cast("string").try_cast(wanted)),
+        )
+
+
 @dataclass(frozen=True)
 class FeedFormat:
     """The configuration that adapts the load to a feed.
@@ -27,6 +53,7 @@ class FeedFormat:
         convert_offsets: Whether to convert times to UTC instead of taking them as written.
         date_patterns: Spark datetime patterns to try, in order, on dates that aren't ISO 8601.
         non_finite: Whether "NaN" and "Infinity" count as numbers.
+        added_columns: Undeclared fields to read as well.
     """
 
     schema: str
@@ -36,6 +63,7 @@ class FeedFormat:
     convert_offsets: bool = False
     date_patterns: tuple[str, ...] = ()
     non_finite: bool = False
+    added_columns: tuple[AddedColumn, ...] = ()
 
     def json_time(self, record: ColumnOrName) -> Column:
         """The update time of a record that is still JSON text; null if it is missing or unreadable."""

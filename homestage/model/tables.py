@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
+from homestage.functions.columns import quoted
 from homestage.functions.id_lists import join_ids_sql
+from homestage.model.formats import AddedColumn
 from homestage.model.listing import DISPLAY_FLAGS
 from homestage.operators.normalize import Entity
 
@@ -128,8 +131,6 @@ PROPERTIES = Entity(
     derived={
         "address_id": ADDRESS_ID,
         "agent_id": "item.id",
-        # One absurd bedroom count must not stop the load of everything else.
-        "beds": "try_cast(beds AS int)",
         "building_size": "building_size.size",
         "building_units": "building_size.units",
         **{flag: f"client_display_flags.{flag}" for flag in _FLAG_NAMES},
@@ -140,12 +141,27 @@ PROPERTIES = Entity(
         "raw_status": "raw.status",
         "virtual_tour_href": "virtual_tour.href",
     },
+    narrowed=("beds",),
 )
 
 # In commit order. The fact table is last, so it never points to rows that a stopped load didn't store.
 TABLES = (ADDRESSES, AGENTS, OFFICES, MLS, NEIGHBORHOODS, PHOTOS, PHONES, PROPERTIES)
 
 
+def widened(entity: Entity, columns: Sequence[AddedColumn]) -> Entity:
+    """The same table with more columns at its end."""
+    names = [name.lower() for name in (*entity.columns, *(column.name for column in columns))]
+    if len(set(names)) < len(names):
+        raise ValueError(f"An added column would repeat or retype a column of {entity.name}")
+    schema = ", ".join([entity.schema, *(f"{quoted(column.name)} {column.data_type}" for column in columns)])
+    return replace(entity, schema=schema, derived={**entity.derived, **{c.name: quoted(c.name) for c in columns}})
+
+
+def with_added_columns(columns: Sequence[AddedColumn]) -> list[Entity]:
+    """All tables, with the columns added to the properties."""
+    return [widened(entity, columns) if entity is PROPERTIES and columns else entity for entity in TABLES]
+
+
 def keeping_agentless(entity: Entity) -> Entity:
     """The same table, fed also by listings without agents, which normally reach no table."""
     conditions = {reason: rule for reason, rule in entity.conditions.items() if reason != NO_AGENTS}

@@ -14,6 +14,7 @@ from homestage.functions.columns import quoted
 
 ITEM_POSITION = "item_pos"
 KEPT = "kept"
+OUT_OF_RANGE = "out_of_range"
 
 
 @cache
@@ -44,6 +45,7 @@ class Entity:
         derived: Expressions for the columns that aren't same-named fields of ``source``.
         conditions: What a candidate must satisfy, by the reason to report when it doesn't.
         required: Columns that must not be null.
+        narrowed: Columns of a smaller type than their field. A value that doesn't fit is null; see ``overflows``.
     """
 
     name: str
@@ -55,6 +57,7 @@ class Entity:
     derived: Mapping[str, str] = field(default_factory=dict)
     conditions: Mapping[str, str] = field(default_factory=dict)
     required: tuple[str, ...] = ()
+    narrowed: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -62,7 +65,9 @@ class Entity:
 
     def expression(self, column: str) -> str:
         """The SQL that computes ``column`` from a row of ``items``."""
-        return self.derived.get(column, f"{self.source}.{quoted(column)}" if self.source else quoted(column))
+        if column not in self.narrowed:
+            return self._field(column)
+        return f"try_cast({self._field(column)} AS {parse_schema(self.schema)[column].dataType.simpleString()})"
 
     def items(self, records: DataFrame) -> DataFrame:
         """The records, repeated for each list element with ``item`` and its position."""
@@ -73,9 +78,24 @@ class Entity:
 
     def candidates(self, records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The table's rows before deduplication, with their list position and the ``carry`` columns."""
-        kept = self.items(records).where(" AND ".join(f"({rule})" for rule in self._rules().values()) or "true")
         columns = [f"{self.expression(column)} AS {quoted(column)}" for column in self.columns]
-        return kept.selectExpr(*columns, ITEM_POSITION, *map(quoted, carry))
+        return self._kept(records).selectExpr(*columns, ITEM_POSITION, *map(quoted, carry))
+
+    def overflows(self, records: DataFrame) -> DataFrame:
+        """The values of the ``narrowed`` columns that don't fit, each with its candidate's key as JSON."""
+        key = F.struct(*(F.expr(self.expression(key)).alias(key) for key in self.keys))
+        values = [
+            f"'{column}', if({self.expression(column)} IS NULL, string({self._field(column)}), NULL)"
+            for column in self.narrowed
+        ]
+        lost = " OR ".join(f"{self.expression(c)} IS NULL AND {self._field(c)} IS NOT NULL" for c in self.narrowed)
+        listed = self._kept(records).where(lost).select(
+            F.lit(self.name).alias("table_name"),
+            F.to_json(key, {"ignoreNullFields": "false"}).alias("row_key"),
+            F.expr(f"stack({len(values)}, {', '.join(values)}) AS (column_name, value)"),
+            F.lit(OUT_OF_RANGE).alias("reason"),
+        )
+        return listed.where("value IS NOT NULL").distinct()
 
     def outcomes(self) -> Column:
         """For each of a record's candidates, the reason of the first rule it breaks, or 'kept'."""
@@ -84,6 +104,12 @@ class Entity:
             verdict = f"if({rule}, {verdict}, '{reason}')"
         return F.expr(f"transform({self.each}, item -> {verdict})" if self.each else f"array({verdict})")
 
+    def _field(self, column: str) -> str:
+        return self.derived.get(column, f"{self.source}.{quoted(column)}" if self.source else quoted(column))
+
+    def _kept(self, records: DataFrame) -> DataFrame:
+        return self.items(records).where(" AND ".join(f"({rule})" for rule in self._rules().values()) or "true")
+
     def _rules(self) -> dict[str, str]:
         filled = " AND ".join(f"({self.expression(column)}) IS NOT NULL" for column in self.required)
         return {**self.conditions, **({"missing_required": filled} if filled else {})}

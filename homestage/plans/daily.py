@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestage.model.tables import PROPERTIES
+from homestage.model.formats import PAGED_LISTINGS, FeedFormat
+from homestage.model.tables import PROPERTIES, with_added_columns
 from homestage.operators.cutoff import previous_success
 from homestage.plans.curation import curate
 from homestage.plans.landing import PLAYBACK, land_pages
@@ -33,8 +34,13 @@ class Folders:
     warehouse: str
 
     @classmethod
-    def under(cls, root: str) -> Folders:
-        return cls(*(f"{root.rstrip('/')}/{folder.name}" for folder in fields(cls)))
+    def under(cls, root: str, **elsewhere: str | None) -> Folders:
+        """Each folder under ``root`` by its name, unless it is given."""
+        return cls(*(elsewhere.get(folder.name) or f"{root.rstrip('/')}/{folder.name}" for folder in fields(cls)))
+
+    @property
+    def refetch_log(self) -> str:
+        return f"{self.logs}/refetches"
 
     @property
     def fetch_log(self) -> str:
@@ -62,11 +68,14 @@ def run_daily_load(
     requests: DataFrame,
     fetcher: Fetcher,
     runs: DataFrame,
+    form: FeedFormat = PAGED_LISTINGS,
+    strict: bool = False,
 ) -> dict[str, Merge]:
     """Take the requests of a batch date, for the given feeds or all, into the eight warehouse tables.
 
     Several dates catch up in one pass. Each has its own cutoff from the run log ``runs``, and a later date
-    outranks an earlier one, so the tables end as if the dates had run one after another.
+    outranks an earlier one, so the tables end as if the dates had run one after another. With ``strict``,
+    unreadable input or a value too large for its column fails the job before any table changes.
     """
     spark = requests.sparkSession
     dates = [batch_dates] if isinstance(batch_dates, date) else list(batch_dates)
@@ -77,8 +86,9 @@ def run_daily_load(
     unreadable, mistyped = quarantine_zone(spark, folders.unreadable), quarantine_zone(spark, folders.mistyped)
 
     land_pages(due, fetcher, raw, fetch_log(spark, folders.fetch_log))
-    curate(raw.read(dates, feeds), curated, unreadable, previous_success(runs))
-    return stage_curated(curated, Warehouse(spark, folders.warehouse), mistyped, dates, feeds)
+    curate(raw.read(dates, feeds), curated, unreadable, previous_success(runs), form, strict)
+    warehouse = Warehouse(spark, folders.warehouse, with_added_columns(form.added_columns), strict)
+    return stage_curated(curated, warehouse, mistyped, dates, feeds, form)
 
 
 def daily_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:

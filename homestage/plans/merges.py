@@ -67,9 +67,11 @@ def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newer_only_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all listings into a copy of the properties table so that no row's update time goes back."""
-    table = seeded_warehouse(spark, data_dir, work_folder(spark, "newer-only"), [PROPERTIES]).table(PROPERTIES)
-    newest = winning_rows(PROPERTIES, read_listings(spark, data_dir), F.struct(update_time(), *ARRIVAL))
-    merge = merge_unless_older(table, newest, update_time())
+    listings = read_listings(spark, data_dir)
+    warehouse = seeded_warehouse(spark, data_dir, work_folder(spark, "newer-only"), [PROPERTIES])
+    warehouse.check_overflows(listings)
+    newest = winning_rows(PROPERTIES, listings, F.struct(update_time(), *ARRIVAL))
+    merge = merge_unless_older(warehouse.table(PROPERTIES), newest, update_time())
     return trace_merge(merge, "last_update", "prop_status", "listing_id").drop("update_time", "time_before")
 
 

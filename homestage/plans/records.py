@@ -75,16 +75,17 @@ def count_copies(pages: DataFrame, data_key: str | None = DATA_KEY) -> DataFrame
 
 def parse_pages(pages: DataFrame, form: FeedFormat = PAGED_LISTINGS) -> DataFrame:
     """Every element of the pages, either typed or with the reason why not."""
-    return envelopes.parse_typed(envelopes.screen(pages, form.data_key), form.schema, form.non_finite)
+    parsed = envelopes.parse_typed(envelopes.screen(pages, form.data_key), form.schema, form.non_finite)
+    return parsed.withColumns({column.name: column.value("record") for column in form.added_columns})
 
 
 def separate_malformed(
     pages: DataFrame, accepted: Zone, quarantine: Zone, form: FeedFormat = PAGED_LISTINGS
 ) -> None:
     """Write each element either to ``accepted`` or, like each page that isn't JSON, to ``quarantine``."""
-    with spooled(parse_pages(pages, form).drop("typed")) as checked:
-        accepted.write(checked.where(F.col("reason").isNull()))
-        quarantine.write(envelopes.rejected(checked))
+    with spooled(parse_pages(pages, form).drop("typed"), large_values=True) as checked:
+        accepted.write(checked.where(F.col("reason").isNull()), batches=pages)
+        quarantine.write(envelopes.rejected(checked), batches=pages)
 
 
 def record_zone(spark: SparkSession, root: str) -> Zone:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ def stage_curated(
     form: FeedFormat = PAGED_LISTINGS,
 ) -> dict[str, Merge]:
     """Load the chosen batches of a curated zone, or all of them, with one merge per table."""
-    return stage_pages(curated.read(dates, feeds), warehouse, quarantine.write, form)
+    replace_rejects = partial(quarantine.write, batches=curated.files(dates, feeds))
+    return stage_pages(curated.read(dates, feeds), warehouse, replace_rejects, form)
 
 
 def seeded_warehouse(
@@ -160,6 +162,6 @@ def neighborhood_ids_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     register_join_ids(spark)
     return read_listings(spark, data_dir).selectExpr(
         "record_id",
-        "join_ids(address.neighborhoods.id) AS neighborhood_ids",
-        "join_ids(agents.id) AS agent_ids",
+        "join_id_list(address.neighborhoods.id) AS neighborhood_ids",
+        "join_id_list(agents.id) AS agent_ids",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +38,32 @@ def winning_rows(entity: Entity, records: DataFrame, precedence: ColumnOrName) -
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables of ``entities``, each at ``<root>/<name>``. Only the paths say what exists."""
+    """The tables of ``entities``, each at ``<root>/<name>``. Only the paths say what exists.
+
+    Attributes:
+        strict: Whether a value that is too large for its column fails a load, instead of being stored as null.
+    """
 
     spark: SparkSession
     root: str
     entities: Sequence[Entity] = TABLES
+    strict: bool = False
 
     def table(self, entity: Entity) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{entity.name}", entity.schema, entity.keys)
 
+    def overflows(self) -> KeyedTable:
+        """Every value that a load met and that didn't fit its column."""
+        keys = ("table_name", "row_key", "column_name", "value", "reason")
+        return KeyedTable(self.spark, f"{self.root}/overflows", ", ".join(f"{key} string" for key in keys), keys)
+
+    def check_overflows(self, records: DataFrame) -> None:
+        """Add the records' values that don't fit to ``overflows``; if ``strict``, then fail."""
+        for entity in self.entities:
+            if entity.narrowed and (merge := self.overflows().merge(entity.overflows(records))).version and self.strict:
+                lost = merge.merged_rows().first()
+                raise ValueError(f"{lost.value} doesn't fit {entity.name}.{lost.column_name} of {lost.row_key}")
+
     def read(self) -> dict[str, DataFrame]:
         """All tables as of now, by name."""
         return {entity.name: self.table(entity).read() for entity in self.entities}
@@ -66,11 +84,17 @@ class Warehouse:
         it. Merges are idempotent, so a stopped load is finished by running it again.
         """
         jobs = [partial(self.prepare, entity, records, precedence) for entity in self.entities]
-        merges = [merge.commit() for merge in concurrently(self.spark, jobs)]
+        prepared = concurrently(self.spark, [partial(self.check_overflows, records), *jobs])
+        merges = [merge.commit() for merge in islice(prepared, 1, None)]
         return {entity.name: merge for entity, merge in zip(self.entities, merges)}
 
+    def compact(self) -> list[str]:
+        """Compact every table, and return the superseded folders that earlier runs wrote."""
+        left = run_together(self.spark, *(self.table(entity).compact for entity in self.entities))
+        return [path for paths in left for path in paths]
+
     def register(self, database: str) -> None:
-        """Create the database if it is missing and show in it, as of now, the tables that exist."""
+        """Create the database if it is missing and show in it the tables that exist, with all later merges."""
         location = Folder(self.spark, self.root).uri()
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location", {"location": location}
@@ -80,38 +104,42 @@ class Warehouse:
         run_together(self.spark, *jobs)
 
 
-def tally(counted: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
-    """Count frames, given by table name and then by column name, into one row per table.
+def computed_apart(reports: Sequence[DataFrame]) -> DataFrame:
+    """The union of small results. One plan for all would be optimized again after each of its many stages."""
+    return union_all(run_together(reports[0].sparkSession, *(partial(checkpoint, report) for report in reports)))
 
-    Each table is a query of its own: one plan for all would be optimized again after each of its many stages.
-    """
+
+def tally(counted: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """Count frames, given by table name and then by column name, into one row per table."""
 
     def count(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
         marks = union_all(rows.select(F.lit(measure).alias("measure")) for measure, rows in frames.items())
         counts = [F.count_if(F.col("measure") == measure).alias(measure) for measure in frames]
         return marks.select(F.lit(name).alias("table_name"), *counts)
 
-    tables = [count(name, frames) for name, frames in counted.items()]
-    return union_all(run_together(tables[0].sparkSession, *(partial(checkpoint, table) for table in tables)))
+    return computed_apart([count(name, frames) for name, frames in counted.items()])
 
 
 def merge_report(merges: Mapping[str, Merge]) -> DataFrame:
-    """Per table of a load, the stored rows before and after it and how many it inserted and updated."""
-    counts = tally(
-        {
-            name: {
-                "rows_before": merge.rows_before(),
-                "merged": merge.merged_rows(),
-                "rows_after": merge.table.read(),
-            }
-            for name, merge in merges.items()
-        }
-    )
-    inserted = F.col("rows_after") - F.col("rows_before")
-    updated = F.col("merged") - inserted
-    return counts.select(
-        "table_name", "rows_before", inserted.alias("inserted"), updated.alias("updated"), "rows_after"
-    )
+    """Per table of a load, the stored rows just before and after it and how many it inserted and updated.
+
+    This reads only keys, once, and stays true after later loads.
+    """
+
+    def count(name: str, merge: Merge) -> DataFrame:
+        table, was, merged = merge.table, F.col("_was"), F.col("_merged")
+        old = table.stored_keys(merge.versions_before).withColumn("_old", F.lit(True))
+        new = merge.merged_rows().select(*table.keys, F.lit(False).alias("_old"))
+        seen = F.bool_or("_old").alias("_was"), F.bool_or(~F.col("_old")).alias("_merged")
+        return old.union(new).groupBy(*table.keys).agg(*seen).select(
+            F.lit(name).alias("table_name"),
+            F.count_if(was).alias("rows_before"),
+            F.count_if(~was).alias("inserted"),
+            F.count_if(was & merged).alias("updated"),
+            F.count("*").alias("rows_after"),
+        )
+
+    return computed_apart([count(name, merge) for name, merge in merges.items()])
 
 
 def catalog_report(spark: SparkSession, database: str, entities: Sequence[Entity] = TABLES) -> DataFrame:

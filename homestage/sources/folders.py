@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk."""
@@ -37,6 +39,40 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def data_files(self) -> list[int]:
+        """The sizes of the files at any depth that Spark reads as data."""
+        sizes, entries = [], self._files.listFiles(self._location, True) if self.exists() else None
+        while entries and entries.hasNext():
+            entry = entries.next()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                sizes.append(entry.getLen())
+        return sizes
+
+    def write_text(self, relative_path: str, text: str) -> None:
+        """Create a small file, failing if it is already there."""
+        with closing(self._files.create(self._location.suffix(f"/{relative_path}"), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, relative_path: str) -> str:
+        with closing(self._files.open(self._location.suffix(f"/{relative_path}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    @contextmanager
+    def new_child(self, name: str) -> Iterator[Folder]:
+        """A subfolder for the block to create. It must not exist yet, and from then on counts as this run's own."""
+        child = Folder(self.spark, f"{self.path}/{name}")
+        if child.exists():
+            raise FileExistsError(child.path)
+        yield child
+        _made_in_this_run.add(child.uri())
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this run made it through ``new_child``, and say whether it did."""
+        if self.uri() not in _made_in_this_run:
+            return False
+        _made_in_this_run.remove(self.uri())
+        return self._files.delete(self._location, True)
+
     def add_marker(self, relative_path: str) -> None:
         """Create an empty file, failing if it is already there."""
         self._files.create(self._location.suffix(f"/{relative_path}"), False).close()

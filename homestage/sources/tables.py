@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +15,18 @@ from pyspark.sql import functions as F
 from homestage.functions.columns import ColumnOrName, quoted
 from homestage.operators.dedupe import keep_last
 from homestage.operators.joins import union_all, upsert, upsert_changes
-from homestage.operators.normalize import conform
+from homestage.operators.normalize import conform, parse_schema
 from homestage.sources.folders import Folder
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
-_VERSION_NAME = re.compile(rf"(\d{{8}})-(?:{_SNAPSHOT}|{_CHANGES})")
+# Changes that stand for all those since the snapshot.
+_FOLDED = "folded"
+_VERSION_NAME = re.compile(rf"(\d{{8}})-(?:{_SNAPSHOT}|{_CHANGES}|{_FOLDED})")
 _COMMIT_MARKER = "_COMMITTED"
+_COLUMNS_FILE = "_COLUMNS"
+_NAMES_FOLDER = "_names"
+_COMPACT_FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -28,10 +36,10 @@ class KeyedTable:
     The folder holds numbered Parquet writes: snapshots, and the rows that later merges changed. A merge
     writes only its own rows, so it costs the same however large the table is; a read upserts them into
     the last snapshot. A write counts once it has a commit marker, so nobody sees half of one. Nothing
-    is overwritten or deleted. One job at a time may write a table.
+    is overwritten, and only ``compact`` rewrites a snapshot. One job at a time may write a table.
 
     Attributes:
-        max_changes: How many merges may pile up before they are folded into a new snapshot.
+        max_changes: How many merges may pile up before their rows are folded into one write.
     """
 
     spark: SparkSession
@@ -48,7 +56,8 @@ class KeyedTable:
         folder = Folder(self.spark, self.path)
         live: list[str] = []
         for name in reversed(self._written()):
-            if folder.holds(f"{name}/{_COMMIT_MARKER}"):
+            folded = live and live[0].endswith(_FOLDED) and not name.endswith(_SNAPSHOT)
+            if not folded and folder.holds(f"{name}/{_COMMIT_MARKER}"):
                 live.insert(0, name)
                 if name.endswith(_SNAPSHOT):
                     break
@@ -71,6 +80,15 @@ class KeyedTable:
             changes = [keep_last(numbered, self.keys, ["_version"]).drop("_version")]
         return upsert(snapshot, changes[0], self.keys) if changes else snapshot
 
+    def stored_keys(self, versions: Sequence[str] | None = None) -> DataFrame:
+        """The keys of ``read``, some of them several times. This is a plain scan."""
+        return self._scan(*(self.versions() if versions is None else versions)).select(*map(quoted, self.keys))
+
+    def as_stored(self) -> KeyedTable:
+        """The same table, declared with the columns of its last write."""
+        columns = self._columns(*self.versions()[-1:])
+        return replace(self, schema=", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items()))
+
     def merge(self, rows: DataFrame, order: Sequence[ColumnOrName] | None = None) -> Merge:
         """Upsert ``rows``, creating the table if need be. No rows neither create nor change it.
 
@@ -79,8 +97,13 @@ class KeyedTable:
         return self.prepare(rows, order).commit()
 
     def prepare(self, rows: DataFrame, order: Sequence[ColumnOrName] | None = None) -> Merge:
-        """Do the work of ``merge`` without showing it to readers until it is committed."""
+        """Do the work of ``merge`` without showing it to readers until it is committed.
+
+        The schema may add columns, which are null in older rows. One that drops or retypes a column is refused.
+        """
         before = self.versions()
+        if lost := sorted(self._columns(*before[-1:]).items() - self._columns().items()):
+            raise ValueError(f"The schema drops or retypes columns of {self.path}: {', '.join(map(' '.join, lost))}")
         winners = conform(keep_last(rows, self.keys, order) if order else rows, self.schema)
         if rows.isEmpty():
             return Merge(self, before, None)
@@ -90,24 +113,66 @@ class KeyedTable:
         """Make ``rows``, whose keys are unique, the whole content of the table."""
         self.mark_committed(self._write(conform(rows, self.schema), _SNAPSHOT))
 
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot, after which a read is a plain scan."""
-        if len(self.versions()) > 1:
-            self.replace(self.read())
+    def fold_changes(self) -> None:
+        """Bring the changes since the snapshot into one write, which leaves the snapshot alone."""
+        self.mark_committed(self._write(self.read(self.versions()[1:]), _FOLDED))
+
+    def compact(self) -> list[str]:
+        """Fold any changes into a new snapshot of few files, after which a read is a plain scan.
+
+        Once that is committed, the superseded writes that this run made are removed. Returns the paths of the
+        others, which are left to the storage's expiry rules.
+        """
+        if len(versions := self.versions()) > 1:
+            sizes = [size for name in versions for size in Folder(self.spark, f"{self.path}/{name}").data_files()]
+            table, files = self.as_stored(), min(len(sizes), math.ceil(sum(sizes) / _COMPACT_FILE_BYTES))
+            table.replace(table.read(versions).coalesce(files))
+        return [path for path in self.superseded() if not Folder(self.spark, path).remove_if_own()]
 
     def register(self, database: str, name: str) -> None:
-        """Point the catalog's ``database.name`` at the table's rows as of now."""
-        self.compact()
-        (snapshot,) = self.versions()
-        location = Folder(self.spark, f"{self.path}/{snapshot}").uri()
-        table = f"{quoted(database)}.{quoted(name)}"
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :location", {"location": location})
-        else:
-            self.spark.catalog.createTable(table, location, "parquet", self._scan(snapshot).schema)
+        """Show the table as the view ``database.name``. The table remembers the name, so every commit renews it."""
+        names, entry = Folder(self.spark, f"{self.path}/{_NAMES_FOLDER}"), quote(json.dumps([database, name]), safe="")
+        self._define_view(database, name)
+        if not names.holds(f"_{entry}"):
+            names.add_marker(f"_{entry}")
 
     def mark_committed(self, version: str) -> None:
         Folder(self.spark, self.path).add_marker(f"{version}/{_COMMIT_MARKER}")
+        for entry in Folder(self.spark, f"{self.path}/{_NAMES_FOLDER}").names():
+            database, name = json.loads(unquote(entry[1:]))
+            if self.spark.catalog.databaseExists(quoted(database)):
+                self._define_view(database, name)
+
+    def _define_view(self, database: str, name: str) -> None:
+        """State ``read`` in SQL over the files that make up the table now."""
+        declared, root = self._columns(), Folder(self.spark, self.path).uri()
+        names, keys = ", ".join(map(quoted, declared)), list(map(quoted, self.keys))
+
+        def scan(version: str | None) -> str:
+            stored = self._columns(version) if version else {}
+            values = [quoted(c) if c in stored else f"CAST(NULL AS {kind}) {quoted(c)}" for c, kind in declared.items()]
+            source = f"FROM parquet.{quoted(f'{root}/{version}')}" if version else "WHERE false"
+            return f"SELECT {', '.join(values)} {source}"
+
+        rows, *changes = map(scan, self.versions() or [None])
+        if changes:
+            numbered = " UNION ALL ".join(f"SELECT *, {n} AS _version FROM ({each})" for n, each in enumerate(changes))
+            rows = f"""
+                WITH changes AS ({numbered})
+                SELECT * FROM ({rows}) old
+                LEFT ANTI JOIN changes new ON {" AND ".join(f"old.{key} <=> new.{key}" for key in keys)}
+                UNION ALL
+                SELECT latest.*
+                FROM (SELECT max_by(struct({names}), _version) AS latest FROM changes GROUP BY {", ".join(keys)})
+            """
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {rows}")
+
+    def _columns(self, version: str | None = None) -> dict[str, str]:
+        """The type of each column that a write holds, or else of each declared one."""
+        folder, file = Folder(self.spark, self.path), f"{version}/{_COLUMNS_FILE}"
+        if version and folder.holds(file):
+            return json.loads(folder.read_text(file))
+        return {field.name: field.dataType.simpleString() for field in parse_schema(self.schema)}
 
     def _written(self) -> list[str]:
         return [name for name in Folder(self.spark, self.path).names() if _VERSION_NAME.fullmatch(name)]
@@ -118,7 +183,9 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> str:
         last = max((int(_VERSION_NAME.fullmatch(name)[1]) for name in self._written()), default=0)
         version = f"{last + 1:08d}-{kind}"
-        rows.write.parquet(f"{self.path}/{version}")
+        with Folder(self.spark, self.path).new_child(version) as folder:
+            rows.write.parquet(folder.path)
+            folder.write_text(_COLUMNS_FILE, json.dumps(self._columns()))
         return version
 
 
@@ -134,7 +201,7 @@ class Merge:
         if self.version:
             self.table.mark_committed(self.version)
             if len(self.versions_before) > self.table.max_changes:
-                self.table.compact()
+                self.table.fold_changes()
         return self
 
     def rows_before(self) -> DataFrame:

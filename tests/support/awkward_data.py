@@ -112,6 +112,7 @@ BROKEN_BODIES = [
     '{"properties":[{"last_update":"2024-04-05"}]},{"properties":[]}',
     '[{"last_update":"2024-04-05"}]]',
     "{'properties':[]}",
+    '{"properties":[{"last_update":"2024-04-05"}]},null]} <html>',
     '{"meta":{"matching_rows":"9"},"properties":[1,"1",true,"true",null,"null",[{}],"[]","{}","\\u007b}",""]}',
 ]
 # Elements that a JSON library won't write: repeated keys and other spellings of equal values.
@@ -121,7 +122,12 @@ SPELLED_ELEMENTS = [
     '{"last_update":"2024-04-06","n":[10000000,0.0001,100,0]}',
     '{"n":[1e7,1E-4,100.0,-0.0],"last_update":"2024-04-06"}',
     '{"last_update":"2024-04-06","\\uff21":1,"\\ud83d\\ude00":{"\\uffff0":"1e5,","😀":2}}',
+    '{"last_update":"2024-04-06","n":[9007199254740993.5,1e400],"cut":"\\ud83d"}',
+    '{"last_update":"2024-04-06","n":[9007199254740993.50,10E399],"cut":"\\uD83D"}',
+    '{"last_update":"2024-04-06","n":[9007199254740993.5,2e400],"cut":"\\ud83d"}',
+    '{"last_update":"2024-04-06","n":[9007199254740993.5,1e400],"cut":"\\ud83e"}',
     '{"last_update":"2024-04-06","fingerprint":"stale","agents":[{"id":"f"}]}',
+    '{"last_update":"2024-04-06","energy":{"grade":"B","solar":1},"agents":[{"id":"e"}]}',
     '{"last_update":"2024-04-06","baths":2.0,"agents":[{"id":"g"}]}',
     '{"last_update":"2024-04-06","address":{"lat":"NaN"},"agents":[{"id":"h"}]}',
     '"{\\"last_update\\":\\"2024-04-06\\"}"',
@@ -142,6 +148,9 @@ RECORD_EDITS = [
     {"garage": 2, "property_id": 17},
     {"last_update": 20240406},
     {"energy": {"grade": None, "parts": [[{"kind": "solar"}], 3]}, "a.b": True},
+    {"energy": {"grade": "A", "solar": True}},
+    {"energy": {"grade": 3, "solar": "true"}, "Energy": {"grade": "B"}},
+    {"energy": {"grade": "", "solar": False}},
     {"sold_history": [{"date": "2020-01-01", "price": 5}]},
 ]
 
@@ -280,6 +289,20 @@ class _Maker:
         self.random.shuffle(responses)
         return requests, responses
 
+    def refetches(self, requests: list[dict]) -> list[dict]:
+        rows = [
+            {
+                **self.pick(requests),
+                "refetch_id": refetch_id,
+                "page_offset": self.pick([0, 10, 20]),
+                "attempt": self.pick([0, 1, 1, 2, 5, 6]),
+                "status": self.pick([200, 200, 500, None]),
+                "body": self.pick([self.pick(BROKEN_BODIES), self.body([{}])]),
+            }
+            for refetch_id in range(300)
+        ]
+        return rows + rows[:20]
+
     def load_runs(self) -> list[dict]:
         days = [day for day in BATCH_DATES + PAGE_DATES for _ in range(self.pick([0, 1, 2]))]
         return [
@@ -315,5 +338,6 @@ def write_awkward_tables(like: Path, folder: Path, seed: int = 1) -> None:
         "events": maker.events(),
         **{f"staged_{t.name}": maker.staged(t.name, t.keys, t.required) for t in TABLES},
     }
+    tables["refetch_responses"] = maker.refetches(tables["feed_requests"])
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows, schemas[name]), folder / f"{name}.parquet")

@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+import shutil
 import uuid
 from dataclasses import replace
 from datetime import date
@@ -14,10 +15,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from homestage.runtime import CHECKPOINT_SETTING, cached, run_together, spooled, work_folder
+from homestage.sources import zones
 from homestage.sources.catalog import merge_into_catalog
 from homestage.sources.folders import Folder
 from homestage.sources.tables import KeyedTable
-from homestage.sources.zones import OPEN_COST, OPEN_COST_SETTING, curated_zone, raw_zone
+from homestage.sources.zones import curated_zone, raw_zone
 from tests.support.frames import DAY, assert_same_rows, frame, pages_frame, settings, tuples
 
 NEXT_DAY = date(2024, 4, 2)
@@ -59,13 +61,19 @@ def test_a_missing_batch_or_zone_has_no_rows(spark, tmp_path):
     assert zone.read([NEXT_DAY]).isEmpty() and zone.read([DAY], ["list-sold"]).isEmpty()
 
 
-def test_a_zone_sets_the_cost_of_opening_a_file_only_where_the_session_has_not(spark, tmp_path):
-    with settings(spark, {OPEN_COST_SETTING: "1m"}):
-        raw_zone(spark, str(tmp_path))
-        assert spark.conf.get(OPEN_COST_SETTING) == "1m"
-        spark.conf.unset(OPEN_COST_SETTING)
-        raw_zone(spark, str(tmp_path))
-        assert spark.conf.get(OPEN_COST_SETTING) == OPEN_COST
+def test_a_zone_leaves_the_session_alone(spark, tmp_path):
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1m"}):
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        before = spark.conf.getAll
+        raw_zone(spark, str(tmp_path)).write(pages_frame(spark, "page"))
+        assert spark.conf.getAll == before
+
+
+def test_full_pages_make_many_moderate_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(zones, "FILE_BYTES", 2_000_000)
+    raw_zone(spark, str(tmp_path)).write(pages_frame(spark, *["x" * 200_000] * 40).coalesce(1))
+    sizes = [len(gzip.decompress(file.read_bytes())) for file in tmp_path.rglob("*.gz")]
+    assert len(sizes) == 6 and max(sizes) < 2_000_000
 
 
 def test_damaged_files_fail_a_read_unless_they_are_skipped(spark, tmp_path):
@@ -74,7 +82,8 @@ def test_damaged_files_fail_a_read_unless_they_are_skipped(spark, tmp_path):
     # Made-up damage: bytes that aren't gzip, and a gzip file that breaks off.
     batch = tmp_path / "batch_date=2024-04-01" / "feed=list_for_sale"
     (batch / "part-1.json.gz").write_bytes(b"this is not gzip at all")
-    (batch / "part-2.json.gz").write_bytes(gzip.compress(b'{"response_id":5,"body":"lost"}\n')[:20])
+    whole = gzip.compress(b"".join(b'{"response_id":%d,"body":"lost"}\n' % n for n in range(50_000)))
+    (batch / "part-2.json.gz").write_bytes(whole[: len(whole) // 2])
 
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         zone.read().collect()
@@ -84,7 +93,7 @@ def test_damaged_files_fail_a_read_unless_they_are_skipped(spark, tmp_path):
     assert damaged == ["part-1.json.gz", "part-2.json.gz"]
 
 
-def test_a_table_equals_a_dictionary_through_merges_and_compactions(spark, table):
+def test_a_table_equals_a_dictionary_through_merges_and_a_compaction(spark, table):
     rng, model = random.Random(5), {}
     for _ in range(6):
         rows = [(rng.choice([None, "", "x"]), rng.choice([None, 0, 1]), value) for value in rng.sample(range(99), 5)]
@@ -92,7 +101,19 @@ def test_a_table_equals_a_dictionary_through_merges_and_compactions(spark, table
         model.update({row[:2]: row for row in sorted(rows, key=lambda row: row[2])})
         assert tuples(table.read()) == sorted(model.values(), key=repr)
         assert len(table.versions()) <= 1 + table.max_changes
-    assert len(table.superseded()) == 4
+        assert table.versions()[0] == "00000001-snapshot"
+    assert table.compact() == [] and len(table.versions()) == len(list(Path(table.path).iterdir())) == 1
+    assert tuples(table.read()) == sorted(model.values(), key=repr)
+
+
+def test_compaction_removes_no_write_of_another_run(spark, table, tmp_path):
+    for value in 1, 2:
+        table.merge(frame(spark, SCHEMA, [("x", 1, value)]))
+    foreign = replace(table, path=str(shutil.copytree(table.path, tmp_path / "foreign")))
+    left = foreign.compact()
+    assert len(left) == 2 and all(Path(path).exists() for path in left) and tuples(foreign.read()) == [("x", 1, 2)]
+    compacted = foreign.versions()
+    assert foreign.compact() == left and foreign.versions() == compacted
 
 
 def test_a_column_added_to_the_schema_is_null_in_older_rows(spark, table):
@@ -100,6 +121,11 @@ def test_a_column_added_to_the_schema_is_null_in_older_rows(spark, table):
     wider = replace(table, schema=f"{SCHEMA}, note string")
     wider.merge(frame(spark, wider.schema, [("new", 1, 2, "added")]))
     assert tuples(wider.read(), "a", "note") == [("new", "added"), ("old", None)]
+    table.compact()
+    assert tuples(wider.read(), "a", "note") == [("new", "added"), ("old", None)]
+    for schema in SCHEMA, f"{SCHEMA}, note int":
+        with pytest.raises(ValueError, match="drops or retypes .* note string"):
+            replace(table, schema=schema).merge(frame(spark, schema, [("x", 1, 1)]))
 
 
 def test_no_rows_neither_create_nor_change_a_table(spark, table):
@@ -125,12 +151,20 @@ def test_readers_see_neither_failed_nor_uncommitted_nor_later_writes(spark, tabl
     assert tuples(reader) == [("x", 1, 1)]
 
 
-def test_a_registered_name_follows_the_table_when_registered_again(spark, table):
+def test_a_name_that_is_registered_once_follows_every_writer_without_a_copy(spark, table):
     name = f"keyed_{uuid.uuid4().hex}"
-    for value in 1, 2:
-        table.merge(frame(spark, SCHEMA, [("x", 1, value)]))
-        table.register("default", name)
-        assert tuples(spark.table(name)) == [("x", 1, value)]
+    table.register("default", name)
+    assert spark.table(name).isEmpty()
+    for value in range(4):
+        replace(table).merge(frame(spark, SCHEMA, [(None, 1, value), ("x", value, 0)]))
+        assert tuples(spark.table(name)) == [*(("x", n, 0) for n in range(value + 1)), (None, 1, value)]
+    assert len(list(Path(table.path).glob("*-snapshot"))) == 1
+
+    wider = replace(table, schema=f"{SCHEMA}, note string")
+    wider.merge(frame(spark, wider.schema, [("x", 0, 9, "added")]))
+    assert_same_rows(spark.table(name), wider.read())
+    table.compact()
+    assert_same_rows(spark.table(name), wider.read())
 
 
 def test_a_catalog_table_is_created_and_then_sent_a_merge_that_resolves(spark):
