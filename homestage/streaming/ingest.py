@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from homestage.plans.warehouse import Warehouse
 from homestage.runtime import cached, spooled, work_folder
 from homestage.sources.datasets import logged_pages, read_table
 from homestage.sources.tables import KeyedTable
-from homestage.sources.zones import BATCH, REJECT_SCHEMA, Zone, curated_zone, raw_zone
+from homestage.sources.zones import BATCH, RECORD_BYTES, REJECT_SCHEMA, Zone, curated_zone, raw_zone
 from homestage.streaming.runs import drain, for_each_increment
 
 
@@ -40,18 +41,31 @@ def seen_records_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def ingest_pages(
-    pages: DataFrame,
+    raw: Zone,
     warehouse: Warehouse,
     quarantine: KeyedTable,
     checkpoint_path: str,
     form: FeedFormat = PAGED_LISTINGS,
+    dates_per_load: int = 7,
 ) -> DataStreamWriter:
-    """Merge the records of a stream of pages, which arrive in date order, into all warehouse tables."""
+    """Merge the records of a zone's new files, which arrive in date order, into all warehouse tables.
+
+    A backlog is worked through in whole dates, oldest first, which gives the same tables as one large load.
+    """
 
-    def stage(new_pages: DataFrame, _increment: int) -> None:
-        stage_pages(new_pages, warehouse, lambda rejects: quarantine.merge(rejects, ["batch_date"]), form)
+    def stage(new_files: DataFrame, _increment: int) -> None:
+        # The stream's own log holds these paths on the submitting machine already.
+        dates = sorted(new_files.groupBy("batch_date").agg(F.collect_list("path")).collect())
+        for first in range(0, len(dates), dates_per_load):
+            pages = raw.read_files([path for _, paths in dates[first : first + dates_per_load] for path in paths])
+            stage_pages(pages, warehouse, lambda rejects: quarantine.merge(rejects, ["batch_date"]), form)
 
-    return for_each_increment(pages, stage, checkpoint_path)
+    return for_each_increment(raw.arriving_files(), stage, checkpoint_path)
+
+
+def unseen(records: DataFrame, hashes: DataFrame, seen: KeyedTable) -> DataFrame:
+    """The records whose ``content``, which ``hashes`` lists, is new. Few hashes are broadcast to the table's scan."""
+    return records.join(seen.stored_keys().join(hashes, "content", "left_semi"), "content", "left_anti")
 
 
 def _identified(pages: DataFrame, form: FeedFormat) -> DataFrame:
@@ -80,11 +94,12 @@ def curate_distinct(
     so that copies are dropped before the shuffle. They are stored last: an increment that is handled again
     either writes the same records over the old ones or finds none new.
     """
+    curated = replace(curated, row_bytes=RECORD_BYTES)
 
     def curate(elements: DataFrame, increment: int) -> None:
-        with cached(elements):
+        with cached(elements), spooled(elements.select("content").distinct()) as hashes:
             distinct = keep_first(elements.where(present("content")), ["content"], ["response_id", "pos"])
-            with spooled(distinct.join(seen.read(), "content", "left_anti")) as fresh:
+            with spooled(unseen(distinct, hashes, seen)) as fresh:
                 curated.write(fresh.withColumn("body", json_array(F.array("record"))), increment)
                 quarantine.merge(envelopes.rejected(elements), ["batch_date"])
                 seen.merge(fresh)
@@ -92,21 +107,19 @@ def curate_distinct(
     return for_each_increment(_identified(pages, form), curate, checkpoint_path)
 
 
-def _replay_pages(
-    spark: SparkSession, data_dir: str, root: str, job: Callable[[DataFrame, str], DataStreamWriter]
-) -> None:
+def _replay_pages(spark: SparkSession, data_dir: str, root: str, job: Callable[[Zone, str], DataStreamWriter]) -> None:
     """Land the earlier logged pages and run the job; then land the later ones and restart it."""
     raw = raw_zone(spark, f"{root}/raw")
     for delivery in earlier_and_later(logged_pages(read_table(spark, data_dir, "feed_responses"))):
         raw.write(delivery)
-        drain(job(raw.read_stream(), f"{root}/checkpoint"))
+        drain(job(raw, f"{root}/checkpoint"))
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the logged pages into a new warehouse as they arrive, and return its properties table."""
     root = work_folder(spark, "ingest")
     warehouse, quarantine = Warehouse(spark, f"{root}/warehouse"), quarantine_table(spark, f"{root}/quarantine")
-    _replay_pages(spark, data_dir, root, lambda pages, state: ingest_pages(pages, warehouse, quarantine, state))
+    _replay_pages(spark, data_dir, root, lambda raw, state: ingest_pages(raw, warehouse, quarantine, state))
     properties = warehouse.table(PROPERTIES).read()
     return properties.select(*PROPERTIES.keys, "address_id", "mls_id", "prop_status", "last_update")
 
@@ -116,7 +129,9 @@ def stream_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_folder(spark, "stream-curation")
     curated = curated_zone(spark, f"{root}/curated")
     seen, quarantine = seen_records_table(spark, f"{root}/seen"), quarantine_table(spark, f"{root}/quarantine")
-    _replay_pages(spark, data_dir, root, lambda pages, state: curate_distinct(pages, curated, seen, quarantine, state))
+    _replay_pages(
+        spark, data_dir, root, lambda raw, state: curate_distinct(raw.read_stream(), curated, seen, quarantine, state)
+    )
 
     fields = json_fields("record", "property_id string, last_update string")
     records = envelopes.unwrap(curated.read()).select(F.inline(F.array(fields)))

@@ -25,16 +25,30 @@ _VERSION_COLUMNS = ("listing_id", "record_id", "property_id", "feed", "prop_stat
 def newest_versions_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = """
         listing_id string, record_id bigint, property_id string, feed string, prop_status string,
-        price bigint, update_time timestamp_ntz, deliveries bigint
+        price bigint, update_time timestamp_ntz, deliveries bigint, increment bigint
     """
     return KeyedTable(spark, path, schema, ("listing_id",))
 
 
-def track_newest_versions(listings: DataFrame, table: KeyedTable, checkpoint_path: str) -> DataStreamWriter:
-    """Keep each listing's most recently updated record. There is no watermark: no record is too late."""
+def revise_newest_versions(stored: DataFrame, listings: DataFrame, increment: int) -> DataFrame:
+    """The new rows of the listings that an increment delivers. A row that it has written already is left out."""
+    order = ["update_time", "record_id"]
     records = listings.where(present("listing_id")).select(*_VERSION_COLUMNS, update_time())
-    newest = keep_last(records, ["listing_id"], ["update_time", "record_id"], deliveries=F.count("*"))
-    return keep_in_table(newest, table, checkpoint_path)
+    delivered = records.withColumn("deliveries", F.lit(1))
+    rows = delivered.unionByName(touched_by(stored, records, ["listing_id"]), allowMissingColumns=True)
+    newest = keep_last(rows, ["listing_id"], order, total=F.sum("deliveries"), written=F.max("increment"))
+    pending = newest.where(~F.col("written").eqNullSafe(increment))
+    return pending.withColumns({"deliveries": F.col("total"), "increment": F.lit(increment)})
+
+
+def track_newest_versions(listings: DataFrame, table: KeyedTable, checkpoint_path: str) -> DataStreamWriter:
+    """Keep each listing's most recently updated record. The table is the only state, and no record is too late."""
+
+    def revise(records: DataFrame, increment: int) -> None:
+        with spooled(revise_newest_versions(table.read(), records, increment)) as changed:
+            table.merge(changed)
+
+    return for_each_increment(listings, revise, checkpoint_path)
 
 
 def daily_updates_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -119,7 +133,7 @@ def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     table = newest_versions_table(spark, f"{root}/table")
     records = read_listings(spark, data_dir).select(*_VERSION_COLUMNS, "batch_date", "last_update")
     replay(records, root, lambda stream, state: track_newest_versions(stream, table, state))
-    return table.read()
+    return table.read().drop("increment")
 
 
 def stream_update_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ from homestage.operators.joins import upsert
 from homestage.plans.curation import sift_pages
 from homestage.plans.records import parse_pages
 from homestage.plans.warehouse import winning_rows
-from homestage.sources.datasets import read_listings, read_table
+from homestage.runtime import spooled
+from homestage.sources.datasets import read_listings, read_pages, read_table
 from homestage.sources.zones import raw_zone
+from homestage.streaming.ingest import seen_records_table, unseen
 from homestage.streaming.summaries import stream_listing_spells
 from tests.support.frames import DAY, envelope, final_plan, listing, pages_frame, settings
 
@@ -48,6 +50,22 @@ def test_an_upsert_too_large_to_broadcast_still_joins_by_key(spark, small_dir):
     assert "SortMergeJoin" in plan and not re.search("NestedLoop|Cartesian", plan)
 
 
+def test_a_small_increment_does_not_shuffle_the_hashes_seen(spark, tmp_path):
+    seen = seen_records_table(spark, str(tmp_path))
+    hashes = spark.range(30_000).selectExpr("id", "unhex(sha(string(id))) content")
+    for part in range(3):
+        seen.merge(hashes.where(f"id % 3 = {part} AND id >= 4"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), spooled(hashes.where("id < 10")) as new:
+        fresh = unseen(new, new.select("content"), seen)
+        plan = final_plan(fresh).split("== Initial Plan ==")[1]
+        assert re.search("BroadcastHashJoin .* LeftSemi", plan) and "Aggregate" not in plan and fresh.count() == 4
+
+
+def test_only_pages_that_were_logged_twice_are_shuffled(spark, small_dir):
+    plan = final_plan(read_pages(spark, small_dir)).split("== Initial Plan ==")[1]
+    assert plan.count("Exchange hashpartitioning") == 1 and "LeftSemi" in plan.split("Exchange hashpartitioning")[1]
+
+
 def test_small_increments_make_few_files_however_many_shuffle_partitions_there_are(spark, small_dir):
     with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         assert len(stream_listing_spells(spark, small_dir).inputFiles()) == 2

@@ -142,7 +142,7 @@ def test_ingest_handles_each_file_and_each_reject_once(spark, folder, crash_and_
     quarantine, properties = ingest.quarantine_table(spark, folder("quarantine")), warehouse.table(PROPERTIES)
 
     def job():
-        return ingest.ingest_pages(raw.read_stream(), warehouse, quarantine, folder("checkpoint"))
+        return ingest.ingest_pages(raw, warehouse, quarantine, folder("checkpoint"))
 
     raw.write(pages_frame(spark, envelope(listing(prop_status="for_sale"))))
     drain(job())
@@ -160,6 +160,18 @@ def test_ingest_handles_each_file_and_each_reject_once(spark, folder, crash_and_
     assert properties.versions() == before
 
 
+def test_a_backlog_is_merged_date_by_date_with_the_same_winners(spark, folder):
+    raw, warehouse = raw_zone(spark, folder("raw zone")), Warehouse(spark, folder("warehouse"), [PROPERTIES])
+    first = envelope(listing(prop_status="for_sale"), listing(property_id="P2", prop_status="for_rent"))
+    newest, older = (envelope(listing(prop_status=s, last_update=t)) for s, t in [("sold", "2001-01-01"), ("x", "")])
+    raw.write(pages_frame(spark, newest, day=LATER, feed="list sold%", first_id=1))
+    raw.write(pages_frame(spark, first).union(pages_frame(spark, older, day=LATER, first_id=2)))
+    quarantine = ingest.quarantine_table(spark, folder("quarantine"))
+    drain(ingest.ingest_pages(raw, warehouse, quarantine, folder("checkpoint"), dates_per_load=1))
+    properties = warehouse.table(PROPERTIES)
+    assert len(properties.versions()) == 2 and tuples(properties.read(), "prop_status") == [("for_rent",), ("sold",)]
+
+
 @pytest.mark.parametrize("dies_after", ["quarantine", "seen"])
 def test_each_distinct_record_is_curated_once(spark, folder, crash_and_restart, dies_after):
     raw, curated = raw_zone(spark, folder("raw")), curated_zone(spark, folder("curated"))
