@@ -5,17 +5,27 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import re
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
+from homestage.functions.columns import quoted
 from homestage.jobs import all_jobs
-from homestage.model.listing import FEEDS
+from homestage.model.formats import PAGED_LISTINGS, AddedColumn, FeedFormat
+from homestage.model.listing import DATA_KEY, DATE_FIELD, FEEDS
+from homestage.model.tables import with_added_columns
 from homestage.operators.cutoff import fixed_cutoff
+from homestage.operators.normalize import parse_schema
 from homestage.plans.curation import curate, summarize_batches
 from homestage.plans.daily import Folders, run_daily_load
 from homestage.plans.paging import as_requests, on_each
+from homestage.plans.refetch import as_refetches, refetch, refetch_log, refetch_report
 from homestage.plans.staging import stage_curated
+from homestage.plans.upkeep import fill_added_columns
 from homestage.plans.warehouse import Warehouse, merge_report
 from homestage.runtime import build_session
 from homestage.sources.page_files import read_page_files
@@ -36,7 +46,10 @@ def list_jobs(_options: argparse.Namespace) -> None:
 
 def run_job(options: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder."""
-    result = all_jobs()[options.job](build_session(), options.data)
+    job, export = all_jobs()[options.job], {"export_dir": options.export} if options.export else {}
+    if export.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} exports nothing besides its result; use --output.")
+    result = job(build_session(), options.data, **export)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -45,17 +58,16 @@ def run_job(options: argparse.Namespace) -> None:
 
 def daily(options: argparse.Namespace) -> None:
     """Fetch the feeds from the listing service and merge what changed since the last successful run."""
-    spark, folders = build_session(), Folders.under(options.root)
+    spark, folders = build_session(), _folders(options)
     pages = spark.read.csv(options.pages, PAGE_LIST_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
     requests = as_requests(on_each(pages, options.dates, options.feeds))
-    headers = json.loads(options.headers.read_text(encoding="utf-8")) if options.headers else {}
-    fetcher = Fetcher(HttpService(options.url), headers, first_wait_seconds=options.first_wait, tasks=options.tasks)
 
     # Each choice of feeds has its own log, so that a run of one feed doesn't move the cutoff of the others.
     runs = RunLog(spark, f"{folders.run_log}/{'+'.join(sorted(options.feeds))}")
     with runs.recording(options.dates):
-        merges = run_daily_load(options.dates, options.feeds, folders, requests, fetcher, runs.read())
-        _register(Warehouse(spark, folders.warehouse), options)
+        source = (requests, _fetcher(options), runs.read())
+        merges = run_daily_load(options.dates, options.feeds, folders, *source, _format(options), options.strict)
+        _register(_warehouse(spark, options), options)
         merge_report(merges).show()
         # What landed is staged, but a success would move the cutoff past the records on the missing pages.
         outcomes = fetch_log(spark, folders.fetch_log).read(options.dates, options.feeds)
@@ -63,42 +75,93 @@ def daily(options: argparse.Namespace) -> None:
             raise SystemExit(f"{failures} request(s) failed, so the cutoff stays. See {folders.fetch_log}.")
 
 
+def refetch_pages(options: argparse.Namespace) -> None:
+    """Ask again for missing pages and add them to the raw zone, without replacing their batches."""
+    spark, folders = build_session(), _folders(options)
+    raw, log = raw_zone(spark, folders.raw), refetch_log(spark, folders.refetch_log)
+    refetch(as_refetches(spark.read.parquet(options.gaps)), _fetcher(options), raw, log)
+    refetch_report(raw, log, options.data_key).show()
+
+
 def curate_pages(options: argparse.Namespace) -> None:
     """Filter and fingerprint stored pages into the curated zone, without fetching."""
-    spark, folders = build_session(), Folders.under(options.root)
+    spark, folders = build_session(), _folders(options)
     if options.page_files:
         pages = read_page_files(spark, options.page_files, options.dates, options.feeds)
     else:
         pages = raw_zone(spark, folders.raw).read(options.dates, options.feeds)
     curated, quarantine = curated_zone(spark, folders.curated), quarantine_zone(spark, folders.unreadable)
-    curate(pages, curated, quarantine, fixed_cutoff(options.cutoff), strict=options.strict)
-    summarize_batches(curated.read(options.dates, options.feeds)).show()
+    curate(pages, curated, quarantine, fixed_cutoff(options.cutoff), _format(options), options.strict)
+    summarize_batches(curated.read(options.dates, options.feeds), _format(options)).show()
 
 
 def stage(options: argparse.Namespace) -> None:
     """Merge curated batches into the warehouse, to finish a stopped load or to backfill."""
-    spark, folders = build_session(), Folders.under(options.root)
-    warehouse = Warehouse(spark, folders.warehouse)
+    spark, folders = build_session(), _folders(options)
+    warehouse = _warehouse(spark, options)
     curated, quarantine = curated_zone(spark, folders.curated), quarantine_zone(spark, folders.mistyped)
-    merges = stage_curated(curated, warehouse, quarantine, options.dates, options.feeds)
+    merges = stage_curated(curated, warehouse, quarantine, options.dates, options.feeds, _format(options))
     _register(warehouse, options)
     merge_report(merges).show()
 
 
 def ingest(options: argparse.Namespace) -> None:
     """Merge the raw files that have arrived since the last call, without a cutoff."""
-    spark, folders = build_session(), Folders.under(options.root)
-    warehouse = Warehouse(spark, folders.warehouse)
+    spark, folders = build_session(), _folders(options)
+    raw, warehouse = raw_zone(spark, folders.raw), _warehouse(spark, options)
     quarantine = quarantine_table(spark, f"{folders.quarantine}/ingest")
-    drain(ingest_pages(raw_zone(spark, folders.raw).read_stream(), warehouse, quarantine, f"{folders.logs}/ingest"))
+    drain(ingest_pages(raw, warehouse, quarantine, f"{folders.logs}/ingest", _format(options), options.dates_per_load))
     _register(warehouse, options)
 
 
+def widen(options: argparse.Namespace) -> None:
+    """Add columns to the properties table, and fill them from curated batches that were loaded before."""
+    spark = build_session()
+    warehouse, curated = _warehouse(spark, options), curated_zone(spark, _folders(options).curated)
+    properties = warehouse.entities[-1]
+    merge = fill_added_columns(warehouse, properties, curated, _format(options), options.dates, options.feeds)
+    merge_report({properties.name: merge}).show()
+
+
+def compact(options: argparse.Namespace) -> None:
+    """Bring each table's files together, and list the folders that no new reader needs."""
+    for path in Warehouse(build_session(), options.warehouse).compact():
+        print(path)
+
+
+def _folders(options: argparse.Namespace) -> Folders:
+    return Folders.under(options.root, **{folder.name: getattr(options, folder.name) for folder in fields(Folders)})
+
+
+def _format(options: argparse.Namespace) -> FeedFormat:
+    schema = PAGED_LISTINGS.schema
+    if options.date_field not in parse_schema(schema).names:
+        schema = f"{schema}, {quoted(options.date_field)} string"
+    chosen = {"data_key": options.data_key, "date_field": options.date_field, "added_columns": tuple(options.column)}
+    return replace(PAGED_LISTINGS, schema=schema, **chosen)
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, _folders(options).warehouse, with_added_columns(options.column), options.strict)
+
+
+def _fetcher(options: argparse.Namespace) -> Fetcher:
+    headers = json.loads(options.headers.read_text(encoding="utf-8")) if options.headers else {}
+    service = HttpService(options.url, dict(options.parameter))
+    return Fetcher(service, headers, first_wait_seconds=options.first_wait, tasks=options.tasks)
+
+
 def _register(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if options.database:
         warehouse.register(options.database)
 
 
+def _parts(pattern: str, text: str) -> tuple[str, ...]:
+    if match := re.fullmatch(pattern, text):
+        return match.groups()
+    raise argparse.ArgumentTypeError(f"{text!r} doesn't have the form shown above")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="homestage", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -108,34 +171,58 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    storage = argparse.ArgumentParser(add_help=False)
+    storage, form, catalog, batches, service = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     storage.add_argument("--root", required=True, help="folder of the zones, logs and warehouse")
-    catalog = argparse.ArgumentParser(add_help=False)
-    catalog.add_argument("--database", help="compact the tables and register them in this catalog database")
-    batches = argparse.ArgumentParser(add_help=False)
+    for folder in fields(Folders):
+        storage.add_argument(f"--{folder.name}", metavar="FOLDER", help=f"default: ROOT/{folder.name}")
+    storage.add_argument("--data-key", default=DATA_KEY, help=f"key of a page's records (default: {DATA_KEY})")
+    form.add_argument("--date-field", default=DATE_FIELD, help=f"when a record last changed (default: {DATE_FIELD})")
+    form.add_argument("--strict", action="store_true", help="fail on unreadable input and on values that don't fit")
+    form.add_argument(
+        "--column",
+        action="append",
+        default=[],
+        type=lambda text: AddedColumn(*_parts(r"(\w+)=(.+):([^:]+)", text)),
+        metavar="NAME=PATH:TYPE",
+        help="a further column of the properties table, such as grade=energy.grade:string; may be repeated",
+    )
+    catalog.add_argument("--database", help="register the tables in this catalog database")
     batches.add_argument("--dates", required=True, nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
     batches.add_argument("--feeds", nargs="+", default=FEEDS, help=f"default: {' '.join(FEEDS)}")
+    service.add_argument("--url", required=True, help="base URL of the listing service")
+    service.add_argument("--headers", type=Path, help="JSON file of HTTP headers, such as an API key")
+    service.add_argument("--tasks", type=int, default=8, help="calls in flight at once (default: 8)")
+    service.add_argument("--first-wait", type=float, default=1.0, help="seconds before the first retry (default: 1)")
+    service.add_argument(
+        "--parameter",
+        action="append",
+        default=[],
+        type=lambda text: _parts("([^=]+)=(.*)", text),
+        metavar="NAME=VALUE",
+        help="a further query parameter for every call; may be repeated",
+    )
 
     command("list", list_jobs)
     run = command("run", run_job)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from 'homestage list'")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    run.add_argument("--export", help="new folder for the files that an export job writes")
 
-    fetch = command("daily", daily, storage, batches, catalog)
-    fetch.add_argument("--url", required=True, help="base URL of the listing service")
+    fetch = command("daily", daily, storage, form, batches, catalog, service)
     fetch.add_argument("--pages", required=True, help="CSV file with the header city,state_code,page_offset,page_limit")
-    fetch.add_argument("--headers", type=Path, help="JSON file of HTTP headers, such as an API key")
-    fetch.add_argument("--tasks", type=int, default=8, help="calls in flight at once (default: 8)")
-    fetch.add_argument("--first-wait", type=float, default=1.0, help="seconds before the first retry (default: 1)")
+    again = command("refetch", refetch_pages, storage, service)
+    again.add_argument("--gaps", required=True, help="the output folder of 'homestage run paging_gaps'")
 
-    sift = command("curate", curate_pages, storage, batches)
+    sift = command("curate", curate_pages, storage, form, batches)
     sift.add_argument("--cutoff", type=datetime.fromisoformat, help="keep only records updated after this time")
     sift.add_argument("--page-files", help="read <date>/<feed>_<date>.json.gz files here instead of the raw zone")
-    sift.add_argument("--strict", action="store_true", help="fail on unreadable input instead of quarantining it")
 
-    command("stage", stage, storage, batches, catalog)
-    command("ingest", ingest, storage, catalog)
+    command("stage", stage, storage, form, batches, catalog)
+    stream = command("ingest", ingest, storage, form, catalog)
+    stream.add_argument("--dates-per-load", type=int, default=1, help="dates of a backlog in one merge (default: 1)")
+    command("widen", widen, storage, form, batches)
+    command("compact", compact).add_argument("--warehouse", required=True, help="folder of the tables")
     return parser
 
 

@@ -31,9 +31,9 @@ def publish_changes(merges: Mapping[str, Merge], root: str) -> DataFrame:
     return union_all(run_together(spark, *(partial(publish, *table) for table in merges.items())))
 
 
-def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_change_feed(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Load all listings into a copy of the warehouse and publish the rows that this inserted or changed."""
     root = work_folder(spark, "change-feed")
     warehouse = seeded_warehouse(spark, data_dir, root)
     merges = warehouse.load(read_listings(spark, data_dir), NUMBERED_LISTINGS.precedence())
-    return publish_changes(merges, f"{root}/changes")
+    return publish_changes(merges, export_dir or f"{root}/changes")

@@ -1,4 +1,7 @@
-"""Reshape the staged tables for the systems that come after them."""
+"""Reshape the staged tables for the systems that come after them.
+
+The jobs write their product to ``export_dir``, which must be new, or without one to a work folder.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from homestage.functions.json_text import STRICT_JSON
 from homestage.model.tables import PROPERTIES
 from homestage.operators.dedupe import keep_first, keep_last
 from homestage.operators.joins import lookup
-from homestage.runtime import stored, work_folder
+from homestage.runtime import work_folder, written
 from homestage.sources.datasets import read_staged, read_tables
 
 
@@ -72,21 +75,21 @@ def nest_properties(properties: DataFrame, agents: DataFrame, photos: DataFrame)
     )
 
 
-def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write the staged tables as one wide listing table, without multiplying or losing rows."""
-    return stored(widen_properties(read_staged(spark, data_dir)), "wide-listings")
+    return written(widen_properties(read_staged(spark, data_dir)), export_dir or work_folder(spark, "wide-listings"))
 
 
-def address_neighborhood_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_neighborhood_bridge(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write the many-to-many table between addresses and neighborhoods that the model lacks."""
     bridge = bridge_neighborhoods(*read_tables(spark, data_dir, "staged_addresses", "staged_neighborhoods"))
-    return stored(bridge, "address-neighborhoods")
+    return written(bridge, export_dir or work_folder(spark, "address-neighborhoods"))
 
 
-def property_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_documents(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write one nested JSON document per property, for a search index, and describe each as read back."""
     nested = nest_properties(*read_tables(spark, data_dir, "staged_properties", "staged_agents", "staged_photos"))
-    path = work_folder(spark, "property-documents")
+    path = export_dir or work_folder(spark, "property-documents")
     nested.write.json(path, compression="gzip", ignoreNullFields=False)
     documents = spark.read.text(path).withColumn("stored", F.from_json("value", nested.schema, STRICT_JSON))
     return documents.selectExpr(

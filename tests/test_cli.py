@@ -16,7 +16,7 @@ from homestage.sources.page_files import read_page_files
 from homestage.sources.run_log import RunLog
 from homestage.sources.service import Answer
 from homestage.sources.zones import curated_zone, raw_zone
-from tests.support.frames import DAY, envelope, listing, pages_frame, table_rows, tuples
+from tests.support.frames import DAY, envelope, frame, listing, pages_frame, table_rows, tuples
 
 
 @pytest.fixture
@@ -53,7 +53,7 @@ def test_only_a_day_without_failed_requests_moves_the_cutoff(spark, homestage, m
             known = call.headers == {"X-Key": "made-up"} and call.offset in bodies
             return Answer(200, bodies[call.offset]) if known else Answer(503)
 
-        monkeypatch.setattr(cli, "HttpService", lambda url: service)
+        monkeypatch.setattr(cli, "HttpService", lambda url, parameters: service)
         source = ["--url", "https://listings.example", "--pages", pages, "--headers", headers, "--first-wait", 0]
         homestage("daily", "--root", root, "--dates", DAY + timedelta(days_later), "--feeds", "list-sold", *source)
 
@@ -100,6 +100,42 @@ def test_ingest_loads_the_raw_zone(spark, homestage, tmp_path):
     assert staged_ids(spark, tmp_path) == ["P1"]
 
 
+def test_an_export_goes_where_it_is_told(spark, homestage, sample_root, tmp_path):
+    homestage("run", "address_neighborhood_bridge", "--data", sample_root / "sf0.001", "--export", tmp_path / "bridge")
+    assert not spark.read.parquet(str(tmp_path / "bridge")).isEmpty()
+    with pytest.raises(SystemExit, match="exports nothing"):
+        homestage("run", "parse_update_times", "--data", tmp_path, "--export", tmp_path / "none")
+
+
+def test_a_refetch_passes_parameters_on_and_stores_no_page_twice(spark, homestage, monkeypatch, tmp_path):
+    def service(url, parameters):
+        return lambda call: Answer(200, json.dumps(parameters)) if call.offset == 0 else Answer(503)
+
+    monkeypatch.setattr(cli, "HttpService", service)
+    raw = raw_zone(spark, str(tmp_path / "elsewhere"))
+    raw.write(pages_frame(spark, "unusable", feed="list-sold"))
+    schema = "batch_date date, feed string, city string, state_code string, page_offset bigint, page_limit int"
+    frame(spark, schema, [(DAY, "list-sold", "Town", "QA", n, 2) for n in (0, 0, 2)]).write.parquet(f"{tmp_path}/gaps")
+    source = ["--url", "https://listings.example", "--parameter", "sort=a=b", "--first-wait", 0]
+    for _ in range(2):
+        homestage("refetch", "--root", tmp_path, "--raw", raw.root, "--gaps", tmp_path / "gaps", *source)
+        assert tuples(raw.read(), "body") == [("unusable",), ('{"sort": "a=b"}',)]
+
+
+def test_a_feed_with_other_keys_is_staged_widened_and_compacted(spark, homestage, tmp_path):
+    records = [listing(property_id=day, changed=day, energy={"grade": "A"}) for day in ("2020-01-01", "2030-01-01")]
+    raw_zone(spark, str(tmp_path / "in")).write(pages_frame(spark, json.dumps({"homes": records})))
+    folders = ["--root", tmp_path, "--raw", tmp_path / "in", "--curated", tmp_path / "kept", "--warehouse", tmp_path / "w"]
+    common, database = [*folders, "--dates", DAY, "--data-key", "homes", "--date-field", "changed"], f"t{uuid.uuid4().hex}"
+    homestage("curate", *common, "--cutoff", "2025-01-01")
+    homestage("stage", *common, "--database", database)
+    homestage("widen", *common, "--column", "grade=energy.grade:string")
+    homestage("compact", "--warehouse", tmp_path / "w")
+    assert tuples(spark.table(f"{database}.properties"), "property_id", "grade") == [("2030-01-01", "A")]
+    with pytest.raises(ValueError, match="drops or retypes"):
+        homestage("widen", *common, "--column", "grade=energy.grade:boolean")
+
+
 def test_a_run_counts_as_failed_until_it_ends(spark, tmp_path):
     times = [datetime(2024, 4, 1, hour) for hour in (1, 2)]
     log = RunLog(spark, str(tmp_path), clock=iter(times).__next__)

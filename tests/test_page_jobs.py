@@ -276,7 +276,7 @@ def test_stream_curate(spark, data_dir):
     assert_same_rows(stream_curate(spark, data_dir), expected)
 
 
-def merged_properties(data_dir, stored, delivered, columns) -> list[dict]:
+def merged_properties(data_dir, stored, delivered, columns, more=lambda record: {}) -> list[dict]:
     """The properties table after writing each well-typed record over it, from the weakest to the winner."""
 
     def precedence(found):
@@ -297,6 +297,7 @@ def merged_properties(data_dir, stored, delivered, columns) -> list[dict]:
             "address_id": "-".join(part for part in parts if part is not None),
             "price": record.get("price"),
             "beds": record.get("beds") if abs(record.get("beds") or 0) < 2**31 else None,
+            **more(record),
         }
         rows += [{**row, "agent_id": dig(agent, "id")} for agent in record.get("agents") or ()]
     table = {tuple(row[key] for key in PROPERTIES.keys): row for row in rows}
