@@ -38,11 +38,11 @@ def _integrated(schedules: DataFrame) -> DataFrame:
     checked = """CASE WHEN NOT coalesce(size(schedule) > 0 AND forall(schedule, w -> w >= 0), false)
                       THEN raise_error('A schedule needs weights, none of them null or negative')
                       WHEN size(schedule) = 1 THEN concat(schedule, schedule) ELSE schedule END"""
-    demand = "transform(schedule, (w, i) -> aggregate(slice(schedule, 1, i + 1), -(w + schedule[0]) / 2, (a, b) -> a + b))"
+    trapezoids = "aggregate(slice(schedule, 1, i + 1), 0D, (a, b) -> a + b) - (schedule[0] + w) / 2"
     return (
         schedules.groupBy("source")
         .agg(F.max(F.expr(checked).cast("array<double>")).alias("schedule"))
-        .withColumn("demand", F.expr(demand))
+        .withColumn("demand", F.expr(f"transform(schedule, (w, i) -> {trapezoids})"))
         .withColumn("weight", F.expr("element_at(demand, -1) / (size(demand) - 1)"))
     )
 

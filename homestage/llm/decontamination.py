@@ -50,7 +50,8 @@ class Matching:
     part_bytes: int = 500_000
 
     def shingles(self, words: list[bytes]) -> set[bytes]:
-        return {b" ".join(words[at : at + self.shingle_words]) for at in range(max(len(words) - self.shingle_words, 0) + 1)}
+        width = min(self.shingle_words, len(words))
+        return set(map(b" ".join, zip(*(words[at:] for at in range(width)))))
 
 
 def weighted_jaccard(first: set[bytes], second: set[bytes]) -> float:

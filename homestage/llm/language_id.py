@@ -86,7 +86,7 @@ class KneserNey:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The models and their calibration: each language's ``usual`` cross-entropy and the ``margins`` allowed above it."""
+    """The models, each with its language's ``usual`` cross-entropy and the margin that is allowed above it."""
 
     languages: list[str]
     models: list[KneserNey]
@@ -143,7 +143,8 @@ def _discounted_shares(labelled: DataFrame, max_grams: int, store: Store) -> pa.
     orders = counts.groupBy("lang", "order").agg(F.expr(discount).alias("discount"), F.sum("n").alias("all"))
     # A context has at most one row for each of the 2**16 symbols, and there are four orders of each language.
     in_context = F.sum("n").over(Window.partitionBy("lang", F.shiftrightunsigned("gram", _BITS)))
-    shares = counts.join(F.broadcast(orders), ["lang", "order"]).withColumn("share", F.expr("n - discount") / in_context)
+    share = F.expr("n - discount") / in_context
+    shares = counts.join(F.broadcast(orders), ["lang", "order"]).withColumn("share", share)
     heaviest = shares.orderBy((F.col("n") / F.col("all")).desc(), "lang", "gram").limit(max_grams)
     return heaviest.select("lang", "gram", "share").toArrow()
 
@@ -189,7 +190,8 @@ def fit_languages(labelled: DataFrame, max_grams: int = 1_000_000, rejection_rat
     with scratch_tables(labelled.sparkSession) as store:
         shares = _discounted_shares(labelled.where(~aside), max_grams, store).to_pandas().groupby("lang")
         fitted = {name: KneserNey.of(own["gram"].to_numpy(np.uint64), own["share"].to_numpy()) for name, own in shares}
-        models = LanguageModels(list(fitted), list(fitted.values()), np.zeros(len(fitted)), np.full(len(fitted), np.inf))
+        usual, margins = np.zeros(len(fitted)), np.full(len(fitted), np.inf)
+        models = LanguageModels(list(fitted), list(fitted.values()), usual, margins)
         return _calibrated(models, labelled.where(aside), rejection_rate, store)
 
 

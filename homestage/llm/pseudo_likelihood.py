@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestage.llm.arrays import find, mix, sums
+from homestage.llm.arrays import find, mix, offsets_of, sums
 from homestage.llm.blocks import map_buckets
 from homestage.llm.corpus import Store, broadcast, id_and_text, read_documents, scratch_tables
 from homestage.llm.texts import Texts, chunks, map_chunks
@@ -41,7 +41,7 @@ class Training:
 
 
 def _words(column: pa.Array, shapes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the shape of each word, and the words of each text. A shape stands for how a word begins and ends."""
+    """The hash and the shape of each word, and the words of each text. A shape is how a word begins and ends."""
     texts = Texts.of(column)
     words, data = texts.words(), np.frombuffer(texts.data, np.uint8)
     first, second, last = data[words.starts], data[np.minimum(words.starts + 1, words.ends - 1)], data[words.ends - 1]
@@ -160,8 +160,8 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
     def score(chunk: pa.RecordBatch) -> Sequence:
         network, vocabulary, weights = shared.value.network, shared.value.vocabulary, shared.value.weights
         tokens, counts = vocabulary.encode(chunk["text"])
-        each = network.log_probabilities(weights, network.contexts(tokens, counts), tokens) + vocabulary.log_shares[tokens]
-        return chunk["doc_id"], counts, sums(each, np.append(0, counts.cumsum()), float)
+        each = network.log_probabilities(weights, network.contexts(tokens, counts), tokens)
+        return chunk["doc_id"], counts, sums(each + vocabulary.log_shares[tokens], offsets_of(counts), float)
 
     scores = map_chunks(id_and_text(documents), score, "doc_id bigint, n_words bigint, log_likelihood double")
     return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))

@@ -92,7 +92,8 @@ def _model(cohort: str, estimate: Estimate) -> pd.DataFrame:
 
 def best_start(points: np.ndarray, rules: OutlierRules) -> Estimate:
     """Concentrate several random subsets until they stop changing, and return the one of least determinant."""
-    random, support, consistency = np.random.default_rng(0), int(np.ceil(rules.support * len(points))), rules.consistency
+    support, consistency = int(np.ceil(rules.support * len(points))), rules.consistency
+    random = np.random.default_rng(0)
 
     def concentrated(chosen: np.ndarray) -> Estimate:
         for _ in range(20):
@@ -108,8 +109,10 @@ def best_start(points: np.ndarray, rules: OutlierRules) -> Estimate:
 
 
 def _squared_distance() -> Column:
-    rows = [[f"whitener[{n}] * (x[{j}] - center[{j}])" for n, (i, j) in enumerate(_PAIRS) if i == r] for r in range(_SIZE)]
-    return F.expr(" + ".join(f"pow({' + '.join(row)}, 2)" for row in rows))
+    def whitened(i: int) -> str:
+        return " + ".join(f"whitener[{_PAIRS.index((i, j))}] * (x[{j}] - center[{j}])" for j in range(i + 1))
+
+    return F.expr(" + ".join(f"pow({whitened(i)}, 2)" for i in range(_SIZE)))
 
 
 def _refit(measured: DataFrame, support: float, consistency: float) -> DataFrame:
@@ -163,7 +166,8 @@ def judge_quality(documents: DataFrame, rules: OutlierRules = OutlierRules()) ->
     the whole corpus; if even that has too few, nothing has a distance and the base rules alone decide.
     """
     cohort = F.to_json(F.array(F.col("lang").cast("string"), F.col("source").cast("string"))).alias("cohort")
-    failed = F.expr(f"n_words < {max(rules.min_words, 1)} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
+    words = F.col("n_words")
+    failed = (words < max(rules.min_words, 1)) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     vector = F.when(~failed, F.array(*(F.expr(feature) / tolerance for feature, tolerance in FEATURES.items())))
     with scratch_tables(documents.sparkSession) as store:
         rows = store(text_statistics(id_and_text(documents, cohort)).withColumns({"base_failed": failed, "x": vector}))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from homestage.llm.corpus import Store
 
 
-def totals_before(rows: DataFrame, order: Sequence[Column | str], values: Mapping[str, Column], store: Store) -> DataFrame:
+def totals_before(
+    rows: DataFrame, order: Sequence[Column | str], values: Mapping[str, Column], store: Store
+) -> DataFrame:
     """Add, under each name of ``values``, the sum of that value over the rows that come earlier in ``order``.
 
     ``order`` must have no ties. Rows are cut into ranges, and each range adds the totals of the ranges before it to

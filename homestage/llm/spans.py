@@ -38,7 +38,9 @@ def between(units: Sequence, runs: list[Span]) -> list[Sequence]:
     return [units[start:end] for start, end in zip(edges[::2], edges[1::2])]
 
 
-def cut_out(documents: DataFrame, spans: DataFrame, cut: Callable[[bytes, list | None], tuple], schema: str) -> DataFrame:
+def cut_out(
+    documents: DataFrame, spans: DataFrame, cut: Callable[[bytes, list | None], tuple], schema: str
+) -> DataFrame:
     """Give every document the columns of ``schema``, which ``cut`` makes from its text and its spans.
 
     These columns replace any of the same name. The first is the new ``text``, which ``cut`` leaves null to keep

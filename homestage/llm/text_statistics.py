@@ -31,7 +31,8 @@ COUNTS = ("n_words", *_KINDS, "n_lines", "n_dup_lines", "n_distinct_words", "n_e
 
 def _codes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Number the hashes in the order of their first occurrence, with equal numbers only inside one text."""
-    return pa.array(chain(hashes, np.repeat(mix(np.arange(len(counts))), counts))).dictionary_encode().indices.to_numpy()
+    salts = np.repeat(mix(np.arange(len(counts))), counts)
+    return pa.array(chain(hashes, salts)).dictionary_encode().indices.to_numpy()
 
 
 def _distinct(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -82,7 +82,8 @@ def truncation_report(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
     left = f"max(total_tokens) - {beyond('tokens_from')} + context_limit * {beyond('documents_from')}"
     asked = histogram.withColumn("context_limit", F.explode(F.lit(list(limits)))).groupBy("context_limit")
-    return asked.agg(F.expr(beyond("documents_from")).alias("truncated_documents"), F.expr(left).alias("truncated_tokens"))
+    longer = F.expr(beyond("documents_from"))
+    return asked.agg(longer.alias("truncated_documents"), F.expr(left).alias("truncated_tokens"))
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

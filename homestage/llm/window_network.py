@@ -113,10 +113,13 @@ class WindowNetwork:
         np.add.at(change["embeddings"].reshape(-1), cells.ravel(), (errors @ net["inner"].T).ravel())
         return gradient
 
-    def trained(self, weights: np.ndarray, contexts: np.ndarray, tokens: np.ndarray, steps: int, rate: float) -> np.ndarray:
+    def trained(
+        self, weights: np.ndarray, contexts: np.ndarray, tokens: np.ndarray, steps: int, rate: float
+    ) -> np.ndarray:
         """The weights after one pass over the examples, in at most ``steps`` batches."""
         optimizer, size = Adam(weights.copy()), max(64, -(-len(tokens) // steps))
         for first in range(0, len(tokens), size):
             batch = slice(first, first + size)
-            optimizer.step(self.gradient(optimizer.weights, contexts[batch], tokens[batch]), rate * (1 - first / len(tokens)))
+            gradient = self.gradient(optimizer.weights, contexts[batch], tokens[batch])
+            optimizer.step(gradient, rate * (1 - first / len(tokens)))
         return optimizer.weights

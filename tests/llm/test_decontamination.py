@@ -52,6 +52,7 @@ def test_planted_passages(spark, part_bytes):
 
 def test_the_job_flags_the_documents_that_quote_an_item(spark, corpus_dir):
     items = [row["text"] for row in table_rows(corpus_dir, "benchmark")]
-    expected = {row["doc_id"]: any(item in row["text"] for item in items) for row in table_rows(corpus_dir, "documents")}
+    documents = table_rows(corpus_dir, "documents")
+    expected = {row["doc_id"]: any(item in row["text"] for item in items) for row in documents}
     found = by_id(decontamination.benchmark_contamination(spark, corpus_dir))
     assert any(expected.values()) and {doc_id: row["contaminated"] for doc_id, row in found.items()} == expected

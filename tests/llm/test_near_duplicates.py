@@ -29,7 +29,8 @@ def expected_rows(texts: dict[int, str | None]) -> list[dict]:
 def difficult_texts() -> list[str | None]:
     """Copies, a chain, a group just around the threshold, shared boilerplate and very short texts."""
     chance = random.Random(3)
-    original, borderline, boilerplate, chain = prose(chance, 150), prose(chance, 110), prose(chance, 50), [prose(chance, 90)]
+    original, borderline, boilerplate = prose(chance, 150), prose(chance, 110), prose(chance, 50)
+    chain = [prose(chance, 90)]
     for _ in range(15):
         chain.append(edited(chance, chain[-1], 2))
     texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, *[original] * 30, original.replace(" ", "\n"), "A B", "a b", "É", "é"]

@@ -35,7 +35,8 @@ def expected_rows(texts: dict[int, str | None], width: int) -> list[dict]:
                 removed[at : at + width] = True
         seen.update(windows)
         digest = hashlib.sha256(np.frombuffer(data, np.uint8)[~removed]).hexdigest()
-        counts = {"n_bytes": len(data), "n_removed": removed.sum(), "n_spans": (np.diff(removed * 1, prepend=0) > 0).sum()}
+        spans = (np.diff(removed * 1, prepend=0) > 0).sum()
+        counts = {"n_bytes": len(data), "n_removed": removed.sum(), "n_spans": spans}
         rows.append({"doc_id": doc_id, **counts, "kept_sha256": digest})
     return rows
 
