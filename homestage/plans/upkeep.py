@@ -116,7 +116,8 @@ def merge_registered_tables(spark: SparkSession, data_dir: str, starts: Sequence
     loads, tables = [], run_together(spark, *(partial(served, entity) for entity in warehouse.entities))
     for listings in in_periods(read_listings(spark, data_dir), starts):
         merges = warehouse.load(listings, NUMBERED_LISTINGS.precedence())
-        tables, counts = zip(*run_together(spark, *(partial(compare, *pair) for pair in zip(warehouse.entities, tables))))
+        comparisons = (partial(compare, entity, before) for entity, before in zip(warehouse.entities, tables))
+        tables, counts = zip(*run_together(spark, *comparisons))
         loads.append((merges, union_all(counts)))
     reports = (
         counts.join(merge_report(merges), "table_name").withColumn("load_no", F.lit(number))

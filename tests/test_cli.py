@@ -125,8 +125,9 @@ def test_a_refetch_passes_parameters_on_and_stores_no_page_twice(spark, homestag
 def test_a_feed_with_other_keys_is_staged_widened_and_compacted(spark, homestage, tmp_path):
     records = [listing(property_id=day, changed=day, energy={"grade": "A"}) for day in ("2020-01-01", "2030-01-01")]
     raw_zone(spark, str(tmp_path / "in")).write(pages_frame(spark, json.dumps({"homes": records})))
-    folders = ["--root", tmp_path, "--raw", tmp_path / "in", "--curated", tmp_path / "kept", "--warehouse", tmp_path / "w"]
-    common, database = [*folders, "--dates", DAY, "--data-key", "homes", "--date-field", "changed"], f"t{uuid.uuid4().hex}"
+    folders = ["--raw", tmp_path / "in", "--curated", tmp_path / "kept", "--warehouse", tmp_path / "w"]
+    common = ["--root", tmp_path, *folders, "--dates", DAY, "--data-key", "homes", "--date-field", "changed"]
+    database = f"test_{uuid.uuid4().hex}"
     homestage("curate", *common, "--cutoff", "2025-01-01")
     homestage("stage", *common, "--database", database)
     homestage("widen", *common, "--column", "grade=energy.grade:string")

@@ -109,7 +109,8 @@ def test_values_that_a_double_or_a_string_cannot_hold_stay_exact(spark):
 
 
 def test_broken_text_cannot_pass_for_json(spark):
-    broken = ['{"a":[{}]},null]} <html>', '[1],null],"more":[[1]', '[1]],"values":[[2]', "[1e5e5]", "[01e5]", "[{1e5:1}]"]
+    broken = ['{"a":[{}]},null]} <html>', '[1],null],"more":[[1]', '[1]],"values":[[2]']
+    broken += ["[1e5e5]", "[01e5]", "[{1e5:1}]"]
     assert evaluate(spark, is_json("text") | json_elements("text", "a").isNotNull(), broken) == [False] * len(broken)
 
 

@@ -14,7 +14,17 @@ from homestage.plans.records import record_zone, separate_malformed
 from homestage.sources.zones import Zone, quarantine_zone
 from homestage.statements import self_contained
 from tests.support import plain_pages as plain
-from tests.support.frames import assert_same_rows, envelope, frame, listing, pages_frame, rows_of, sql_rows, table_rows, tuples
+from tests.support.frames import (
+    assert_same_rows,
+    envelope,
+    frame,
+    listing,
+    pages_frame,
+    rows_of,
+    sql_rows,
+    table_rows,
+    tuples,
+)
 from tests.test_page_jobs import merged_properties
 
 
@@ -31,7 +41,8 @@ def monthly_loads(data_dir: str) -> list[dict]:
         table = keyed(table_rows(data_dir, f"staged_{entity.name}"))
         for number, month in enumerate(months, start=1):
             sql = self_contained(f"-- with: new_{entity.name}\nSELECT * FROM new_{entity.name}")
-            new = keyed(sql_rows(data_dir, sql.replace("FROM listings", f"FROM (FROM listings WHERE batch_date {month})")))
+            sql = sql.replace("FROM listings", f"FROM (FROM listings WHERE batch_date {month})")
+            new = keyed(sql_rows(data_dir, sql))
             matched = new.keys() & table.keys()
             changed = sum(new[key] != table[key] for key in matched)
             table |= new
@@ -98,14 +109,20 @@ def test_a_stopped_replay_neither_loses_nor_doubles_a_record(spark, tmp_path, mo
     accepted, quarantine = record_zone(spark, f"{tmp_path}/accepted"), quarantine_zone(spark, f"{tmp_path}/quarantine")
     log = repair.repair_log(spark, f"{tmp_path}/repairs")
     mixed = pages_frame(spark, envelope(listing(), listing(price="1,250"), listing(price="ask"), 7))
-    separate_malformed(mixed.union(pages_frame(spark, envelope(listing(baths=2.5)), feed="x", first_id=1)), accepted, quarantine)
+    alone = pages_frame(spark, envelope(listing(baths=2.5)), feed="x", first_id=1)
+    separate_malformed(mixed.union(alone), accepted, quarantine)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Zone, "write", lambda *_, **__: 1 / 0)
         repair.release_repaired(quarantine, accepted, log)
     for _ in range(2):
         repair.release_repaired(quarantine, accepted, log)
-    found = tuples(repair.replay_report(quarantine, accepted, log), "pos", "released", "repaired", "price", "page_records")
-    assert found == [(0, True, "baths", None, 1), (1, True, "price", 1250, 2), *((n, False, None, None, 2) for n in (2, 3))]
+    report = repair.replay_report(quarantine, accepted, log)
+    assert tuples(report, "pos", "released", "repaired", "price", "page_records") == [
+        (0, True, "baths", None, 1),
+        (1, True, "price", 1250, 2),
+        (2, False, None, None, 2),
+        (3, False, None, None, 2),
+    ]
     assert tuples(log.read().selectExpr("inline(repairs)")) == [("baths", "2.5"), ("price", '"1,250"')]
 
 
@@ -120,7 +137,8 @@ def test_replay_quarantine(spark, data_dir):
             rejects.add((page.response_id, pos))
             row = rows[page.response_id, pos]
             if isinstance(element, dict):
-                mended = json.loads(repair.repair_record(json.dumps(element, default=float), schema, repair.KEY_FIELDS)[0])
+                text, _ = repair.repair_record(json.dumps(element, default=float), schema, repair.KEY_FIELDS)
+                mended = json.loads(text)
                 sound = plain.fits(mended, declared)
             assert (row["released"], row["price"]) == (sound, mended.get("price") if sound else None)
         sizes[page.response_id] += sound
