@@ -19,6 +19,8 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
+# So many ids take about 64 MB as a broadcast hash table.
+_MOST_BROADCAST_IDS = 2_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 T = TypeVar("T")
@@ -49,6 +51,14 @@ def identified(documents: DataFrame, *more: Column | str) -> DataFrame:
     return id_and_text(documents, *more).where(F.col("doc_id").isNotNull())
 
 
+def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` the stored rows ``dropped`` lack. If those are few, no text is shuffled."""
+    ids = dropped.select("doc_id")
+    if ids.count() <= _MOST_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

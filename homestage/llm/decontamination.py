@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestage.llm.arrays import offsets_of, ranges
-from homestage.llm.corpus import identified, read_documents, read_table, scratch_tables
+from homestage.llm.corpus import identified, read_documents, read_table, scratch_tables, without
 from homestage.llm.running_totals import totals_before
 from homestage.llm.texts import Texts, batch_maker, chunks
 from homestage.operators.joins import union_all
@@ -208,8 +208,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents, with all their columns, but those that have ``benchmark_matches``."""
-    found = benchmark_matches(documents, benchmark, matching).select("doc_id")
-    return documents.join(found, documents["doc_id"] == found["doc_id"], "left_anti")
+    return without(documents, benchmark_matches(documents, benchmark, matching))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

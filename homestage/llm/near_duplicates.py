@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestage.llm.arrays import chain, changes, mix, offsets_of, owners, ranges, sliding, sums, window_starts
-from homestage.llm.corpus import Store, id_and_text, identified, read_documents, scratch_tables
+from homestage.llm.corpus import Store, id_and_text, identified, read_documents, scratch_tables, without
 from homestage.llm.texts import Texts, batch_maker, lists, map_chunks
 from homestage.operators.graph import connected_components
 from homestage.operators.joins import lookup
@@ -248,8 +248,7 @@ def near_duplicate_components(documents: DataFrame, hashing: MinMaxHashing = Min
 
 def drop_near_duplicates(documents: DataFrame, hashing: MinMaxHashing = MinMaxHashing()) -> DataFrame:
     """The rows that ``near_duplicate_components`` keeps, with all their columns."""
-    dropped = near_duplicate_components(documents, hashing).where("NOT kept").select("doc_id")
-    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
+    return without(documents, near_duplicate_components(documents, hashing).where("NOT kept"))
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

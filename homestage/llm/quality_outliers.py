@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestage.llm.corpus import Store, id_and_text, read_documents, scratch_tables
+from homestage.llm.corpus import Store, id_and_text, read_documents, scratch_tables, without
 from homestage.llm.text_statistics import text_statistics
 from homestage.operators.joins import lookup
 from homestage.runtime import stored
@@ -182,8 +182,7 @@ def judge_quality(documents: DataFrame, rules: OutlierRules = OutlierRules()) ->
 
 def drop_low_quality(documents: DataFrame, rules: OutlierRules = OutlierRules()) -> DataFrame:
     """The documents, with all their columns, but those whose id ``judge_quality`` rejects."""
-    rejected = judge_quality(documents, rules).where("NOT kept").select("doc_id")
-    return documents.join(rejected, documents["doc_id"] == rejected["doc_id"], "left_anti")
+    return without(documents, judge_quality(documents, rules).where("NOT kept"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
