@@ -90,13 +90,15 @@ def best_bin_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
 
     Above a score that only good text reaches, the unlabelled tail is that share of the trusted tail. The score with
     the least upper confidence bound is used (Garg et al., "Mixture proportion estimation and PU learning").
+    Two standard errors are taken off, since too high a prior lets bad text pass while a low one does little harm.
     """
     if not trusted.any() or not unlabelled.any():
         return 0.5
     good, mixed = (counts[::-1].cumsum() / counts.sum() for counts in (trusted, unlabelled))
     slack = sum(np.sqrt(np.log(40) / (2 * counts.sum())) for counts in (trusted, unlabelled))
     best = np.argmax(good / (mixed + slack))
-    return float(np.clip(mixed[best] / good[best], 0.01, 0.99))
+    error = np.sqrt((1 / good[best] - 1) / trusted.sum() + (1 / mixed[best] - 1) / unlabelled.sum())
+    return float(np.clip(mixed[best] / good[best] * np.exp(-2 * error), 0.01, 0.99))
 
 
 def _score(weights: np.ndarray) -> Column:

@@ -74,7 +74,8 @@ def test_the_rules_agree_with_the_labels(spark, corpus_dir):
 
 def test_the_prior_is_the_ratio_of_the_pure_tails():
     trusted, unlabelled = np.array([0, 1000, 4000, 5000]), np.array([2000, 1700, 2800, 3500])
-    assert quality_classifier.best_bin_prior(trusted, unlabelled) == pytest.approx(0.7)
+    assert 0.67 < quality_classifier.best_bin_prior(trusted, unlabelled) < 0.7
+    assert quality_classifier.best_bin_prior(trusted * 10**10, unlabelled * 10**10) == pytest.approx(0.7)
 
 
 def test_a_negative_risk_is_driven_back_to_zero():
