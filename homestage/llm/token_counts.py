@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from homestage.runtime import stored
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
+# The tokenizer's own pattern matcher overflows its stack on a run of a million spaces.
+_LONG_TEXT = 500_000
+
 
 def read_ranks(vocabulary: str | None = None) -> dict[bytes, int]:
     """The tokens of a rank file, by default ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names."""
@@ -32,14 +36,31 @@ def read_ranks(vocabulary: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
 
 
+def token_counter(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[str], int]:
+    """A function that counts tokens. It splits a very long text by the pattern itself, which gives the same count."""
+
+    def encoder(splitting: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("given", pat_str=splitting, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    encode = encoder(pattern)
+
+    def count(text: str) -> int:
+        if len(text) < _LONG_TEXT:
+            return len(encode(text))
+        encode_piece = encoder("(?s).+")
+        return sum(len(encode_piece(piece[0])) for piece in regex.finditer(pattern, text))
+
+    return count
+
+
 def encoded_lengths(documents: DataFrame, vocabulary: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """The ``doc_id`` and ``n_tokens`` of each row; 0 for a null text. Only the submitting machine reads the file."""
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("given", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
+        tokens_in = token_counter(ranks.value, pattern)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch["text"]]
+            lengths = [tokens_in(text.as_py() or "") for text in batch["text"]]
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": pa.array(lengths, pa.int64())})
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))

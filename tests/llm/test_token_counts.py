@@ -22,6 +22,13 @@ def test_lengths_under_a_vocabulary_of_bytes_and_one_merge(spark, tmp_path):
     assert found == {n: len((text or "").encode().replace(b"ab", b"_")) for n, text in enumerate(texts)}
 
 
+def test_very_long_texts_are_counted_like_short_ones():
+    tokens = [*(bytes([byte]) for byte in range(256)), b"ab", b"  ", b" ab", b"b ", b" \x1c", b"\x1c "]
+    count, line = token_counts.token_counter({t: n for n, t in enumerate(tokens)}), "ab  ab's \x1c \x85 é 12   ab\n"
+    assert count(line * 30_000) == 30_000 * count(line)
+    assert count(" " * 2_000_001 + "ab") == 1_000_001
+
+
 def test_totals_quantiles_and_limits(spark, tiny_hot_groups):
     lengths = np.array([0, 0, 10**6, *random.Random(0).choices(range(0, 400, 3), k=997)])
     histogram = token_counts.length_histogram(frame(spark, "n_tokens bigint", [(int(n),) for n in lengths]))
