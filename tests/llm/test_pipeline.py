@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import corpus_pipeline
+from homestage.llm import __main__ as command_line
 from homestage.llm.corpus import SCHEMAS
 from homestage.llm.curriculum import source_mix
 from homestage.llm.decontamination import benchmark_contamination
@@ -71,6 +72,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert all(row["text"] == results[-1][row["doc_id"]]["text"] for row in stream)
 
 
+def test_the_command_line_writes_a_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    folder = write_folder(spark, tmp_path, ["a b", "c"], benchmark=[(0, "c")])
+    command_line.main(["benchmark_contamination", "--data", folder, "--output", f"{folder}/result"])
+    assert by_id(spark.read.parquet(f"{folder}/result").where("contaminated")).keys() == {1}
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     assert not any(run_all(spark, write_folder(spark, tmp_path, [])).values())
 
