@@ -17,6 +17,8 @@ from homestage.runtime import checkpoint
 from homestage.sources.datasets import read_listings
 
 PHOTO = ("property_id", "href")
+# The model holds one weight for each tag and bucket, so at most 260 MB.
+MAX_TAGS = 500
 WORD_BUCKETS = 2**16
 
 
@@ -66,6 +68,8 @@ def described_photos(listings: DataFrame) -> DataFrame:
 
 def train_tagger(photos: DataFrame) -> PipelineModel:
     """A naive Bayes model, from tagged ``described_photos``, that adds a ``predicted_tag`` to any others."""
+    if photos.select("known_tag").distinct().limit(MAX_TAGS + 1).count() > MAX_TAGS:
+        raise ValueError(f"The photos have more than {MAX_TAGS} different tags, too many for one model.")
     indexer = StringIndexer(inputCol="known_tag", outputCol="label").fit(photos)
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
