@@ -6,7 +6,7 @@ WITH calls AS (
         PARTITION BY batch_date, feed, city, state_code, page_offset, page_limit, attempt ORDER BY refetch_id
     ) = 1
 ), successes AS (
-    SELECT *, try_cast(body AS JSON) AS document FROM calls
+    SELECT *, try_cast(regexp_replace(body, '\\ud[89a-f]', '\\u00', 'gi') AS JSON) AS document FROM calls
     WHERE status = 200
     QUALIFY row_number() OVER (
         PARTITION BY batch_date, feed, city, state_code, page_offset, page_limit ORDER BY attempt
