@@ -87,6 +87,13 @@ def written(rows: DataFrame, path: str, file_format: str = "parquet", **options:
     return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
 
 
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal out, by ``key``, a scan of too few files to keep half of the cores busy. A larger one stays as it is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    few = 2 * len(table.inputFiles()) < cores and table.rdd.getNumPartitions() <= cores
+    return table.repartition(cores, key) if few else table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block and release them however it ends."""

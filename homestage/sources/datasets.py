@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homestage.model.listing import LISTING_FIELDS
 from homestage.model.tables import TABLES
-from homestage.runtime import stored
+from homestage.runtime import spread, stored
 from homestage.sources.service import OK
 
 SCHEMAS = {
@@ -55,8 +55,8 @@ def logged_pages(responses: DataFrame) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page of the folder's call log, once. Only the bodies that were logged twice are shuffled."""
+    """Each page of the folder's call log, once. Of a large log, only the bodies logged twice are shuffled."""
     pages = logged_pages(read_table(spark, data_dir, "feed_responses"))
     repeated = stored(pages.groupBy("response_id").count().where("count > 1").drop("count"), "repeated-pages")
     copies = pages.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"])
-    return pages.join(repeated, "response_id", "left_anti").unionByName(copies)
+    return spread(pages, "response_id").join(repeated, "response_id", "left_anti").unionByName(copies)

@@ -61,8 +61,10 @@ def test_a_small_increment_does_not_shuffle_the_hashes_seen(spark, tmp_path):
         assert re.search("BroadcastHashJoin .* LeftSemi", plan) and "Aggregate" not in plan and fresh.count() == 4
 
 
-def test_only_pages_that_were_logged_twice_are_shuffled(spark, small_dir):
-    plan = final_plan(read_pages(spark, small_dir)).split("== Initial Plan ==")[1]
+def test_only_pages_that_were_logged_twice_are_shuffled(spark, small_dir, tmp_path):
+    log = read_table(spark, small_dir, "feed_responses")
+    log.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/feed_responses.parquet")
+    plan = final_plan(read_pages(spark, str(tmp_path))).split("== Initial Plan ==")[1]
     assert plan.count("Exchange hashpartitioning") == 1 and "LeftSemi" in plan.split("Exchange hashpartitioning")[1]
 
 
