@@ -11,28 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestage.functions.columns import quoted
-from homestage.llm.corpus import read_table, spread
+from homestage.llm.corpus import read_table
 from homestage.llm.curriculum import cycled_schedules, plan_curriculum, training_order
 from homestage.llm.decontamination import drop_contaminated
 from homestage.llm.near_duplicates import drop_near_duplicates
 from homestage.llm.quality_outliers import drop_low_quality
 from homestage.llm.repeated_bytes import remove_repeated_bytes
-from homestage.runtime import stored
+from homestage.runtime import spread, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and the outliers of each language and source."""
-    return drop_low_quality(spread(docs))
+    return drop_low_quality(spread(docs, "doc_id"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates. Texts without words are in no group."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(spread(docs, "doc_id"))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the strings of 50 bytes that an earlier document has, and count ``n_chars`` anew. No row is dropped."""
-    carried = spread(docs).select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    carried = spread(docs, "doc_id").select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("rest.n_chars"))
     cleaned = remove_repeated_bytes(carried).select("text", F.col("rest").withField("n_chars", n_chars).alias("rest"))
     return cleaned.select("rest.*", "text").select(*map(quoted, docs.columns))
@@ -40,12 +40,12 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's ``benchmark`` table."""
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(spread(docs, "doc_id"), read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents to meet the sources' weights, and sort them into training order."""
-    return training_order(docs, plan_curriculum(spread(docs), cycled_schedules(docs)))
+    return training_order(docs, plan_curriculum(spread(docs, "doc_id"), cycled_schedules(docs)))
 
 
 STAGES = [

@@ -11,7 +11,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestage.runtime import spooled
+from homestage.runtime import spooled, spread
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -31,15 +31,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal out a stored table that has too few files to keep half of the cores busy."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    few = 2 * len(table.inputFiles()) < cores and table.rdd.getNumPartitions() <= cores
-    return table.repartition(cores, "doc_id") if few else table
-
-
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
 def id_and_text(documents: DataFrame, *more: Column | str) -> DataFrame:
