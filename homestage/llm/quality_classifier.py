@@ -130,22 +130,23 @@ def quality_features(documents: DataFrame) -> DataFrame:
 def fit_quality_model(examples: DataFrame, max_examples: int) -> QualityModel:
     """Fit to ``features``, of which some are ``trusted``. All rows, those too, are the unlabelled mixture.
 
-    The networks see at most ``max_examples`` rows of each kind. The prior is estimated from the scores of all the
-    documents in one half of the corpus, by a network that was fitted on the other half.
+    The networks see at most ``max_examples`` rows of each kind. The prior is estimated from the scores of all rows,
+    each half of them scored by a network that was fitted on the other half.
     """
+    examples = examples.withColumn("half", F.pmod(F.xxhash64("doc_id"), 2))
+    drawn = (kind.orderBy(F.xxhash64("doc_id", "features")) for kind in (examples.where("trusted"), examples))
+    samples = [kind.limit(max_examples).select("features", "half").toArrow() for kind in drawn]
 
-    def samples(rows: DataFrame) -> list[np.ndarray]:
-        drawn = (kind.orderBy(F.xxhash64("doc_id", "features")) for kind in (rows.where("trusted"), rows))
-        return [_matrix(kind.limit(max_examples).toArrow()["features"].combine_chunks()) for kind in drawn]
+    def sampled(*halves: int) -> list[np.ndarray]:
+        return [_matrix(kind["features"].combine_chunks())[np.isin(kind["half"], halves)] for kind in samples]
 
-    first_half = F.xxhash64("doc_id") % 2 == 0
-    separator = _train(*samples(examples.where(first_half)), _separation_slopes)
-    binned = examples.where(~first_half).groupBy(F.floor(_score(separator) * _SCORE_BINS))
+    first, second = (_score(_train(*sampled(half), _separation_slopes)) for half in (0, 1))
+    binned = examples.groupBy(F.floor(F.when(F.col("half") == 1, first).otherwise(second) * _SCORE_BINS))
     histograms = np.zeros((_SCORE_BINS + 1, 2))
     for number, *counts in binned.agg(F.count_if("trusted"), F.count("*")).collect():
         histograms[number] = counts
     prior = best_bin_prior(*histograms.T)
-    return QualityModel(_train(*samples(examples), lambda *both: non_negative_risk_slopes(*both, prior)), prior)
+    return QualityModel(_train(*sampled(0, 1), lambda *both: non_negative_risk_slopes(*both, prior)), prior)
 
 
 def score_quality(
