@@ -61,10 +61,11 @@ def compact_and_verify(warehouse: Warehouse) -> DataFrame:
         with spooled(seen(1)) as before:
             table.compact()
             files = spark.read.schema(table.schema).option("recursiveFileLookup", True)
+            balances = before.union(seen(-1)).groupBy("row").agg(F.sum("weight").alias("balance"))
             counts = {
                 "live_rows": before.count(),
                 "stored_rows": files.parquet(table.path).count() if folder.exists() else 0,
-                "changed_rows": before.union(seen(-1)).groupBy("row").sum().where("`sum(weight)` != 0").count(),
+                "changed_rows": balances.where("balance != 0").count(),
                 "files_before": files_before,
                 "files_after": len(folder.data_files()),
             }

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SPLIT_BYTES = 128 << 20
 _JSON_LINES = {"file_format": "json", "mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 
@@ -89,8 +91,10 @@ def written(rows: DataFrame, path: str, file_format: str = "parquet", **options:
 
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Deal out, by ``key``, a scan of too few files to keep half of the cores busy. A larger one stays as it is."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    few = 2 * len(table.inputFiles()) < cores and table.rdd.getNumPartitions() <= cores
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (size for file in files for size in Folder(spark, unquote(file)).data_files())
+    few = 2 * len(files) < cores and 2 * sum(sizes) < cores * _SPLIT_BYTES
     return table.repartition(cores, key) if few else table
 
 
