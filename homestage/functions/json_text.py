@@ -7,6 +7,7 @@ document, and a variant forgets that ``2.0`` was not written as an integer.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -189,6 +190,18 @@ def with_member(text: ColumnOrName, key: str, value: Column) -> Column:
     return _object_of(_members_except(as_column(text), [key]), member)
 
 
+def with_array_emptied(text: ColumnOrName, key: str) -> Column:
+    """A valid JSON object with the array under ``key`` cut out, if that is its only array and comes last.
+
+    Any other object stays as it is. This skims the text once, and spares later steps from copying the array.
+    """
+    text = as_column(text)
+    head = F.substring_index(text, "[", 1)
+    emptied = F.concat(head, F.lit("[]}"))
+    framed = text.endswith("]}") & head.rlike(rf"[{{,]\s*+{re.escape(json.dumps(key))}\s*+:\s*+\z")
+    return F.when(framed & (F.json_object_keys(emptied) == F.json_object_keys(text)), emptied).otherwise(text)
+
+
 def with_added_member(element: Column, key: str, value: Column) -> Column:
     """``with_member`` for an object from ``json_elements`` that seldom has the key: mostly a plain append."""
     name = json.dumps(key, ensure_ascii=False)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homestage.functions.columns import ColumnOrName, as_column, once, quoted
+from homestage.functions.columns import ColumnOrName, as_column, bind, once, quoted
 from homestage.functions.json_text import (
     MISMATCH_FIELD,
     STRICT_JSON,
@@ -18,6 +18,7 @@ from homestage.functions.json_text import (
     json_elements,
     json_field,
     opens_with,
+    with_array_emptied,
     with_member,
 )
 
@@ -113,4 +114,5 @@ def rewrap(body: ColumnOrName, records: ColumnOrName, data_key: str | None = Non
     array = json_array(records)
     if data_key is None:
         return array
-    return F.when(opens_with(body, "["), array).otherwise(with_member(body, data_key, array))
+    wrapped = bind(with_array_emptied(body, data_key), lambda envelope: with_member(envelope, data_key, array))
+    return F.when(opens_with(body, "["), array).otherwise(wrapped)

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from homestage.functions.columns import bind, quoted
-from homestage.functions.json_text import json_field, json_shape
+from homestage.functions.json_text import json_field, json_shape, json_string
 from homestage.model.formats import PAGED_LISTINGS, FeedFormat
 from homestage.operators import envelopes
 from homestage.operators.normalize import parse_schema
@@ -23,7 +21,6 @@ from homestage.sources.datasets import read_pages
 # Lists whose entries are staged as JSON text, so that nothing inside them is lost.
 OPAQUE_PATHS = frozenset({"sold_history", "tax_history"})
 
-_COUNTS_SCHEMA = "batch_date date, path string, json_type string, records bigint"
 # Objects are decoded to tuples of members, which keeps both values of a repeated key.
 _JSON_TYPES = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
@@ -55,38 +52,48 @@ def _typed_paths(record: tuple, opaque: Collection[str]) -> set[tuple[str, type]
     return found
 
 
+def _part_shapes(shape: Column) -> Column:
+    """One object for each member of a record's shape, or the whole shape if two members could share a path."""
+
+    def part(member: Column) -> Column:
+        value = F.when(member.value == "", '""').otherwise(F.coalesce(member.value, F.lit("null")))
+        return F.concat(F.lit("{"), json_string(member.key), F.lit(":"), value, F.lit("}"))
+
+    def parts(members: Column) -> Column:
+        keys = members["key"]
+        apart = (F.size(F.array_distinct(keys)) == F.size(keys)) & ~F.exists(keys, lambda key: key.contains("."))
+        return F.when(apart, F.transform(members, part)).otherwise(F.array(shape))
+
+    return bind(F.map_entries(F.from_json(shape, "map<string, string>")), parts)
+
+
 def observed_fields(
     pages: DataFrame, form: FeedFormat = PAGED_LISTINGS, opaque: Collection[str] = OPAQUE_PATHS
 ) -> DataFrame:
     """Per field path and JSON type, the records that have it, since when, and whether it is declared.
 
-    No built-in walks JSON to an unknown depth, so tasks do it in Python, once for each distinct shape of a day.
+    No built-in walks JSON to an unknown depth, so Python does, but only once for each distinct shape of a top-level
+    member. Those repeat all the time, while whole records seldom have the same shape.
     """
-    arrow_schema = to_arrow_schema(parse_schema(_COUNTS_SCHEMA))
+    paths_type = pa.list_(pa.struct([("path", pa.string()), ("json_type", pa.string())]))
 
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<struct<path string, json_type string>>")
+    def paths_of(shapes: pa.Array) -> pa.Array:
         decode = json.JSONDecoder(object_pairs_hook=tuple, parse_int=float).decode
-        for batch in batches:
-            by_day = defaultdict(Counter)
-            for day, shape, records in zip(*batch.to_pydict().values()):
-                by_day[day].update(dict.fromkeys(_typed_paths(decode(shape), opaque), records))
-            rows = [
-                {"batch_date": day, "path": path, "json_type": _JSON_TYPES[kind], "records": records}
-                for day, counts in by_day.items()
-                for (path, kind), records in counts.items()
-            ]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    shapes = envelopes.unwrap_objects(pages, form.data_key).groupBy("batch_date", json_shape("record").alias("shape"))
+        found = (_typed_paths(decode(shape), opaque) for shape in shapes.to_pylist())
+        return pa.array([[(path, _JSON_TYPES[kind]) for path, kind in paths] for paths in found], paths_type)
+
+    totals = [how(name).alias(name) for name, how in dict(records=F.sum, first_batch=F.min, last_batch=F.max).items()]
+    parts = envelopes.unwrap_objects(pages, form.data_key).select(
+        F.explode(bind(json_shape("record"), _part_shapes)).alias("shape"),
+        F.lit(1).alias("records"),
+        *(F.col("batch_date").alias(name) for name in ("first_batch", "last_batch")),
+    )
+    shapes = parts.groupBy("shape").agg(*totals)
     return (
-        shapes.count()
-        .mapInArrow(count_paths, _COUNTS_SCHEMA)
+        shapes.select("*", F.inline(paths_of.asNondeterministic()("shape")))
         .groupBy("path", "json_type")
-        .agg(
-            F.sum("records").alias("records"),
-            F.min("batch_date").alias("first_batch"),
-            F.max("batch_date").alias("last_batch"),
-        )
+        .agg(*totals)
         .withColumn("declared", F.col("path").isin(declared_paths(parse_schema(form.schema))))
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from homestage.functions.fingerprints import canonical_json, comparable_json, comparable_without, fingerprint, row_json
 from homestage.functions.json_text import is_json, json_elements, with_added_member, with_member, without_members
+from homestage.operators.envelopes import rewrap
 from tests.support.frames import frame
 from tests.support.plain_pages import NOT_JSON, identity, parse
 
@@ -108,6 +109,13 @@ def test_values_that_a_double_or_a_string_cannot_hold_stay_exact(spark):
         assert parse(edited) == {**parse(text), "list": []} and parse(canonical) == parse(text)
 
 
+def test_rewrapping_keeps_every_sibling_wherever_the_brackets_are(spark):
+    bodies = ['{"m":{"n":1},"a":[[1],2]}', '{"a":[1],"b":[2]}', '{"m":{"a":[1]},"a":[2]}', '{"m":"[","a":[1]}']
+    bodies += ['{"a":[1],"m":"]"}', '{"a":[1],"m":2,"a":[3]}']
+    found = evaluate(spark, rewrap("text", F.lit(["7"]), "a"), bodies)
+    assert list(map(parse, found)) == [{**parse(body), "a": [7]} for body in bodies]
+
+
 def test_broken_text_cannot_pass_for_json(spark):
     broken = ['{"a":[{}]},null]} <html>', '[1],null],"more":[[1]', '[1]],"values":[[2]']
     broken += ["[1e5e5]", "[01e5]", "[{1e5:1}]"]
