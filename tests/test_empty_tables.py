@@ -17,4 +17,5 @@ def test_only_summaries_have_rows(spark, sample_root, tmp_path):
     with ThreadPoolExecutor(6) as pool:
         sizes = dict(zip(jobs, pool.map(lambda job: len(job(spark, str(tmp_path)).collect()), jobs.values())))
     filled = {name: size for name, size in sizes.items() if size}
-    assert filled == {"initial_load": 8, "transform_and_stage": 8, "approx_market_counts": 1}
+    per_table = {"initial_load": 8, "transform_and_stage": 8, "compact_warehouse": 8, "merge_registered_tables": 24}
+    assert filled == {**per_table, "approx_market_counts": 1}
