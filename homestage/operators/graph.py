@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homestage.functions.columns import ColumnOrName
 from homestage.operators.joins import lookup
-from homestage.runtime import checkpoint, stored
+from homestage.runtime import checkpoint, spooled, stored
 
 _ITERATIONS_PER_CHECKPOINT = 5
-# A checkpoint keeps the planner's size estimate, which each contraction cubes. After a dozen of them the
-# arithmetic on it would stall planning, so the edges go through a table of known size now and then.
-_STEPS_PER_TABLE = 3
 
 
 def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
@@ -43,18 +42,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that choose the same label are contracted until no edge is left. Each step removes a fixed share
     of the nodes in expectation (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    Steps go through tables, whose known sizes let Spark broadcast the small later ones.
     """
-    steps: list[DataFrame] = []
-    edges = checkpoint(edges)
-    while not steps or not edges.isEmpty():
-        labels = checkpoint(_choose_labels(edges, len(steps)))
-        steps.append(labels)
-        contracted = _relabel(_relabel(edges, "a", labels), "b", labels).where(F.col("a") != F.col("b"))
-        edges = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        edges = checkpoint(edges) if len(steps) % _STEPS_PER_TABLE else stored(edges, "edges")
-
-    for earlier in reversed(steps[:-1]):
-        labels = checkpoint(_relabel(earlier, "label", labels))
+    with ExitStack() as tables:
+        steps: list[DataFrame] = []
+        edges = tables.enter_context(spooled(edges))
+        while not steps or not edges.isEmpty():
+            labels = tables.enter_context(spooled(_choose_labels(edges, len(steps))))
+            steps.append(labels)
+            contracted = _relabel(_relabel(edges, "a", labels), "b", labels).where(F.col("a") != F.col("b"))
+            edges = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            edges = tables.enter_context(spooled(edges))
+
+        for earlier in reversed(steps[:-1]):
+            labels = _relabel(earlier, "label", labels)
+        labels = stored(labels, "components")
     groups = labels.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("members"))
     return lookup(labels, groups, ["label"]).drop("label")
 
