@@ -55,7 +55,7 @@ class MinMaxHashing:
 
     def links(self, overlap, size, other_size):
         """Whether sets of these sizes with this overlap are similar enough; for columns and arrays alike."""
-        return 100 * overlap >= self.percent * (size + other_size - overlap)
+        return (100 + self.percent) * overlap >= self.percent * (size + other_size)
 
     def shingle_sets(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct 64-bit shingle hashes of each text, and their offsets."""
@@ -103,12 +103,13 @@ def _sign(documents: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     return map_chunks(id_and_text(documents), sign, schema)
 
 
-def _full_sets(documents: DataFrame, hashing: MinMaxHashing) -> DataFrame:
+def _with_sets(candidates: DataFrame, documents: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     def sets(chunk: pa.RecordBatch) -> Sequence:
         shingles, offsets = hashing.shingle_sets(chunk["text"])
-        return chunk["doc_id"], lists(shingles.view(np.int64), offsets)
+        return chunk["doc_id"], chunk["buckets"], chunk["neighbors"], lists(shingles.view(np.int64), offsets)
 
-    return map_chunks(documents, sets, "doc_id bigint, shingles array<bigint>")
+    texts = candidates.join(identified(documents), "doc_id").dropDuplicates(["doc_id"])
+    return map_chunks(texts, sets, "doc_id bigint, buckets array<bigint>, neighbors bigint, shingles array<bigint>")
 
 
 def _entries(candidates: DataFrame) -> DataFrame:
@@ -130,7 +131,8 @@ def _around_centers(candidates: DataFrame) -> DataFrame:
 
 
 def _links_to_centers(members: DataFrame, sets: DataFrame, hashing: MinMaxHashing) -> DataFrame:
-    pairs = members.select("doc_id", "center").distinct().join(sets, "doc_id")
+    centers = members.groupBy("doc_id").agg(F.collect_set("center").alias("centers"))
+    pairs = centers.join(sets, "doc_id").select("doc_id", "shingles", F.explode("centers").alias("center"))
     pairs = lookup(pairs, sets.toDF("center", "center_shingles"), ["center"], "inner")
     arrays = (F.array_intersect("shingles", "center_shingles"), "shingles", "center_shingles")
     linked = pairs.where(hashing.links(*(F.size(array).cast("bigint") for array in arrays)))
@@ -215,7 +217,7 @@ def _remaining_links(members: DataFrame, sets: DataFrame, hashing: MinMaxHashing
     tiles = _tiles(able, hashing.tile_shingles).join(outward, "doc_id").groupBy("bucket", "row", "column")
     schema = "a bigint, b bigint"
     make = batch_maker(schema)
-    return store(tiles.applyInArrow(lambda tile: pa.table(make(_link_tile(tile, hashing))), schema).distinct())
+    return store(tiles.applyInArrow(lambda tile: pa.table(make(_link_tile(tile, hashing))), schema))
 
 
 def near_duplicate_components(documents: DataFrame, hashing: MinMaxHashing = MinMaxHashing()) -> DataFrame:
@@ -228,14 +230,12 @@ def near_duplicate_components(documents: DataFrame, hashing: MinMaxHashing = Min
     with scratch_tables(documents.sparkSession) as store:
         signed = store(_sign(documents, hashing))
         equal = signed.dropna(subset=["doc_id", "digest"]).groupBy("digest")
-        classes = store(equal.agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")))
-        candidates = store(_candidates(classes))
-        wanted = identified(documents).join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        sets = store(_full_sets(wanted, hashing))
-        members = store(_around_centers(candidates))
-        components = connected_components(store(_links_to_centers(members, sets, hashing)))
-        components = store(components.select("node", "group"))
-        remaining = _remaining_links(_with_component(members.drop("center"), components, "doc_id"), sets, hashing, store)
+        classes = equal.agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
+        candidates = store(_with_sets(_candidates(classes), documents, hashing))
+        sets, members = candidates.select("doc_id", "shingles"), store(_around_centers(candidates.drop("shingles")))
+        components = store(connected_components(_links_to_centers(members, sets, hashing)).drop("members"))
+        members = _with_component(members.drop("center"), components, "doc_id")
+        remaining = _remaining_links(members, sets, hashing, store)
 
         named = _with_component(classes.select("digest", "doc_id"), components, "doc_id").drop("doc_id")
         if not remaining.isEmpty():
