@@ -20,6 +20,7 @@ from homestage.llm.corpus import shuffle_partitions
 from homestage.llm.texts import Texts, batch_maker, chunks, lists
 
 CROWD = 256
+_COMMON = 16
 _BUCKET_ANCHORS = 500_000
 _CHUNK_BYTES = 1 << 17
 
@@ -110,16 +111,19 @@ def _gathered(parts: Iterable[np.ndarray], count: int) -> Iterator[np.ndarray]:
 
 
 def _shared_runs(runs: np.ndarray, anchoring: Anchoring, crowd: int) -> np.ndarray:
-    """The runs of one bucket whose anchor repeats, with their family for a key."""
+    """The runs of one bucket whose anchor repeats; those of bytes with their family for a key."""
     order = np.argsort(runs["key"])
     repeated = in_long_runs(changes(runs["key"][order])) | runs["crowded"][order]
-    runs = _split_crowds(runs.take(order[repeated]), crowd, crowd)
-    first = _first_of_run(changes(runs["key"]))
-    leader = runs.take(first)
-    region = (leader["base"] + leader["start"]) // (20 * anchoring.window)
-    runs["key"] = mix(mix(leader["doc_id"]) + (2 * region + runs["crowded"]).astype(np.uint64))
+    runs = runs.take(order[repeated])
     if anchoring.by_words:
         return runs
+    runs = _split_crowds(runs, crowd, crowd)
+    first = _first_of_run(changes(runs["key"]))
+    leader = runs.take(first)
+    # A family gathers the anchors of one region of its first document. Common anchors get short regions.
+    region_size = np.where(np.bincount(first)[first] > _COMMON, anchoring.window // 2 + 1, 20 * anchoring.window)
+    region = (leader["base"] + leader["start"]) // region_size * region_size
+    runs["key"] = mix(mix(mix(leader["doc_id"]) + region.astype(np.uint64)) + mix(2 * region_size + runs["crowded"]))
     return runs[runs["crowded"] | np.isin(first, first[runs["doc_id"] != leader["doc_id"]])]
 
 
