@@ -9,7 +9,7 @@ treated in the same way, now anchored by whole windows, until nothing is undecid
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from homestage.llm.anchors import CROWD, Anchoring, shared_stretches
 from homestage.llm.arrays import changes, owners, window_starts
 from homestage.llm.corpus import identified, read_documents, scratch_tables, text_bytes
 from homestage.llm.run_length_index import RunLengthIndex
-from homestage.llm.spans import SPANS_TYPE, between, cut_out, merged, spans_by_document
+from homestage.llm.spans import SPANS_TYPE, Span, between, cut_out, merged, spans_by_document
 from homestage.llm.texts import Texts, map_chunks
 from homestage.operators.joins import union_all
 from homestage.runtime import stored
@@ -84,7 +84,7 @@ def repeated_byte_spans(documents: DataFrame, min_bytes: int = 50, crowd: int =
         return stored(spans_by_document(union_all(passes).where("text IS NULL")), "spans")
 
 
-def _without_bytes(text: bytes, spans: list | None) -> tuple:
+def _without_bytes(text: bytes, spans: Iterable[Span]) -> tuple:
     runs = merged(spans, len(text))
     parts = between(text, runs)
     kept = b"".join(parts)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homestage.functions.columns import quoted
+from homestage.llm.arrays import offsets_of
 from homestage.llm.texts import batch_maker
 
 Span = tuple[int, int]
@@ -21,10 +22,11 @@ def spans_by_document(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def merged(spans: Iterable[dict] | None, length: int) -> list[Span]:
+def merged(spans: Iterable[Span], length: int) -> list[Span]:
     """The maximal ranges that the spans cover, within ``length``."""
     runs: list[Span] = []
-    for start, end in sorted((span["start"], min(span["end"], length)) for span in spans or ()):
+    for start, end in sorted(spans):
+        end = min(end, length)
         if runs and start <= runs[-1][1]:
             runs[-1] = (runs[-1][0], max(runs[-1][1], end))
         elif start < end:
@@ -39,7 +41,7 @@ def between(units: Sequence, runs: list[Span]) -> list[Sequence]:
 
 
 def cut_out(
-    documents: DataFrame, spans: DataFrame, cut: Callable[[bytes, list | None], tuple], schema: str
+    documents: DataFrame, spans: DataFrame, cut: Callable[[bytes, Iterable[Span]], tuple], schema: str
 ) -> DataFrame:
     """Give every document the columns of ``schema``, which ``cut`` makes from its text and its spans.
 
@@ -50,7 +52,12 @@ def cut_out(
 
     @F.arrow_udf(f"struct<{schema}>")
     def apply(texts: pa.Array, marked: pa.Array) -> pa.Array:
-        results = [cut(text.as_py() or b"", own.as_py()) for text, own in zip(texts.cast(pa.large_binary()), marked)]
+        starts, ends = (field.to_numpy() for field in marked.flatten().flatten())
+        offsets = offsets_of(marked.value_lengths().fill_null(0).to_numpy()).tolist()
+        results = [
+            cut(text.as_py() or b"", zip(starts[first:last].tolist(), ends[first:last].tolist()))
+            for text, first, last in zip(texts.cast(pa.large_binary()), offsets, offsets[1:])
+        ]
         return make(list(zip(*results))).to_struct_array()
 
     rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("old")).join(spans, "doc_id", "left")

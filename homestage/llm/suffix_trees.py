@@ -10,19 +10,18 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homestage.llm.anchors import Anchoring, shared_stretches
-from homestage.llm.arrays import changes, find, in_long_runs, mix, owners, sliding, window_starts
+from homestage.llm.arrays import find, mix, owners, sliding, window_starts
 from homestage.llm.blocks import BLOCK_SCHEMA, by_bucket, map_buckets, pack, records, unpack
 from homestage.llm.corpus import (
     Store,
@@ -33,7 +32,7 @@ from homestage.llm.corpus import (
     shuffle_partitions,
     text_bytes,
 )
-from homestage.llm.spans import SPANS_TYPE, between, cut_out, merged, spans_by_document
+from homestage.llm.spans import SPANS_TYPE, Span, between, cut_out, merged, spans_by_document
 from homestage.llm.texts import Texts, map_chunks
 from homestage.operators.joins import lookup, union_all
 from homestage.runtime import stored
@@ -43,6 +42,7 @@ _LEAST_FREQUENT_SHARE = 2**-20
 # Subtrees are built in waves, each of which shuffles at most this multiple of the corpus before compression.
 _WAVE_SIZE = 3
 _CHUNK_BYTES = 1 << 21
+_RANGE_GROWTH = 3
 
 # ``split_node`` names a deep node whose leaves are spread over several groups, and is 0 for all others.
 _LEAF = np.dtype([("doc_id", "i8"), ("start", "i4"), ("split_node", "i8")])
@@ -130,38 +130,41 @@ def _deal_suffixes(chunk: pa.RecordBatch, plan: PrefixPlan, wave: int, waves: in
     return numbers, [pack(leaves.take(own)) for own in members], paths
 
 
-def deep_nodes(words: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def deep_nodes(paths: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Grow a subtree from the top, and return the leaves below its internal nodes at ``depth``, and their nodes.
 
-    Suffix ``i`` begins with ``words[i * depth:(i + 1) * depth]``. At each level the suffixes below a node branch by
-    their next word. One that is alone on its branch is a finished leaf, and no more of it is read.
+    ``paths`` holds the first ``depth`` words of each suffix, with a space after every word. In each step the suffixes
+    below a node branch by their next range of words. One that is alone on its branch is a finished leaf, and no more
+    of it is read. Branches grow rare with depth, so each range is longer than the one before.
     """
-    leaves = np.arange(len(words) // depth)
-    nodes = np.zeros(len(leaves), np.int64)
-    for level in range(depth):
-        edges = words.take(leaves * depth + level).dictionary_encode()
-        branches = nodes * len(edges.dictionary) + edges.indices.to_numpy()
-        order = np.argsort(branches, kind="stable")
-        begins = changes(branches[order])
-        internal = in_long_runs(begins)
-        leaves, nodes = leaves[order[internal]], np.cumsum(begins)[internal]
+    word_ends = np.flatnonzero(np.frombuffer(paths, np.uint8) == ord(" ")).reshape(-1, depth)
+    levels = np.unique(np.minimum(_RANGE_GROWTH ** np.arange(depth.bit_length() + 1), depth))
+    offsets = np.append(0, word_ends[:, levels - 1] + 1)
+    labels = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, paths))])
+    leaves, nodes = np.arange(len(word_ends)), np.zeros(len(word_ends), np.int64)
+    for step in range(len(levels)):
+        edges = labels.take(leaves * len(levels) + step).dictionary_encode()
+        branches = nodes * len(edges) + edges.indices.to_numpy()
+        _, nodes, sizes = np.unique(branches, return_inverse=True, return_counts=True)
+        internal = sizes[nodes] > 1
+        leaves, nodes = leaves[internal], nodes[internal]
     return leaves, nodes
 
 
 def _build_subtrees(group: pa.Table, depth: int) -> Sequence:
     """Every leaf of a deep node but its first, with that first leaf as its source, and every leaf of a split node."""
-    paths = pa.array([zstandard.decompress(block)[:-1] for block in group["paths"].to_pylist()], pa.large_binary())
-    below, nodes = deep_nodes(pc.split_pattern(paths, b" ").flatten(), depth)
+    unpacked = map(zstandard.ZstdDecompressor().decompress, group["paths"].to_pylist())
+    below, nodes = deep_nodes(b"".join(unpacked), depth)
     leaves = unpack(group["block"], _LEAF)
-    split = leaves[leaves["split_node"] != 0]
     deep = leaves.take(below)
-    deep = deep.take(np.lexsort((deep["start"], deep["doc_id"], nodes)))
-    begins = changes(nodes)
-    later = ~begins & (deep["split_node"] == 0)
-    sources = np.concatenate([deep[begins][np.cumsum(begins)[later] - 1], split])
-    found = np.concatenate([deep[later], split])
-    columns = found["doc_id"], found["start"], sources["doc_id"], sources["start"], found["split_node"]
-    return [column.copy() for column in columns]
+    in_order = np.lexsort((deep["start"], deep["doc_id"]))
+    deep, nodes = deep.take(in_order), nodes[in_order]
+    firsts, places = np.full(len(leaves), len(deep)), np.arange(len(deep))
+    np.minimum.at(firsts, nodes, places)
+    later = np.flatnonzero((firsts[nodes] < places) & (deep["split_node"] == 0))
+    split = leaves[leaves["split_node"] != 0]
+    found, sources = (np.concatenate([deep.take(chosen), split]) for chosen in (later, firsts[nodes[later]]))
+    return found["doc_id"], found["start"], sources["doc_id"], sources["start"], found["split_node"]
 
 
 def _repeated_windows(documents: DataFrame, depth: int, group_size: int, store: Store) -> DataFrame:
@@ -211,7 +214,7 @@ def maximal_repeats(documents: DataFrame, min_words: int = 20, group_size: int =
         return stored(repeats.select("doc_id", "start", "end", "source_id", "source_start"), "repeats")
 
 
-def _without_words(text: bytes, spans: list | None) -> tuple:
+def _without_words(text: bytes, spans: Iterable[Span]) -> tuple:
     words = text.split()
     runs = merged(spans, len(words))
     kept = b" ".join(b" ".join(part) for part in between(words, runs) if part)
