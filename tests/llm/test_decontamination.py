@@ -50,6 +50,25 @@ def test_planted_passages(spark, part_bytes):
     assert all(0.75 <= match[2] < 1 for match in found if match[0] >= len(exact) + len(restyled))
 
 
+@pytest.mark.parametrize(("removed", "added"), [(1, ["other"]), (0, ["other"]), (1, []), (99, [])])
+def test_edited_and_cut_off_items_are_found_nearly_as_by_trying_every_window(removed, added):
+    chance, matching = random.Random(7), Matching()
+    items = [prose(chance, chance.randint(15, 60)).lower().replace(".", "") for _ in range(800)]
+    texts, expected = [], set()
+    for number, item in enumerate(items):
+        quoted = item.split()
+        length, at = len(quoted), chance.randrange(len(quoted))
+        quoted[at : at + removed] = added
+        texts.append(" ".join([prose(chance, 20), *quoted, prose(chance, 20)]))
+        words, wanted = texts[-1].lower().replace(".", "").encode().split(), matching.shingles(item.encode().split())
+        windows = (matching.shingles(words[start : start + length]) for start in range(len(words)))
+        if any(decontamination.weighted_jaccard(window, wanted) >= matching.min_similarity for window in windows):
+            expected.add((number, number))
+    index = decontamination.BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), matching)
+    found = {match[:2] for match in index.matches(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))}
+    assert len(expected) > 50 and found <= expected and len(found) >= 0.95 * len(expected)
+
+
 def test_the_job_flags_the_documents_that_quote_an_item(spark, corpus_dir):
     items = [row["text"] for row in table_rows(corpus_dir, "benchmark")]
     documents = table_rows(corpus_dir, "documents")
