@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,14 +40,13 @@ def read_ranks(vocabulary: str | None = None) -> dict[bytes, int]:
 def token_counter(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[str], int]:
     """A function that counts tokens. It splits a very long text by the pattern itself, which gives the same count."""
 
+    @cache
     def encoder(splitting: str) -> Callable[[str], list[int]]:
         return tiktoken.Encoding("given", pat_str=splitting, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
-    encode = encoder(pattern)
-
     def count(text: str) -> int:
         if len(text) < _LONG_TEXT:
-            return len(encode(text))
+            return len(encoder(pattern)(text))
         encode_piece = encoder("(?s).+")
         return sum(len(encode_piece(piece[0])) for piece in regex.finditer(pattern, text))
 
