@@ -70,7 +70,7 @@ class Zone:
     Attributes:
         schema: The stored columns. The last is text, and a stored line that isn't JSON is read into it.
         embed_json: Whether that last column holds one line of JSON, to be stored as JSON and not as a string.
-        row_bytes: The size of a large row, which sets how many rows a file takes.
+        row_bytes: The size of a large row, which sets how many rows a file takes. A larger row counts as several.
     """
 
     spark: SparkSession
@@ -165,7 +165,13 @@ class Zone:
         return self.spark.read.format("json").options(**_READ_OPTIONS).schema(self._stored_schema())
 
     def _lines(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self._line().alias("line"), *BATCH)
+        """Each row as a line, and after it a blank line for every further ``row_bytes`` that it fills.
+
+        Spark closes a file by its number of lines, so no file exceeds ``FILE_BYTES`` by more than its last row.
+        """
+        blanks = F.array_repeat(F.lit(""), (F.octet_length("line") / self.row_bytes).cast("int"))
+        lines = rows.select(self._line().alias("line"), *BATCH)
+        return lines.withColumn("line", F.explode(F.array_prepend(blanks, F.col("line"))))
 
     def _stored_schema(self) -> str:
         return f"{self.schema}, {_UNREADABLE} string, batch_date date, feed string"

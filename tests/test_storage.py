@@ -76,6 +76,17 @@ def test_full_pages_make_many_moderate_files(spark, tmp_path, monkeypatch):
     assert len(sizes) == 6 and max(sizes) < 2_000_000
 
 
+@pytest.mark.parametrize("make_zone", [raw_zone, curated_zone])
+def test_oversized_pages_close_their_files_sooner(spark, tmp_path, monkeypatch, make_zone):
+    monkeypatch.setattr(zones, "FILE_BYTES", 2_000_000)
+    pages = pages_frame(spark, *(json.dumps(["é" * size], ensure_ascii=False) for size in [500_000, 500_000, 9] * 7))
+    zone = make_zone(spark, str(tmp_path))
+    zone.write(pages.coalesce(1))
+    files = [gzip.decompress(file.read_bytes()).split() for file in tmp_path.rglob("*.gz")]
+    assert max(sum(map(len, lines[:-1])) for lines in files) < 2_000_000
+    assert_same_rows(zone.read().drop("source_file"), pages)
+
+
 def test_damaged_files_fail_a_read_unless_they_are_skipped(spark, tmp_path):
     zone = raw_zone(spark, str(tmp_path))
     zone.write(pages_frame(spark, "sound").union(pages_frame(spark, "elsewhere", feed="list-sold")))
