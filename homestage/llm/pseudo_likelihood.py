@@ -4,6 +4,9 @@ The score sums, over all words, the log-probability of the word given its neighb
 "Masked language model scoring"). Training is local SGD: the corpus is dealt into shards, each task trains a copy of
 the network on a shard, and the copies are averaged before the next shards start from the result. Every document is
 counted for the vocabulary and trained on.
+
+The network predicts a frequent word directly, and a rare one by its shape. The probability of a rare word is that of
+its shape times the word's share of the shape's occurrences, which is joined from a table of all the rare words.
 """
 
 from __future__ import annotations
@@ -14,18 +17,23 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestage.llm.arrays import find, mix, offsets_of, sums
 from homestage.llm.blocks import map_buckets
 from homestage.llm.corpus import Store, broadcast, id_and_text, read_documents, scratch_tables
-from homestage.llm.texts import Texts, chunks, map_chunks
+from homestage.llm.texts import Texts, chunks, lists, map_chunks
 from homestage.llm.window_network import WindowNetwork
+from homestage.runtime import stored
 
 _COPY_SCHEMA = "bucket bigint, examples bigint, weights binary"
 _COPIES_PER_TASK = 16
 _COUNT_CHUNK_BYTES = 1 << 21
+_SCORE_SCHEMA = "doc_id bigint, n_words bigint, log_likelihood double, rare array<bigint>"
+# Logarithms are added up as integers, so that a sum doesn't depend on the order in which its rows arrive.
+_UNITS_PER_NAT = 1 << 28
 
 
 @dataclass(frozen=True)
@@ -53,23 +61,28 @@ def _words(column: pa.Array, shapes: int) -> tuple[np.ndarray, np.ndarray, np.nd
 class Vocabulary:
     """Frequent words have tokens of their own. Any other has the token of its shape, which are the first ``shapes``.
 
-    ``log_shares`` spread each token's probability evenly over the distinct words that the corpus has for it.
+    A word that the corpus lacks gets the share of its shape that it would have if it were added once.
     """
 
     shapes: int
     hashes: np.ndarray
     tokens: np.ndarray
     counts: np.ndarray
-    log_shares: np.ndarray
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    @property
+    def unseen_log_shares(self) -> np.ndarray:
+        return -np.log1p(self.counts[: self.shapes])
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hash and the token of each word, and the words of each text."""
         hashes, tokens, counts = _words(column, self.shapes)
         found, places = find(self.hashes, hashes)
         tokens[found] = self.tokens[places]
-        return tokens, counts
+        return hashes, tokens, counts
 
 
-def _count_vocabulary(texts: DataFrame, size: int, store: Store) -> Vocabulary:
+def _count_vocabulary(texts: DataFrame, size: int, store: Store) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary, and each ``word`` without a token of its own with its ``gain`` in log-share on an unseen one."""
     shapes = max(1, size // 4)
 
     def count(chunk: pa.RecordBatch) -> Sequence:
@@ -83,30 +96,41 @@ def _count_vocabulary(texts: DataFrame, size: int, store: Store) -> Vocabulary:
     words = store(counted.groupBy("word", "shape").agg(F.sum("n").alias("n")))
     frequent = words.where("n > 1").orderBy(F.desc("n"), "word").limit(size - shapes).toArrow()
     hashes, own_shapes, own_counts = (column.to_numpy() for column in frequent.columns)
-    counts, distinct = np.zeros((2, size), np.int64)
-    for shape, *totals in words.groupBy("shape").agg(F.sum("n"), F.count("*")).collect():
-        counts[shape], distinct[shape] = totals
+    counts = np.zeros(size, np.int64)
+    for shape, total in words.groupBy("shape").agg(F.sum("n")).collect():
+        counts[shape] = total
     np.subtract.at(counts, own_shapes, own_counts)
-    np.subtract.at(distinct, own_shapes, 1)
     counts[shapes : shapes + len(hashes)] = own_counts
     order = np.argsort(hashes)
-    return Vocabulary(shapes, hashes[order], shapes + order, counts, -np.log1p(distinct))
+    vocabulary = Vocabulary(shapes, hashes[order], shapes + order, counts)
+
+    spark = texts.sparkSession
+    totals = spark.createDataFrame(pa.table({"shape": np.arange(shapes, dtype=np.int32), "total": counts[:shapes]}))
+    own = spark.createDataFrame([(word,) for word in hashes.tolist()], "word bigint")
+    rare = words.join(F.broadcast(own), "word", "left_anti").join(F.broadcast(totals), "shape")
+    gain = F.log(F.col("n") / F.col("total")) + F.log1p("total")
+    return vocabulary, rare.select("word", F.rint(gain * _UNITS_PER_NAT).cast("bigint").alias("gain"))
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network with its vocabulary. Its size is set by the network's shape, not by the corpus."""
+    """A trained network with its vocabulary. Only ``rare_words``, a table on shared storage, grows with the corpus."""
 
     network: WindowNetwork
     vocabulary: Vocabulary
     weights: np.ndarray
+    rare_words: DataFrame | None
+
+
+def _for_tasks(spark: SparkSession, model: MaskedModel) -> Broadcast[MaskedModel]:
+    return broadcast(spark, replace(model, rare_words=None))
 
 
 def _train_shard(shard: pa.Table, model: MaskedModel, training: Training, stage: int) -> Sequence:
     number = shard["bucket"][0].as_py()
     random, examples = np.random.default_rng([training.seed, stage, number]), []
     for chunk in chunks(shard.sort_by("text").to_batches()):
-        tokens, counts = model.vocabulary.encode(chunk["text"])
+        _, tokens, counts = model.vocabulary.encode(chunk["text"])
         masked = random.random(len(tokens)) < training.mask_rate
         examples.append((model.network.contexts(tokens, counts)[masked], tokens[masked]))
     contexts, tokens = map(np.concatenate, zip(*examples))
@@ -127,7 +151,7 @@ def _train_stage(texts: DataFrame, model: MaskedModel, training: Training, stage
     shards = max(1, math.ceil(model.vocabulary.counts.sum() / training.stages / training.shard_words))
     slot = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit(training.seed)), training.stages * shards)
     due = texts.where(slot % training.stages == stage).select(F.floor(slot / training.stages).alias("bucket"), "text")
-    shared = broadcast(texts.sparkSession, model)
+    shared = _for_tasks(texts.sparkSession, model)
     copies = map_buckets(due, lambda shard: _train_shard(shard, shared.value, training, stage), _COPY_SCHEMA)
     while shards > 1:
         copies = copies.withColumn("bucket", F.floor(F.col("bucket") / _COPIES_PER_TASK))
@@ -142,9 +166,9 @@ def fit_masked_model(
     """Train on every row. Shards are chosen by ``doc_id``, so the model doesn't depend on how the input is split."""
     texts = id_and_text(documents)
     with scratch_tables(documents.sparkSession) as store:
-        vocabulary = _count_vocabulary(texts, network.vocabulary, store)
+        vocabulary, rare_words = _count_vocabulary(texts, network.vocabulary, store)
         weights = network.initial_weights(vocabulary.counts, np.random.default_rng(training.seed))
-        model = MaskedModel(network, vocabulary, weights)
+        model = MaskedModel(network, vocabulary, weights, stored(rare_words, "rare-words"))
         for stage in range(training.stages):
             model = _train_stage(texts, model, training, stage)
     return model
@@ -155,15 +179,24 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
 
     A text without words, a null one too, has a log-likelihood of 0 and no perplexity.
     """
-    shared = broadcast(documents.sparkSession, model)
+    shared = _for_tasks(documents.sparkSession, model)
 
     def score(chunk: pa.RecordBatch) -> Sequence:
         network, vocabulary, weights = shared.value.network, shared.value.vocabulary, shared.value.weights
-        tokens, counts = vocabulary.encode(chunk["text"])
+        hashes, tokens, counts = vocabulary.encode(chunk["text"])
         each = network.log_probabilities(weights, network.contexts(tokens, counts), tokens)
-        return chunk["doc_id"], counts, sums(each + vocabulary.log_shares[tokens], offsets_of(counts), float)
+        rare, offsets = np.flatnonzero(tokens < vocabulary.shapes), offsets_of(counts)
+        each[rare] += vocabulary.unseen_log_shares[tokens[rare]]
+        return chunk["doc_id"], counts, sums(each, offsets, float), lists(hashes[rare], np.searchsorted(rare, offsets))
 
-    scores = map_chunks(id_and_text(documents), score, "doc_id bigint, n_words bigint, log_likelihood double")
+    with scratch_tables(documents.sparkSession) as store:
+        # Rows are numbered, since a ``doc_id`` may be null or repeated.
+        rows = map_chunks(id_and_text(documents), score, _SCORE_SCHEMA)
+        rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
+        seen = rows.select("row", F.explode("rare").alias("word")).join(model.rare_words, "word")
+        rows = rows.join(seen.groupBy("row").agg(F.sum("gain").alias("gain")), "row", "left").fillna({"gain": 0})
+        log_likelihood = F.col("log_likelihood") + F.col("gain") / _UNITS_PER_NAT
+        scores = stored(rows.select("doc_id", "n_words", log_likelihood.alias("log_likelihood")), "scores")
     return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 
 

@@ -3,13 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from homestage.llm.networks import zero_weights
 from homestage.llm.pseudo_likelihood import Training, fit_masked_model, language_model_scores, score_pseudo_likelihood
 from homestage.llm.window_network import WindowNetwork
 from tests.llm.support import ODD_TEXTS, by_id, corpus, words_of
-from tests.support.frames import table_rows
+from tests.support.frames import rows_of, table_rows
 
 TINY = WindowNetwork(reach=2, embedding=3, hidden=4, classes=3, class_size=4)
 
@@ -60,6 +61,24 @@ def test_held_out_text_scores_better_in_order_than_shuffled(spark):
     assert all(np.isfinite(row["log_likelihood"]) for row in found.values())
 
 
+def test_rare_words_share_their_shape_by_their_counts(spark):
+    # Made-up words: nine frequent ones take all the tokens, and the others begin and end alike.
+    counts = {"thaae": 80, "thbbe": 19, "thcce": 1}
+    texts = [f"word{n} " * 100 for n in range(9)] + [f"{word} " * count for word, count in counts.items()]
+    model = fit_masked_model(corpus(spark, texts), TINY, Training(stages=1))
+    shares = {"word0": 1, "thaae": 0.8, "thbbe": 0.19, "thcce": 0.01, "thzze": 1 / 101}
+    scored = [*shares, "thaae word0 thaae thzze thbbe"]
+    copies = [{"doc_id": doc_id, "text": scored[-1]} for doc_id in (5, None, None)]
+    rows = rows_of(score_pseudo_likelihood(corpus(spark, [*scored, *copies]), model))
+    found = {row["doc_id"]: row["log_likelihood"] for row in rows}
+    assert np.exp(found[1] - found[3]) == pytest.approx(80)
+    assert [row["log_likelihood"] for row in rows if row["n_words"] == 5] == [found[5]] * 4
+    for doc_id, text in enumerate(scored):
+        _, tokens, sizes = model.vocabulary.encode(pa.array([text]))
+        predicted = TINY.log_probabilities(model.weights, TINY.contexts(tokens, sizes), tokens)
+        assert found[doc_id] == pytest.approx(sum(predicted + np.log([shares[word] for word in text.split()])))
+
+
 def test_the_job_scores_every_word_and_sets_junk_apart(spark, corpus_dir):
     found = by_id(language_model_scores(spark, corpus_dir))
     sizes = {row["doc_id"]: len(words_of(row["text"])) for row in table_rows(corpus_dir, "documents")}
