@@ -38,11 +38,14 @@ _UNITS_PER_NAT = 1 << 28
 
 @dataclass(frozen=True)
 class Training:
-    """The corpus is trained on once, in ``stages`` parts. Each task masks ``mask_rate`` of about ``shard_words``."""
+    """The corpus is trained on once, in ``stages`` parts. Each task masks ``mask_rate`` of about ``shard_words``.
+
+    The network never sees the word that it predicts, so every word can be a target, and by default is.
+    """
 
     stages: int = 4
     shard_words: int = 1_000_000
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     steps_per_shard: int = 100
     learning_rate: float = 0.02
     seed: int = 0

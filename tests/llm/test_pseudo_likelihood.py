@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from homestage.llm import pseudo_likelihood
 from homestage.llm.networks import zero_weights
 from homestage.llm.pseudo_likelihood import Training, fit_masked_model, language_model_scores, score_pseudo_likelihood
 from homestage.llm.window_network import WindowNetwork
@@ -79,6 +80,19 @@ def test_rare_words_share_their_shape_by_their_counts(spark):
         assert found[doc_id] == pytest.approx(sum(predicted + np.log([shares[word] for word in text.split()])))
 
 
+def test_every_word_is_a_training_target(spark, monkeypatch):
+    map_buckets, examples = pseudo_likelihood.map_buckets, []
+
+    def counting(*arguments):
+        copies = map_buckets(*arguments)
+        examples.extend(row["examples"] for row in copies.collect())
+        return copies
+
+    monkeypatch.setattr(pseudo_likelihood, "map_buckets", counting)
+    fit_masked_model(corpus(spark, ["one two three four " * 25] * 10), TINY, Training(stages=2))
+    assert sum(examples) == 1000
+
+
 def test_the_job_scores_every_word_and_sets_junk_apart(spark, corpus_dir):
     found = by_id(language_model_scores(spark, corpus_dir))
     sizes = {row["doc_id"]: len(words_of(row["text"])) for row in table_rows(corpus_dir, "documents")}
