@@ -7,6 +7,9 @@ Fleet, "Fast search in Hamming space with multi-index hashing"). Candidates are
 
 Window sizes rise in steps of a quarter, so there are few however many lengths the items have. An item is indexed by
 all its windows of the largest size that fits, and a verbatim copy is therefore always at distance 0.
+
+Edits or a missing end can move a fingerprint beyond the radius. So the items' shingles are also looked up by their
+hashes, which finds every passage that holds enough of an item.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestage.llm.arrays import offsets_of, ranges
+from homestage.llm.arrays import changes, offsets_of, ranges, sliding, window_starts
 from homestage.llm.corpus import identified, read_documents, read_table, scratch_tables, without
 from homestage.llm.running_totals import totals_before
 from homestage.llm.texts import Texts, batch_maker, chunks
@@ -32,16 +35,18 @@ _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _MAX_WEIGHT = 8
 _MAX_WINDOW = 512
 _TILE = 8192
+_FILTER_MASK = (1 << 22) - 1
 _LETTERS_AND_DIGITS = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _MATCH_SCHEMA = "doc_id bigint, item_id bigint, similarity double, start_word bigint"
 
 
 @dataclass(frozen=True)
 class Matching:
-    """A passage matches an item if the weighted Jaccard similarity of their word shingles is ``min_similarity``.
+    """A passage no longer than an item matches if it holds ``min_similarity`` of the weight of the item's shingles.
 
-    A shingle weighs its length. Passages within ``radius`` bits of an item are examined; the time for that grows with
-    the radius and the number of items. The benchmark is broadcast in parts of ``part_bytes``, one pass for each.
+    A shingle weighs its length. Every passage with that weighted Jaccard similarity matches, and so does a partial
+    quote whose Jaccard similarity is lowered by the words around it. The time for looking up fingerprints grows with
+    ``radius`` and the number of items. The benchmark is broadcast in parts of ``part_bytes``, one pass for each.
     """
 
     shingle_words: int = 5
@@ -54,8 +59,12 @@ class Matching:
         return set(map(b" ".join, zip(*(words[at:] for at in range(width)))))
 
 
+def _weight(shingles: set[bytes]) -> int:
+    return sum(map(len, shingles))
+
+
 def weighted_jaccard(first: set[bytes], second: set[bytes]) -> float:
-    return sum(map(len, first & second)) / sum(map(len, first | second))
+    return _weight(first & second) / _weight(first | second)
 
 
 def window_size(words: int) -> int:
@@ -71,11 +80,16 @@ class Passages:
     def __init__(self, column: pa.Array):
         self.texts = Texts.of(pc.utf8_lower(column))
         self.words = self.texts.words(_LETTERS_AND_DIGITS)
-        self.rows = self.words.rows
+        self.rows, self.hashes = self.words.rows, self.texts.hashes(self.words)
 
     def between(self, start: int, end: int) -> list[bytes]:
         return self.texts.cut(self.words.starts[start:end], self.words.ends[start:end])
 
+    def shingle_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the hash of every ``width`` consecutive words of a text."""
+        starts, _ = window_starts(self.words.offsets, width)
+        return starts, sliding(self.hashes, width)[starts].view(np.int64)
+
     def fingerprints(self, sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield a size, the starts of some windows of that size inside a text, and their fingerprints.
 
@@ -85,7 +99,7 @@ class Passages:
         signs = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int16) - 1
         votes = (_MAX_WEIGHT + np.arange(_MAX_WEIGHT + 1)[:, None, None] * signs).astype(np.uint16).reshape(-1, 8)
         weights = np.minimum(self.words.ends - self.words.starts, _MAX_WEIGHT).astype(np.uint16)
-        ballots = self.texts.hashes(self.words).view(np.uint8).reshape(-1, 8) + 256 * weights[:, None]
+        ballots = self.hashes.view(np.uint8).reshape(-1, 8) + 256 * weights[:, None]
         for first in range(0, len(ballots), _TILE):
             tile = slice(first, first + _TILE + max(sizes, default=1) - 1)
             rows = self.rows[tile]
@@ -123,14 +137,45 @@ class HammingIndex:
         return asking[close], entries[close]
 
 
+class ShingleIndex:
+    """Finds the passages that may hold a given weight of an item's shingles. It misses no item that a text holds."""
+
+    def __init__(self, items: Passages, width: int):
+        starts, hashes = items.shingle_hashes(width)
+        order = np.argsort(hashes, kind="stable")
+        order = order[changes(hashes[order], items.rows[starts[order]])]
+        starts, before = starts[order], offsets_of(items.words.ends - items.words.starts + 1)
+        self.width, self.lengths = width, items.words.counts
+        self.hashes, self.items = hashes[order], items.rows[starts]
+        self.weights = before[starts + width] - before[starts] - 1
+        self.filter = np.zeros(_FILTER_MASK + 1, bool)
+        self.filter[hashes & _FILTER_MASK] = True
+
+    def candidates(self, passages: Passages, needed: np.ndarray) -> Iterable[tuple[int, int, int]]:
+        """Rows, items and starts. Moving a passage up to its first shared shingle loses none, so all start at one."""
+        starts, hashes = passages.shingle_hashes(self.width)
+        likely = np.flatnonzero(self.filter[hashes & _FILTER_MASK])
+        first, end = (np.searchsorted(self.hashes, hashes[likely], side) for side in ("left", "right"))
+        starts, entries = np.repeat(starts[likely], end - first), ranges(first, end - first)
+        order = np.argsort(self.items[entries], kind="stable")
+        starts, entries = starts[order], entries[order]
+        items, before = self.items[entries], offsets_of(self.weights[entries])
+        places = items * (len(passages.rows) + self.lengths.max(initial=0)) + starts
+        beyond = np.searchsorted(places, places + self.lengths[items] - self.width, "right")
+        enough = before[beyond] - before[:-1] >= needed[items]
+        return zip(passages.rows[starts[enough]].tolist(), items[enough].tolist(), starts[enough].tolist())
+
+
 class BenchmarkIndex:
-    """The items of one part of a benchmark, with a Hamming index for each window size."""
+    """The items of one part of a benchmark, with an index of their shingles and a Hamming index per window size."""
 
     def __init__(self, items: pa.Table, matching: Matching):
         passages = Passages(items["text"].combine_chunks())
         offsets = passages.words.offsets
         self.matching, self.ids, self.lengths = matching, items["item_id"].to_pylist(), passages.words.counts
         self.shingles = [matching.shingles(passages.between(start, end)) for start, end in zip(offsets, offsets[1:])]
+        self.weights = np.array([_weight(shingles) for shingles in self.shingles], np.int64)
+        self.shingle_index = ShingleIndex(passages, matching.shingle_words)
         sizes = np.array([window_size(length) for length in self.lengths], np.int64)
         windows: dict[int, list] = {size: [] for size in np.unique(sizes[self.lengths > 0]).tolist()}
         for size, starts, fingerprints in passages.fingerprints(list(windows)):
@@ -144,7 +189,7 @@ class BenchmarkIndex:
 
     def _candidates(self, passages: Passages) -> set[tuple[int, int, int]]:
         """Rows, items, and the words at which those items would start."""
-        found = set()
+        found = set(self.shingle_index.candidates(passages, np.floor(self.matching.min_similarity * self.weights)))
         for size, starts, fingerprints in passages.fingerprints(list(self.tables)):
             index, items, skipped = self.tables[size]
             asking, entries = index.near(fingerprints)
@@ -159,8 +204,9 @@ class BenchmarkIndex:
             so_far, (first, end) = best.get((row, item), (0, 0))[0], passages.words.offsets[row : row + 2]
             if so_far < 1:
                 words = passages.between(max(start, first), min(start + self.lengths[item], end))
-                similarity = weighted_jaccard(self.matching.shingles(words), self.shingles[item])
-                if similarity > so_far and similarity >= self.matching.min_similarity:
+                shingles, wanted = self.matching.shingles(words), self.shingles[item]
+                held = _weight(shingles & wanted) / self.weights[item]
+                if held >= self.matching.min_similarity and (similarity := weighted_jaccard(shingles, wanted)) > so_far:
                     best[row, item] = (similarity, max(start - first, 0))
         return [(chunk["doc_id"][row].as_py(), self.ids[item], *match) for (row, item), match in best.items()]
 
@@ -182,7 +228,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matc
     """Each ``doc_id`` and ``item_id`` that match, with the ``similarity`` and ``start_word`` of the best passage.
 
     Case and ASCII punctuation don't count. Items and documents without words match nothing, nor does a row without a
-    ``doc_id``. An item shorter than a shingle must occur exactly. Repeated rows and items count once.
+    ``doc_id``. An item shorter than a shingle must occur exactly. Repeated rows and items count once. The
+    ``similarity`` is the weighted Jaccard similarity, which for an edited or partial quote can be under the threshold.
     """
     valid = F.make_valid_utf8("text")
     texts = identified(documents).withColumn("text", valid)

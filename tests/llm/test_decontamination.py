@@ -51,7 +51,7 @@ def test_planted_passages(spark, part_bytes):
 
 
 @pytest.mark.parametrize(("removed", "added"), [(1, ["other"]), (0, ["other"]), (1, []), (99, [])])
-def test_edited_and_cut_off_items_are_found_nearly_as_by_trying_every_window(removed, added):
+def test_edited_and_cut_off_items_are_found_as_by_trying_every_window(removed, added):
     chance, matching = random.Random(7), Matching()
     items = [prose(chance, chance.randint(15, 60)).lower().replace(".", "") for _ in range(800)]
     texts, expected = [], set()
@@ -62,11 +62,23 @@ def test_edited_and_cut_off_items_are_found_nearly_as_by_trying_every_window(rem
         texts.append(" ".join([prose(chance, 20), *quoted, prose(chance, 20)]))
         words, wanted = texts[-1].lower().replace(".", "").encode().split(), matching.shingles(item.encode().split())
         windows = (matching.shingles(words[start : start + length]) for start in range(len(words)))
-        if any(decontamination.weighted_jaccard(window, wanted) >= matching.min_similarity for window in windows):
+        if max(sum(map(len, window & wanted)) for window in windows) >= matching.min_similarity * sum(map(len, wanted)):
             expected.add((number, number))
     index = decontamination.BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), matching)
     found = {match[:2] for match in index.matches(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))}
-    assert len(expected) > 50 and found <= expected and len(found) >= 0.95 * len(expected)
+    assert len(expected) > 50 and found == expected
+
+
+def test_a_quote_of_most_of_an_item_matches_whatever_surrounds_it():
+    # A made-up item, with its end or its start cut off, one word changed, or too little of it in one place.
+    item, other = [f"item{n:02}" for n in range(30)], [f"text{n:02}" for n in range(40)]
+    quotes = [item[:24], item[6:], [*item[:15], "edited", *item[16:]], item[:23], [*item[:17], *other, *item[13:]]]
+    texts = [" ".join([*other, *quote, *other]) for quote in quotes]
+    index = decontamination.BenchmarkIndex(pa.table({"item_id": [7], "text": [" ".join(item)]}), Matching())
+    found = index.matches(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))
+    assert [match[:3] for match in found] == [(0, 7, 20 / 32), (1, 7, 20 / 32), (2, 7, 21 / 31)]
+    for text in ODD_TEXTS:
+        assert index.matches(pa.record_batch({"doc_id": [0], "text": pa.array([text], pa.string())})) == []
 
 
 def test_the_job_flags_the_documents_that_quote_an_item(spark, corpus_dir):
