@@ -2,21 +2,30 @@
 
 A row costs the shuffle more bytes than such a record holds. A block stores its records byte by byte, first bytes
 first, which lets the shuffle's compression remove the high bytes of ids and positions.
+
+Senders and buckets both grow in number with the input, so blocks grow with its square until each holds one record.
+They are therefore packed and unpacked all at once, and a block costs no more than any other row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from homestage.llm.arrays import changes
-from homestage.llm.texts import batch_maker
+from homestage.llm.arrays import changes, offsets_of
+from homestage.llm.texts import Texts, batch_maker
 
 BLOCK_SCHEMA = "bucket bigint, block binary"
 
+# So many records stay in the processor's cache while their bytes are rearranged.
+_CACHED_RECORDS = 2048
+
+T = TypeVar("T")
+
 
 def records(layout: np.dtype, count: int, **fields: np.ndarray) -> np.ndarray:
     """``count`` records with the given fields; the others are zero."""
@@ -26,26 +35,63 @@ def records(layout: np.dtype, count: int, **fields: np.ndarray) -> np.ndarray:
     return made
 
 
-def by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct buckets, and the row numbers of each."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+def gathered(parts: Iterable[T], count: int, length: Callable[[T], int] = len) -> Iterator[list[T]]:
+    """Lists of neighboring parts that hold ``count`` records together, or in the end fewer."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += length(part)
+        if size >= count:
+            yield held
+            held, size = [], 0
+    if size:
+        yield held
+
+
+def concatenated(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Records of one layout, copied as bytes and not field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
+def by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct buckets, the row numbers bucket by bucket, and how many rows each bucket has."""
+    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    order = np.argsort(buckets, kind="stable")
     firsts = np.flatnonzero(changes(buckets[order]))
-    return buckets[order[firsts]].astype(np.int64), np.split(order, firsts)[1:]
+    return buckets[order[firsts]].astype(np.int64), order, np.diff(firsts, append=len(order))
+
+
+def _regrouped(data: bytes | np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Cut bytes into parts by the rows of the matrix ``sizes``, and join the parts again by its columns."""
+    parts = _binaries(data, sizes.ravel()).take(np.arange(sizes.size).reshape(sizes.shape).T.ravel())
+    return np.frombuffer(parts.buffers()[2] or b"", np.uint8, len(data))
+
+
+def _binaries(data: bytes | np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *map(pa.py_buffer, (offsets_of(sizes), data))])
 
 
-def pack(rows: np.ndarray) -> bytes:
-    return rows.view(np.uint8).reshape(len(rows), rows.itemsize).T.tobytes()
+def pack(rows: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """One block for each ``counts[i]`` consecutive records."""
+    planes = np.empty((rows.itemsize, len(rows)), np.uint8)
+    for first in range(0, len(rows), _CACHED_RECORDS):
+        part = slice(first, first + _CACHED_RECORDS)
+        planes[:, part] = rows[part].view(np.uint8).reshape(-1, rows.itemsize).T
+    return _binaries(_regrouped(planes.ravel(), np.tile(counts, (rows.itemsize, 1))), counts * rows.itemsize)
 
 
-def unpack(blocks: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    planes = [np.frombuffer(block, np.uint8).reshape(layout.itemsize, -1) for block in blocks.to_pylist()]
-    return np.concatenate([plane.T.ravel() for plane in planes]).view(layout)
+def unpack(blocks: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    """The records of all the blocks, in their order."""
+    packed = Texts.of(blocks.combine_chunks() if isinstance(blocks, pa.ChunkedArray) else blocks)
+    counts = np.diff(packed.offsets) // layout.itemsize
+    planes = _regrouped(packed.data, np.tile(counts, (layout.itemsize, 1)).T)
+    return planes.reshape(layout.itemsize, -1).T.flatten().view(layout)
 
 
 def deal(rows: np.ndarray, hashes: np.ndarray, buckets: int) -> Sequence:
     """The columns of ``BLOCK_SCHEMA`` for records that go to buckets by their hashes."""
-    numbers, members = by_bucket(hashes % np.uint64(buckets))
-    return numbers, [pack(rows.take(chosen)) for chosen in members]
+    numbers, order, counts = by_bucket(hashes % np.uint64(buckets))
+    return numbers, pack(rows.take(order), counts)
 
 
 def map_buckets(blocks: DataFrame, function: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:

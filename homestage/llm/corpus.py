@@ -11,6 +11,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homestage.functions.fingerprints import digest
+from homestage.operators.joins import lookup
 from homestage.runtime import spooled, spread
 
 SCHEMAS = {
@@ -44,12 +46,38 @@ def identified(documents: DataFrame, *more: Column | str) -> DataFrame:
     return id_and_text(documents, *more).where(F.col("doc_id").isNotNull())
 
 
-def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` the stored rows ``dropped`` lack. If those are few, no text is shuffled."""
-    ids = dropped.select("doc_id")
+def _by_ids(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    ids = listed.select("doc_id")
     if ids.count() <= _MOST_BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
+
+
+def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` the stored rows ``dropped`` lack. If those are few, no text is shuffled."""
+    return _by_ids(documents, dropped, "left_anti")
+
+
+def among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` the stored rows ``wanted`` have. If those are few, no text is shuffled."""
+    return _by_ids(documents, wanted, "left_semi")
+
+
+def set_copies_aside(documents: DataFrame, store: Store) -> tuple[DataFrame, int, DataFrame]:
+    """The documents without the later copies of a whole text, an upper bound of their bytes, and those copies.
+
+    A copy has its ``doc_id``, its ``size`` in bytes, and as ``original_id`` the least id whose text has the same
+    SHA-256. An id that comes with different texts is neither a copy nor an original.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = store(documents.select("doc_id", digest(text).alias("content"), F.octet_length(text).alias("size")))
+    contents = F.min("content").alias("content"), F.max("content").alias("last"), F.max("size").alias("size")
+    ids = rows.groupBy("doc_id").agg(*contents).where("content = last")
+    originals = ids.groupBy("content").agg(F.min("doc_id").alias("original_id"), F.count("*").alias("holders"))
+    copies = lookup(ids, originals.where("holders > 1"), ["content"], "inner").where("doc_id > original_id")
+    copies = store(copies.select("doc_id", "original_id", "size"))
+    size = rows.select("size").union(copies.select(-F.col("size"))).agg(F.sum("size")).first()[0]
+    return without(documents, copies), size or 0, copies
 
 
 def text_bytes(documents: DataFrame) -> int:

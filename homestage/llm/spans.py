@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homestage.functions.columns import quoted
-from homestage.llm.arrays import offsets_of
+from homestage.llm.arrays import changes, offsets_of
 from homestage.llm.texts import batch_maker
 
 Span = tuple[int, int]
@@ -17,6 +18,20 @@ Span = tuple[int, int]
 SPANS_TYPE = "array<struct<start int, end int>>"
 
 
+def fewer_spans(spans: DataFrame) -> DataFrame:
+    """``(doc_id, start, end)`` rows that cover the same, with overlapping ones joined where that takes no shuffle."""
+    schema = "doc_id bigint, start int, end int"
+    make = batch_maker(schema)
+
+    def joined(batch: pa.RecordBatch) -> pa.RecordBatch:
+        batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        doc_ids, starts, ends = (column.to_numpy() for column in batch.columns)
+        firsts = np.flatnonzero(changes(doc_ids) | (starts > np.roll(ends, 1)))
+        return make((doc_ids[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)))
+
+    return spans.select("doc_id", "start", "end").mapInArrow(lambda batches: map(joined, batches), schema)
+
+
 def spans_by_document(spans: DataFrame) -> DataFrame:
     """Gather ``(doc_id, start, end)`` rows. A document has at most one for each position of its text."""
     return spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

@@ -4,14 +4,16 @@ The suffix tree of a corpus is far too large for one machine, but the subtrees b
 apart. A prefix is lengthened until few enough suffixes start with it (Mansour et al., "ERA: efficient serial and
 parallel suffix tree construction for very long strings"). The tree's symbols are words, and it is built only as deep
 as the shortest repeat of interest. A longer repeat shows as a chain of deep nodes, one for each of its suffixes.
+A text that several documents hold enters the tree once, and its copies inherit what the tree finds in it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +23,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homestage.llm.anchors import Anchoring, shared_stretches
-from homestage.llm.arrays import find, mix, owners, sliding, window_starts
-from homestage.llm.blocks import BLOCK_SCHEMA, by_bucket, map_buckets, pack, records, unpack
+from homestage.llm.arrays import changes, find, mix, offsets_of, owners, sliding, window_starts
+from homestage.llm.blocks import (
+    BLOCK_SCHEMA,
+    by_bucket,
+    concatenated,
+    deal,
+    gathered,
+    map_buckets,
+    pack,
+    records,
+    unpack,
+)
 from homestage.llm.corpus import (
     Store,
+    among,
     broadcast,
     identified,
     read_documents,
     scratch_tables,
+    set_copies_aside,
     shuffle_partitions,
-    text_bytes,
 )
-from homestage.llm.spans import SPANS_TYPE, Span, between, cut_out, merged, spans_by_document
-from homestage.llm.texts import Texts, map_chunks
+from homestage.llm.spans import SPANS_TYPE, Span, between, cut_out, fewer_spans, merged, spans_by_document
+from homestage.llm.texts import WORD_PATTERN, Texts, batch_maker, chunks, map_chunks
+from homestage.operators.dedupe import keep_first
 from homestage.operators.joins import lookup, union_all
 from homestage.runtime import stored
 
@@ -43,10 +57,13 @@ _LEAST_FREQUENT_SHARE = 2**-20
 _WAVE_SIZE = 3
 _CHUNK_BYTES = 1 << 21
 _RANGE_GROWTH = 3
+# A task deals out, or chains, about so many leaves at a time.
+_HELD_LEAVES = 500_000
 
 # ``split_node`` names a deep node whose leaves are spread over several groups, and is 0 for all others.
 _LEAF = np.dtype([("doc_id", "i8"), ("start", "i4"), ("split_node", "i8")])
-_DEEP_LEAF_SCHEMA = "doc_id bigint, start int, source_id bigint, source_start int, split_node bigint"
+_DEEP_LEAF = np.dtype([*_LEAF.descr, ("source_id", "i8"), ("source_start", "i4")])
+_REPEAT_SCHEMA = "doc_id bigint, start int, end int, source_id bigint, source_start int"
 
 
 @dataclass(frozen=True)
@@ -81,36 +98,44 @@ def _cut_stretches(chunk: pa.RecordBatch, depth: int) -> Sequence:
     return list(zip(*rows))
 
 
-def _frequent_prefixes(stretches: DataFrame, plan: Broadcast[PrefixPlan], limit: int) -> np.ndarray:
-    """Lengthen the prefixes that are still frequent, and return those that start over ``limit`` suffixes."""
-
-    def count(chunk: pa.RecordBatch) -> Sequence:
-        texts, known = Texts.of(chunk["text"]), plan.value
-        words = texts.words()
-        hashes, (starts, _) = texts.hashes(words), window_starts(words.offsets, known.depth)
-        _, unplaced = known.prefixes(hashes, starts)
-        longer = sliding(hashes, known.length(len(known.frequent)))[starts[unplaced]]
-        return np.unique(longer.view(np.int64), return_counts=True)
-
-    counts = map_chunks(stretches.select("text"), count, "prefix bigint, suffixes bigint", _CHUNK_BYTES)
-    frequent = counts.groupBy("prefix").agg(F.sum("suffixes").alias("suffixes")).where(F.col("suffixes") > limit)
-    return np.sort(frequent.toArrow()["prefix"].to_numpy().view(np.uint64))
+def _common_prefixes(chunk: pa.RecordBatch, plan: PrefixPlan, levels: int, share: float) -> Sequence:
+    """The level, hash and count of each prefix that starts more than one, and more than ``share``, of the suffixes."""
+    texts = Texts.of(chunk["text"])
+    words = texts.words()
+    hashes, (starts, _) = texts.hashes(words), window_starts(words.offsets, plan.depth)
+    rare, found = max(1, share * len(starts)), []
+    for level in range(levels):
+        prefixes = sliding(hashes, plan.length(level))[starts]
+        distinct, counts = np.unique(prefixes, return_counts=True)
+        common, counts = distinct[counts > rare], counts[counts > rare]
+        found.append((np.full(len(common), level), common.view(np.int64), counts))
+        starts = starts[find(common, prefixes)[0]]
+    return [np.concatenate(column) for column in zip(*found)]
 
 
 def plan_prefixes(stretches: DataFrame, suffixes: int, depth: int, group_size: int) -> PrefixPlan:
-    """Double the length of frequent prefixes until each prefix fills at most a quarter of a group."""
-    spark = stretches.sparkSession
+    """Double the length of frequent prefixes until none fills much more than a quarter of a group.
+
+    One pass counts all lengths. A chunk reports no prefix that is rare in it, so a sum can fall short by about half
+    the limit. That bears on the sizes of the groups only: under any plan, equal windows meet in one node.
+    """
+    spark, levels = stretches.sparkSession, (depth - 1).bit_length() + 1
     plan = PrefixPlan(depth, max(shuffle_partitions(spark), math.ceil(suffixes / group_size)))
     limit = max(group_size // 4, int(suffixes * _LEAST_FREQUENT_SHARE))
-    while True:
-        frequent = _frequent_prefixes(stretches, broadcast(spark, plan), limit)
+    count = partial(_common_prefixes, plan=plan, levels=levels, share=limit / max(suffixes, 1) / 2)
+    counts = map_chunks(stretches.select("text"), count, "level int, prefix bigint, suffixes bigint", _CHUNK_BYTES)
+    totals = counts.groupBy("level", "prefix").agg(F.sum("suffixes").alias("suffixes"))
+    found = totals.where(F.col("suffixes") > limit).toArrow()
+    for level in range(levels):
+        frequent = np.sort(found["prefix"].to_numpy()[found["level"].to_numpy() == level].view(np.uint64))
         plan = replace(plan, frequent=(*plan.frequent, frequent))
-        if not len(frequent) or plan.length(len(plan.frequent) - 1) == depth:
-            return plan
+        if not len(frequent):
+            break
+    return plan
 
 
-def _deal_suffixes(chunk: pa.RecordBatch, plan: PrefixPlan, wave: int, waves: int) -> Sequence:
-    """The leaves and the first words of the suffixes whose groups belong to this wave, as one row per group."""
+def _due_suffixes(chunk: pa.RecordBatch, plan: PrefixPlan, wave: int, waves: int) -> tuple:
+    """The leaves, groups and byte ranges of the suffixes whose groups belong to this wave, and the chunk's bytes."""
     texts = Texts.of(chunk["text"])
     words = texts.words()
     starts, counts = window_starts(words.offsets, plan.depth)
@@ -123,11 +148,21 @@ def _deal_suffixes(chunk: pa.RecordBatch, plan: PrefixPlan, wave: int, waves: in
     groups = mix(prefixes) % np.uint64(plan.groups)
 
     due = np.flatnonzero(groups % np.uint64(waves) == wave)
-    leaves, begins, ends = leaves.take(due), words.starts[starts[due]], words.ends[starts[due] + plan.depth - 1] + 1
-    numbers, members = by_bucket(groups[due])
+    edges = np.column_stack([words.starts[starts[due]], words.ends[starts[due] + plan.depth - 1] + 1])
+    return leaves.take(due), groups[due], edges, texts.data
+
+
+def _deal_suffixes(batches: Iterable[pa.RecordBatch], plan: PrefixPlan, wave: int, waves: int) -> Iterator[Sequence]:
+    """The leaves and the first words of a wave's suffixes, as one row per group for many chunks together."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    paths = [compress(b"".join(texts.cut(begins[own], ends[own]))) for own in members]
-    return numbers, [pack(leaves.take(own)) for own in members], paths
+    parts = (_due_suffixes(chunk, plan, wave, waves) for chunk in chunks(batches))
+    for held in gathered(parts, _HELD_LEAVES, lambda part: len(part[0])):
+        leaves, groups, edges, data = zip(*held)
+        texts = Texts(b"".join(data), offsets_of([*map(len, data)]))
+        numbers, order, counts = by_bucket(np.concatenate(groups))
+        edges = np.concatenate([own + offset for own, offset in zip(edges, texts.offsets)]).take(order, axis=0)
+        paths = [compress(b"".join(texts.cut(*own.T))) for own in np.split(edges, np.cumsum(counts)[:-1])]
+        yield numbers, pack(concatenated(leaves).take(order), counts), paths
 
 
 def deep_nodes(paths: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,8 +186,11 @@ def deep_nodes(paths: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return leaves, nodes
 
 
-def _build_subtrees(group: pa.Table, depth: int) -> Sequence:
-    """Every leaf of a deep node but its first, with that first leaf as its source, and every leaf of a split node."""
+def _build_subtrees(group: pa.Table, depth: int, buckets: int) -> Sequence:
+    """Every leaf of a deep node but its first, with that first leaf as its source, and every leaf of a split node.
+
+    They are dealt to ``buckets`` by their documents.
+    """
     unpacked = map(zstandard.ZstdDecompressor().decompress, group["paths"].to_pylist())
     below, nodes = deep_nodes(b"".join(unpacked), depth)
     leaves = unpack(group["block"], _LEAF)
@@ -163,33 +201,79 @@ def _build_subtrees(group: pa.Table, depth: int) -> Sequence:
     np.minimum.at(firsts, nodes, places)
     later = np.flatnonzero((firsts[nodes] < places) & (deep["split_node"] == 0))
     split = leaves[leaves["split_node"] != 0]
-    found, sources = (np.concatenate([deep.take(chosen), split]) for chosen in (later, firsts[nodes[later]]))
-    return found["doc_id"], found["start"], sources["doc_id"], sources["start"], found["split_node"]
-
-
-def _repeated_windows(documents: DataFrame, depth: int, group_size: int, store: Store) -> DataFrame:
-    """Each place where ``depth`` words start that also start earlier, with the first such place as its source."""
-    pieces = identified(documents, F.lit(0).alias("base"))
-    size = text_bytes(pieces)
+    found, sources = (concatenated([deep.take(chosen), split]) for chosen in (later, firsts[nodes[later]]))
+    fields = {name: found[name] for name in _LEAF.names}
+    found = records(_DEEP_LEAF, len(found), **fields, source_id=sources["doc_id"], source_start=sources["start"])
+    return deal(found, mix(found["doc_id"]), buckets)
+
+
+def _split_sources(blocks: DataFrame) -> np.ndarray:
+    """The first leaf of each split node, sorted by node. There are no more than the plan has frequent prefixes."""
+    schema = "doc_id bigint, start int, split_node bigint"
+    make = batch_maker(schema)
+
+    def earliest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        leaves = unpack(batch["block"], _DEEP_LEAF)
+        leaves = leaves.take(np.flatnonzero(leaves["split_node"]))
+        leaves = leaves.take(np.lexsort((leaves["start"], leaves["doc_id"], leaves["split_node"])))
+        return make([leaves[name][changes(leaves["split_node"])] for name in _LEAF.names])
+
+    candidates = blocks.mapInArrow(lambda batches: map(earliest, batches), schema)
+    firsts = keep_first(candidates, ["split_node"], ["doc_id", "start"]).toArrow().sort_by("split_node")
+    return records(_LEAF, len(firsts), **{name: firsts[name].to_numpy() for name in _LEAF.names})
+
+
+def _chains(bucket: pa.Table, split_sources: np.ndarray, depth: int) -> Sequence:
+    """Join the deep leaves of whole documents into passages, as far as their sources follow each other too."""
+    leaves = unpack(bucket["block"], _DEEP_LEAF)
+    split, nodes = find(split_sources["split_node"], leaves["split_node"])
+    leaves["source_id"][split] = split_sources["doc_id"][nodes]
+    leaves["source_start"][split] = split_sources["start"][nodes]
+    order = np.lexsort((leaves["start"], leaves["doc_id"]))
+    later = (leaves["doc_id"] != leaves["source_id"]) | (leaves["start"] != leaves["source_start"])
+    leaves = leaves.take(order[later[order]])
+    doc_ids, starts, source_ids = leaves["doc_id"], leaves["start"], leaves["source_id"]
+    begins = changes(doc_ids, source_ids, starts - leaves["source_start"]) | (starts > np.roll(starts, 1) + 1)
+    firsts = np.flatnonzero(begins)
+    ends = np.maximum.reduceat(starts, firsts) + depth
+    return doc_ids[firsts], starts[firsts], ends, source_ids[firsts], leaves["source_start"][firsts]
+
+
+def _tree_repeats(documents: DataFrame, size: int, depth: int, group_size: int, store: Store) -> DataFrame:
+    """The maximal repeats of documents that have ``size`` bytes of text, read from their suffix tree."""
+    spark, pieces = documents.sparkSession, documents.withColumn("base", F.lit(0))
     shared = store(shared_stretches(pieces, size, Anchoring(depth, (depth + 1) // 2, by_words=True)))
     schema = "doc_id bigint, base int, suffixes int, text binary"
     stretches = store(map_chunks(pieces.join(shared, ["doc_id", "base"]), lambda c: _cut_stretches(c, depth), schema))
-    suffixes, stretch_bytes = stretches.agg(F.sum("suffixes"), F.sum(F.length("text"))).first()
+    suffixes, stretch_bytes = stretches.agg(F.sum("suffixes"), F.sum(F.length("text"))).fillna(0).first()
     waves = math.ceil(depth * stretch_bytes / (_WAVE_SIZE * size)) if stretch_bytes else 1
-    plan = broadcast(documents.sparkSession, plan_prefixes(stretches, suffixes or 0, depth, group_size))
+    plan = broadcast(spark, plan_prefixes(stretches, suffixes, depth, group_size))
+    buckets = max(shuffle_partitions(spark), suffixes // _HELD_LEAVES)
 
     def build(wave: int) -> DataFrame:
         schema = f"{BLOCK_SCHEMA}, paths binary"
-        groups = map_chunks(stretches, lambda c: _deal_suffixes(c, plan.value, wave, waves), schema, _CHUNK_BYTES)
-        return store(map_buckets(groups, lambda group: _build_subtrees(group, depth), _DEEP_LEAF_SCHEMA))
+        make = batch_maker(schema)
+        groups = stretches.mapInArrow(lambda rows: map(make, _deal_suffixes(rows, plan.value, wave, waves)), schema)
+        return store(map_buckets(groups, lambda group: _build_subtrees(group, depth, buckets), BLOCK_SCHEMA))
 
     leaves = union_all(map(build, range(waves)))
-    if len(plan.value.frequent[-1]):
-        split = leaves.where("split_node != 0").drop("source_id", "source_start")
-        first = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start")))
-        sources = split.groupBy("split_node").agg(first.alias("first")).select("split_node", "first.*")
-        leaves = leaves.where("split_node = 0").unionByName(lookup(split, sources, ["split_node"]))
-    return leaves.where("doc_id != source_id OR start != source_start").drop("split_node")
+    sources = broadcast(spark, _split_sources(leaves) if len(plan.value.frequent[-1]) else records(_LEAF, 0))
+    return store(map_buckets(leaves, lambda bucket: _chains(bucket, sources.value, depth), _REPEAT_SCHEMA))
+
+
+def _inherited_repeats(documents: DataFrame, copies: DataFrame, repeats: DataFrame, depth: int) -> DataFrame:
+    """The maximal repeats of copies: those of their original, and between them the passages that it has first."""
+    originals = copies.selectExpr("original_id AS doc_id").distinct()
+    windows = F.regexp_count("text", F.lit(WORD_PATTERN)) - depth + 1
+    text_ends = among(documents, originals).select("doc_id", windows.alias("start")).distinct()
+    marks = repeats.join(originals, "doc_id", "left_semi").unionByName(text_ends, allowMissingColumns=True)
+    free = F.lag("end", default=depth - 1).over(Window.partitionBy("doc_id").orderBy("start")) - depth + 1
+    both = f"stack(2, start, end, source_id, source_start, free, start + {depth - 1}, doc_id, free)"
+    passages = marks.withColumn("free", free).selectExpr(
+        "doc_id AS original_id", f"{both} AS (start, end, source_id, source_start)"
+    )
+    whole = passages.where(F.col("end") - F.col("start") >= depth)
+    return lookup(copies, whole, ["original_id"], "inner").select(repeats.columns)
 
 
 def maximal_repeats(documents: DataFrame, min_words: int = 20, group_size: int = 100_000) -> DataFrame:
@@ -202,16 +286,11 @@ def maximal_repeats(documents: DataFrame, min_words: int = 20, group_size: int =
     """
     if min_words < 1 or group_size < 1:
         raise ValueError("min_words and group_size must be positive")
+    documents = identified(documents)
     with scratch_tables(documents.sparkSession) as store:
-        windows = _repeated_windows(documents, min_words, group_size, store)
-        number = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("start"))
-        chains = windows.withColumns({"run": F.col("start") - number, "shift": F.expr("start - source_start")})
-        repeats = chains.groupBy("doc_id", "source_id", "run", "shift").agg(
-            F.min("start").alias("start"),
-            (F.max("start") + min_words).alias("end"),
-            F.min("source_start").alias("source_start"),
-        )
-        return stored(repeats.select("doc_id", "start", "end", "source_id", "source_start"), "repeats")
+        distinct, size, copies = set_copies_aside(documents, store)
+        repeats = _tree_repeats(distinct, size, min_words, group_size, store)
+        return stored(repeats.union(_inherited_repeats(documents, copies, repeats, min_words)), "repeats")
 
 
 def _without_words(text: bytes, spans: Iterable[Span]) -> tuple:
@@ -229,7 +308,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 20, group_si
     Adds ``n_words``, ``n_removed``, the word ranges ``removed``, and ``kept_sha256`` of the kept words joined by
     spaces, in place of any columns of these names. Copies of a row don't count as repeats of each other.
     """
-    spans = spans_by_document(maximal_repeats(documents, min_words, group_size))
+    spans = spans_by_document(fewer_spans(maximal_repeats(documents, min_words, group_size)))
     schema = f"text string, n_words bigint, n_removed bigint, kept_sha256 string, removed {SPANS_TYPE}"
     return cut_out(documents, spans, _without_words, schema)
 

@@ -5,9 +5,10 @@ import random
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from homestage.llm import suffix_trees
+from homestage.llm import blocks, suffix_trees
 from homestage.llm.arrays import window_starts
 from homestage.llm.texts import Texts
 from tests.llm.support import by_id, corpus, prose, repetitive_texts, words_of
@@ -46,6 +47,51 @@ def test_a_repeat_is_reported_once_at_full_length_with_its_source(spark):
     assert tuples(suffix_trees.maximal_repeats(documents)) == [(2, 3, 63, -5, 2)]
 
 
+@pytest.mark.parametrize("width, group_size", [(20, 100_000), (4, 100)])
+def test_copies_stay_out_of_the_tree_and_get_exact_sources(spark, monkeypatch, width, group_size):
+    texts, anchored, anchor = repetitive_texts(width), [], suffix_trees.shared_stretches
+
+    def watched(pieces, *arguments):
+        anchored.extend(row.text or "" for row in pieces.collect())
+        return anchor(pieces, *arguments)
+
+    firsts, expected = {}, []
+    for doc_id, words in enumerate(map(words_of, texts)):
+        following = None
+        for at in range(len(words) - width + 1):
+            source = firsts.setdefault(tuple(words[at : at + width]), (doc_id, at))
+            if source == following:
+                expected[-1][2] += 1
+            elif source != (doc_id, at):
+                expected.append([doc_id, at, at + width, *source])
+            following = None if source == (doc_id, at) else (source[0], source[1] + 1)
+
+    monkeypatch.setattr(suffix_trees, "shared_stretches", watched)
+    found = suffix_trees.maximal_repeats(corpus(spark, texts), width, group_size)
+    assert tuples(found) == sorted(map(tuple, expected), key=repr)
+    assert sorted(anchored) == sorted({text or "" for text in texts})
+
+
+def test_many_chunks_share_one_block_per_group():
+    text = "".join(f"w{number} " for number in range(119)).encode()
+    batches = [pa.record_batch({"doc_id": [doc_id], "base": [0], "text": [text]}) for doc_id in range(30)]
+    plan = suffix_trees.PrefixPlan(depth=20, groups=4, frequent=(np.zeros(0, np.uint64),))
+    [(groups, leaves, paths)] = suffix_trees._deal_suffixes(batches, plan, wave=0, waves=1)
+    assert groups.tolist() == [0, 1, 2, 3] and len(paths) == 4
+    assert len(blocks.unpack(leaves, suffix_trees._LEAF)) == 30 * 100
+
+
+@pytest.mark.parametrize("count, buckets", [(0, 3), (1, 3), (5000, 3), (5000, 70_000)])
+def test_blocks_return_their_records(count, buckets):
+    rows = blocks.records(np.dtype([("key", "u8"), ("odd", "?")]), count, key=np.arange(count) ** 3)
+    rows["odd"] = rows["key"] % 2
+    numbers, packed = blocks.deal(rows, rows["key"], buckets)
+    in_order = rows[np.argsort(rows["key"] % buckets, kind="stable")]
+    assert blocks.unpack(packed, rows.dtype).tolist() == in_order.tolist()
+    later = in_order[np.isin(in_order["key"] % buckets, numbers[1:])]
+    assert blocks.unpack(packed[1:], rows.dtype).tolist() == later.tolist()
+
+
 def test_frequent_prefixes_are_lengthened_until_they_fit(spark):
     text = b"".join(b"of the w%d " % number for number in range(1000))
     plan = suffix_trees.plan_prefixes(frame(spark, "text binary", [(text,)]), 3000, depth=20, group_size=400)
