@@ -1,6 +1,6 @@
 """Find the stretches of a corpus in which a repeat can lie, so that only those need to be indexed.
 
-The anchor of a window is the least hash among the shorter grams inside it (Schleimer, Wilkerson and Aiken,
+The anchor of a window is the gram of least hash among the shorter grams inside it (Schleimer, Wilkerson and Aiken,
 "Winnowing"). Equal windows have equal anchors and neighboring windows mostly share theirs. So few anchors are
 shuffled, and a window whose anchor occurs once is certainly no repeat. Hash collisions only add stretches.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from homestage.llm.arrays import changes, find, in_long_runs, mix, owners, sliding, window_starts
-from homestage.llm.blocks import BLOCK_SCHEMA, deal, map_buckets, records, unpack
+from homestage.llm.blocks import BLOCK_SCHEMA, concatenated, deal, gathered, map_buckets, records, unpack
 from homestage.llm.corpus import shuffle_partitions
 from homestage.llm.texts import Texts, batch_maker, chunks, lists
 
@@ -23,6 +23,9 @@ CROWD = 256
 _COMMON = 16
 _BUCKET_ANCHORS = 500_000
 _CHUNK_BYTES = 1 << 17
+# Grams of bytes are ordered by a multiplicative hash so short that it fits 32 bits together with a place in a chunk.
+_RANK_BITS = 14
+_RANK_MULTIPLIER = 0x9E3779B1
 
 # ``windows`` consecutive windows with one key, from ``start`` on in the piece that begins at ``base`` of a document.
 _RUN = np.dtype([("key", "u8"), ("doc_id", "i8"), ("base", "i4"), ("start", "i4"), ("windows", "i4"), ("crowded", "?")])
@@ -48,32 +51,54 @@ class Anchoring:
 
     def runs(self, chunk: pa.RecordBatch) -> np.ndarray:
         """All windows of the chunk, as runs with the anchor for a key."""
-        texts, seed = Texts.of(chunk["text"]), np.uint64(self.seed)
-        if self.by_words:
-            words = texts.words()
-            grams, offsets = sliding(texts.hashes(words) + seed, self.gram), words.offsets
-        else:
-            covered = min(8, self.gram)
-            units = mix((texts.octets() << np.uint64(64 - 8 * covered)) + seed)
-            grams, offsets = sliding(units, self.gram, covered=covered), texts.offsets
-        starts, counts = window_starts(offsets, self.window)
-        anchors, rows = sliding(grams, self.window - self.gram + 1, np.minimum)[starts], owners(counts)
-        begins = changes(anchors, rows)
-        if self.by_words:
-            # Periodic text never changes its anchor, and must show as several occurrences of it.
-            begins |= grams[starts + self.window - self.gram] == anchors
-        firsts = np.flatnonzero(begins)
-        rows = rows[firsts]
+        texts = Texts.of(chunk["text"])
+        anchors, rows, starts, windows = self._word_runs(texts) if self.by_words else self._byte_runs(texts)
         return records(
             _RUN,
-            len(firsts),
-            key=mix(anchors[firsts]),
+            len(rows),
+            key=anchors,
             doc_id=chunk["doc_id"].to_numpy()[rows],
             base=chunk["base"].to_numpy()[rows],
-            start=starts[firsts] - offsets[rows],
-            windows=np.diff(firsts, append=len(starts)),
+            start=starts,
+            windows=windows,
         )
 
+    def _word_runs(self, texts: Texts) -> tuple[np.ndarray, ...]:
+        words = texts.words()
+        grams = sliding(texts.hashes(words) + np.uint64(self.seed), self.gram)
+        starts, counts = window_starts(words.offsets, self.window)
+        anchors, rows = sliding(grams, self.window - self.gram + 1, np.minimum)[starts], owners(counts)
+        # Periodic text never changes its anchor, and must show as several occurrences of it.
+        firsts = np.flatnonzero(changes(anchors, rows) | (grams[starts + self.window - self.gram] == anchors))
+        rows = rows[firsts]
+        return mix(anchors[firsts]), rows, starts[firsts] - words.offsets[rows], np.diff(firsts, append=len(starts))
+
+    def _byte_runs(self, texts: Texts) -> tuple[np.ndarray, ...]:
+        """Grams are ranked by their first four bytes, the leftmost winning a tie, and only winners are hashed whole."""
+        size, offsets = len(texts.data), texts.offsets
+        place_bits = max(size.bit_length(), 32 - _RANK_BITS)
+        kind = np.uint32 if place_bits + _RANK_BITS == 32 else np.uint64
+        multiplier = np.uint32((_RANK_MULTIPLIER << 8 * max(0, 4 - self.gram)) % 2**32)
+        ranks = np.ndarray(size, "<u4", texts.data + bytes(4), strides=1) * multiplier >> 32 - _RANK_BITS
+        ranks = ranks.astype(kind, copy=False) << place_bits | np.arange(size, dtype=kind)
+        least = sliding(ranks, self.window - self.gram + 1, np.minimum)
+
+        ends = np.maximum(offsets[1:] - self.window + 1, offsets[:-1])
+        begins = np.zeros(size + 1, bool)
+        begins[: len(least)] = changes(least)
+        begins[offsets] = begins[ends] = True
+        edges = np.flatnonzero(begins)
+        rows = owners(np.diff(np.searchsorted(edges, offsets)))
+        whole = np.flatnonzero(edges[:-1] < ends[rows])
+        rows, starts, windows = rows[whole], edges[whole], np.diff(edges)[whole]
+
+        octets, places = texts.octets(), (least[starts] & (1 << place_bits) - 1).astype(np.int64)
+        anchors = mix((octets[places] << 8 * max(0, 8 - self.gram)) + np.uint64(self.seed))
+        for skipped in range(8, self.gram, 8):
+            anchors = mix(anchors + octets[places + min(skipped, self.gram - 8)])
+        firsts = np.flatnonzero(changes(anchors, rows))
+        return anchors[firsts], rows[firsts], (starts - offsets[rows])[firsts], np.add.reduceat(windows, firsts)
+
 
 def _first_of_run(begins: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)[np.cumsum(begins) - 1]
@@ -98,23 +123,18 @@ def _salt_hot_anchors(runs: np.ndarray, unsalted: int, crowd: int) -> np.ndarray
     return runs
 
 
-def _gathered(parts: Iterable[np.ndarray], count: int) -> Iterator[np.ndarray]:
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part)
-        if size >= count:
-            yield np.concatenate(held)
-            held, size = [], 0
-    if size:
-        yield np.concatenate(held)
+def _may_repeat(keys: np.ndarray) -> np.ndarray:
+    """Which keys share their high bits with another. The low bits carry the row numbers through a plain sort."""
+    bits = len(keys).bit_length()
+    ordered = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    repeated = np.zeros(len(keys), bool)
+    repeated[ordered[in_long_runs(changes(ordered >> bits))] & (1 << bits) - 1] = True
+    return repeated
 
 
 def _shared_runs(runs: np.ndarray, anchoring: Anchoring, crowd: int) -> np.ndarray:
     """The runs of one bucket whose anchor repeats; those of bytes with their family for a key."""
-    order = np.argsort(runs["key"])
-    repeated = in_long_runs(changes(runs["key"][order])) | runs["crowded"][order]
-    runs = runs.take(order[repeated])
+    runs = runs.take(np.flatnonzero(_may_repeat(runs["key"]) | runs["crowded"]))
     if anchoring.by_words:
         return runs
     runs = _split_crowds(runs, crowd, crowd)
@@ -159,8 +179,8 @@ def shared_stretches(pieces: DataFrame, text_bytes: int, anchoring: Anchoring, c
     make = batch_maker(BLOCK_SCHEMA)
 
     def by_anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in _gathered(map(anchoring.runs, chunks(batches, _CHUNK_BYTES)), _BUCKET_ANCHORS):
-            runs = _salt_hot_anchors(runs, unsalted, crowd)
+        for held in gathered(map(anchoring.runs, chunks(batches, _CHUNK_BYTES)), _BUCKET_ANCHORS):
+            runs = _salt_hot_anchors(concatenated(held), unsalted, crowd)
             yield make(deal(runs, runs["key"], buckets))
 
     def by_document(table: pa.Table) -> Sequence:

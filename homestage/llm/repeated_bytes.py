@@ -3,7 +3,8 @@
 Spark brings the stretches that share anchors together as families. In each family the earliest document is indexed
 and the later ones are streamed through the index; a matching statistic of ``min_bytes`` marks a repeat. A window that
 the earliest document lacks may still repeat among the later ones. Such windows form a much smaller corpus, which is
-treated in the same way, now anchored by whole windows, until nothing is undecided.
+treated in the same way, now anchored by whole windows, until nothing is undecided. Of documents with one text
+only the first takes part, and of a family's equal stretches only one is streamed.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestage.llm.anchors import CROWD, Anchoring, shared_stretches
-from homestage.llm.arrays import changes, owners, window_starts
-from homestage.llm.corpus import identified, read_documents, scratch_tables, text_bytes
+from homestage.llm.arrays import changes, offsets_of, owners, ranges, window_starts
+from homestage.llm.corpus import identified, read_documents, scratch_tables, set_copies_aside, text_bytes
 from homestage.llm.run_length_index import RunLengthIndex
 from homestage.llm.spans import SPANS_TYPE, Span, between, cut_out, merged, spans_by_document
 from homestage.llm.texts import Texts, map_chunks
@@ -37,23 +38,30 @@ def _match_families(chunk: pa.RecordBatch, width: int) -> Sequence:
     families = np.cumsum(begins) - 1
     later = doc_ids > doc_ids[begins][families]
     index = RunLengthIndex(Texts.of(chunk["text"].filter(~later)), families[~later])
-    patterns = Texts.of(chunk["text"].filter(later))
-    statistics = index.matching_statistics(patterns, families[later], width)
-
-    texts = Texts.of(chunk["text"])
+    contents = chunk["text"].dictionary_encode("encode").indices.to_numpy()
+    kinds = (families * len(chunk) + contents) * 2 + later
+    _, distinct, kinds = np.unique(kinds, return_index=True, return_inverse=True)
+    stretches, streamed = chunk["text"].take(distinct), later[distinct]
+    patterns = Texts.of(stretches.filter(streamed))
+    statistics = index.matching_statistics(patterns, families[distinct[streamed]], width)
+
+    texts = Texts.of(stretches)
     starts, counts = window_starts(texts.offsets, width)
-    rows = owners(counts)
+    kind = owners(counts)
     repeated = np.zeros(len(starts), bool)
-    repeated[later[rows]] = statistics[window_starts(patterns.offsets, width)[0]] >= width
-    firsts = np.flatnonzero(changes(rows, repeated))
+    repeated[streamed[kind]] = statistics[window_starts(patterns.offsets, width)[0]] >= width
+    firsts = np.flatnonzero(changes(kind, repeated))
     sizes = np.diff(firsts, append=len(starts)) + width - 1
-    # The earliest document of a crowded family has yet to meet those of the crowd's other families.
-    reported = (later | chunk["crowded"].to_numpy(zero_copy_only=False))[rows[firsts]]
-    firsts, sizes = firsts[reported], sizes[reported]
-    rows, starts, repeated = rows[firsts], starts[firsts], repeated[firsts]
-    places = chunk["base"].to_numpy()[rows] + starts - texts.offsets[rows]
+    kind, starts, repeated = kind[firsts], starts[firsts], repeated[firsts]
     undecided = pa.array(texts.cut(starts, starts + sizes * ~repeated), pa.binary(), mask=repeated)
-    return doc_ids[rows], places, places + sizes, undecided
+
+    # The earliest document of a crowded family has yet to meet those of the crowd's other families.
+    reported = later | chunk["crowded"].to_numpy(zero_copy_only=False)
+    verdicts = np.bincount(kind, minlength=len(distinct))
+    counts = verdicts[kinds] * reported
+    rows, due = owners(counts), ranges(offsets_of(verdicts)[kinds], counts)
+    places = chunk["base"].to_numpy()[rows] + (starts - texts.offsets[kind])[due]
+    return doc_ids[rows], places, places + sizes[due], undecided.take(due)
 
 
 def _verdicts(pieces: DataFrame, shared: DataFrame, width: int) -> DataFrame:
@@ -72,16 +80,19 @@ def repeated_byte_spans(documents: DataFrame, min_bytes: int = 50, crowd: int =
     """
     if min_bytes < 1 or crowd < 2:
         raise ValueError("min_bytes must be positive and crowd at least 2")
-    pieces = identified(documents, F.lit(0).alias("base")).withColumn("text", F.col("text").cast("binary"))
-    size, gram, passes = text_bytes(pieces), max(1, min_bytes * 16 // 25), []
     with scratch_tables(documents.sparkSession) as store:
+        distinct, size, copies = set_copies_aside(identified(documents), store)
+        pieces = distinct.select("doc_id", F.col("text").cast("binary"), F.lit(0).alias("base"))
+        gram, passes = max(1, min_bytes * 16 // 25), []
         while size or not passes:
             anchoring = Anchoring(min_bytes, gram, by_words=False, seed=len(passes))
             shared = store(shared_stretches(pieces, size, anchoring, crowd))
             passes.append(store(_verdicts(pieces, shared, min_bytes)))
             pieces = passes[-1].where("text IS NOT NULL").select("doc_id", "text", F.col("start").alias("base"))
             size, gram = text_bytes(pieces), min_bytes
-        return stored(spans_by_document(union_all(passes).where("text IS NULL")), "spans")
+        matched = union_all(passes).where("text IS NULL").drop("text")
+        copied = copies.where(F.col("size") >= min_bytes).selectExpr("doc_id", "0 AS start", "size AS end")
+        return stored(spans_by_document(matched.unionByName(copied)), "spans")
 
 
 def _without_bytes(text: bytes, spans: Iterable[Span]) -> tuple:

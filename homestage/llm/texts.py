@@ -19,6 +19,8 @@ WORD_BYTES = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 
 # Small enough for the arrays made from one chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
+# Sorted rows are gathered for so many chunks at a time, so that few chunks are short.
+_CHUNKS_HELD = 8
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -84,16 +86,20 @@ class Texts:
         return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """The same sorted rows, in batches that don't end inside a run of one ``key``."""
-    rest = []
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows, in batches of about ``size`` bytes or more that don't end inside a run of one ``key``."""
+    held, added = [], 0
     for batch in batches:
-        batch = pa.concat_batches([*rest, batch])
-        last = np.flatnonzero(changes(batch[key].to_numpy()))[-1]
-        rest = [batch.slice(last)]
-        if last:
-            yield batch.slice(0, last)
-    yield from rest
+        held.append(batch)
+        added += batch.nbytes
+        if added >= size:
+            rows = pa.concat_batches(held)
+            last = np.flatnonzero(changes(rows[key].to_numpy()))[-1]
+            held, added = [rows.slice(last)], 0
+            if last:
+                yield rows.slice(0, last)
+    if held:
+        yield pa.concat_batches(held)
 
 
 def chunks(
@@ -101,7 +107,7 @@ def chunks(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``size`` bytes of ``text``. Neighbors that are equal in ``together`` stay together."""
     batches = (batch for batch in batches if batch.num_rows)
-    for batch in _whole_groups(batches, together) if together else batches:
+    for batch in _whole_groups(batches, together, _CHUNKS_HELD * size) if together else batches:
         before = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
         allowed = np.flatnonzero(changes(batch[together].to_numpy())) if together else np.arange(batch.num_rows)
         cuts = [*allowed[changes(before[allowed] // size)], batch.num_rows]

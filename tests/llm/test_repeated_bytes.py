@@ -9,6 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from homestage.llm import repeated_bytes
+from homestage.llm.anchors import Anchoring
 from homestage.llm.repeated_bytes import remove_repeated_bytes, suffix_array_dedup
 from homestage.llm.run_length_index import RunLengthIndex, suffix_array
 from homestage.llm.texts import Texts
@@ -73,6 +75,50 @@ def test_against_brute_force(spark, width, crowd):
     assert_same_rows(found, expected_rows(dict(enumerate(texts)), width))
 
 
+def test_equal_stretches_of_a_family_are_streamed_once(monkeypatch):
+    streamed, statistics = [], RunLengthIndex.matching_statistics
+
+    def watched(index, patterns, *arguments):
+        streamed.append(patterns.data)
+        return statistics(index, patterns, *arguments)
+
+    monkeypatch.setattr(RunLengthIndex, "matching_statistics", watched)
+    texts = [b"abcdef", *[b"abcdxy"] * 99]
+    rows = [{"family": 1, "doc_id": n, "crowded": False, "base": n, "text": text} for n, text in enumerate(texts)]
+    *places, undecided = repeated_bytes._match_families(pa.RecordBatch.from_pylist(rows), 3)
+    expected = [row for n in range(1, 100) for row in [(n, n, n + 4, None), (n, n + 2, n + 6, b"cdxy")]]
+    assert list(zip(*places, undecided.to_pylist())) == expected
+    assert streamed == [b"abcdxy"]
+
+
+def test_copies_of_a_text_are_removed_without_being_anchored(spark, monkeypatch):
+    anchored, anchor = set(), repeated_bytes.shared_stretches
+
+    def watched(pieces, *arguments):
+        anchored.update(row.doc_id for row in pieces.collect())
+        return anchor(pieces, *arguments)
+
+    monkeypatch.setattr(repeated_bytes, "shared_stretches", watched)
+    texts = ["é" * 25, "é" * 25, "y" * 49, "y" * 49, f"a{'é' * 25}b"]
+    found = by_id(remove_repeated_bytes(corpus(spark, texts)))
+    assert [found[doc_id]["n_removed"] for doc_id in range(5)] == [0, 50, 0, 0, 50]
+    assert anchored == {0, 2, 4}
+
+
+@settings(deadline=None, max_examples=40)
+@given(st.lists(STRINGS, min_size=1, max_size=5), st.integers(1, 12), st.integers(0, 6))
+def test_equal_windows_have_one_anchor_in_chunks_of_any_size(texts, gram, more):
+    width, anchors = gram + more, {}
+    for before in b"", random.Random(0).randbytes(1 << 18):
+        columns = {"doc_id": range(-1, len(texts)), "base": [0] * (len(texts) + 1), "text": [before, *texts]}
+        runs, places = Anchoring(width, gram, by_words=False).runs(pa.record_batch(columns)), []
+        for key, doc_id, _, start, windows, _ in runs[runs["doc_id"] >= 0].tolist():
+            for at in range(start, start + windows):
+                places.append((doc_id, at))
+                assert anchors.setdefault(texts[doc_id][at : at + width], key) == key
+        assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - width + 1)]
+
+
 def test_a_cut_inside_a_character_leaves_valid_text(spark):
     passage = "x" * 60
     first = {"doc_id": 0, "text": f"{passage}é"}
