@@ -14,7 +14,7 @@ from homestage.operators.dedupe import keep_first
 from homestage.operators.graph import linked_groups, token
 from homestage.operators.joins import lookup, null_safe_join
 from homestage.plans.warehouse import Warehouse
-from homestage.runtime import checkpoint, work_folder
+from homestage.runtime import checkpoint, stored, work_folder
 from homestage.sources.datasets import read_tables
 
 # Four decimals of a degree are about ten meters.
@@ -129,7 +129,7 @@ def match_addresses(addresses: DataFrame, properties: DataFrame) -> DataFrame:
     - 'unmatched': it has no row, and a match would be a guess.
     """
     uses = properties.select("address_id", "property_id").distinct()
-    places = checkpoint(_places(checkpoint(_standardized(addresses)), uses))
+    places = checkpoint(_places(stored(_standardized(addresses), "standard-addresses"), uses))
     unused = places.join(uses.select("address_id").distinct(), "address_id", "left_anti").select("address_id")
     keys = uses.unionByName(unused, allowMissingColumns=True)
 

@@ -73,7 +73,8 @@ def linked_groups(holdings: DataFrame, max_holders: int | None = None) -> DataFr
     token links nothing, nor does one with more than ``max_holders`` holders. The holders of a token are
     tied to the least of them, not to each other, so the edges grow linearly.
     """
-    held = checkpoint(holdings.select("node", "token").distinct())
+    # Spark estimates exploded tokens at the size of their source, and would broadcast a checkpoint of them whole.
+    held = stored(holdings.select("node", "token").distinct(), "holdings")
     tokens = held.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("holders"))
     shared = tokens.where(F.col("holders").between(2, max_holders) if max_holders else F.col("holders") >= 2)
     spokes = lookup(held, shared, ["token"], "inner").where(F.col("node") != F.col("hub"))

@@ -15,9 +15,35 @@ from homestage.matching.addresses import (
 from homestage.matching.agents import agent_identity, group_people
 from homestage.matching.homes import relistings_by_photos
 from homestage.model.tables import ADDRESSES, AGENTS
+from homestage.operators import graph
 from homestage.runtime import checkpoint
 from homestage.sources.datasets import read_tables
-from tests.support.frames import assert_same_rows, frame, listing, listings_frame, rows_of, sql_rows, tuples
+from tests.support.frames import (
+    assert_same_rows,
+    final_plan,
+    frame,
+    listing,
+    listings_frame,
+    rows_of,
+    settings,
+    sql_rows,
+    tuples,
+)
+
+
+def test_many_tokens_made_from_a_small_table_are_not_broadcast(spark, monkeypatch):
+    plans, components = [], graph.connected_components
+
+    def watched(edges):
+        plans.append(final_plan(edges))
+        return components(edges)
+
+    monkeypatch.setattr(graph, "connected_components", watched)
+    tokens = "explode(transform(sequence(1, 200), n -> sha(concat(id div 2, '-', n)))) AS token"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        groups = graph.linked_groups(spark.range(200).selectExpr("id AS node", tokens))
+        assert sorted(tuples(groups)) == [(node, node // 2 * 2, 2) for node in range(200)]
+    assert "Broadcast" not in plans[0]
 
 
 def test_relistings_by_photos(spark, data_dir):
