@@ -16,6 +16,7 @@ from homestage.functions.columns import ColumnOrName, quoted
 from homestage.operators.dedupe import keep_last
 from homestage.operators.joins import union_all, upsert, upsert_changes
 from homestage.operators.normalize import conform, parse_schema
+from homestage.runtime import written
 from homestage.sources.folders import Folder
 
 _SNAPSHOT = "snapshot"
@@ -124,9 +125,13 @@ class KeyedTable:
         others, which are left to the storage's expiry rules.
         """
         if len(versions := self.versions()) > 1:
-            sizes = [size for name in versions for size in Folder(self.spark, f"{self.path}/{name}").data_files()]
-            table, files = self.as_stored(), min(len(sizes), math.ceil(sum(sizes) / _COMPACT_FILE_BYTES))
-            table.replace(table.read(versions).coalesce(files))
+            most = sum(len(Folder(self.spark, f"{self.path}/{name}").data_files()) for name in versions)
+            table = self.as_stored()
+            with Folder(self.spark, self.path).temporary_child() as scratch:
+                # Coalescing the upsert itself would leave its whole shuffle and sort to those few tasks.
+                rows = written(table.read(versions), f"{scratch.path}/rows")
+                files = min(most, math.ceil(sum(scratch.data_files()) / _COMPACT_FILE_BYTES))
+                table.replace(rows.coalesce(files))
         return [path for path in self.superseded() if not Folder(self.spark, path).remove_if_own()]
 
     def register(self, database: str, name: str) -> None:

@@ -20,7 +20,7 @@ from homestage.sources.catalog import merge_into_catalog
 from homestage.sources.folders import Folder
 from homestage.sources.tables import KeyedTable
 from homestage.sources.zones import curated_zone, raw_zone
-from tests.support.frames import DAY, assert_same_rows, frame, pages_frame, settings, tuples
+from tests.support.frames import DAY, assert_same_rows, final_plan, frame, pages_frame, settings, tuples
 
 NEXT_DAY = date(2024, 4, 2)
 SCHEMA = "a string, b int, value int"
@@ -117,6 +117,23 @@ def test_a_table_equals_a_dictionary_through_merges_and_a_compaction(spark, tabl
     assert tuples(table.read()) == sorted(model.values(), key=repr)
 
 
+def test_the_few_tasks_that_write_compact_files_neither_join_nor_sort(spark, table, monkeypatch):
+    plans, write = [], KeyedTable.replace
+
+    def watched(self, rows):
+        plans.append(final_plan(rows))
+        write(self, rows)
+
+    for value in 1, 2, 3:
+        table.merge(frame(spark, SCHEMA, [("x", 1, value), ("y", value, value)]))
+    monkeypatch.setattr(KeyedTable, "replace", watched)
+    table.compact()
+    [plan] = plans
+    assert "Coalesce 1" in plan and not any(step in plan for step in ("Exchange", "Join", "Sort"))
+    assert tuples(table.read()) == [("x", 1, 3), ("y", 1, 1), ("y", 2, 2), ("y", 3, 3)]
+    assert len(Folder(spark, table.path).data_files()) == 1
+
+
 def test_compaction_removes_no_write_of_another_run(spark, table, tmp_path):
     for value in 1, 2:
         table.merge(frame(spark, SCHEMA, [("x", 1, value)]))
