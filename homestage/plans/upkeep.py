@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -96,30 +97,41 @@ def fill_added_columns(
         return table.merge(filled)
 
 
+def hashed_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A 128-bit hash of each ``key``, and a 64-bit hash of the ``row`` to tell the versions of one key apart."""
+    key, row = digest(row_json(keys)), digest(row_json(rows.columns))
+    return rows.select(F.substring(key, 1, 16).alias("key"), F.substring(row, 1, 8).alias("row"))
+
+
 def merge_registered_tables(spark: SparkSession, data_dir: str, starts: Sequence[date] = MONTH_STARTS) -> DataFrame:
-    """Register a copy of the warehouse once, load the listings month by month, and count through the names."""
+    """Register a copy of the warehouse once, load the listings month by month, and count through the names.
+
+    A name is read once per load. Only hashes of the keys and rows are kept to compare the next load with.
+    """
     warehouse, database = seeded_warehouse(spark, data_dir, work_folder(spark, "served")), f"staging_{uuid.uuid4().hex}"
     warehouse.register(database)
+    scratch = ExitStack()
 
     def served(entity: Entity) -> DataFrame:
         rows = spark.table(f"{database}.{quoted(entity.name)}")
-        return rows.select(*entity.keys, row_of(entity.columns).alias("row"))
+        return scratch.enter_context(spooled(hashed_rows(rows, entity.keys)))
 
     def compare(entity: Entity, before: DataFrame) -> tuple[DataFrame, DataFrame]:
         after = served(entity)
-        counts = null_safe_join(after, before.withColumnRenamed("row", "old"), entity.keys, "left").select(
+        counts = after.join(before.withColumnRenamed("row", "old").hint("merge"), "key", "left").select(
             F.lit(entity.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.col("row") != F.col("old")).alias("changed"),
         )
         return after, checkpoint(counts)
 
-    loads, tables = [], run_together(spark, *(partial(served, entity) for entity in warehouse.entities))
-    for listings in in_periods(read_listings(spark, data_dir), starts):
-        merges = warehouse.load(listings, NUMBERED_LISTINGS.precedence())
-        comparisons = (partial(compare, entity, before) for entity, before in zip(warehouse.entities, tables))
-        tables, counts = zip(*run_together(spark, *comparisons))
-        loads.append((merges, union_all(counts)))
+    with scratch:
+        loads, tables = [], run_together(spark, *(partial(served, entity) for entity in warehouse.entities))
+        for listings in in_periods(read_listings(spark, data_dir), starts):
+            merges = warehouse.load(listings, NUMBERED_LISTINGS.precedence())
+            comparisons = (partial(compare, entity, before) for entity, before in zip(warehouse.entities, tables))
+            tables, counts = zip(*run_together(spark, *comparisons))
+            loads.append((merges, union_all(counts)))
     reports = (
         counts.join(merge_report(merges), "table_name").withColumn("load_no", F.lit(number))
         for number, (merges, counts) in enumerate(loads, start=1)

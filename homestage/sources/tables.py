@@ -149,9 +149,9 @@ class KeyedTable:
                 self._define_view(database, name)
 
     def _define_view(self, database: str, name: str) -> None:
-        """State ``read`` in SQL over the files that make up the table now."""
+        """State ``read`` in SQL over the table's current files: the rows whose key no later write has."""
         declared, root = self._columns(), Folder(self.spark, self.path).uri()
-        names, keys = ", ".join(map(quoted, declared)), list(map(quoted, self.keys))
+        keys = list(map(quoted, self.keys))
 
         def scan(version: str | None) -> str:
             stored = self._columns(version) if version else {}
@@ -159,16 +159,17 @@ class KeyedTable:
             source = f"FROM parquet.{quoted(f'{root}/{version}')}" if version else "WHERE false"
             return f"SELECT {', '.join(values)} {source}"
 
-        rows, *changes = map(scan, self.versions() or [None])
-        if changes:
-            numbered = " UNION ALL ".join(f"SELECT *, {n} AS _version FROM ({each})" for n, each in enumerate(changes))
+        *older, rows = map(scan, self.versions() or [None])
+        if older:
+            numbered = [f"SELECT *, {n} AS _version FROM ({each})" for n, each in enumerate([*older, rows])]
+            # An anti join would be pushed into the union, and shuffle the later keys again for each older write.
             rows = f"""
-                WITH changes AS ({numbered})
-                SELECT * FROM ({rows}) old
-                LEFT ANTI JOIN changes new ON {" AND ".join(f"old.{key} <=> new.{key}" for key in keys)}
-                UNION ALL
-                SELECT latest.*
-                FROM (SELECT max_by(struct({names}), _version) AS latest FROM changes GROUP BY {", ".join(keys)})
+                SELECT {", ".join(f"old.{quoted(column)}" for column in declared)}
+                FROM ({" UNION ALL ".join(numbered[:-1])}) old
+                LEFT JOIN ({" UNION ALL ".join(numbered[1:])}) new
+                ON {" AND ".join(f"old.{key} <=> new.{key}" for key in keys)} AND new._version > old._version
+                WHERE new._version IS NULL
+                UNION ALL {rows}
             """
         self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {rows}")
 

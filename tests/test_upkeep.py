@@ -1,6 +1,7 @@
 """Serving, compacting and widening tables, and repairing the quarantine. Mistyped values are made up for the tests."""
 
 import json
+import uuid
 from collections import Counter
 from functools import cache
 
@@ -11,12 +12,14 @@ from homestage.model.tables import PROPERTIES, TABLES
 from homestage.operators.normalize import parse_schema
 from homestage.plans import repair, upkeep
 from homestage.plans.records import record_zone, separate_malformed
+from homestage.sources.tables import KeyedTable
 from homestage.sources.zones import Zone, quarantine_zone
 from homestage.statements import self_contained
 from tests.support import plain_pages as plain
 from tests.support.frames import (
     assert_same_rows,
     envelope,
+    final_plan,
     frame,
     listing,
     pages_frame,
@@ -55,6 +58,27 @@ def test_merge_registered_tables(spark, awkward_dir):
     assert_same_rows(upkeep.merge_registered_tables(spark, awkward_dir), monthly_loads(awkward_dir))
 
 
+def test_a_registered_name_shuffles_only_the_columns_asked_for(spark, tmp_path):
+    schema, database = "id int, payload string", f"served_{uuid.uuid4().hex}"
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"])
+    for ids, payload in ([None, 1, 2, 3], "a"), ([None, 2, 4, 5], "b"), ([None, 3, 5, 6], "c"):
+        table.merge(frame(spark, schema, [(key, payload) for key in ids]))
+    spark.sql(f"CREATE DATABASE {database}")
+    table.register(database, "items")
+    served = spark.table(f"{database}.items")
+    assert tuples(served) == [(1, "a"), (2, "b"), (3, "c"), (4, "b"), (5, "c"), (6, "c"), (None, "c")]
+    assert "payload" not in final_plan(served.select("id"))
+
+
+def test_hashed_rows_are_short_and_differ_as_the_rows_do(spark):
+    values = [(0.0, []), (-0.0, []), (float("nan"), []), (float("nan"), []), (None, []), (None, None), (None, [None])]
+    values += [(None, ["a,b"]), (None, ["a", "b"]), (None, ["x" * 10_000])]
+    rows = frame(spark, "id int, size double, tags array<string>", [(None, *value) for value in values])
+    keys, hashes = zip(*upkeep.hashed_rows(rows, ["id"]).collect())
+    assert [hashes.index(value) for value in hashes] == [0, 0, 2, 2, 4, 5, 6, 7, 8, 9]
+    assert all(key == keys[0] and len(key + value) == 24 for key, value in zip(keys, hashes))
+
+
 def test_compact_warehouse(spark, awkward_dir):
     sizes = {(row["table_name"], row["load_no"]): row["row_count"] for row in monthly_loads(awkward_dir)}
     report = rows_of(upkeep.compact_warehouse(spark, awkward_dir))
