@@ -58,6 +58,28 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, places[found]
 
 
+class HashFinder:
+    """``find`` for a sorted table of signed 64-bit hashes, where the leading bits of most keys tell their place."""
+
+    def __init__(self, table: np.ndarray):
+        bits = len(table).bit_length() + 2
+        self.size, self.shift, self.middle = len(table), 64 - bits, 1 << bits - 1
+        self.table = np.append(table, np.iinfo(np.int64).max)
+        self.starts = offsets_of(np.bincount(self._slots(table), minlength=1 << bits)).astype(np.int32)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> self.shift) + self.middle
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the ``keys`` that the table holds, and where it holds those."""
+        places = self.starts.take(self._slots(keys)).astype(np.intp)
+        places += self.table.take(places) < keys
+        further = np.flatnonzero(self.table.take(places) < keys)
+        places[further] = np.searchsorted(self.table, keys[further])
+        found = np.flatnonzero((self.table.take(places) == keys) & (places < self.size))
+        return found, places[found]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit integers."""
     mixed = values.astype(np.uint64)

@@ -25,10 +25,15 @@ class Adam:
     def __init__(self, weights: np.ndarray):
         self.weights, self.steps = weights, 0
         self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
+        self._spares = np.empty_like(weights), np.empty_like(weights)
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.001 * (gradient * gradient - self.square)
+        move, scale = self._spares
+        np.subtract(gradient, self.mean, out=move)
+        self.mean += np.multiply(move, 0.1, out=move)
+        np.subtract(np.multiply(gradient, gradient, out=move), self.square, out=move)
+        self.square += np.multiply(move, 0.001, out=move)
         corrected = rate * math.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
-        self.weights -= corrected * self.mean / (np.sqrt(self.square) + 1e-6)
+        np.add(np.sqrt(self.square, out=scale), 1e-6, out=scale)
+        self.weights -= np.divide(np.multiply(self.mean, corrected, out=move), scale, out=move)

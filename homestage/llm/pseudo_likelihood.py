@@ -6,13 +6,14 @@ the network on a shard, and the copies are averaged before the next shards start
 counted for the vocabulary and trained on.
 
 The network predicts a frequent word directly, and a rare one by its shape. The probability of a rare word is that of
-its shape times the word's share of the shape's occurrences, which is joined from a table of all the rare words.
+its shape times the word's share of the shape's occurrences, which comes from a table of all the rare words. The
+tasks hold a bounded number of its most frequent words, and all others are joined.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -21,17 +22,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestage.llm.arrays import find, mix, offsets_of, sums
-from homestage.llm.blocks import map_buckets
+from homestage.llm.arrays import HashFinder, mix, offsets_of, sums
+from homestage.llm.blocks import gathered, map_buckets
 from homestage.llm.corpus import Store, broadcast, id_and_text, read_documents, scratch_tables
-from homestage.llm.texts import Texts, chunks, lists, map_chunks
+from homestage.llm.texts import Texts, batch_maker, chunks, lists, map_chunks
 from homestage.llm.window_network import WindowNetwork
 from homestage.runtime import stored
 
 _COPY_SCHEMA = "bucket bigint, examples bigint, weights binary"
 _COPIES_PER_TASK = 16
-_COUNT_CHUNK_BYTES = 1 << 21
-_SCORE_SCHEMA = "doc_id bigint, n_words bigint, log_likelihood double, rare array<bigint>"
+_COUNT_SCHEMA = "word bigint, shape int, n bigint"
+_WORDS_COUNTED_TOGETHER = 1_000_000
+_SCORE_SCHEMA = "doc_id bigint, n_words bigint, log_likelihood double, gain bigint, rare array<bigint>"
+# A rare word is broadcast if at least one in so many rare occurrences is its own. That bounds the table at 33 MB.
+_MOST_BROADCAST_WORDS = 1_000_000
 # Logarithms are added up as integers, so that a sum doesn't depend on the order in which its rows arrive.
 _UNITS_PER_NAT = 1 << 28
 
@@ -68,7 +72,7 @@ class Vocabulary:
     """
 
     shapes: int
-    hashes: np.ndarray
+    hashes: HashFinder
     tokens: np.ndarray
     counts: np.ndarray
 
@@ -79,23 +83,26 @@ class Vocabulary:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hash and the token of each word, and the words of each text."""
         hashes, tokens, counts = _words(column, self.shapes)
-        found, places = find(self.hashes, hashes)
+        found, places = self.hashes.find(hashes)
         tokens[found] = self.tokens[places]
         return hashes, tokens, counts
 
 
 def _count_vocabulary(texts: DataFrame, size: int, store: Store) -> tuple[Vocabulary, DataFrame]:
-    """The vocabulary, and each ``word`` without a token of its own with its ``gain`` in log-share on an unseen one."""
+    """The vocabulary, and each rare ``word`` with its count ``n`` and its ``gain`` in log-share on an unseen one."""
     shapes = max(1, size // 4)
-
-    def count(chunk: pa.RecordBatch) -> Sequence:
-        hashes, own_shapes, _ = _words(chunk["text"], shapes)
-        coded = pa.array(hashes).dictionary_encode()
-        codes, shape_of = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int32)
-        shape_of[codes] = own_shapes
-        return coded.dictionary, shape_of, np.bincount(codes)
-
-    counted = map_chunks(texts.select("text"), count, "word bigint, shape int, n bigint", _COUNT_CHUNK_BYTES)
+    make = batch_maker(_COUNT_SCHEMA)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (_words(chunk["text"], shapes)[:2] for chunk in chunks(batches))
+        for held in gathered(parts, _WORDS_COUNTED_TOGETHER, lambda part: len(part[0])):
+            hashes, own_shapes = map(np.concatenate, zip(*held))
+            coded = pa.array(hashes).dictionary_encode()
+            codes, shape_of = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int32)
+            shape_of[codes] = own_shapes
+            yield make([coded.dictionary, shape_of, np.bincount(codes)])
+
+    counted = texts.select("text").mapInArrow(count, _COUNT_SCHEMA)
     words = store(counted.groupBy("word", "shape").agg(F.sum("n").alias("n")))
     frequent = words.where("n > 1").orderBy(F.desc("n"), "word").limit(size - shapes).toArrow()
     hashes, own_shapes, own_counts = (column.to_numpy() for column in frequent.columns)
@@ -105,14 +112,14 @@ def _count_vocabulary(texts: DataFrame, size: int, store: Store) -> tuple[Vocabu
     np.subtract.at(counts, own_shapes, own_counts)
     counts[shapes : shapes + len(hashes)] = own_counts
     order = np.argsort(hashes)
-    vocabulary = Vocabulary(shapes, hashes[order], shapes + order, counts)
+    vocabulary = Vocabulary(shapes, HashFinder(hashes[order]), shapes + order, counts)
 
     spark = texts.sparkSession
     totals = spark.createDataFrame(pa.table({"shape": np.arange(shapes, dtype=np.int32), "total": counts[:shapes]}))
     own = spark.createDataFrame([(word,) for word in hashes.tolist()], "word bigint")
     rare = words.join(F.broadcast(own), "word", "left_anti").join(F.broadcast(totals), "shape")
     gain = F.log(F.col("n") / F.col("total")) + F.log1p("total")
-    return vocabulary, rare.select("word", F.rint(gain * _UNITS_PER_NAT).cast("bigint").alias("gain"))
+    return vocabulary, rare.select("word", "n", F.rint(gain * _UNITS_PER_NAT).cast("bigint").alias("gain"))
 
 
 @dataclass(frozen=True)
@@ -134,11 +141,12 @@ def _train_shard(shard: pa.Table, model: MaskedModel, training: Training, stage:
     random, examples = np.random.default_rng([training.seed, stage, number]), []
     for chunk in chunks(shard.sort_by("text").to_batches()):
         _, tokens, counts = model.vocabulary.encode(chunk["text"])
-        masked = random.random(len(tokens)) < training.mask_rate
-        examples.append((model.network.contexts(tokens, counts)[masked], tokens[masked]))
+        masked = np.flatnonzero(random.random(len(tokens)) < training.mask_rate)
+        examples.append((model.network.contexts(tokens, counts).take(masked, axis=0), tokens[masked]))
     contexts, tokens = map(np.concatenate, zip(*examples))
     order, rate = random.permutation(len(tokens)), training.learning_rate / math.sqrt(stage + 1)
-    weights = model.network.trained(model.weights, contexts[order], tokens[order], training.steps_per_shard, rate)
+    contexts, tokens = contexts.take(order, axis=0), tokens[order]
+    weights = model.network.trained(model.weights, contexts, tokens, training.steps_per_shard, rate)
     return [number], [len(tokens)], [weights.tobytes()]
 
 
@@ -177,12 +185,30 @@ def fit_masked_model(
     return model
 
 
+def _frequent_gains(model: MaskedModel) -> tuple[HashFinder, np.ndarray]:
+    """The most frequent of the rare words, which would be most of the rows of a join, and their gains."""
+    occurrences = int(model.vocabulary.counts[: model.vocabulary.shapes].sum())
+    least = max(2, math.ceil(occurrences / _MOST_BROADCAST_WORDS))
+    words = model.rare_words.where(F.col("n") >= least).select("word", "gain").toArrow().sort_by("word")
+    return HashFinder(words["word"].to_numpy()), words["gain"].to_numpy()
+
+
+def _known_gains(
+    hashes: np.ndarray, offsets: np.ndarray, known: HashFinder, gains: np.ndarray
+) -> tuple[np.ndarray, pa.ListArray]:
+    """For each text, the sum of the gains of its known words, and the list of its other words."""
+    found, places = known.find(hashes)
+    found_offsets = np.searchsorted(found, offsets)
+    return sums(gains[places], found_offsets), lists(np.delete(hashes, found), offsets - found_offsets)
+
+
 def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """For each row its ``doc_id``, ``n_words``, ``log_likelihood`` in nats and ``pseudo_perplexity``.
 
     A text without words, a null one too, has a log-likelihood of 0 and no perplexity.
     """
     shared = _for_tasks(documents.sparkSession, model)
+    frequent = broadcast(documents.sparkSession, _frequent_gains(model))
 
     def score(chunk: pa.RecordBatch) -> Sequence:
         network, vocabulary, weights = shared.value.network, shared.value.vocabulary, shared.value.weights
@@ -190,15 +216,16 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
         each = network.log_probabilities(weights, network.contexts(tokens, counts), tokens)
         rare, offsets = np.flatnonzero(tokens < vocabulary.shapes), offsets_of(counts)
         each[rare] += vocabulary.unseen_log_shares[tokens[rare]]
-        return chunk["doc_id"], counts, sums(each, offsets, float), lists(hashes[rare], np.searchsorted(rare, offsets))
+        gains, others = _known_gains(hashes[rare], np.searchsorted(rare, offsets), *frequent.value)
+        return chunk["doc_id"], counts, sums(each, offsets, float), gains, others
 
     with scratch_tables(documents.sparkSession) as store:
         # Rows are numbered, since a ``doc_id`` may be null or repeated.
         rows = map_chunks(id_and_text(documents), score, _SCORE_SCHEMA)
         rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
         seen = rows.select("row", F.explode("rare").alias("word")).join(model.rare_words, "word")
-        rows = rows.join(seen.groupBy("row").agg(F.sum("gain").alias("gain")), "row", "left").fillna({"gain": 0})
-        log_likelihood = F.col("log_likelihood") + F.col("gain") / _UNITS_PER_NAT
+        rows = rows.join(seen.groupBy("row").agg(F.sum("gain").alias("joined")), "row", "left").fillna({"joined": 0})
+        log_likelihood = F.col("log_likelihood") + (F.col("gain") + F.col("joined")) / _UNITS_PER_NAT
         scores = stored(rows.select("doc_id", "n_words", log_likelihood.alias("log_likelihood")), "scores")
     return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 

@@ -16,6 +16,21 @@ from homestage.llm.networks import Adam, Shapes, layers, zero_weights
 
 _SLICE = 2048
 
+# Arrays with a row per example that every batch writes over. New ones would cost a page fault every few rows.
+Workspace = dict[str, np.ndarray]
+
+
+def _affine(rows: np.ndarray, matrix: np.ndarray, bias: np.ndarray, out: np.ndarray) -> np.ndarray:
+    return np.add(np.matmul(rows, matrix, out=out), bias, out=out)
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the table at its place. Read as complex numbers, two columns are added for the cost of one."""
+    unit = table.dtype if table.shape[1] % 2 else np.result_type(table.dtype, np.complex64)
+    places = places.astype(np.intp)
+    for column, values in zip(table.view(unit).T, rows.view(unit).T):
+        np.add.at(column, places, values)
+
 
 def _exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The terms of a softmax, made in place, and their sum in each row."""
@@ -23,6 +38,11 @@ def _exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return terms, terms @ np.ones(terms.shape[1], terms.dtype)
 
 
+def _cells(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Where the flattened matrix has the given column of each row."""
+    return np.arange(0, matrix.size, matrix.shape[1]) + columns
+
+
 def _runs(classes: np.ndarray) -> Iterator[tuple[int, slice]]:
     edges = [*np.flatnonzero(changes(classes)).tolist(), len(classes)]
     return ((classes[start], slice(start, end)) for start, end in zip(edges, edges[1:]))
@@ -71,46 +91,63 @@ class WindowNetwork:
         padded[places] = tokens
         return np.stack([padded[places + step] for step in range(-self.reach, self.reach + 1) if step], axis=1)
 
-    def _forward(self, net: dict, contexts: np.ndarray, classes: np.ndarray) -> tuple:
+    def _workspace(self, examples: int, dtype: np.dtype) -> Workspace:
+        inputs = 2 * self.reach * self.embedding
+        widths = {"inputs": inputs, "classes": self.classes, "tokens": self.class_size}
+        widths |= dict.fromkeys(["hidden", "errors", "spare"], self.hidden)
+        return {name: np.empty((examples, width), dtype) for name, width in widths.items()}
+
+    def _forward(self, net: dict, contexts: np.ndarray, classes: np.ndarray, space: Workspace) -> tuple:
         """The layers for examples that are sorted by class."""
-        inputs = net["embeddings"].take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(inputs @ net["inner"] + net["inner_bias"])
-        logits = np.empty((len(hidden), self.class_size), hidden.dtype)
+        inputs, hidden, class_logits, logits = (
+            space[name][: len(contexts)] for name in ("inputs", "hidden", "classes", "tokens")
+        )
+        # In its default mode, ``take`` would fill a new array first.
+        net["embeddings"].take(contexts, axis=0, out=inputs.reshape(*contexts.shape, -1), mode="clip")
+        np.tanh(_affine(inputs, net["inner"], net["inner_bias"], hidden), out=hidden)
+        _affine(hidden, net["classes"], net["class_bias"], class_logits)
         for number, rows in _runs(classes):
-            np.add(hidden[rows] @ net["tokens"][number], net["token_bias"][number], out=logits[rows])
-        return inputs, hidden, _exponentials(hidden @ net["classes"] + net["class_bias"]), _exponentials(logits)
+            _affine(hidden[rows], net["tokens"][number], net["token_bias"][number], logits[rows])
+        return inputs, hidden, _exponentials(class_logits), _exponentials(logits)
 
     def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Of each token, given its context."""
-        net, results, order = layers(weights, self.shapes), np.zeros(len(tokens)), np.argsort(tokens)
+        net, space = layers(weights, self.shapes), self._workspace(_SLICE, weights.dtype)
+        order = np.argsort(tokens.astype(np.min_scalar_type(self.vocabulary)), kind="stable")
+        contexts, truths = contexts.take(order, axis=0), np.divmod(tokens[order], self.class_size)
+        logs, results = np.zeros(len(tokens)), np.empty(len(tokens))
         for first in range(0, len(order), _SLICE):
-            chosen = order[first : first + _SLICE]
-            truths = np.divmod(tokens[chosen], self.class_size)
-            for (terms, totals), truth in zip(self._forward(net, contexts[chosen], truths[0])[2:], truths):
-                results[chosen] += np.log(terms[np.arange(len(chosen)), truth]) - np.log(totals)
+            rows = slice(first, first + _SLICE)
+            for (terms, totals), truth in zip(self._forward(net, contexts[rows], truths[0][rows], space)[2:], truths):
+                logs[rows] += np.log(terms.take(_cells(terms, truth[rows]))) - np.log(totals)
+        results[order] = logs
         return results
 
-    def gradient(self, weights: np.ndarray, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, contexts: np.ndarray, tokens: np.ndarray, space: Workspace | None = None
+    ) -> np.ndarray:
         """Of the mean negative log-probability of the tokens."""
+        space = space or self._workspace(len(tokens), weights.dtype)
         order, gradient = np.argsort(tokens), np.zeros_like(weights)
-        contexts, truths = contexts[order], np.divmod(tokens[order], self.class_size)
+        contexts, truths = contexts.take(order, axis=0), np.divmod(tokens[order], self.class_size)
         net, change = layers(weights, self.shapes), layers(gradient, self.shapes)
-        inputs, hidden, *outputs = self._forward(net, contexts, truths[0])
+        inputs, hidden, *outputs = self._forward(net, contexts, truths[0], space)
         for (terms, totals), truth in zip(outputs, truths):
             terms /= totals[:, None] * len(tokens)
-            terms[np.arange(len(tokens)), truth] -= 1 / len(tokens)
+            terms.reshape(-1)[_cells(terms, truth)] -= 1 / len(tokens)
         (class_errors, _), (token_errors, _) = outputs
 
-        change["classes"][:], change["class_bias"][:] = hidden.T @ class_errors, class_errors.sum(0)
-        errors = class_errors @ net["classes"].T
+        errors, spare = space["errors"][: len(tokens)], space["spare"][: len(tokens)]
         for number, rows in _runs(truths[0]):
-            change["tokens"][number] = hidden[rows].T @ token_errors[rows]
-            change["token_bias"][number] = token_errors[rows].sum(0)
-            errors[rows] += token_errors[rows] @ net["tokens"][number].T
-        errors *= 1 - hidden * hidden
+            np.matmul(hidden[rows].T, token_errors[rows], out=change["tokens"][number])
+            token_errors[rows].sum(0, out=change["token_bias"][number])
+            np.matmul(token_errors[rows], net["tokens"][number].T, out=spare[rows])
+        change["classes"][:], change["class_bias"][:] = hidden.T @ class_errors, class_errors.sum(0)
+        np.add(np.matmul(class_errors, net["classes"].T, out=errors), spare, out=errors)
+        errors *= np.subtract(1, np.multiply(hidden, hidden, out=spare), out=spare)
         change["inner"][:], change["inner_bias"][:] = inputs.T @ errors, errors.sum(0)
-        cells = contexts.reshape(-1, 1) * self.embedding + np.arange(self.embedding)
-        np.add.at(change["embeddings"].reshape(-1), cells.ravel(), (errors @ net["inner"].T).ravel())
+        input_errors = np.matmul(errors, net["inner"].T, out=inputs)
+        _add_rows(change["embeddings"], contexts.ravel(), input_errors.reshape(-1, self.embedding))
         return gradient
 
     def trained(
@@ -118,8 +155,9 @@ class WindowNetwork:
     ) -> np.ndarray:
         """The weights after one pass over the examples, in at most ``steps`` batches."""
         optimizer, size = Adam(weights.copy()), max(64, -(-len(tokens) // steps))
+        space = self._workspace(size, weights.dtype)
         for first in range(0, len(tokens), size):
             batch = slice(first, first + size)
-            gradient = self.gradient(optimizer.weights, contexts[batch], tokens[batch])
+            gradient = self.gradient(optimizer.weights, contexts[batch], tokens[batch], space)
             optimizer.step(gradient, rate * (1 - first / len(tokens)))
         return optimizer.weights

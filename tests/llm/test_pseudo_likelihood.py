@@ -1,13 +1,14 @@
 """The masked language model is a proper one, and learns from both sides."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from homestage.llm import pseudo_likelihood
-from homestage.llm.networks import zero_weights
+from homestage.llm.networks import Adam, zero_weights
 from homestage.llm.pseudo_likelihood import Training, fit_masked_model, language_model_scores, score_pseudo_likelihood
 from homestage.llm.window_network import WindowNetwork
 from tests.llm.support import ODD_TEXTS, by_id, corpus, words_of
@@ -41,6 +42,46 @@ def test_the_gradient_matches_finite_differences():
     assert TINY.gradient(weights, contexts, tokens) == pytest.approx(expected, abs=1e-7)
 
 
+def test_training_steps_reuse_the_memory_of_their_layers(monkeypatch):
+    network, step, passing = WindowNetwork(), Adam.step, []
+    tokens = np.random.default_rng(0).integers(network.vocabulary, size=30_000)
+    contexts = network.contexts(tokens, np.array([len(tokens)]))
+
+    def measured(*arguments):
+        step(*arguments)
+        held, most = tracemalloc.get_traced_memory()
+        passing.append(most - held)
+        tracemalloc.reset_peak()
+
+    monkeypatch.setattr(Adam, "step", measured)
+    tracemalloc.start()
+    try:
+        network.trained(zero_weights(network.shapes), contexts, tokens, 3, 0.02)
+    finally:
+        tracemalloc.stop()
+    output_layer = 10_000 * network.class_size * 4
+    assert len(passing) == 3 and max(passing) < output_layer
+
+
+@pytest.mark.parametrize("embedding", [3, 4])
+def test_training_equals_adam_on_finite_differences(embedding):
+    network, chance = WindowNetwork(2, embedding, 4, 3, 4), np.random.default_rng(0)
+    weights, tokens = chance.normal(0, 0.5, len(zero_weights(network.shapes))), chance.integers(12, size=150)
+    contexts = network.contexts(tokens, np.array([150]))
+    found, mean, square = network.trained(weights, contexts, tokens, 3, 0.02), 0, 0
+
+    def loss(at: np.ndarray, first: int) -> float:
+        return -network.log_probabilities(at, contexts[first : first + 64], tokens[first : first + 64]).mean()
+
+    for step, first in enumerate([0, 64, 128], 1):
+        nudges = 1e-5 * np.eye(len(weights))
+        slopes = np.array([(loss(weights + nudge, first) - loss(weights - nudge, first)) / 2e-5 for nudge in nudges])
+        mean, square = 0.9 * mean + 0.1 * slopes, 0.999 * square + 0.001 * slopes**2
+        rate = 0.02 * (1 - first / 150) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        weights = weights - rate * mean / (np.sqrt(square) + 1e-6)
+    assert found == pytest.approx(weights, abs=1e-6)
+
+
 def test_held_out_text_scores_better_in_order_than_shuffled(spark):
     chance = random.Random(0)
 
@@ -80,6 +121,33 @@ def test_rare_words_share_their_shape_by_their_counts(spark):
         assert found[doc_id] == pytest.approx(sum(predicted + np.log([shares[word] for word in text.split()])))
 
 
+def test_only_the_rarest_words_are_joined_and_scores_do_not_depend_on_which(spark, monkeypatch):
+    # Made-up words: nine frequent ones take all the tokens.
+    texts = [*(f"word{n} " * 100 for n in range(9)), "thaae " * 61, None, "thbbe thaae " * 19, "", "thcce word0"]
+    model = fit_masked_model(corpus(spark, texts), TINY, Training(stages=1))
+    map_chunks, joined = pseudo_likelihood.map_chunks, []
+
+    def counting(*arguments):
+        rows = map_chunks(*arguments)
+        joined.append(sum(len(row["rare"]) for row in rows.collect()))
+        return rows
+
+    monkeypatch.setattr(pseudo_likelihood, "map_chunks", counting)
+    expected = by_id(score_pseudo_likelihood(corpus(spark, texts), model))
+    assert joined == [1]
+    for most in (2, 1):
+        monkeypatch.setattr(pseudo_likelihood, "_MOST_BROADCAST_WORDS", most)
+        assert by_id(score_pseudo_likelihood(corpus(spark, texts), model)) == expected
+    assert joined == [1, 20, 100]
+
+
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS[:3]])
+def test_a_corpus_without_words_can_be_fitted_and_scored(spark, texts):
+    documents = corpus(spark, texts)
+    rows = rows_of(score_pseudo_likelihood(documents, fit_masked_model(documents, TINY, Training(stages=1))))
+    assert [(row["n_words"], row["log_likelihood"]) for row in rows] == [(0, 0)] * len(texts)
+
+
 def test_every_word_is_a_training_target(spark, monkeypatch):
     map_buckets, examples = pseudo_likelihood.map_buckets, []
 
